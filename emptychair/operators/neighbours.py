@@ -1,0 +1,250 @@
+"""Nearest neighbours of one-hot vectors, found without comparing all pairs.
+
+Each category in which two cases differ adds 2 to their squared distance. So if the categories are dealt into
+a few *bands*, two cases closer than ``2 * (m + 1)`` differ in at most ``m`` bands, and they meet in a bucket
+when cases are grouped by every choice of all bands but ``m`` (the pigeonhole idea of multi-index hashing,
+Norouzi et al. 2012). A case that finds enough neighbours within that distance is settled, exactly. The others
+try again with a larger ``m``, until nothing is left to miss: no case and no candidate is ever capped.
+
+More data makes neighbours closer, so more cases settle early in small buckets. Equal vectors are searched
+once, and a large bucket is cut into tiles of bounded size that go to different tasks.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import combinations, pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from emptychair.functions.vectors import VECTOR
+from emptychair.operators.frames import broadcast_if_small, lookup, stack
+from emptychair.sparse import SparseRows
+from emptychair.workspace import materialise, run_together
+
+BANDS = 5
+TILE_ROWS = 2_048
+
+# A search may compare this many pairs per point. That costs about as much as shuffling the point once more.
+COMPARISONS_PER_POINT = 10_000
+
+# Squared distances are ranked in billionths, rounded half up. The excess over a half absorbs rounding noise.
+_RANK_UNITS, _HALF_UP = 1e9, 0.5001
+_ROWS_PER_CALL, _ROWS_PER_MATRIX, _PAIRS_PER_MATRIX = 30_000, 192, 200_000
+
+_MATCH = pa.schema(
+    {"point_id": pa.int64(), "rank": pa.float64(), "neighbour_id": pa.int64(), "squared_distance": pa.float64()}
+)
+
+
+@dataclass(frozen=True)
+class _Bands:
+    """The bands, and the chance that two random points share a group and the levels of each band."""
+
+    categories: Sequence[Sequence[range]]
+    chances: Sequence[float]
+    group_chance: float
+
+    def choices(self, misses: int) -> list[tuple[int, ...]]:
+        return list(combinations(range(len(self.categories)), len(self.categories) - misses))
+
+    def share_compared(self, misses: int) -> float:
+        """The expected share of all pairs that meet in buckets which allow for ``misses`` bands."""
+        return self.group_chance * sum(math.prod(self.chances[band] for band in kept) for kept in self.choices(misses))
+
+
+def _within(slot: str, spans: Iterable[range]) -> str:
+    return " OR ".join(f"{slot} BETWEEN {span.start} AND {span.stop - 1}" for span in spans)
+
+
+def _deal_bands(points: DataFrame, categories: Sequence[range]) -> _Bands:
+    """Deal the categories into bands that are about equally selective.
+
+    A category that some point lacks is left out, because a missing level adds only 1 to a distance.
+    """
+    category = " ".join(f"WHEN {_within('level', [span])} THEN {number}" for number, span in enumerate(categories))
+    values = points.selectExpr("group", "explode(array_append(levels, -1)) AS level").selectExpr(
+        f"CASE WHEN level = -1 THEN -1 {category} END AS category", "IF(level = -1, group, level) AS value"
+    )
+    sizes = values.dropna().groupBy("category", "value").count()
+    spreads = sizes.groupBy("category").agg(F.sum("count"), F.sum(F.pow("count", 2))).collect()
+    everyone = max((filled for _, filled, _ in spreads), default=1)
+    chances = {number: squares / everyone**2 for number, filled, squares in spreads if filled == everyone}
+    group_chance = chances.pop(-1, 1.0)
+
+    bands = [[] for _ in range(min(BANDS, len(chances)))]
+    band_chances = [1.0] * len(bands)
+    for number in sorted(chances, key=lambda number: (chances[number], number)):
+        loosest = band_chances.index(max(band_chances))
+        bands[loosest].append(categories[number])
+        band_chances[loosest] *= chances[number]
+    used = [band for band in range(len(bands)) if bands[band]]
+    return _Bands([bands[band] for band in used], [band_chances[band] for band in used], group_chance)
+
+
+def _closest(
+    vectors: np.ndarray, tiles: np.ndarray, asking: np.ndarray, offering: np.ndarray, count: int, reach: float
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """For the ``asking`` rows, their first ``count`` closest ``offering`` rows of the same tile within ``reach``."""
+    squares, ones = (vectors * vectors).sum(axis=1, keepdims=True), np.ones((len(vectors), 1))
+    right = np.hstack([vectors, squares, ones])[offering].T
+    left = np.hstack([-2 * vectors, ones, squares + _HALF_UP / _RANK_UNITS]) * _RANK_UNITS
+    for rows in np.array_split(asking, math.ceil(len(asking) * len(offering) / _PAIRS_PER_MATRIX)):
+        ranks = np.floor(left[rows] @ right)
+        if tiles[0] != tiles[-1]:
+            ranks[tiles[rows, None] != tiles[offering]] = np.inf
+        everyone = np.arange(len(rows))
+        for _ in range(count):
+            best = ranks.argmin(axis=1)
+            rank = ranks[everyone, best]
+            near = rank < reach * _RANK_UNITS
+            if not near.any():
+                break
+            ranks[everyone, best] = np.inf
+            gaps = vectors[rows[near]] - vectors[offering[best[near]]]
+            # Summing in slot order gives a pair the same distance whichever other slots the matrix holds.
+            yield rows[near], rank[near], offering[best[near]], np.cumsum(gaps * gaps, axis=1)[:, -1]
+
+
+def _search_tiles(count: int, reach: float, points: pa.Table) -> pa.Table:
+    """The closest matches inside each of some tiles. Small tiles share a matrix product."""
+    points = points.sort_by([("tile", "ascending"), ("point_id", "ascending")])
+    ids, tiles, asks, offers = (points[name].to_numpy() for name in ("point_id", "tile", "asks", "offers"))
+    vectors = SparseRows.of(points["slots"], points["amounts"])
+    starts = np.unique(tiles, return_index=True)[1]
+    edges = [*starts[np.unique(starts // _ROWS_PER_MATRIX, return_index=True)[1]], len(ids)]
+    matches = []
+    for start, stop in pairwise(edges):
+        asking, offering = np.flatnonzero(asks[start:stop]), np.flatnonzero(offers[start:stop])
+        if len(asking) and len(offering):
+            rows = vectors.between(start, stop)
+            dense = rows.columns(np.union1d(rows.slots, [0]))
+            for asker, rank, neighbour, squared in _closest(dense, tiles[start:stop], asking, offering, count, reach):
+                matches.append((ids[start + asker], rank, ids[start + neighbour], squared))
+    return pa.table(list(map(np.concatenate, zip(*matches))), _MATCH) if matches else _MATCH.empty_table()
+
+
+def _tiled(points: DataFrame, bands: _Bands, misses: int, tile_rows: int) -> tuple[DataFrame, int]:
+    """The points once per tile that they take part in, and how many rows that makes."""
+    hashes = [
+        f"xxhash64(filter(levels, level -> {_within('level', spans)})) AS band_{band}"
+        for band, spans in enumerate(bands.categories)
+    ]
+    keys = [
+        f"xxhash64({', '.join([str(number), 'group', *[f'band_{band}' for band in kept]])})"
+        for number, kept in enumerate(bands.choices(misses))
+    ]
+    columns = ["point_id", *VECTOR, "asks", "offers"]
+    bucketed = points.selectExpr("*", *hashes).selectExpr(*columns, f"explode(array({', '.join(keys)})) AS bucket")
+    sizes = bucketed.groupBy("bucket").agg(F.count_if("asks").alias("asking"), F.count_if("offers").alias("offering"))
+    grids = broadcast_if_small(sizes.where("asking > 0 AND offering > 0"))
+    lines, files = f"ceil(asking / {tile_rows})", f"ceil(offering / {tile_rows})"
+    size = grids.selectExpr(f"sum(asking * {files} + offering * {lines})").first()[0] or 0
+
+    # A bucket is a grid of tiles. A point asks along one line of the grid and offers itself along one file.
+    own_line, own_file = f"pmod(xxhash64(point_id), {lines})", f"pmod(xxhash64(point_id), {files})"
+    placed = lookup(bucketed, grids, ["bucket"], "inner").selectExpr(
+        *columns,
+        "bucket",
+        f"{own_line} AS own_line",
+        f"{own_file} AS own_file",
+        f"explode(sequence(IF(offers, -{lines}, 0), IF(asks, {files}, 0) - 1)) AS step",
+    )
+    line, file = "IF(step < 0, -step - 1, own_line)", "IF(step < 0, own_file, step)"
+    tiles = placed.where("NOT (asks AND -step - 1 = own_line)").selectExpr(
+        "point_id",
+        *VECTOR,
+        f"asks AND {line} = own_line AS asks",
+        f"offers AND {file} = own_file AS offers",
+        f"xxhash64(bucket, {line}, {file}) AS tile",
+    )
+    return tiles, size
+
+
+def _search(points: DataFrame, bands: _Bands, misses: int, count: int, reach: float, tile_rows: int) -> DataFrame:
+    """Per asking point, its ``count`` closest ``neighbours`` within ``reach`` among those that it meets."""
+    tiles, size = _tiled(points, bands, misses, tile_rows)
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    calls = max(size // _ROWS_PER_CALL, 8 * cores)
+    search = partial(_search_tiles, count, reach)
+    matches = (
+        tiles.withColumn("call", F.pmod("tile", F.lit(calls)))
+        .repartition(max(calls // 16, cores), "call")
+        .groupBy("call")
+        .applyInArrow(lambda table: search(table), from_arrow_schema(_MATCH))
+    )
+    place = F.dense_rank().over(Window.partitionBy("point_id").orderBy("rank", "neighbour_id"))
+    closest = matches.withColumn("place", place).where(F.col("place") <= count)
+    in_order = F.sort_array(F.collect_set(F.struct("place", "neighbour_id", "squared_distance")))
+    return closest.groupBy("point_id").agg(in_order.alias("neighbours"))
+
+
+def nearest_neighbours(
+    cases: DataFrame,
+    k: int,
+    categories: Iterable[range],
+    by: Sequence[str] = (),
+    id_column: str = "row_id",
+    asks: Column | None = None,
+    offers: Column | None = None,
+    mismatch: float = 2.0,
+    comparisons: int = COMPARISONS_PER_POINT,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """Each case's id and ``neighbours``: its ``k`` nearest others in its group, or all if there are fewer.
+
+    Neighbours are structs of ``neighbour_id`` and ``squared_distance``, nearest first and lowest id on ties.
+
+    Args:
+        categories: The slots of each one-hot category.
+        asks, offers: Which cases want neighbours and which may be one; by default all.
+        mismatch: The least that a differing category adds to a squared distance. Vectors that blend two levels
+            are filed under the heavier one and can undercut any such bound, so for them the search is approximate.
+        comparisons, tile_rows: Sizes of the work, which do not change an exact search's result.
+    """
+    roles = [(F.lit(True) if role is None else role).alias(name) for name, role in (("asks", asks), ("offers", offers))]
+    marked = cases.select(F.col(id_column).alias("point_id"), F.xxhash64(F.lit(0), *by).alias("group"), *VECTOR, *roles)
+    digests = [f"xxhash64({salt}, group, asks, offers, slots, amounts)" for salt in (1, 2)]
+    marked = marked.withColumn("fingerprint", F.expr(f"struct({', '.join(digests)})"))
+
+    # Of equal vectors, the first asks for all, and only the first k + 1 can be anyone's nearest.
+    copy = F.row_number().over(Window.partitionBy("fingerprint").orderBy("point_id"))
+    levels = F.expr("filter(slots, (slot, place) -> amounts[place] > 0.5)")
+    leading = marked.withColumn("copy", copy).where(F.col("copy") <= k + 1)
+    points = materialise(leading.withColumns({"asks": F.expr("asks AND copy = 1"), "levels": levels}))
+    askers = points.where("asks").select("point_id", "fingerprint")
+
+    bands, (asking, offering) = run_together(
+        cases.sparkSession,
+        partial(_deal_bands, points, list(categories)),
+        points.agg(F.count_if("asks"), F.count_if("offers")).first,
+    )
+    every_band, misses, settled = len(bands.categories), -1, []
+    while True:
+        affordable = comparisons * (asking + offering) / max(asking * offering, 1)
+        wider = range(misses + 1, every_band + 1)
+        misses = max((m for m in wider if bands.share_compared(m) <= affordable), default=wider[0])
+        if misses == every_band:
+            settled.append(_search(points, bands, misses, k + 1, math.inf, tile_rows))
+            break
+        found = _search(points, bands, misses, k + 1, mismatch * (misses + 1), tile_rows)
+        settled.append(materialise(found.where(F.size("neighbours") == k + 1)))
+        asking -= settled[-1].count()
+        if not asking:
+            break
+        done = settled[-1].select("point_id", F.lit(True).alias("done"))
+        remaining = points.join(done, "point_id", "left").withColumn("asks", F.expr("asks AND done IS NULL"))
+        points = materialise(remaining.where("asks OR offers").drop("done"))
+
+    shared = askers.join(stack(settled), "point_id").drop("point_id")
+    others = F.filter("neighbours", lambda entry: entry["neighbour_id"] != F.col("point_id"))
+    nearest = F.transform(F.slice(others, 1, k), lambda entry: entry.dropFields("place"))
+    answered = lookup(marked.where("asks"), shared, ["fingerprint"], "inner")
+    return answered.select(F.col("point_id").alias(id_column), nearest.alias("neighbours"))
