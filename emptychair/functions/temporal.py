@@ -1,4 +1,7 @@
-"""Dates, times of day, ages and lead times. Nothing here depends on the session's time zone."""
+"""Dates, times of day, ages and lead times. Nothing here depends on the session's time zone.
+
+Text is matched against its pattern before it is cast, because each failed cast costs an exception in the JVM.
+"""
 
 from __future__ import annotations
 
@@ -8,32 +11,41 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from emptychair.functions.vectors import constant_array
+
 DAYS_PER_YEAR = 365.25
 SECONDS_PER_DAY = 86_400
 
 # Spreadsheets store a moment as the number of days since this date.
 SERIAL_EPOCH = date(1899, 12, 30)
 
+MONTHS = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
+_FIRST_DAY = "timestamp_ntz'1970-01-01'"
 _ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_ISO_MOMENT = rf"^({_ISO_DATE}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?)\z"
+_ISO_MOMENT = rf"^{_ISO_DATE}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _TIME_OF_DAY = r"^(\d{4}-\d{2}-\d{2} )?([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d)?\z"
 
 
 def leading_date(text: Column) -> Column:
     """The real calendar date ``yyyy-MM-dd`` that is the text or its first word, else null."""
-    return F.regexp_extract(text, rf"^({_ISO_DATE})( |\z)", 1).try_cast("date")
+    return F.when(text.rlike(rf"^{_ISO_DATE}( |\z)"), text.substr(1, 10).try_cast("date"))
 
 
 def iso_moment(text: Column) -> Column:
     """The moment written as ``yyyy-MM-dd`` with an optional ``HH:mm:ss``, else null."""
-    return F.regexp_extract(text, _ISO_MOMENT, 1).try_cast("timestamp_ntz")
+    return F.when(text.rlike(_ISO_MOMENT), text.try_cast("timestamp_ntz"))
 
 
 def formatted_moment(text: Column, formats: Sequence[str]) -> Column:
     """The moment that the first fitting datetime pattern of ``formats`` reads, else null."""
     in_utc = F.concat(text, F.lit("|Z"))
     instant = F.coalesce(*[F.try_to_timestamp(in_utc, F.lit(f"{pattern}|X")) for pattern in formats])
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("timestamp_ntz'1970-01-01'"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_FIRST_DAY))
 
 
 def or_fail(parsed: Column, text: Column) -> Column:
@@ -42,12 +54,15 @@ def or_fail(parsed: Column, text: Column) -> Column:
     return F.coalesce(parsed, F.when(text.isNotNull(), failure))
 
 
+def is_time_of_day(text: Column) -> Column:
+    """Whether the text is ``H:MM`` or ``H:MM:SS``, alone or after a date."""
+    return text.rlike(_TIME_OF_DAY)
+
+
 def seconds_of_day(text: Column) -> Column:
-    """Seconds since midnight of ``H:MM`` or ``H:MM:SS``, which may follow a date; null for anything else."""
-    clock, colon = F.substring_index(text, " ", -1), F.lit(":")
-    hours, minutes, seconds = (F.split_part(clock, colon, F.lit(part)).try_cast("int") for part in (1, 2, 3))
-    total = hours.cast("bigint") * 3600 + minutes.cast("bigint") * 60 + F.coalesce(seconds, F.lit(0))
-    return F.when(text.rlike(_TIME_OF_DAY), total.try_cast("int"))
+    """The seconds since midnight of a time of day; null for any other text."""
+    on_first_day = F.concat(F.lit("1970-01-01 "), F.substring_index(text, " ", -1)).try_cast("timestamp_ntz")
+    return F.when(is_time_of_day(text), (on_first_day - F.expr(_FIRST_DAY)).cast("int"))
 
 
 def _within_calendar(serial: Column) -> Column:
@@ -78,12 +93,12 @@ def hour_of_day(seconds: Column) -> Column:
 
 def month_name(day: Column) -> Column:
     """The month's full English name."""
-    return F.date_format(day, "MMMM")
+    return F.get(constant_array(MONTHS, "string"), F.month(day) - 1)
 
 
 def day_name(day: Column) -> Column:
     """The weekday's full English name."""
-    return F.date_format(day, "EEEE")
+    return F.get(constant_array(WEEKDAYS, "string"), F.weekday(day))
 
 
 def lead_weeks(booked_at: Column, day: Column) -> Column:
@@ -99,5 +114,8 @@ def age_years(birth_date: Column, day: Column) -> Column:
 
 
 def age_band(age: Column, bands: Sequence[tuple[str, float, float]]) -> Column:
-    """The name of the band ``[start, end)`` that holds ``age``; null outside all bands."""
-    return F.coalesce(*[F.when((age >= start) & (age < end), name) for name, start, end in bands])
+    """The name of the band ``[start, end)`` that holds ``age``, of adjoining bands in order; null outside them."""
+    band = F.when(age < bands[0][1], None)
+    for name, _, end in bands:
+        band = band.when(age < end, name)
+    return band

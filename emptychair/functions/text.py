@@ -18,14 +18,19 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def is_present(text: Column) -> Column:
+    """Whether the text is a value, rather than a stand-in for a missing one."""
+    return ~text.isin(*MISSING_TEXTS)
+
+
 def present(text: Column) -> Column:
     """The text as it is, or null where it only stands for a missing value."""
-    return F.when(~text.isin(*MISSING_TEXTS), text)
+    return F.when(is_present(text), text)
 
 
 def before_last(text: Column, separator: str) -> Column:
     """What precedes the last ``separator``; null if there is none or nothing precedes it."""
-    return F.nullif(F.regexp_extract(text, rf"(?s)^(.*)\Q{separator}\E", 1), F.lit(""))
+    return F.when(F.locate(separator, text, 2) > 0, F.regexp_extract(text, rf"(?s)^(.*)\Q{separator}\E", 1))
 
 
 def is_number(text: Column) -> Column:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emptychair.functions import temporal
-from emptychair.functions.text import before_last, present, quoted
-from emptychair.operators.frames import require_columns
+from emptychair.functions.text import before_last, is_present, present, quoted
+from emptychair.operators.frames import all_of, require_columns
 from emptychair.sites import APPOINTMENT_TYPES, Layout, Site
 
 _TEXT_READERS = {
@@ -19,17 +20,14 @@ _TEXT_READERS = {
 }
 
 
-def _typed(name: str, stored: str, wanted: str, site: Site) -> Column:
-    """The extract column ``name``, of type ``stored``, as a value of type ``wanted``."""
-    cell = F.col(quoted(name))
-    if stored != "string":
-        return cell.cast(wanted)
-    if wanted == "string":
-        return present(cell)
-    value = _TEXT_READERS[wanted](cell)
-    if site.date_formats and wanted != "int":
-        value = F.coalesce(value, temporal.formatted_moment(cell, site.date_formats).cast(wanted))
-    return temporal.or_fail(value, present(cell)) if site.strict_dates else value
+class _Reading(NamedTuple):
+    """Whether a cell yields a value, and the value that it then yields.
+
+    Keeping the two apart gives filters on the raw columns, which reach the Parquet scan and parse nothing twice.
+    """
+
+    is_filled: Column
+    value: Column
 
 
 def without_room(specialty: Column, site: Site) -> Column:
@@ -37,29 +35,53 @@ def without_room(specialty: Column, site: Site) -> Column:
     return before_last(specialty, site.room_separator) if site.room_separator else specialty
 
 
-def standardise(extracts: DataFrame, site: Site, keep: Sequence[str] = ("row_id",)) -> DataFrame:
-    """Every extract row under the shared names and types, with unreadable values as null.
+def _read_cell(cell: Column, stored: str, column: str, site: Site) -> _Reading:
+    """Read the appointment ``column`` from a cell of type ``stored``."""
+    wanted = APPOINTMENT_TYPES[column]
+    if stored != "string":
+        return _Reading(cell.isNotNull(), cell.cast(wanted))
+    if column == "specialty" and site.room_separator:
+        return _Reading(F.locate(site.room_separator, cell, 2) > 0, without_room(cell, site))
+    if wanted == "string":
+        return _Reading(is_present(cell), cell)
+
+    value = _TEXT_READERS[wanted](cell)
+    if site.date_formats and wanted != "int":
+        value = F.coalesce(value, temporal.formatted_moment(cell, site.date_formats).cast(wanted))
+    if site.strict_dates:
+        return _Reading(is_present(cell), temporal.or_fail(value, present(cell)))
+    return _Reading(temporal.is_time_of_day(cell) if wanted == "int" else value.isNotNull(), value)
 
-    At a site with several layouts a row is read by the one that its ``layout`` column names, or else by the
-    first; the columns of another layout never fill a gap. A missing column is an error.
+
+def _readings(extracts: DataFrame, site: Site, keep: Sequence[str]) -> dict[str, _Reading]:
+    """How to read each of a site's columns. A missing column is an error.
+
+    At a site with several layouts a row is read by the one that its ``layout`` column names, or else by the first.
+    The columns of another layout never fill a gap.
     """
     default, *others = site.layouts
     required = {layout.extract_column(column) for layout in site.layouts for column in site.columns}
     require_columns(extracts, {*required, *keep, *(["layout"] if others else [])}, site.extracts_table)
     types = dict(extracts.dtypes)
 
-    def read(column: str, layout: Layout) -> Column:
+    def read(column: str, layout: Layout) -> _Reading:
         name = layout.extract_column(column)
-        return _typed(name, types[name], APPOINTMENT_TYPES[column], site)
+        return _read_cell(F.col(quoted(name)), types[name], column, site)
 
-    values = {column: read(column, default) for column in site.columns}
+    readings = {column: read(column, default) for column in site.columns}
     for layout in others:
         applies = F.col("layout") == layout.name
         for column in site.columns:
             if layout.extract_column(column) != default.extract_column(column):
-                values[column] = F.when(applies, read(column, layout)).otherwise(values[column])
-    values["specialty"] = without_room(values["specialty"], site)
-    return extracts.select(*keep, *[value.alias(column) for column, value in values.items()])
+                choices = zip(read(column, layout), readings[column])
+                readings[column] = _Reading(*[F.when(applies, own).otherwise(usual) for own, usual in choices])
+    return readings
+
+
+def standardise(extracts: DataFrame, site: Site, keep: Sequence[str] = ("row_id",)) -> DataFrame:
+    """Every extract row under the shared names and types, with missing and unreadable values as null."""
+    readings = _readings(extracts, site, keep)
+    return extracts.select(*keep, *[F.when(*reading).alias(column) for column, reading in readings.items()])
 
 
 def required_values(site: Site) -> list[str]:
@@ -74,17 +96,17 @@ def is_complete(site: Site) -> Column:
 
 def consolidate(extracts: DataFrame, site: Site, keep: Sequence[str] = ("row_id",)) -> DataFrame:
     """The complete appointments among a site's extract rows, repeats included. Also works on streams."""
-    return standardise(extracts, site, keep).dropna(subset=required_values(site))
+    readings, required = _readings(extracts, site, keep), required_values(site)
+    values = [(cell.value if column in required else F.when(*cell)).alias(column) for column, cell in readings.items()]
+    return extracts.where(all_of(readings[column].is_filled for column in required)).select(*keep, *values)
 
 
 def cleaning_counts(extracts: DataFrame, site: Site) -> DataFrame:
     """Rows read and kept per source file, and per sheet where a site uses several."""
     origin = ["src_file", "src_sheet"] if site.all_sheets else ["src_file"]
-    return (
-        standardise(extracts, site, keep=origin)
-        .groupBy(*origin)
-        .agg(F.count("*").alias("rows_read"), F.count_if(is_complete(site)).alias("rows_kept"))
-    )
+    readings = _readings(extracts, site, origin)
+    kept = all_of(readings[column].is_filled for column in required_values(site))
+    return extracts.groupBy(*origin).agg(F.count("*").alias("rows_read"), F.count_if(kept).alias("rows_kept"))
 
 
 def status_label(status: Column, attended: str, missed: str) -> Column:

@@ -46,6 +46,11 @@ def describe(appointments: DataFrame, site: Site) -> DataFrame:
     return with_classes(described) if "service_class" in site.categories else described
 
 
+def _among(number: Column, first: int, last: int) -> Column:
+    """Unlike ``between``, a list makes Spark derive the number only once when it pushes the filter down."""
+    return number.isin(*range(first, last + 1))
+
+
 def cohort_rules(described: DataFrame, site: Site) -> dict[str, Column]:
     """The conditions for being modelled, in the order in which they are reported.
 
@@ -55,8 +60,8 @@ def cohort_rules(described: DataFrame, site: Site) -> dict[str, Column]:
     return {
         "resolved": F.col("no_show").isNotNull(),
         "age": F.col("age").between(*site.ages) if site.ages else F.lit(True),
-        "lead": F.col("lead_weeks").between(*site.lead_weeks) if has_lead else F.lit(True),
-        "hour": F.col("appt_hour").between(*site.hours),
+        "lead": _among(F.col("lead_weeks"), *site.lead_weeks) if has_lead else F.lit(True),
+        "hour": _among(F.col("appt_hour"), *site.hours),
     }
 
 

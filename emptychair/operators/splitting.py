@@ -28,6 +28,21 @@ def holdout(
     return number_rows(cases, order, by).withColumn("split", F.when(F.col("seq") <= train_size, TRAIN).otherwise(TEST))
 
 
+def holdout_unnumbered(cases: DataFrame, test_percent: int = TEST_PERCENT) -> DataFrame:
+    """The same chronological ``split`` without ``seq``. Only the day on which the cut falls has to be sorted."""
+    days = sorted(cases.groupBy("appt_date").count().collect())
+    test_size = -(-sum(size for _, size in days) * test_percent // 100)
+    is_test = F.lit(False)
+    for day, size in reversed(days):
+        if 0 < test_size <= size:
+            on_day = F.col("appt_date") == day
+            from_last = number_rows(cases.where(on_day).select("row_id"), [F.desc("row_id")])
+            first_id = from_last.where(F.col("seq") == test_size).first().row_id
+            is_test = (F.col("appt_date") > day) | (on_day & (F.col("row_id") >= first_id))
+        test_size -= size
+    return cases.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
+
+
 def train_set(cases: DataFrame) -> DataFrame:
     """The training cases of :func:`holdout`."""
     return cases.where(F.col("split") == TRAIN)
@@ -38,7 +53,7 @@ def holdout_set(cases: DataFrame) -> DataFrame:
     return cases.where(F.col("split") == TEST)
 
 
-def stratified_folds(cases: DataFrame, folds: Mapping[str, int], order: Sequence[str] = ("seq",)) -> DataFrame:
+def stratified_folds(cases: DataFrame, folds: Mapping[str, int], order: Sequence[str] = CHRONOLOGICAL) -> DataFrame:
     """Add a column per entry of ``folds`` that cuts each class, in ``order``, into that many consecutive runs."""
     numbered = number_rows(cases, order, by=["no_show"], number="_place", size="_class_size")
     runs = {name: run_number("_place", "_class_size", count) for name, count in folds.items()}

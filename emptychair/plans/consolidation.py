@@ -20,7 +20,7 @@ from emptychair.operators.features import cohort_rules, describe, funnel_counts
 from emptychair.operators.frames import lookup, stack
 from emptychair.sites import APPOINTMENT_TYPES, PEDIATRIC, REFERRAL, REGIONAL, SITES, Site
 from emptychair.sources.files import report_counts
-from emptychair.sources.tables import read_table, replacing, store_csv, write_csv
+from emptychair.sources.tables import read_table, replacing, spread, store_csv, write_csv
 from emptychair.workspace import output_folder, run_together
 
 BOOKINGS_TABLE = "pediatric_bookings"
@@ -63,7 +63,7 @@ def consolidate_site(
     extracts = read_extracts(spark, data_dir, site)
     stored, _ = run_together(
         spark,
-        lambda: store_csv(consolidate(extracts, site), f"{folder}/appointments"),
+        lambda: store_csv(consolidate(spread(extracts, "row_id"), site), f"{folder}/appointments"),
         lambda: write_csv(cleaning_counts(extracts, site), f"{folder}/row_counts"),
     )
     return stored

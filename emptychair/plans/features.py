@@ -12,7 +12,7 @@ from emptychair.operators.encoding import Levels
 from emptychair.operators.history import attendance_history
 from emptychair.plans.consolidation import read_appointments, read_booked_appointments
 from emptychair.sites import PEDIATRIC, REFERRAL, REGIONAL, Site
-from emptychair.sources.tables import store_parquet, write_csv
+from emptychair.sources.tables import spread, store_parquet, write_csv
 from emptychair.workspace import materialise, output_folder, run_together
 
 
@@ -23,7 +23,7 @@ def fit_levels(cases: DataFrame, site: Site) -> Levels:
 
 def read_cases(spark: SparkSession, data_dir: str, site: Site = REGIONAL) -> DataFrame:
     """A site's leak-free cases, straight from its extracts."""
-    return features.leak_free_cases(read_appointments(spark, data_dir, site), site)
+    return features.leak_free_cases(spread(read_appointments(spark, data_dir, site), "row_id"), site)
 
 
 def read_cohort(spark: SparkSession, data_dir: str, site: Site = REGIONAL) -> DataFrame:
@@ -31,17 +31,6 @@ def read_cohort(spark: SparkSession, data_dir: str, site: Site = REGIONAL) -> Da
     return features.cohort(read_appointments(spark, data_dir, site), site)
 
 
-def read_encoded_cases(spark: SparkSession, data_dir: str, site: Site = REGIONAL) -> tuple[DataFrame, Levels]:
-    """A site's leak-free cases with their vectors, and the levels that encode them."""
-    appointments = read_appointments(spark, data_dir, site)
-    cases, levels = run_together(
-        spark,
-        lambda: features.leak_free_cases(appointments, site),
-        lambda: fit_levels(features.cohort(appointments, site), site),
-    )
-    return levels.encode(cases), levels
-
-
 def publish_features(appointments: DataFrame, site: Site, folder: str) -> DataFrame:
     """Store any site's appointments and history, and from them its one-hot feature table as CSV.
 

@@ -17,7 +17,7 @@ from emptychair.operators.frames import attach, lookup, stack
 from emptychair.operators.neighbours import nearest_neighbours
 from emptychair.operators.splitting import train_set
 from emptychair.plans.consolidation import read_labelled
-from emptychair.plans.features import read_cohort, read_encoded_cases
+from emptychair.plans.features import fit_levels, read_cases, read_cohort
 from emptychair.sites import REGIONAL, Site
 from emptychair.sources.files import report_counts
 from emptychair.sources.tables import replacing, write_csv
@@ -39,14 +39,23 @@ def read_split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_split_vectors(spark: SparkSession, data_dir: str, site: Site = REGIONAL) -> tuple[DataFrame, Levels]:
     """A site's leak-free cases as labelled vectors with their split, and the levels that encode them."""
-    encoded, levels = read_encoded_cases(spark, data_dir, site)
-    return splitting.holdout(encoded.select(*_CASE, *VECTOR)), levels
+    cases = materialise(read_cases(spark, data_dir, site))
+    split, levels = run_together(spark, partial(splitting.holdout_unnumbered, cases), partial(fit_levels, cases, site))
+    return levels.encode(split).select(*_CASE, "split", *VECTOR), levels
+
+
+def read_numbered_vectors(spark: SparkSession, data_dir: str, site: Site = REGIONAL) -> tuple[DataFrame, Levels]:
+    """Like :func:`read_split_vectors`, with each case's ``seq``, rates and ``ones`` as well."""
+    cases = splitting.holdout(read_cases(spark, data_dir, site))
+    levels = fit_levels(cases, site)
+    return levels.encode(cases), levels
 
 
 def read_specialty_vectors(spark: SparkSession, data_dir: str, site: Site = REGIONAL) -> tuple[DataFrame, Levels]:
     """Like :func:`read_split_vectors`, but split within each ``specialty_key`` and without specialty indicators."""
-    encoded, levels = read_encoded_cases(spark, data_dir, site)
-    decoded = levels.take_out(encoded.select(*_CASE, *VECTOR), "specialty")
+    cases = materialise(read_cases(spark, data_dir, site))
+    levels = fit_levels(cases, site)
+    decoded = levels.take_out(levels.encode(cases).select(*_CASE, *VECTOR), "specialty")
     keyed = decoded.select(*_CASE, name_key(F.col("specialty")).alias("specialty_key"), *VECTOR)
     return splitting.holdout(keyed, by=SPECIALTY), levels
 
@@ -92,8 +101,7 @@ def publish_rebalanced(
 
 def training_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the cases by time, the latest 33% being the test set, and write both sets as one-hot CSV."""
-    encoded, levels = read_encoded_cases(spark, data_dir)
-    cases = splitting.holdout(encoded.drop(*VECTOR))
+    cases, levels = read_numbered_vectors(spark, data_dir)
     path = f"{output_folder(spark, 'training_sets', output_dir)}/sets"
     write_csv(levels.widen(cases, ["split", "row_id", "no_show"]), path, folders=["split"])
     return cases.select(*_CASE, "seq", "split")
@@ -112,7 +120,9 @@ def training_sets_undersampled(
 ) -> DataFrame:
     """Split the cases and balance the training set by dropping random cases of the commoner class."""
     folder = output_folder(spark, "training_sets_undersampled", output_dir)
-    kept = publish_rebalanced(*read_split_vectors(spark, data_dir), resampling.undersample, folder, seed)
+    cases, levels = read_numbered_vectors(spark, data_dir)
+    numbered = cases.select(*_CASE, "seq", "split", *VECTOR)
+    kept = publish_rebalanced(numbered, levels, resampling.undersample, folder, seed)
     return kept.select("row_id", "seq", "no_show")
 
 
@@ -188,8 +198,8 @@ def bootstrap_sample(
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each training case to consecutive folds with the same class mix: three to search, ten to validate."""
     folds = {"fold_3": 3, "fold_10": 10}
-    train = train_set(read_split_labels(spark, data_dir)).select("row_id", "no_show", "seq")
-    return splitting.stratified_folds(train, folds).drop("seq")
+    train = train_set(read_split_labels(spark, data_dir)).select(*_CASE)
+    return splitting.stratified_folds(train, folds).drop("appt_date")
 
 
 def no_show_neighbours(spark: SparkSession, data_dir: str, k: int = resampling.SMOTE_NEIGHBOURS) -> DataFrame:
