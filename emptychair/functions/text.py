@@ -28,9 +28,15 @@ def present(text: Column) -> Column:
     return F.when(is_present(text), text)
 
 
+def precedes(text: Column, separator: str) -> Column:
+    """Whether the text has something in front of a ``separator``."""
+    return F.locate(separator, text, 2) > 0
+
+
 def before_last(text: Column, separator: str) -> Column:
     """What precedes the last ``separator``; null if there is none or nothing precedes it."""
-    return F.when(F.locate(separator, text, 2) > 0, F.regexp_extract(text, rf"(?s)^(.*)\Q{separator}\E", 1))
+    length = F.length(text) - F.length(F.substring_index(text, separator, -1)) - len(separator)
+    return F.when(precedes(text, separator), F.substring(text, 1, length))
 
 
 def is_number(text: Column) -> Column:

@@ -6,21 +6,28 @@ Plain arrays can be filtered, joined and stored with built-in expressions and cr
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
+from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 VECTOR = ("slots", "amounts")
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """A literal array that costs one expression however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def constant_map(values: Mapping[str, Any], value_type: str) -> Column:
+    """A literal map from text, likewise in one expression."""
+    return F.from_json(F.lit(json.dumps(values)), f"map<string, {value_type}>")
+
+
 def as_map(slots: Column | str = "slots", amounts: Column | str = "amounts") -> Column:
     """A vector as a map from slot to amount."""
     return F.map_from_arrays(slots, amounts)
@@ -44,7 +51,10 @@ def dot(coefficients: Column) -> Column:
 
 
 def ml_vector(width: int) -> Column:
-    """The row's vector as a sparse ``pyspark.ml`` vector. Going through JSON keeps this inside the JVM."""
-    sparse = f"named_struct('type', 0, 'size', {int(width)}, 'indices', slots, 'values', amounts)"
-    wrapped = F.to_json(F.expr(f"named_struct('vector', {sparse})"))
-    return F.from_json(wrapped, StructType([StructField("vector", VectorUDT())]))["vector"]
+    """The row's vector as a sparse ``pyspark.ml`` vector, which is the same two arrays in a struct."""
+
+    def wrap(slots: pa.Array, amounts: pa.Array) -> pa.Array:
+        is_dense, size = np.zeros(len(slots), np.int8), np.full(len(slots), width, np.int32)
+        return pa.StructArray.from_arrays([is_dense, size, slots, amounts], ["type", "size", "indices", "values"])
+
+    return F.arrow_udf(wrap, VectorUDT())(*VECTOR)

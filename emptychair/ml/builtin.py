@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 from typing import Any
 
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from emptychair.functions.draws import uniform
 from emptychair.ml.data import Fit, TrainingData
 from emptychair.ml.linear import train_logistic
-from emptychair.ml.models import NoShowOutput, VectorInput
-from emptychair.workspace import map_together
+from emptychair.ml.models import ClassifierModel, NoShowModel
+from emptychair.workspace import CONCURRENT_ACTIONS, map_together
 
 # Spark grows no deeper trees; greater or unlimited depths mean this one.
 DEEPEST_TREE = 30
+MOST_TREES_PER_GROVE = 100
 
 # The share of features that a bootstrap sample of them holds.
 _BOOTSTRAPPED_FEATURES = "0.632"
@@ -30,16 +31,34 @@ _LINEAR_BOOSTER_C = 1e5
 Setup = Callable[[DataFrame, Sequence[int], Mapping[str, Any], int], tuple[Estimator, DataFrame]]
 
 
-def train_each(setup: Setup, data: TrainingData, fits: Sequence[Fit], seed: int) -> list[Model]:
+def _groves(settings: Mapping[str, Any]) -> list[Mapping[str, Any]]:
+    """A forest's settings as those of several smaller forests; any other settings as they are.
+
+    Side by side, groves keep the executors busy while one of them is choosing splits, and they save and load faster.
+    """
+    if "trees" not in settings:
+        return [settings]
+    trees = settings["trees"]
+    count = max(min(trees, CONCURRENT_ACTIONS), math.ceil(trees / MOST_TREES_PER_GROVE))
+    return [{**settings, "trees": (trees + grove) // count} for grove in range(count)]
+
+
+def train_each(setup: Setup, data: TrainingData, fits: Sequence[Fit], seed: int) -> list[ClassifierModel]:
     """Train a few fits side by side, each as a distributed job on the same cached rows."""
-    rows = data.ml_rows
 
-    def train(fit: Fit) -> Model:
-        own = rows.where(F.col("part").isin(*fit.parts))
-        estimator, prepared = setup(own, data.class_sizes(fit.parts).tolist(), fit.settings, seed)
-        return PipelineModel([VectorInput(width=data.width), estimator.fit(prepared), NoShowOutput()])
+    def train(member: tuple[Fit, int]) -> Any:
+        fit, number = member
+        rows = data.ml_rows.where(F.col("part").isin(*fit.parts))
+        estimator, prepared = setup(rows, data.class_sizes(fit.parts).tolist(), fit.settings, seed + (number << 20))
+        return estimator.fit(prepared)
 
-    return map_together(data.spark, train, fits)
+    groves = [[Fit(settings, fit.parts) for settings in _groves(fit.settings)] for fit in fits]
+    members = [(grove, number) for own in groves for number, grove in enumerate(own)]
+    trained = iter(map_together(data.spark, train, members))
+    return [
+        ClassifierModel([next(trained) for _ in own], [grove.settings.get("trees", 1) for grove in own], data.width)
+        for own in groves
+    ]
 
 
 def _weighted(rows: DataFrame, attended: float, missed: float) -> DataFrame:
@@ -59,6 +78,7 @@ def _forest(settings: Mapping[str, Any], seed: int, **more: Any) -> RandomForest
         featureSubsetStrategy=settings["features"],
         minInstancesPerNode=settings["leaf_size"],
         bootstrap=settings["bootstrap"],
+        cacheNodeIds=True,
         seed=seed,
         **more,
     )
@@ -138,7 +158,7 @@ def any_estimator(estimator: Estimator) -> Setup:
     return setup
 
 
-def train_gradient_boosting(data: TrainingData, fits: Sequence[Fit], seed: int) -> list[Model]:
+def train_gradient_boosting(data: TrainingData, fits: Sequence[Fit], seed: int) -> list[NoShowModel]:
     """Gradient boosting whose ``booster`` is ``tree`` or ``linear``."""
     trees = [fit for fit in fits if fit.settings["booster"] == "tree"]
     lines = [Fit({**fit.settings, "c": _LINEAR_BOOSTER_C}, fit.parts) for fit in fits if fit not in trees]

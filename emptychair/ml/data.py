@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-import pickle
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import batched, pairwise
 from typing import Any, NamedTuple
 
@@ -12,12 +11,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from emptychair.functions.vectors import VECTOR, ml_vector
 from emptychair.operators.splitting import class_counts
 from emptychair.sparse import SparseRows
 
+# Few cases are spread over up to FEW_TASKS tasks; many get as many tasks as they need.
+FEW_TASKS, FEWEST_CASES_PER_TASK, MOST_CASES_PER_TASK = 8, 2_000, 250_000
+
 # The most numbers that one task returns from a pass. Fits that need more are trained in several batches.
 SUMS_PER_PASS = 4_000_000
 
@@ -25,7 +27,8 @@ SUMS_PER_PASS = 4_000_000
 COLLECTED_BYTES = 256 * 1024 * 1024
 MERGE_FAN_IN = 16
 
-_BYTES = StructType([StructField("bytes", BinaryType())])
+_BLOCK = pa.schema({"part": pa.int32(), **dict.fromkeys(["keys", "labels", "slots", "amounts"], pa.binary())})
+_SUMS = pa.schema({"sums": pa.binary()})
 
 
 class Fit(NamedTuple):
@@ -44,22 +47,16 @@ class Block(NamedTuple):
     rows: SparseRows
 
 
-def _as_batch(content: bytes) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([content], pa.binary())], names=["bytes"])
-
-
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Buffer]:
-    return (value.as_buffer() for batch in batches for value in batch["bytes"])
-
-
 def _pack(block: Block) -> pa.RecordBatch:
-    return _as_batch(pickle.dumps((*block[:-1], *block.rows), pickle.HIGHEST_PROTOCOL))
+    arrays = (block.keys, block.labels, *block.rows)
+    return pa.record_batch([[block.part], *[[array.tobytes("F")] for array in arrays]], _BLOCK)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    for content in _contents(batches):
-        part, keys, labels, *arrays = pickle.loads(content)
-        yield Block(part, keys, labels, SparseRows(*arrays))
+    for part, *contents in (row for batch in batches for row in zip(*batch.columns)):
+        kinds = (np.uint64, np.int32, np.int32, np.float64)
+        keys, labels, *entries = (np.frombuffer(content.as_buffer(), kind) for content, kind in zip(contents, kinds))
+        yield Block(part.as_py(), keys, labels, SparseRows(*[flat.reshape(-1, len(keys)).T for flat in entries]))
 
 
 def _pack_cases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,13 +65,13 @@ def _pack_cases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, (start, stop) in zip(parts, pairwise([*starts, batch.num_rows])):
             cases = batch.slice(start, stop - start)
             rows = SparseRows.of(cases["slots"], cases["amounts"])
-            yield _pack(Block(int(part), cases["key"].to_numpy().view(np.uint64), cases["no_show"].to_numpy(), rows))
+            yield _pack(Block(int(part), cases["key"].to_numpy(), cases["no_show"].to_numpy(), rows))
 
 
 def _merge_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    merged = sum(map(np.frombuffer, _contents(batches)))
+    merged = sum(np.frombuffer(sums.as_buffer()) for batch in batches for sums in batch["sums"])
     if isinstance(merged, np.ndarray):
-        yield _as_batch(merged.tobytes())
+        yield pa.record_batch([[merged.tobytes()]], _SUMS)
 
 
 class Blocks:
@@ -85,11 +82,16 @@ class Blocks:
 
     def rewritten(self, change: Callable[[Block], Block]) -> Blocks:
         """New cached blocks, each the result of ``change``."""
-        return Blocks(self.emit(lambda block: [_pack(change(block))], _BYTES), self.tasks)
+        return Blocks(self.emit(lambda block: [_pack(change(block))], _BLOCK), self.tasks)
 
-    def emit(self, rows_of: Callable[[Block], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    def emit(self, rows_of: Callable[[Block], Iterable[pa.RecordBatch]], schema: pa.Schema) -> DataFrame:
         """The table of what ``rows_of`` gives for each block."""
-        return self.packed.mapInArrow(lambda batches: (r for block in _unpack(batches) for r in rows_of(block)), schema)
+
+        def task_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _unpack(batches):
+                yield from rows_of(block)
+
+        return self.packed.mapInArrow(task_rows, from_arrow_schema(schema))
 
     def total(self, shape: tuple[int, ...], add: Callable[[np.ndarray, Block], None]) -> np.ndarray:
         """One pass over all blocks, in which ``add`` adds each block's contribution to an array of ``shape``."""
@@ -98,16 +100,18 @@ class Blocks:
             sums = np.zeros(shape)
             for block in _unpack(batches):
                 add(sums, block)
-            yield _as_batch(sums.tobytes())
+            yield pa.record_batch([[sums.tobytes()]], _SUMS)
 
-        partials, count = self.packed.mapInArrow(task_sums, _BYTES), self.tasks
+        schema = from_arrow_schema(_SUMS)
+        partials, count = self.packed.mapInArrow(task_sums, schema), self.tasks
         while count > 1 and count * math.prod(shape) * 8 > COLLECTED_BYTES:
             count = math.ceil(count / MERGE_FAN_IN)
             grouped = partials.withColumn("task", F.spark_partition_id()).repartition(count, "task")
-            partials = grouped.sortWithinPartitions("task").mapInArrow(_merge_sums, _BYTES)
-        return sum((np.frombuffer(row[0]).reshape(shape) for row in partials.collect()), np.zeros(shape))
+            partials = grouped.sortWithinPartitions("task").mapInArrow(_merge_sums, schema)
+        return sum((np.frombuffer(row.sums).reshape(shape) for row in partials.collect()), np.zeros(shape))
 
     def release(self) -> None:
+        """Free the cache."""
         self.packed.unpersist()
 
 
@@ -130,16 +134,15 @@ class TrainingData:
     def __init__(self, cases: DataFrame, width: int, identity: Sequence[str] = ("row_id",), part: Column | None = None):
         self.spark, self.width = cases.sparkSession, width
         part = (F.lit(0) if part is None else part).cast("int").alias("part")
-        self.cases = cases.select(F.xxhash64(*identity).alias("key"), part, "no_show", *VECTOR)
+        self.cases = cases.select(F.xxhash64(*identity).alias("key"), part, F.col("no_show").cast("int"), *VECTOR)
         self._sizes = {part: sizes for part, *sizes in self.cases.groupBy("part").agg(*class_counts()).collect()}
 
-        # The square root balances the work of one task against the cost of merging all tasks' sums.
         size = sum(map(sum, self._sizes.values()))
-        tasks = 2 ** round(math.log2(max(size / 1000, 1)) / 2)
+        tasks = max(min(size // FEWEST_CASES_PER_TASK, FEW_TASKS), size // MOST_CASES_PER_TASK + 1)
         laid_out = self.cases.repartition(tasks, "key").sortWithinPartitions("part", "key")
 
         # Either cache is filled only when a learner first reads it.
-        self.blocks = Blocks(laid_out.mapInArrow(_pack_cases, _BYTES), tasks)
+        self.blocks = Blocks(laid_out.mapInArrow(_pack_cases, from_arrow_schema(_BLOCK)), tasks)
         label = F.col("no_show").cast("double").alias("label")
         self.ml_rows = laid_out.select("key", "part", label, ml_vector(width).alias("features")).persist()
 

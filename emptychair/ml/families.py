@@ -9,12 +9,13 @@ from functools import partial
 from itertools import product
 from typing import Any
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 
 from emptychair.functions.draws import DEFAULT_SEED
 from emptychair.ml import boosting, builtin, linear
 from emptychair.ml.data import Fit, TrainingData
-from emptychair.ml.models import BaselineModel
+from emptychair.ml.models import ArrayModel, NoShowModel
+from emptychair.ml.scorers import Prior
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,7 @@ class Family:
     """A kind of model. ``dataclasses.replace`` gives a family with other defaults or another grid."""
 
     name: str
-    train: Callable[[TrainingData, Sequence[Fit], int], Sequence[Model]]
+    train: Callable[[TrainingData, Sequence[Fit], int], Sequence[NoShowModel]]
     defaults: Mapping[str, Any]
     grid: Mapping[str, Sequence[Any]]
     classes_needed: int = 2
@@ -32,7 +33,7 @@ class Family:
         """A family around any ``pyspark.ml`` classifier, with a grid over the names of its params."""
         return cls(name, partial(builtin.train_each, builtin.any_estimator(estimator)), {}, grid)
 
-    def fit_all(self, data: TrainingData, fits: Sequence[Fit], seed: int = DEFAULT_SEED) -> list[Model | None]:
+    def fit_all(self, data: TrainingData, fits: Sequence[Fit], seed: int = DEFAULT_SEED) -> list[NoShowModel | None]:
         """A model per fit, or None where its cases lack a class. Settings that a fit leaves out take their default."""
         unknown = {name for fit in fits for name in fit.settings} - {*self.defaults, *self.grid}
         if unknown:
@@ -42,7 +43,7 @@ class Family:
         models = iter(self.train(data, complete, seed) if complete else ())
         return [next(models) if ok else None for ok in possible]
 
-    def fit(self, data: TrainingData, seed: int = DEFAULT_SEED, **settings: Any) -> Model | None:
+    def fit(self, data: TrainingData, seed: int = DEFAULT_SEED, **settings: Any) -> NoShowModel | None:
         """One model on data that is not cut into parts."""
         return self.fit_all(data, [Fit(settings)], seed)[0]
 
@@ -52,8 +53,8 @@ class Family:
         return points if len(points) <= count else random.Random(seed).sample(points, count)
 
 
-def _train_baseline(data: TrainingData, fits: Sequence[Fit], seed: int) -> list[Model]:
-    return [BaselineModel(p1=sizes[1] / sizes.sum()) for sizes in (data.class_sizes(fit.parts) for fit in fits)]
+def _train_baseline(data: TrainingData, fits: Sequence[Fit], seed: int) -> list[NoShowModel]:
+    return [ArrayModel(Prior(sizes[1] / sizes.sum())) for sizes in (data.class_sizes(fit.parts) for fit in fits)]
 
 
 BASELINE = Family("baseline", _train_baseline, {}, {}, classes_needed=1)

@@ -1,14 +1,13 @@
-"""Logistic regression and support vector machines, many fits at a time.
+"""Logistic regression and support vector machines, in which ``c`` weighs the loss against an L2 penalty.
 
-A search needs dozens of fits on overlapping cases, and a first-order solver scans them about a hundred times
-for each. Here one pass sums the gradient and curvature of every fit, and Newton steps finish all of them in
-ten to twenty passes. Curvature takes the square of the width, so wider vectors go to ``pyspark.ml`` instead.
+All folds and candidates are fitted together by ``newton``. Curvature takes the square of the width, so wider
+vectors go to the first-order learners of ``pyspark.ml`` instead, one fit at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import partial
 from itertools import groupby
 
@@ -17,13 +16,15 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import functions as F
 
 from emptychair.functions.vectors import VECTOR
+from emptychair.ml import newton
 from emptychair.ml.data import Block, Fit, TrainingData, fits_by_part, in_batches
-from emptychair.ml.models import LogisticModel, MarginModel, Scorer, gaussian_kernel, sigmoid
+from emptychair.ml.models import ArrayModel
+from emptychair.ml.newton import Derivatives
+from emptychair.ml.scorers import KernelMachine, LinearMachine, Logistic, gaussian_kernel, sigmoid
 from emptychair.sparse import SparseRows
 from emptychair.workspace import map_together
 
 WIDEST_FOR_NEWTON = 1_500
-MOST_NEWTON_PASSES = 100
 MOST_FIRST_ORDER_PASSES = 1_000
 LANDMARKS = 256
 _MARGIN_BINS = 1_024
@@ -31,14 +32,10 @@ _MARGIN_BINS = 1_024
 # The hinge's corner is rounded off over these widths, one per pass, ending close to the true hinge.
 HINGE_ROUNDINGS = tuple(max(0.6**step, 0.003) for step in range(16))
 
-# Margins and labels to each case's loss and its first and second derivative by the margin.
-Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
-Derivatives = tuple[np.ndarray, np.ndarray, np.ndarray]
-
 
 def _log_loss(margins: np.ndarray, labels: np.ndarray) -> Derivatives:
     p1 = sigmoid(margins)
-    return np.logaddexp(0, margins) - labels * margins, p1 - labels, p1 * (1 - p1)
+    return np.log1p(np.exp(-np.abs(margins))) + np.maximum(margins, 0) - labels * margins, p1 - labels, p1 * (1 - p1)
 
 
 def _rounded_hinge(rounding: float, margins: np.ndarray, labels: np.ndarray) -> Derivatives:
@@ -46,117 +43,21 @@ def _rounded_hinge(rounding: float, margins: np.ndarray, labels: np.ndarray) ->
     signs = 2 * labels - 1
     shortfall = 1 - signs * margins
     radius = np.sqrt(shortfall * shortfall + rounding * rounding)
-    return (shortfall + radius) / 2, -signs * (1 + shortfall / radius) / 2, (1 + (rounding / radius) ** 2) / (4 * radius)
-
-
-def _upper_products(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each column of ``weights``, the upper triangle of ``inputs.T @ diag(column) @ inputs``, row by row."""
-    size, filled = inputs.shape[1], np.asfortranarray(inputs != 0)
-    if filled.mean() > 0.25:
-        scaled = (inputs * np.sqrt(column)[:, None] for column in weights.T)
-        return np.array([(rows.T @ rows)[np.triu_indices(size)] for rows in scaled])
-    products = []
-    for slot in range(size):
-        rows = np.flatnonzero(filled[:, slot])
-        products.append((weights[rows] * inputs[rows, slot, None]).T @ inputs[rows, slot:])
-    return np.hstack(products)
+    bend = (1 + (rounding / radius) ** 2) / (4 * radius)
+    return (shortfall + radius) / 2, -signs * (1 + shortfall / radius) / 2, bend
 
 
-@dataclass(frozen=True)
-class _Objectives:
-    """For several fits, the weighted loss plus ``coefficients @ penalty @ coefficients / (2 * c)``.
-
-    A point is the coefficients of the ``inputs`` of a case, which end in a constant 1 for the free intercept.
-    """
-
-    data: TrainingData
-    fits: Sequence[Fit]
-    inputs: Callable[[SparseRows], np.ndarray]
-    penalty: np.ndarray
-
-    def origin(self) -> np.ndarray:
-        return np.zeros((len(self.fits), len(self.penalty) + 1))
-
-    def derivatives(self, loss: Loss, chosen: np.ndarray, points: np.ndarray) -> Derivatives:
-        """The value, gradient and curvature of the ``chosen`` objectives at their ``points``, from one pass."""
-        fits, inputs_of, size = [self.fits[place] for place in chosen], self.inputs, points.shape[1]
-        class_weights = np.array([_class_weights(self.data, fit) for fit in fits])
-        learners = fits_by_part([fit.parts for fit in fits])
-
-        def add(sums: np.ndarray, block: Block) -> None:
-            if active := learners.get(block.part):
-                inputs, weights = inputs_of(block.rows), class_weights[active].T[block.labels]
-                value, slope, bend = loss(inputs @ points[active].T, block.labels[:, None])
-                sums[active, 0] += (weights * value).sum(axis=0)
-                sums[active, 1 : size + 1] += (weights * slope).T @ inputs
-                sums[active, size + 1 :] += _upper_products(inputs, weights * bend)
-
-        above, beside = np.triu_indices(size)
-        sums = self.data.blocks.total((len(fits), 1 + size + len(above)), add)
-        curvatures = np.zeros((len(fits), size, size))
-        curvatures[:, above, beside] = curvatures[:, beside, above] = sums[:, size + 1 :]
-        penalties = np.pad(self.penalty, (0, 1)) / np.array([fit.settings["c"] for fit in fits])[:, None, None]
-        pulls = np.einsum("fij,fj->fi", penalties, points)
-        return sums[:, 0] + (pulls * points).sum(axis=1) / 2, sums[:, 1 : size + 1] + pulls, curvatures + penalties
-
-
-def _class_weights(data: TrainingData, fit: Fit) -> np.ndarray:
-    positive_weight = fit.settings.get("positive_weight")
-    return data.balanced_weights(fit.parts) if positive_weight is None else np.array([1.0, positive_weight])
-
-
-def _newton_steps(gradients: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
-    """A category's indicators add up to the intercept, so a trace is added to the diagonal to keep it solvable."""
-    identity = np.eye(gradients.shape[1])
-    return -np.linalg.solve(curvatures * (1 + 1e-11 * identity) + 1e-12 * identity, gradients[..., None])[..., 0]
-
-
-def _minimise(
-    derivatives: Callable[[np.ndarray, np.ndarray], Derivatives], points: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The minima of smooth convex objectives and their values. A step that does not descend is tried shorter."""
-    values, steps = np.full(len(points), np.inf), np.zeros_like(points)
-    unfinished = np.arange(len(points))
-    for _ in range(MOST_NEWTON_PASSES):
-        tried, gradients, curvatures = derivatives(unfinished, points[unfinished] + steps[unfinished])
-        noise = 1e-7 + 1e-12 * np.abs(tried)
-        descends = tried <= values[unfinished] + noise
-        moved, newton = unfinished[descends], _newton_steps(gradients, curvatures)
-        points[moved] += steps[moved]
-        values[moved], steps[moved] = tried[descends], newton[descends]
-        steps[unfinished[~descends]] /= 4
-        unfinished = unfinished[~descends | (-(gradients * newton).sum(axis=1) > noise)]
-        if not len(unfinished):
-            return points + steps, values
-    raise RuntimeError(f"A fit did not converge in {MOST_NEWTON_PASSES} passes")
-
-
-def _minimise_hinge(objectives: _Objectives) -> np.ndarray:
-    points = objectives.origin()
-    for rounding in HINGE_ROUNDINGS:
-        _, *slopes = objectives.derivatives(partial(_rounded_hinge, rounding), np.arange(len(points)), points)
-        points = points + _newton_steps(*slopes)
-    return points
-
-
-def _plain_inputs(width: int, rows: SparseRows) -> np.ndarray:
-    inputs = rows.dense(width + 1)
-    inputs[:, -1] = 1
-    return inputs
-
-
-def _kernel_inputs(rows: SparseRows, slots: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    return np.pad(gaussian_kernel(rows.columns(slots), landmarks, gamma), ((0, 0), (0, 1)), constant_values=1)
+def _total_weight(data: TrainingData, fit: Fit) -> float:
+    return float(newton.class_weights(data, fit) @ data.class_sizes(fit.parts))
 
 
 def _first_order(data: TrainingData, fits: Sequence[Fit], learner: type) -> list:
-    """The same objectives, minimised one by one by a ``pyspark.ml`` learner whose cost is linear in the width."""
-    rows = data.ml_rows
+    """The same objectives, minimised by a ``pyspark.ml`` learner whose cost is linear in the width."""
 
     def train(fit: Fit) -> object:
-        attended, missed = weights = _class_weights(data, fit)
-        strength = 1 / (fit.settings["c"] * (weights @ data.class_sizes(fit.parts)))
-        weighted = rows.withColumn("weight", F.when(F.col("label") == 1, float(missed)).otherwise(float(attended)))
+        attended, missed = newton.class_weights(data, fit).tolist()
+        weighted = data.ml_rows.withColumn("weight", F.when(F.col("label") == 1, missed).otherwise(attended))
+        strength = 1 / (fit.settings["c"] * _total_weight(data, fit))
         estimator = learner(
             regParam=strength, weightCol="weight", standardization=False, maxIter=MOST_FIRST_ORDER_PASSES, tol=1e-10
         )
@@ -165,73 +66,76 @@ def _first_order(data: TrainingData, fits: Sequence[Fit], learner: type) -> list
     return map_together(data.spark, train, fits)
 
 
-def train_logistic(data: TrainingData, fits: Sequence[Fit], seed: int) -> list[LogisticModel]:
-    """L2-penalised logistic regressions. ``c`` weighs the loss against the penalty.
-
-    Classes are balanced unless ``positive_weight`` is set. A model's ``objective`` is its minimum per unit of weight.
-    """
+def train_logistic(data: TrainingData, fits: Sequence[Fit], seed: int) -> list[ArrayModel]:
+    """Logistic regressions with balanced classes, unless ``positive_weight`` is set."""
     if data.width > WIDEST_FOR_NEWTON:
         return [
-            LogisticModel(
-                coefficients=model.coefficients.toArray(),
-                intercept=model.intercept,
-                objective=model.summary.objectiveHistory[-1],
-            )
+            ArrayModel(Logistic(model.coefficients.toArray(), model.intercept, model.summary.objectiveHistory[-1]))
             for model in _first_order(data, fits, LogisticRegression)
         ]
 
-    def train(batch: Sequence[Fit]) -> list[LogisticModel]:
-        objectives = _Objectives(data, batch, partial(_plain_inputs, data.width), np.eye(data.width))
-        points, values = _minimise(partial(objectives.derivatives, _log_loss), objectives.origin())
-        weights = [_class_weights(data, fit) @ data.class_sizes(fit.parts) for fit in batch]
+    def train(batch: Sequence[Fit]) -> list[ArrayModel]:
+        objectives = newton.Objectives(data, batch, partial(newton.SparseInputs, width=data.width), np.eye(data.width))
+        points, values = newton.minimise(partial(objectives.derivatives, _log_loss), objectives.origin())
         return [
-            LogisticModel(coefficients=point[:-1], intercept=point[-1], objective=value)
-            for point, value in zip(points, values / weights)
+            ArrayModel(Logistic(point[:-1], point[-1], value / _total_weight(data, fit)))
+            for fit, point, value in zip(batch, points, values)
         ]
 
-    return in_batches(fits, (data.width + 3) ** 2 // 2, train)
+    return in_batches(fits, newton.sums_per_fit(data.width), train)
+
 
+def _minimise_hinge(data: TrainingData, fits: Sequence[Fit], inputs: Callable, penalty: np.ndarray) -> list[dict]:
+    """Each fit's ``coefficients`` and ``intercept``."""
 
-def _linear_machines(data: TrainingData, fits: Sequence[Fit]) -> list[dict]:
+    def train(batch: Sequence[Fit]) -> list[dict]:
+        objectives = newton.Objectives(data, batch, inputs, penalty)
+        points = objectives.origin()
+        for rounding in HINGE_ROUNDINGS:
+            _, *slopes = objectives.derivatives(partial(_rounded_hinge, rounding), np.arange(len(points)), points)
+            points = points + newton.newton_steps(*slopes)
+        return [{"coefficients": point[:-1], "intercept": point[-1]} for point in points]
+
+    return in_batches(fits, newton.sums_per_fit(len(penalty)), train)
+
+
+def _linear_machines(data: TrainingData, fits: Sequence[Fit]) -> list[LinearMachine]:
     if data.width > WIDEST_FOR_NEWTON:
         models = _first_order(data, fits, LinearSVC)
-        return [{"coefficients": model.coefficients.toArray(), "intercept": model.intercept} for model in models]
-    return _machines(data, fits, partial(_plain_inputs, data.width), np.eye(data.width))
+        return [LinearMachine(coefficients=model.coefficients.toArray(), intercept=model.intercept) for model in models]
+    planes = _minimise_hinge(data, fits, partial(newton.SparseInputs, width=data.width), np.eye(data.width))
+    return [LinearMachine(**plane) for plane in planes]
 
 
-def _kernel_machines(data: TrainingData, fits: Sequence[Fit], gamma: float, seed: int) -> list[dict]:
+def _kernel_machines(data: TrainingData, fits: Sequence[Fit], gamma: float, seed: int) -> list[LinearMachine]:
     """Machines whose decision is a sum of kernels around random landmarks (Nyström), fitted to every case."""
-    distinct = data.cases.orderBy(F.xxhash64(F.lit(seed), "key")).limit(LANDMARKS).select(*VECTOR).toArrow()
-    rows = SparseRows.of(distinct["slots"], distinct["amounts"])
-    slots = np.union1d(rows.slots, np.arange(min(data.width, WIDEST_FOR_NEWTON)))
-    landmarks = np.unique(rows.columns(slots), axis=0)
-    kernel = {"slots": slots, "landmarks": landmarks, "gamma": gamma}
-    machines = _machines(data, fits, partial(_kernel_inputs, **kernel), gaussian_kernel(landmarks, landmarks, gamma))
-    return [{**machine, **kernel} for machine in machines]
-
+    drawn = data.cases.orderBy(F.xxhash64(F.lit(seed), "key")).limit(LANDMARKS).select(*VECTOR).toArrow()
+    landmarks = SparseRows.of(drawn["slots"], drawn["amounts"])
+    landmarks = landmarks.take(np.unique(np.hstack(landmarks), axis=0, return_index=True)[1])
 
-def _machines(data: TrainingData, fits: Sequence[Fit], inputs: Callable, penalty: np.ndarray) -> list[dict]:
-    def train(batch: Sequence[Fit]) -> list[dict]:
-        points = _minimise_hinge(_Objectives(data, batch, inputs, penalty))
-        return [{"coefficients": point[:-1], "intercept": point[-1]} for point in points]
+    def kernels(rows: SparseRows) -> newton.DenseInputs:
+        return newton.DenseInputs(gaussian_kernel(rows, landmarks, gamma))
 
-    return in_batches(fits, (len(penalty) + 3) ** 2 // 2, train)
+    planes = _minimise_hinge(data, fits, kernels, gaussian_kernel(landmarks, landmarks, gamma))
+    around = {"landmark_slots": landmarks.slots, "landmark_amounts": landmarks.amounts, "gamma": gamma}
+    return [KernelMachine(**plane, **around) for plane in planes]
 
 
-def _probability_curves(data: TrainingData, scored: Sequence[tuple[Fit, Scorer]]) -> list[np.ndarray]:
-    """Per machine, the slope and offset of the logistic curve from its margin to the no-show chance (Platt 1999).
+def _calibrate(data: TrainingData, trained: Sequence[tuple[Fit, LinearMachine]]) -> list[LinearMachine]:
+    """Give each machine the logistic curve from its margin to the no-show chance (Platt 1999).
 
     One pass bins the margins of each class finely, and the curves are fitted to the bins' means.
     """
-    scorers, learners = [scorer for _, scorer in scored], fits_by_part([fit.parts for fit, _ in scored])
+    fits, machines = zip(*trained)
+    learners = fits_by_part([fit.parts for fit in fits])
 
     def add(sums: np.ndarray, block: Block) -> None:
         for place in learners.get(block.part, ()):
-            margins = scorers[place](block.rows)["margin"]
+            margins = machines[place].margins(block.rows)
             bins = block.labels * _MARGIN_BINS + (sigmoid(margins / 2) * (_MARGIN_BINS - 1)).astype(int)
             sums[place] += [np.bincount(bins, weights, 2 * _MARGIN_BINS) for weights in (None, margins)]
 
-    cases, margin_sums = data.blocks.total((len(scored), 2, 2 * _MARGIN_BINS), add).transpose(1, 0, 2)
+    cases, margin_sums = data.blocks.total((len(fits), 2, 2 * _MARGIN_BINS), add).transpose(1, 0, 2)
     inputs = np.stack([margin_sums / np.maximum(cases, 1), np.ones_like(cases)], axis=-1)
     attended, missed = cases.reshape(-1, 2, _MARGIN_BINS).sum(axis=2).T
     softened = np.repeat(np.column_stack([1 / (attended + 2), 1 - 1 / (missed + 2)]), _MARGIN_BINS, axis=1)
@@ -241,11 +145,12 @@ def _probability_curves(data: TrainingData, scored: Sequence[tuple[Fit, Scorer]]
         value, slope, bend = cases[chosen] * np.array(_log_loss(np.einsum("fbi,fi->fb", x, points), softened[chosen]))
         return value.sum(axis=1), np.einsum("fb,fbi->fi", slope, x), np.einsum("fb,fbi,fbj->fij", bend, x, x)
 
-    return list(_minimise(derivatives, np.zeros((len(scored), 2)))[0])
+    curves, _ = newton.minimise(derivatives, np.zeros((len(fits), 2)))
+    return [replace(own, curve_slope=slope, curve_offset=offset) for own, (slope, offset) in zip(machines, curves)]
 
 
-def train_svm(data: TrainingData, fits: Sequence[Fit], seed: int) -> list[MarginModel]:
-    """Class-balanced support vector machines with probabilities. ``kernel`` is ``linear``, or ``rbf`` with ``gamma``."""
+def train_svm(data: TrainingData, fits: Sequence[Fit], seed: int) -> list[ArrayModel]:
+    """Class-balanced support vector machines with probabilities. ``kernel`` is ``linear`` or ``rbf`` with ``gamma``."""
 
     def gamma_of(place: int) -> float:
         settings = fits[place].settings
@@ -255,8 +160,8 @@ def train_svm(data: TrainingData, fits: Sequence[Fit], seed: int) -> list[Margin
     for gamma, group in groupby(sorted(range(len(fits)), key=gamma_of), key=gamma_of):
         places = list(group)
         alike = [fits[place] for place in places]
-        machines.update(zip(places, _kernel_machines(data, alike, gamma, seed) if gamma else _linear_machines(data, alike)))
+        found = _kernel_machines(data, alike, gamma, seed) if gamma else _linear_machines(data, alike)
+        machines.update(zip(places, found))
 
-    scored = [(fit, MarginModel(**machines[place], curve=(1, 0)).scorer()) for place, fit in enumerate(fits)]
-    curves = in_batches(scored, 4 * _MARGIN_BINS, partial(_probability_curves, data))
-    return [MarginModel(**machines[place], curve=curve) for place, curve in enumerate(curves)]
+    trained = [(fit, machines[place]) for place, fit in enumerate(fits)]
+    return list(map(ArrayModel, in_batches(trained, 4 * _MARGIN_BINS, partial(_calibrate, data))))

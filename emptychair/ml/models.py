@@ -2,158 +2,131 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+import json
+from abc import abstractmethod
+from collections.abc import Sequence
+from pkgutil import resolve_name
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Model, Transformer
+from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emptychair.functions.vectors import VECTOR, ml_vector
+from emptychair.ml.scorers import SCORERS, Scorer
+from emptychair.sources.files import read_json, write_text
 from emptychair.sparse import SparseRows
+from emptychair.workspace import map_together
 
-Scorer = Callable[[SparseRows], dict[str, np.ndarray]]
+# Where Spark looks for the class of a saved stage.
+_METADATA = "metadata/part-00000"
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    """The logistic curve, without overflow."""
-    small = np.exp(-np.abs(x))
-    return np.where(x >= 0, 1, small) / (1 + small)
+def _class_name(instance: object) -> str:
+    return f"{type(instance).__module__}.{type(instance).__name__}"
 
 
-def gaussian_kernel(vectors: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    """``exp(-gamma * squared distance)`` of each vector to each landmark."""
-    squared = (vectors**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1) - 2 * vectors @ landmarks.T
-    return np.exp(-gamma * squared)
+class NoShowModel(Model, MLWritable, MLReadable):
+    """A model that is saved and loaded like any other stage, alone or inside a ``PipelineModel``."""
 
+    def write(self) -> MLWriter:
+        return _Writer(self)
 
-def _score_logistic(rows: SparseRows, coefficients: np.ndarray, intercept: float, **_: Any) -> dict[str, np.ndarray]:
-    p1 = sigmoid(rows.dot(coefficients) + intercept)
-    return {"prediction": (p1 > 0.5).astype(np.int32), "p1": p1}
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader()
 
+    @abstractmethod
+    def export_state(self, spark: SparkSession, path: str) -> dict[str, Any]:
+        """The model as a JSON document. Large parts are saved below ``path`` instead."""
 
-def _score_margin(
-    rows: SparseRows,
-    coefficients: np.ndarray,
-    intercept: float,
-    curve: np.ndarray,
-    slots: np.ndarray | None = None,
-    landmarks: np.ndarray | None = None,
-    gamma: float | None = None,
-) -> dict[str, np.ndarray]:
-    if landmarks is None:
-        margin = rows.dot(coefficients) + intercept
-    else:
-        # A matrix product's last bits depend on a row's place in the batch; rounding makes equal vectors tie.
-        margin = np.round(gaussian_kernel(rows.columns(slots), landmarks, gamma) @ coefficients + intercept, 9)
-    return {"prediction": (margin > 0).astype(np.int32), "p1": sigmoid(curve[0] * margin + curve[1]), "margin": margin}
+    @classmethod
+    @abstractmethod
+    def from_state(cls, spark: SparkSession, path: str, state: dict[str, Any]) -> NoShowModel:
+        """The model that :meth:`export_state` described."""
 
 
-def _score_votes(rows: SparseRows, splits: np.ndarray, undecided: float, **_: Any) -> dict[str, np.ndarray]:
-    splits = splits.reshape(-1, 4)
-    slots, places = np.unique(splits[:, 0].astype(np.int32), return_inverse=True)
-    values = np.asfortranarray(rows.columns(slots))
-    share = np.full(rows.size, float(undecided))
-    for place, (_, cut, low, high) in zip(places, splits):
-        share += np.where(values[:, place] <= cut, low, high)
-    share = np.minimum(share, 1.0)
-    return {"prediction": (share > 0.5).astype(np.int32), "p1": share, "vote_share": share}
+class ArrayModel(NoShowModel):
+    """A model whose ``scorer`` works on Arrow batches with NumPy."""
 
-
-class _Stateful(DefaultParamsWritable, DefaultParamsReadable, Params):
-    """A stage whose whole state is one JSON document, which Spark's standard writer saves."""
-
-    state = Param(Params._dummy(), "state", "The numbers that define the stage.")
-
-    def __init__(self, **state: Any):
+    def __init__(self, scorer: Scorer):
         super().__init__()
-        self._set(state={name: np.asarray(value).tolist() for name, value in state.items()})
-
-    def __getitem__(self, name: str) -> Any:
-        return self.getOrDefault(self.state)[name]
-
-
-class ArrayModel(_Stateful, Model):
-    """A model that scores Arrow batches with NumPy."""
-
-    outputs = "prediction int, p1 double"
-    score: Callable[..., dict[str, np.ndarray]]
-
-    def scorer(self) -> Scorer:
-        """The model as a plain function, which can be sent to tasks."""
-        state = self.getOrDefault(self.state)
-        return partial(self.score, **{name: np.asarray(value) for name, value in state.items()})
+        self.scorer = scorer
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scorer = self.scorer()
+        scorer = self.scorer
 
         def score_batch(slots: pa.Array, amounts: pa.Array) -> pa.Array:
-            return pa.record_batch(scorer(SparseRows.of(slots, amounts))).to_struct_array()
+            return pa.record_batch(scorer.score(SparseRows.of(slots, amounts))).to_struct_array()
 
-        scored = dataset.withColumn("_scores", F.arrow_udf(score_batch, self.outputs)(*VECTOR))
+        outputs = ", ".join(["prediction int", *[f"{name} double" for name in ("p1", *scorer.details)]])
+        scored = dataset.withColumn("_scores", F.arrow_udf(score_batch, outputs)(*VECTOR))
         return scored.select("*", "_scores.*").drop("_scores")
 
+    def export_state(self, spark: SparkSession, path: str) -> dict[str, Any]:
+        numbers = {name: np.asarray(value).tolist() for name, value in vars(self.scorer).items()}
+        return {"scorer": type(self.scorer).__name__, "numbers": numbers}
 
-class LogisticModel(ArrayModel):
-    """``p1`` is the logistic curve of ``coefficients`` times the vector, plus ``intercept``."""
-
-    score = staticmethod(_score_logistic)
-
-
-class MarginModel(ArrayModel):
-    """A support vector machine. The sign of ``margin`` decides, and ``p1`` is a logistic ``curve`` of it."""
+    @classmethod
+    def from_state(cls, spark: SparkSession, path: str, state: dict[str, Any]) -> ArrayModel:
+        numbers = {name: np.array(value)[()] for name, value in state["numbers"].items()}
+        return cls(SCORERS[state["scorer"]](**numbers))
 
-    outputs = "prediction int, p1 double, margin double"
-    score = staticmethod(_score_margin)
 
+class ClassifierModel(NoShowModel):
+    """A weighted mean of ``pyspark.ml`` classifiers on vectors of ``width``. Without probabilities, ``p1`` is null."""
 
-class VotingModel(ArrayModel):
-    """Boosted one-split trees. ``p1`` is their ``vote_share``, the weighted share that votes for a no-show.
-
-    ``splits`` lists slot, cut and the share gained at or below and above the cut. ``rounds`` is the training log.
-    """
-
-    outputs = "prediction int, p1 double, vote_share double"
-    score = staticmethod(_score_votes)
-
-
-class BaselineModel(_Stateful, Model):
-    """The commoner class for everyone, with the share of no-shows as ``p1``."""
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns({"prediction": F.lit(int(self["p1"] > 0.5)), "p1": F.lit(self["p1"])})
-
-
-class VectorInput(_Stateful, Transformer):
-    """Adds ``features``, a vector of length ``width``, in front of a ``pyspark.ml`` classifier."""
+    def __init__(self, members: Sequence[Model], weights: Sequence[int], width: int):
+        super().__init__()
+        self.members, self.weights, self.width = members, weights, width
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("features", ml_vector(self["width"]))
+        has_probability = self.members[0].hasParam("probabilityCol")
+        say = vector_to_array(F.col("probability"))[1] if has_probability else F.col("prediction")
+        scored = dataset.withColumns({"features": ml_vector(self.width), "_total": F.lit(0.0)})
+        for member, weight in zip(self.members, self.weights):
+            total = F.col("_total") + weight * say
+            scored = member.transform(scored).withColumn("_total", total).select(*scored.columns)
+        mean = F.col("_total") / sum(self.weights)
+        outputs = {"prediction": (mean > 0.5).cast("int"), "p1": F.when(F.lit(has_probability), mean)}
+        return scored.withColumns(outputs).drop("features", "_total")
+
+    def export_state(self, spark: SparkSession, path: str) -> dict[str, Any]:
+        map_together(spark, lambda place: self.members[place].save(f"{path}/{place}"), range(len(self.members)))
+        return {"members": list(map(_class_name, self.members)), "weights": self.weights, "width": self.width}
+
+    @classmethod
+    def from_state(cls, spark: SparkSession, path: str, state: dict[str, Any]) -> ClassifierModel:
+        kinds = list(map(resolve_name, state["members"]))
+        members = map_together(spark, lambda place: kinds[place].load(f"{path}/{place}"), range(len(kinds)))
+        return cls(members, state["weights"], state["width"])
+
+
+class _Writer(MLWriter):
+    def __init__(self, model: NoShowModel):
+        super().__init__()
+        self.model = model
 
+    def saveImpl(self, path: str) -> None:
+        metadata = {"class": _class_name(self.model), "state": self.model.export_state(self.sparkSession, path)}
+        write_text(self.sparkSession, f"{path}/{_METADATA}", json.dumps(metadata))
 
-class NoShowOutput(_Stateful, Transformer):
-    """Reduces a ``pyspark.ml`` classifier's output to ``prediction`` and ``p1``, null if it has no probability."""
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        if "probability" in dataset.columns:
-            dataset = dataset.withColumn("p1", vector_to_array(F.col("probability"))[1])
-            decided = F.col("p1") > 0.5
-        else:
-            dataset, decided = dataset.withColumn("p1", F.lit(None).cast("double")), F.col("prediction")
-        return dataset.withColumn("prediction", decided.cast("int")).drop("features", "rawPrediction", "probability")
+class _Reader(MLReader):
+    def load(self, path: str) -> NoShowModel:
+        return load_model(self.sparkSession, path)
 
 
-def save_model(model: Model, path: str) -> None:
+def save_model(model: NoShowModel, path: str) -> None:
     """Save a model, replacing an earlier one."""
     model.write().overwrite().save(path)
 
 
-def load_model(spark: SparkSession, path: str) -> Model:
+def load_model(spark: SparkSession, path: str) -> NoShowModel:
     """Load a saved model of any family."""
-    return DefaultParamsReader.loadParamsInstance(path, spark)
+    metadata = read_json(spark, f"{path}/{_METADATA}")
+    return resolve_name(metadata["class"]).from_state(spark, path, metadata["state"])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emptychair.functions import temporal
-from emptychair.functions.text import before_last, is_present, present, quoted
+from emptychair.functions.text import before_last, is_present, precedes, present, quoted
 from emptychair.operators.frames import all_of, require_columns
 from emptychair.sites import APPOINTMENT_TYPES, Layout, Site
 
@@ -41,7 +41,7 @@ def _read_cell(cell: Column, stored: str, column: str, site: Site) -> _Reading:
     if stored != "string":
         return _Reading(cell.isNotNull(), cell.cast(wanted))
     if column == "specialty" and site.room_separator:
-        return _Reading(F.locate(site.room_separator, cell, 2) > 0, without_room(cell, site))
+        return _Reading(precedes(cell, site.room_separator), without_room(cell, site))
     if wanted == "string":
         return _Reading(is_present(cell), cell)
 

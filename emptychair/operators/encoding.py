@@ -1,4 +1,8 @@
-"""One-hot encoding with saved levels, so that training and scoring agree on every slot."""
+"""One-hot encoding with saved levels, so that training and scoring agree on every slot.
+
+An *encoded* case has its two rates and ``ones``, the ascending slots of the indicators that are set. That is
+the narrowest form to store and shuffle; :func:`with_vector` turns it into a general sparse vector.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emptychair.functions.text import quoted
-from emptychair.functions.vectors import VECTOR, constant_array
+from emptychair.functions.vectors import constant_array, constant_map
 from emptychair.operators.features import RATES
 from emptychair.operators.frames import attach, local_table
 from emptychair.operators.ordering import number_rows
@@ -48,20 +52,21 @@ class Levels:
     ) -> Levels:
         """Learn every non-null value of ``categories``, however rare, plus the ``declared`` levels."""
         spark = cases.sparkSession
-        texts = cases.selectExpr(*[f"string({quoted(name)}) AS {quoted(name)}" for name in categories])
-        seen = texts.unpivot([], list(map(quoted, categories)), "feature", "level_name").dropna()
-        unused = [(feature, name, 0) for feature, names in (declared or {}).items() for name in names]
+        texts = ", ".join(f"string({quoted(name)})" for name in categories)
+        seen = cases.selectExpr(f"posexplode(array({texts})) AS (place, level_name)", "1 AS n_cases").dropna()
+        unused = [(categories.index(feature), name, 0) for feature, names in (declared or {}).items() for name in names]
+        order = ["place", "level_name"]
         counts = (
-            seen.withColumn("n_cases", F.lit(1))
-            .unionByName(local_table(spark, unused, "feature string, level_name string, n_cases int"))
-            .groupBy("feature", "level_name")
+            seen.union(local_table(spark, unused, seen.schema).coalesce(1))
+            .groupBy(*order)
             .agg(F.sum("n_cases").alias("n_cases"))
+            .withColumn("feature", F.get(constant_array(categories, "string"), "place"))
         )
-        order = [F.array_position(constant_array(categories, "string"), F.col("feature")), "level_name"]
 
         leading = counts.orderBy(*order).take(inline_levels + 1)
         if len(leading) <= inline_levels:
-            rows = [(f, name, slot, n) for slot, (f, name, n) in enumerate(leading, FIRST_LEVEL_SLOT)]
+            numbered = enumerate(leading, FIRST_LEVEL_SLOT)
+            rows = [(level.feature, level.level_name, slot, level.n_cases) for slot, level in numbered]
             return cls._inlined(local_table(spark, rows, LEVELS_SCHEMA).coalesce(1), rows)
         slot = (F.col("seq") + (FIRST_LEVEL_SLOT - 1)).cast("int").alias("slot")
         table = number_rows(counts, order).select("feature", "level_name", slot, "n_cases")
@@ -96,55 +101,35 @@ class Levels:
         return FIRST_LEVEL_SLOT + sum(map(len, self.spans.values()))
 
     def _names_of(self, feature: str) -> Sequence[str]:
-        span = self.spans.get(feature, range(FIRST_LEVEL_SLOT, FIRST_LEVEL_SLOT))
-        return self.names[span.start - FIRST_LEVEL_SLOT : span.stop - FIRST_LEVEL_SLOT]
+        return [self.names[slot - FIRST_LEVEL_SLOT] for slot in self.spans.get(feature, ())]
 
-    def encode(self, cases: DataFrame) -> DataFrame:
-        """Replace the categories by ``ones``, the slots of their indicators, and add the whole vector.
+    def _table_of(self, feature: str, name: str, slot: str) -> DataFrame:
+        return self.table.where(F.col("feature") == feature).select("level_name", "slot").toDF(name, slot)
 
-        A null or unknown value sets no indicator.
-        """
-        slots = []
+    def encode(self, cases: DataFrame) -> DataFrame:
+        """Replace the categories by ``ones``. A null or unknown value sets no indicator."""
+        slots, spent = [], list(self.spans)
         for feature, span in self.spans.items():
-            text = F.col(quoted(feature)).cast("string")
+            text = F.expr(f"string({quoted(feature)})")
             if self.names is not None:
-                place = F.array_position(constant_array(self._names_of(feature), "string"), text)
-                slot = F.get(constant_array([-1, *span], "int"), place.cast("int"))
+                slot = constant_map(dict(zip(self._names_of(feature), span)), "int")[text]
             else:
-                name = f"_slot_{span.start}"
-                known = self.table.where(F.col("feature") == feature)
-                known = known.select(F.col("level_name").alias("_level"), F.col("slot").alias(name))
-                cases, slot = attach(cases.withColumn("_level", text), known, ["_level"]), F.col(name)
+                slot = f"_slot_{span.start}"
+                cases = attach(cases.withColumn(feature, text), self._table_of(feature, feature, slot), [feature])
+                spent.append(slot)
             slots.append(F.coalesce(slot, F.lit(-1)))
+        return cases.withColumn("ones", F.array_remove(F.array(*slots, F.lit(-1)), -1)).drop(*spent)
 
-        rate_slots = ", ".join(f"IF({rate} != 0, {slot}, -1)" for slot, rate in enumerate(RATES))
-        rate_amounts = ", ".join(f"coalesce({rate}, 0D)" for rate in RATES)
-        vector = {
-            "slots": F.expr(f"array_remove(array({rate_slots}), -1) || ones"),
-            "amounts": F.expr(f"array_remove(array({rate_amounts}), 0D) || array_repeat(1D, size(ones))"),
-        }
-        ones = F.array_remove(F.array(*slots, F.lit(-1)), -1)
-        spent = [*self.spans, "_level", *[f"_slot_{span.start}" for span in self.spans.values()]]
-        return cases.withColumn("ones", ones).withColumns(vector).drop(*spent)
-
-    def take_out(self, vectors: DataFrame, feature: str) -> DataFrame:
-        """Recover ``feature`` as a column from its first largest indicator, and clear all its indicators."""
+    def take_out(self, encoded: DataFrame, feature: str) -> DataFrame:
+        """Recover ``feature`` as a column from its indicators, and clear them. With none set it is the first level."""
         span = self.spans.get(feature, range(0))
-        inside = f"BETWEEN {span.start} AND {span.stop - 1}"
-        ranked = f"zip_with(slots, amounts, (s, a) -> IF(s {inside}, struct(-a AS rank, s AS slot), NULL))"
-        decoded = vectors.withColumns(
-            {
-                "_slot": F.expr(f"coalesce(array_min({ranked}).slot, {span.start})"),
-                "slots": F.expr(f"filter(slots, s -> s NOT {inside})"),
-                "amounts": F.expr(f"filter(amounts, (a, place) -> slots[place] NOT {inside})"),
-            }
-        )
+        own = f"get(filter(ones, slot -> slot >= {span.start} AND slot < {span.stop}), 0)"
+        found = encoded.withColumn("_slot", F.expr(f"coalesce({own}, {span.start})"))
+        cleared = found.withColumn("ones", F.expr("array_remove(ones, _slot)"))
         if self.names is None:
-            known = self.table.where(F.col("feature") == feature)
-            known = known.select(F.col("slot").alias("_slot"), F.col("level_name").alias(feature))
-            return attach(decoded, known, ["_slot"]).drop("_slot")
+            return attach(cleared, self._table_of(feature, feature, "_slot"), ["_slot"]).drop("_slot")
         name = F.get(constant_array(self._names_of(feature), "string"), F.col("_slot") - span.start)
-        return decoded.withColumn(feature, name).drop("_slot")
+        return cleared.withColumn(feature, name).drop("_slot")
 
     def column_names(self) -> list[str]:
         """A header per slot: the rates, then ``<category>_<level>``.
@@ -166,4 +151,15 @@ class Levels:
             return encoded.select(*keep, *RATES, F.array_join("ones", " ").alias("ones"))
         levels = list(enumerate(self.column_names()))[FIRST_LEVEL_SLOT:]
         indicators = [f"int(array_contains(ones, {slot})) AS {quoted(name)}" for slot, name in levels]
-        return encoded.drop(*VECTOR).selectExpr(*keep, *RATES, *indicators)
+        return encoded.selectExpr(*keep, *RATES, *indicators)
+
+
+def with_vector(encoded: DataFrame) -> DataFrame:
+    """Replace the rates and ``ones`` of encoded cases by the sparse vector ``slots`` and ``amounts``."""
+    rate_slots = ", ".join(f"IF({rate} != 0, {slot}, -1)" for slot, rate in enumerate(RATES))
+    rate_amounts = ", ".join(f"coalesce({rate}, 0D)" for rate in RATES)
+    vector = {
+        "slots": F.expr(f"array_remove(array({rate_slots}), -1) || ones"),
+        "amounts": F.expr(f"array_remove(array({rate_amounts}), 0D) || array_repeat(1D, size(ones))"),
+    }
+    return encoded.withColumns(vector).drop(*RATES, "ones")

@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emptychair.functions.metrics import COUNTS, class_entries, metrics
-from emptychair.operators.frames import attach
-from emptychair.operators.ordering import PIECE, cut_into_pieces, run_number, sums_before
+from emptychair.operators.ordering import PIECE, cut_into_pieces, run_number, sum_before, sums_before
 from emptychair.workspace import materialise
 
+CLASSES = ("positives", "negatives")
 FOLD_METRICS = (
     "accuracy", "f1_weighted", "precision_weighted", "recall_weighted",
     "roc_auc", "f2", "cost_effectiveness", "geometric_mean",
@@ -49,11 +49,20 @@ def confusion(predictions: DataFrame, by: Sequence[str | Column], rows: str = "1
     )
 
 
+def down_piece(by: Sequence[str]) -> WindowSpec:
+    """The window over one piece of :func:`ranked_scores`, from its highest score down."""
+    return Window.partitionBy(*by, PIECE).orderBy(F.desc("p1"))
+
+
 def ranked_scores(predictions: DataFrame, by: Sequence[str], rows: str = "1") -> DataFrame:
-    """Confusion counts per group and distinct score, cut into pieces from the highest score down."""
+    """Confusion counts, ``positives`` and ``negatives`` per group and distinct score, cut into pieces.
+
+    ``positives_above`` and ``negatives_above`` count those with a higher score in the same piece.
+    """
     per_score = confusion(predictions, [*by, "p1"], rows)
-    per_score = per_score.withColumns({"positives": F.expr("tp + fn"), "negatives": F.expr("fp + tn")})
-    return cut_into_pieces(per_score, by, [F.desc("p1")])
+    per_score = per_score.selectExpr("*", "tp + fn AS positives", "fp + tn AS negatives")
+    above = {f"{name}_above": sum_before(name, down_piece(by)) for name in CLASSES}
+    return cut_into_pieces(per_score, by, [F.desc("p1")]).withColumns(above)
 
 
 def area_of(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -62,17 +71,12 @@ def area_of(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     The area is the share of positive-negative pairs that are in the right order, ties counting half. Pairs
     inside a piece are counted by the piece's task; pairs across pieces follow from the pieces' totals.
     """
-    totals = [F.sum(name).alias(name) for name in (*COUNTS, "positives", "negatives")]
-    positives, negatives = F.col("positives").cast("double"), F.col("negatives")
-
-    down_piece = Window.partitionBy(*by, PIECE).orderBy(F.desc("p1")).rowsBetween(Window.unboundedPreceding, 0)
-    inside = negatives * (F.sum(positives).over(down_piece) - positives / 2)
-    pieces = ranked.withColumn("pairs", inside).groupBy(*by, PIECE).agg(*totals, F.sum("pairs").alias("pairs"))
-
-    down_group = Window.partitionBy(*by).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, 0)
-    across = negatives * (F.sum(positives).over(down_group) - positives)
-    area = F.try_divide(F.sum("pairs"), F.sum(positives) * F.sum(negatives))
-    return pieces.withColumn("pairs", F.col("pairs") + across).groupBy(*by).agg(*totals, area.alias("roc_auc"))
+    totals = [F.expr(f"sum({name}) AS {name}") for name in (*COUNTS, *CLASSES)]
+    inside = F.expr("sum(negatives * (positives_above + positives / 2)) AS pairs")
+    pieces = ranked.groupBy(*by, PIECE).agg(*totals, inside)
+    placed = pieces.withColumn("positives_above", sum_before("positives", Window.partitionBy(*by).orderBy(PIECE)))
+    area = "try_divide(sum(pairs + double(negatives) * positives_above), double(sum(positives)) * sum(negatives))"
+    return placed.groupBy(*by).agg(*totals, F.expr(area).alias("roc_auc"))
 
 
 def confusion_and_auc(predictions: DataFrame, by: Sequence[str], rows: str = "1") -> DataFrame:
@@ -98,8 +102,7 @@ def spread_over_folds(predictions: DataFrame, by: Sequence[str], order: Sequence
     stratum = [*by, "truth"]
     distinct = predictions.groupBy(*stratum, *order).agg(F.count("*").alias("copies"))
     pieces = materialise(cut_into_pieces(distinct, stratum, order))
-    sizes = pieces.groupBy(*stratum).agg(F.sum("copies").alias("size"))
-    placed = attach(sums_before(pieces, stratum, order, {"before": F.col("copies")}), sizes, stratum)
+    placed = sums_before(pieces, stratum, order, {"before": F.col("copies")}).withColumnRenamed("before_total", "size")
 
     def rows_before(fold: str) -> str:
         return f"{fold} * (size div {folds}) + least({fold}, size % {folds})"

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from emptychair.functions import temporal
 from emptychair.functions.text import recode
-from emptychair.operators.consolidation import labelled, no_show_label
+from emptychair.operators.consolidation import no_show_label
 from emptychair.operators.frames import all_of, lookup
-from emptychair.operators.history import VISIT, inclusive_rates, prior_rates
+from emptychair.operators.history import FACT, VISIT, inclusive_rates, prior_rates
 from emptychair.sites import Site
 from emptychair.vocabulary import OTHER_CLASS, SERVICE_CLASSES, STAFF_CLASSES
+from emptychair.workspace import materialise
 
 RATES = ("nsp_p", "nsp_p_g")
 
@@ -93,17 +94,30 @@ def categories(cases: DataFrame, site: Site) -> list[str]:
 def inclusive_cases(
     appointments: DataFrame, history: DataFrame, site: Site, ids: Sequence[str] = ("row_id",)
 ) -> DataFrame:
-    """The cohort paired with the inclusive rates of its day. A day with both outcomes gives two cases."""
+    """The cohort with the inclusive rates of its day in the appointments' stored ``history``.
+
+    A day with both outcomes gives two cases.
+    """
     rates = inclusive_rates(history).select(*VISIT, F.col("no_show").alias("history_no_show"), *RATES)
-    cases = lookup(cohort(appointments, site), rates, VISIT, "inner")
+    cases = lookup(cohort(appointments, site), rates, VISIT)
     return cases.select(*ids, "history_no_show", "no_show", *RATES, *categories(cases, site))
 
 
-def leak_free_cases(appointments: DataFrame, site: Site) -> DataFrame:
-    """One case per cohort appointment, with the rates known before its day.
+def screen(appointments: DataFrame, site: Site) -> DataFrame:
+    """Store every appointment with its label and categories, and whether it is ``in_cohort``.
+
+    Rates, levels and cases all start from this table, so an extract's text is parsed only once.
+    """
+    described = describe(appointments, site)
+    in_cohort = all_of(cohort_rules(described, site).values())
+    columns = dict.fromkeys(["row_id", *FACT, *categories(described, site)])
+    return materialise(described.select(*columns, in_cohort.alias("in_cohort")))
+
+
+def leak_free_cases(screened: DataFrame, site: Site) -> DataFrame:
+    """One case per cohort appointment of :func:`screen`, with the rates known before its day.
 
     Appointments outside the cohort still count as history.
     """
-    rates = prior_rates(labelled(appointments, site)).select(*VISIT, *RATES)
-    cases = lookup(cohort(appointments, site), rates, VISIT)
+    cases = lookup(screened.where("in_cohort"), prior_rates(screened).select(*VISIT, *RATES), VISIT)
     return cases.select("row_id", "appt_date", "no_show", *RATES, *categories(cases, site))

@@ -76,17 +76,31 @@ def drop_empty_columns(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return frame.drop(*[name for name, rows in zip(frame.columns, filled) if not rows and name not in keep])
 
 
-def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Store ``frame``, measure it and mark it for broadcast only if it is within ``limit`` bytes."""
-    stored = materialise(frame)
-    row_bytes = [str(32 + 8 * len(stored.columns))]
-    for name, kind in stored.dtypes:
+def table_bytes(frame: DataFrame) -> Column:
+    """Aggregate: the memory that the rows of ``frame`` take, with the true length of each text and array."""
+    sizes = [str(32 + 8 * len(frame.columns))]
+    for name, kind in frame.dtypes:
         if kind == "string":
-            row_bytes.append(f"coalesce(octet_length({quoted(name)}), 0)")
+            sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")
         elif kind.startswith("array"):
-            row_bytes.append(f"coalesce(8 * array_size({quoted(name)}), 0)")
-    size = stored.selectExpr(f"sum({' + '.join(row_bytes)})").first()[0] or 0
-    return stored.hint("broadcast" if size <= limit else "shuffle_merge")
+            sizes.append(f"coalesce(8 * array_size({quoted(name)}), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
+
+
+def hint_by_size(frame: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark a join side for broadcast if its :func:`table_bytes` are few, and else for a shuffle."""
+    return frame.hint("broadcast" if measured_bytes <= BROADCAST_BYTES else "shuffle_merge")
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Store ``frame``, measure it and mark it for broadcast only if it is small."""
+    stored = materialise(frame)
+    return hint_by_size(stored, stored.select(table_bytes(stored)).first()[0])
+
+
+def busy_tasks(stored: DataFrame) -> int:
+    """A number of tasks for costly work on a stored table: one per partition, but at least one per core."""
+    return max(stored.rdd.getNumPartitions(), stored.sparkSession.sparkContext.defaultParallelism)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -100,6 +114,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with some row of the stored table ``keys`` in all its columns.
+
+    The range of each date among the keys also becomes a plain filter, so that a scan skips files of other periods.
+    """
+    days = [name for name, kind in keys.dtypes if kind == "date"]
+    size, *spans = keys.select(table_bytes(keys), *[F.array(F.min(day), F.max(day)) for day in days]).first()
+    in_range = all_of(F.col(day).between(*span) | F.isnull(day) for day, span in zip(days, spans))
+    wanted = hint_by_size(keys if size <= BROADCAST_BYTES else keys.distinct(), size)
+    return lookup(rows.where(in_range), wanted, keys.columns, "left_semi")
+
+
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give every row the values of its group's ``summary`` row. Without groups they become literals."""
     if by:

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emptychair.operators.frames import broadcast_if_small, lookup
-from emptychair.operators.ordering import PIECE, cut_into_pieces, sum_before, sums_before
+from emptychair.operators.frames import broadcast_if_small, busy_tasks, having_keys, lookup
+from emptychair.operators.ordering import cut_into_pieces, sum_before, sums_before
 from emptychair.workspace import materialise
 
 VISIT = ("patient_id", "appt_date", "specialty")
@@ -24,7 +24,10 @@ RATE_WITHOUT_HISTORY = 0.5
 
 # A patient with more history rows than this, such as a placeholder id, is spread over several tasks.
 CROWDED_PATIENT_SETTING = "spark.emptychair.crowdedPatientRows"
-CROWDED_PATIENT_ROWS = 100_000
+CROWDED_PATIENT_ROWS = 200_000
+
+# Crowded patients are spotted in a sample that holds about this many rows of each. Results never depend on it.
+_SIGHTINGS = 200
 
 
 def _keys(frame: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -36,8 +39,15 @@ def attendance_history(appointments: DataFrame) -> DataFrame:
     return appointments.where(F.col("no_show").isNotNull()).select(*_keys(appointments, FACT)).distinct()
 
 
-def _count_earlier(rows: DataFrame, order: Sequence[str], visits: Column, misses: Column) -> DataFrame:
-    """Add ``visits`` and ``misses`` summed over the patient's strictly earlier rows, in both scopes.
+def _crowded_patients(rows: DataFrame) -> DataFrame:
+    limit = int(rows.sparkSession.conf.get(CROWDED_PATIENT_SETTING, str(CROWDED_PATIENT_ROWS)))
+    share = min(_SIGHTINGS / limit, 1.0)
+    sightings = rows.sample(share, seed=0).groupBy(*_keys(rows, ["patient_id"])).count()
+    return sightings.where(F.col("count") > limit * share).drop("count")
+
+
+def _count_earlier(rows: DataFrame, order: Sequence[str], visits: Column, misses: Column, ties: bool) -> DataFrame:
+    """Add ``visits`` and ``misses`` summed over the patient's strictly earlier stored ``rows``, in both scopes.
 
     Ordinary patients share one shuffle between both windows. Crowded ones are cut into pieces.
     """
@@ -48,23 +58,22 @@ def _count_earlier(rows: DataFrame, order: Sequence[str], visits: Column, misses
     )
 
     def whole_patients(frame: DataFrame) -> DataFrame:
-        frame = frame.repartition(*patient)
+        frame = frame.repartition(busy_tasks(rows), *patient)
         for scope, amounts in scopes:
             window = Window.partitionBy(*scope).orderBy(*order)
-            frame = frame.withColumns({name: sum_before(amount, window) for name, amount in amounts.items()})
+            frame = frame.withColumns({name: sum_before(amount, window, ties) for name, amount in amounts.items()})
         return frame
 
-    rows = materialise(rows)
-    limit = int(rows.sparkSession.conf.get(CROWDED_PATIENT_SETTING, str(CROWDED_PATIENT_ROWS)))
-    crowded = rows.groupBy(*patient).count().where(F.col("count") > limit).drop("count")
+    crowded = _crowded_patients(rows)
     if crowded.isEmpty():
         return whole_patients(rows)
 
     crowded = broadcast_if_small(crowded)
     pieces = materialise(cut_into_pieces(lookup(rows, crowded, patient, "left_semi"), patient, order))
     for scope, amounts in scopes:
-        pieces = sums_before(pieces, scope, order, amounts)
-    return whole_patients(lookup(rows, crowded, patient, "left_anti")).unionByName(pieces.drop(PIECE))
+        pieces = sums_before(pieces, scope, order, amounts, ties)
+    ordinary = whole_patients(lookup(rows, crowded, patient, "left_anti"))
+    return ordinary.union(pieces.select(*ordinary.columns))
 
 
 def _with_rates(counted: DataFrame) -> DataFrame:
@@ -75,13 +84,13 @@ def _with_rates(counted: DataFrame) -> DataFrame:
 
 
 def inclusive_rates(history: DataFrame) -> DataFrame:
-    """Per history row, the misses up to and including it over the visits before it.
+    """Per row of a stored history, the misses up to and including it over the visits before it.
 
     The row's own outcome is in the numerator, so these rates can exceed 1 and they leak the label. They
     reproduce published feature tables; train new models on :func:`prior_rates`.
     """
     outcome = F.col("no_show")
-    counted = _count_earlier(history, ["appt_date", "specialty", "no_show"], F.lit(1), outcome)
+    counted = _count_earlier(history, ["appt_date", "specialty", "no_show"], F.lit(1), outcome, ties=False)
     counted = counted.withColumns({name: F.col(name) + outcome for name in ("misses", "misses_g")})
     return _with_rates(counted).select(
         *_keys(history, FACT), "visits", "misses", "nsp_p", "visits_g", "misses_g", "nsp_p_g"
@@ -101,19 +110,19 @@ def prior_rates(outcomes: DataFrame, **tallies: Column) -> DataFrame:
         F.coalesce(F.max("no_show"), F.lit(0)).alias("_missed"),
         *[tally.alias(name) for name, tally in tallies.items()],
     )
-    counted = _count_earlier(days, ["appt_date"], F.col("_outcomes"), F.col("_missed"))
+    days = materialise(days).withColumn("_day", F.unix_date("appt_date"))
+    counted = _count_earlier(days, ["_day"], F.col("_outcomes"), F.col("_missed"), ties=True)
     return _with_rates(counted).select(*visit, *PRIOR_RATES, *tallies)
 
 
 def with_prior_rates(appointments: DataFrame, history: DataFrame) -> DataFrame:
-    """Give appointments the rates known before their day, which need not occur in the ``history``.
+    """Give stored appointments the rates known before their day, which need not occur in the ``history``.
 
     This as-of lookup files the wanted days among the history's own instead of pairing them with it.
     """
     visit = _keys(appointments, VISIT)
     wanted = appointments.select(*visit)
-    patient = _keys(appointments, ["patient_id"])
-    relevant = lookup(history, wanted.select(*patient).distinct(), patient, "left_semi")
+    relevant = having_keys(history, wanted.select(*_keys(appointments, ["patient_id"])))
     rates = prior_rates(relevant.select(*visit, "no_show").unionByName(wanted, allowMissingColumns=True))
     return lookup(appointments, rates, visit)
 
@@ -136,19 +145,13 @@ def combine_current_rates(totals: DataFrame) -> DataFrame:
     )
 
 
-def changed_rates(history: DataFrame, rates: DataFrame, new_facts: DataFrame) -> DataFrame:
-    """The prior ``rates`` that change when ``new_facts`` join the ``history``, with their ``change_kind``.
-
-    Only the patients in ``new_facts`` are recomputed.
-    """
-    patient, visit = _keys(history, ["patient_id"]), _keys(history, VISIT)
-    affected = broadcast_if_small(new_facts.select(*patient).distinct())
-    after = prior_rates(lookup(history, affected, patient, "left_semi").unionByName(new_facts))
-    values = F.struct(*PRIOR_RATES)
-    before = lookup(rates, affected, patient, "left_semi").select(*visit, values.alias("_before"))
+def changed_rates(history: DataFrame, stored_rates: DataFrame) -> DataFrame:
+    """The prior rates of a ``history`` that ``stored_rates`` lack or have otherwise, with their ``change_kind``."""
+    visit, values = _keys(history, VISIT), F.struct(*PRIOR_RATES)
     change_kind = F.when(F.col("_before").isNull(), "insert").otherwise("update")
     return (
-        after.join(before, visit, "left")
+        prior_rates(history)
+        .join(stored_rates.select(*visit, values.alias("_before")), visit, "left")
         .where(~values.eqNullSafe(F.col("_before")))
         .select(*visit, change_kind.alias("change_kind"), *PRIOR_RATES)
     )

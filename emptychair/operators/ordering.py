@@ -29,28 +29,41 @@ def cut_into_pieces(frame: DataFrame, by: Sequence[str], order: Order) -> DataFr
     return frame.repartitionByRange(*by, *order).withColumn(PIECE, F.spark_partition_id())
 
 
+def sum_before(amount: Column | str, window: WindowSpec, ties: bool = False) -> Column:
+    """The sum of ``amount`` over the strictly earlier rows of a window. With ``ties`` its order must be one integer."""
+    between = window.rangeBetween if ties else window.rowsBetween
+    return F.coalesce(F.sum(amount).over(between(Window.unboundedPreceding, -1)), F.lit(0))
+
+
 def number_rows(
     frame: DataFrame, order: Order, by: Sequence[str] = (), number: str = "seq", size: str = "group_size"
 ) -> DataFrame:
     """Add each row's ``number`` in its group, from 1, and the group's ``size``.
 
-    ``order`` should leave no ties. The result is read from storage, so it is cheap to use more than once.
+    ``order`` should leave no ties. ``frame`` is read twice, but the result is stored and cheap to use often.
     """
-    in_order = cut_into_pieces(frame, by, order).sortWithinPartitions(*by, *order)
+    in_order = cut_into_pieces(frame.drop(size), by, order).sortWithinPartitions(*by, *order)
     pieces = materialise(in_order.withColumn("_index", F.monotonically_increasing_id()))
+    extents = pieces.groupBy(*by, PIECE).agg(F.min("_index").alias("first"), F.count("*").alias("rows"))
+    shifted = _shift_in_groups(pieces, extents, by, size) if by else _shift_in_whole(pieces, extents, size)
+    return shifted.withColumn(number, F.expr("_index + _shift")).drop(PIECE, "_index", "_shift")
 
-    extents = sorted(pieces.groupBy(PIECE).agg(F.min("_index"), F.count("*")).collect())
-    shifts, total = [0] * (extents[-1][0] + 1 if extents else 0), 0
-    for piece, first_index, rows in extents:
-        shifts[piece] = total + 1 - first_index
-        total += rows
-    position = F.col("_index") + F.get(constant_array(shifts, "bigint"), F.col(PIECE))
-    numbered = pieces.withColumn(number, position).drop(PIECE, "_index", size)
-    if not by:
-        return numbered.withColumn(size, F.lit(total).cast("bigint"))
 
-    groups = numbered.groupBy(*by).agg((F.min(number) - 1).alias("_before"), F.count("*").alias(size))
-    return attach(numbered, groups, by).withColumn(number, F.col(number) - F.col("_before")).drop("_before")
+def _shift_in_groups(pieces: DataFrame, extents: DataFrame, by: Sequence[str], size: str) -> DataFrame:
+    group = Window.partitionBy(*by)
+    shift = sum_before("rows", group.orderBy(PIECE)) + 1 - F.col("first")
+    shifts = extents.select(*by, PIECE, shift.alias("_shift"), F.sum("rows").over(group).alias(size))
+    return attach(pieces, shifts, [*by, PIECE])
+
+
+def _shift_in_whole(pieces: DataFrame, extents: DataFrame, size: str) -> DataFrame:
+    """Without groups there is one extent per partition, few enough to become a literal."""
+    shifts, total = {}, 0
+    for piece, first, rows in sorted(extents.collect()):
+        shifts[piece] = total + 1 - first
+        total += rows
+    by_piece = constant_array([shifts.get(piece) for piece in range(max(shifts, default=0) + 1)], "bigint")
+    return pieces.withColumns({"_shift": F.get(by_piece, F.col(PIECE)), size: F.lit(total).cast("bigint")})
 
 
 def run_number(number: str, size: str, runs: int) -> Column:
@@ -61,45 +74,21 @@ def run_number(number: str, size: str, runs: int) -> Column:
     return F.expr(f"int(IF({among_long} < {long_runs}, {among_long}, {among_short}))")
 
 
-def sum_before(amount: Column, window: WindowSpec) -> Column:
-    """The sum of ``amount`` over the rows that come strictly earlier in an ordered window."""
-    so_far = window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ties = window.rangeBetween(Window.currentRow, Window.currentRow)
-    return F.sum(amount).over(so_far) - F.sum(amount).over(ties)
-
-
 def sums_before(
-    pieces: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, Column]
+    pieces: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, Column], ties: bool = False
 ) -> DataFrame:
-    """Add, under each name of ``amounts``, its sum over the group's strictly earlier rows in all pieces."""
-    earlier = Window.partitionBy(*by).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = {name: f"_carried_{name}" for name in amounts}
-    totals = pieces.groupBy(*by, PIECE).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-    carries = totals.select(*by, PIECE, *[F.sum(name).over(earlier).alias(c) for name, c in carried.items()])
-    carries = carries.dropna(subset=list(carried.values()))
-
-    within = Window.partitionBy(*by, PIECE).orderBy(*order)
-    local = pieces.withColumns({name: sum_before(amount, within) for name, amount in amounts.items()})
-    sums = {name: F.col(name) + F.coalesce(carry, F.lit(0)) for name, carry in carried.items()}
-    return attach(local, carries, [*by, PIECE]).withColumns(sums).drop(*carried.values())
+    """Add each of ``amounts`` summed over the group's strictly earlier rows, in all of its stored ``pieces``.
 
-
-def with_adjacent(pieces: DataFrame, by: Sequence[str], order: Column, value: Column) -> DataFrame:
-    """Add ``previous`` and ``following``: the ``value`` of the rows next to this one by a unique ``order``.
-
-    They are null at the ends of a group.
+    The sum over the whole group comes along as ``<name>_total``.
     """
-    across = Window.partitionBy(*by).orderBy(PIECE)
-    ends = pieces.groupBy(*by, PIECE).agg(
-        F.min_by(value, order).alias("head"), F.max_by(value, order).alias("tail")
+    group = Window.partitionBy(*by)
+    totals = pieces.groupBy(*by, PIECE).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    carries = totals.select(
+        *by,
+        PIECE,
+        *[sum_before(name, group.orderBy(PIECE)).alias(name) for name in amounts],
+        *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
     )
-    seams = ends.select(
-        *by, PIECE, F.lag("tail").over(across).alias("_before"), F.lead("head").over(across).alias("_after")
-    ).where("_before IS NOT NULL OR _after IS NOT NULL")
-
-    within = Window.partitionBy(*by, PIECE).orderBy(order)
-    adjacent = {
-        "previous": F.coalesce(F.lag(value).over(within), "_before"),
-        "following": F.coalesce(F.lead(value).over(within), "_after"),
-    }
-    return attach(pieces, seams, [*by, PIECE]).withColumns(adjacent).drop("_before", "_after")
+    piece = Window.partitionBy(*by, PIECE).orderBy(*order)
+    sums = {name: F.col(name) + sum_before(amount, piece, ties) for name, amount in amounts.items()}
+    return attach(pieces, carries, [*by, PIECE]).withColumns(sums)

@@ -4,38 +4,76 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emptychair.functions.vectors import constant_array
+from emptychair.operators.evaluation import CLASSES, down_piece, ranked_scores
 from emptychair.operators.frames import attach
-from emptychair.operators.ordering import sums_before, with_adjacent
+from emptychair.operators.ordering import PIECE, sum_before
+from emptychair.workspace import materialise
 
 # With 2**7 quantiles found to within 1/2000 of their rank, no gap between two of them holds 1% of the rows.
 _HALVINGS = 7
 _QUANTILE_ACCURACY = 2_000
 
 
-def roc_points(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's curve from materialised ``evaluation.ranked_scores``: the origin, then a point per score.
+def curve_steps(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Store ``evaluation.ranked_scores`` with what a piece alone can tell about the shape of the curve.
 
-    A point is left out where the step that reaches it equals the step that leaves it.
+    The curve ``turns`` at a score whose step differs from the next one. A piece starts at its ``head`` and ends at
+    its ``tail``, where it cannot see the next step.
     """
-    step = F.struct("positives", "negatives")
-    adjacent = with_adjacent(ranked.drop("tp", "fp"), by, -F.col("p1"), step)
-    is_corner = F.col("previous").isNull() | ~step.eqNullSafe(F.col("following"))
-    amounts = {"tp": F.col("positives"), "fp": F.col("negatives"), "point_no": F.col("corner")}
-    marked = adjacent.withColumn("corner", is_corner.cast("bigint"))
-    corners = sums_before(marked, by, [-F.col("p1")], amounts).where("corner = 1")
-    points = corners.select(
-        *by, F.col("p1").alias("threshold"), *[(F.col(name) + own).alias(name) for name, own in amounts.items()]
+    step, piece = F.struct(*CLASSES), down_piece(by)
+    linked = ranked_scores(predictions, by).withColumns(
+        {"head": F.row_number().over(piece) == 1, "next_step": F.lead(step).over(piece)}
     )
+    marked = linked.withColumns(
+        {"tail": F.isnull("next_step"), "turns": F.when(step != F.col("next_step"), 1).otherwise(0)}
+    )
+    return materialise(marked.drop("next_step").withColumn("turns_above", sum_before("turns", piece)))
+
 
-    sizes = ranked.groupBy(*by).agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
-    origins = sizes.selectExpr("*", "double(NULL) AS threshold", *[f"0L AS {name}" for name in amounts])
-    rates = [F.try_divide("tp", "positives").alias("tpr"), F.try_divide("fp", "negatives").alias("fpr")]
-    curve = attach(points, sizes, by).unionByName(origins)
-    return curve.select(*by, "point_no", "threshold", "tp", "fp", *rates)
+def _seams(steps: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per piece, what the rest of its curve holds, and whether its ends are points although it did not see a turn."""
+    pieces = steps.groupBy(*by, PIECE).agg(
+        *[F.expr(f"sum({name}) AS {name}") for name in (*CLASSES, "turns")],
+        *[F.expr(f"max({name}) FILTER (WHERE {end}) AS {end}_{name}") for end in ("head", "tail") for name in CLASSES],
+        F.expr("max(turns) FILTER (WHERE head AND NOT tail) AS head_turns"),
+    )
+    curve = Window.partitionBy(*by)
+    along = curve.orderBy(PIECE)
+    head, tail = (F.array(f"{end}_positives", f"{end}_negatives") for end in ("head", "tail"))
+    joined = pieces.withColumns(
+        {"opens": F.row_number().over(along) == 1, "tail_point": ~tail.eqNullSafe(F.lead(head).over(along))}
+    ).withColumn("head_point", F.expr("opens AND NOT coalesce(head_turns = 1, tail_point)"))
+    return joined.select(
+        *by,
+        PIECE,
+        "opens",
+        "head_point",
+        "tail_point",
+        sum_before(F.expr("turns + int(head_point) + int(tail_point)"), along).alias("earlier_points"),
+        *[sum_before(name, along).alias(f"earlier_{name}") for name in CLASSES],
+        *[F.sum(name).over(curve).alias(f"all_{name}") for name in CLASSES],
+    )
+
+
+def roc_points(steps: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's curve from its :func:`curve_steps`: the origin, the first and last score, and every turn."""
+    origin = "struct(0L AS point_no, double(NULL) AS threshold, 0L AS tp, 0L AS fp)"
+    point = """struct(
+        earlier_points + int(head_point) + turns_above + turns + int(tail AND tail_point) AS point_no,
+        p1 AS threshold,
+        earlier_positives + positives_above + positives AS tp,
+        earlier_negatives + negatives_above + negatives AS fp
+    )"""
+    kept = attach(steps, _seams(steps, by), [*by, PIECE]).where("turns = 1 OR head AND opens OR tail AND tail_point")
+    points = kept.selectExpr(
+        *by, "all_positives", "all_negatives", f"inline(IF(head AND opens, array({origin}, {point}), array({point})))"
+    )
+    rates = {"tpr": F.try_divide("tp", "all_positives"), "fpr": F.try_divide("fp", "all_negatives")}
+    return points.withColumns(rates).drop("all_positives", "all_negatives")
 
 
 def approximate_auc(predictions: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from emptychair.functions.draws import DEFAULT_SEED, choice
@@ -16,6 +16,9 @@ TEST_PERCENT = 33
 TUNING_SAMPLE = 30_000
 CHRONOLOGICAL = ("appt_date", "row_id")
 
+# One count narrows a range of ids by this many bits, so it returns at most 65,537 rows.
+_BITS_PER_COUNT = 16
+
 
 def holdout(
     cases: DataFrame, order: Sequence[str] = CHRONOLOGICAL, by: Sequence[str] = (), test_percent: int = TEST_PERCENT
@@ -28,18 +31,33 @@ def holdout(
     return number_rows(cases, order, by).withColumn("split", F.when(F.col("seq") <= train_size, TRAIN).otherwise(TEST))
 
 
+def _latest_runs(cases: DataFrame, low_bits: int) -> list[Row]:
+    """Latest first, the runs of cases that share their day and their ``row_id`` but for the ``low_bits``."""
+    runs = cases.groupBy("appt_date", F.shiftright("row_id", low_bits)).agg(
+        F.min("row_id").alias("first_id"), F.max("row_id").alias("last_id"), F.count("*").alias("size")
+    )
+    return sorted(runs.select("appt_date", "first_id", "last_id", "size").collect(), reverse=True)
+
+
 def holdout_unnumbered(cases: DataFrame, test_percent: int = TEST_PERCENT) -> DataFrame:
-    """The same chronological ``split`` without ``seq``. Only the day on which the cut falls has to be sorted."""
-    days = sorted(cases.groupBy("appt_date").count().collect())
-    test_size = -(-sum(size for _, size in days) * test_percent // 100)
+    """Add the same chronological ``split`` to stored cases, but not ``seq``, so that nothing has to be sorted.
+
+    The first test case is found by counting: per day, and then in ever narrower runs of that day's unique ids.
+    """
+    runs = _latest_runs(cases, low_bits=63)
+    lacking = (sum(run.size for run in runs) * test_percent + 99) // 100
     is_test = F.lit(False)
-    for day, size in reversed(days):
-        if 0 < test_size <= size:
-            on_day = F.col("appt_date") == day
-            from_last = number_rows(cases.where(on_day).select("row_id"), [F.desc("row_id")])
-            first_id = from_last.where(F.col("seq") == test_size).first().row_id
-            is_test = (F.col("appt_date") > day) | (on_day & (F.col("row_id") >= first_id))
-        test_size -= size
+    while lacking:
+        for run in runs:
+            if run.size >= lacking:
+                break
+            lacking -= run.size
+        from_run = (F.col("appt_date") == run.appt_date) & (F.col("row_id") >= run.first_id)
+        if run.size == lacking or run.first_id == run.last_id:
+            is_test = from_run | (F.col("appt_date") > run.appt_date)
+            break
+        low_bits = max((run.last_id - run.first_id).bit_length() - _BITS_PER_COUNT, 0)
+        runs = _latest_runs(cases.where(from_run & (F.col("row_id") <= run.last_id)), low_bits)
     return cases.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
 
 
@@ -73,7 +91,7 @@ def bootstrap(cases: DataFrame, draws: int = TUNING_SAMPLE, seed: int = DEFAULT_
 
 def class_counts() -> list[Column]:
     """Aggregates that count both classes, as ``n_attended`` and ``n_no_shows``."""
-    return [F.count_if(F.col("no_show") == label).alias(name) for label, name in enumerate(("n_attended", "n_no_shows"))]
+    return [F.expr("count_if(no_show = 0) AS n_attended"), F.expr("count_if(no_show = 1) AS n_no_shows")]
 
 
 def balanced_weights() -> list[Column]:

@@ -15,6 +15,7 @@ from emptychair.operators.frames import blank_missing_text, harmonise_headers, l
 from emptychair.vocabulary import ATTENDED, MISSED, SEXES, SITE_NAMES, TRIAL_ARMS, TRIAL_HEADERS, YES_NO
 
 LISTS_TABLE, INTERVIEWS_TABLE = "trial_lists", "trial_interviews"
+INTERVIEW_SHEETS = ("qualitative", "qualitative_gc")
 
 APPOINTMENT = (
     "rut_paciente", "apellidos_paciente", "fecha_nacimiento", "sexo", "especialidad", "fecha_cita", "appt_sec",
@@ -43,7 +44,7 @@ class TrialSite:
     number_column: str | None
     status_sheets: tuple[str, ...] = ()
     missed: str = MISSED
-    interview_sheets: tuple[str, ...] = ("qualitative", "qualitative_gc")
+    interview_sheets: tuple[str, ...] = INTERVIEW_SHEETS
     unique_keys: bool = False
 
     @property

@@ -19,21 +19,38 @@ from emptychair.operators.consolidation import (
 from emptychair.operators.features import cohort_rules, describe, funnel_counts
 from emptychair.operators.frames import lookup, stack
 from emptychair.sites import APPOINTMENT_TYPES, PEDIATRIC, REFERRAL, REGIONAL, SITES, Site
-from emptychair.sources.files import report_counts
-from emptychair.sources.tables import read_table, replacing, spread, store_csv, write_csv
+from emptychair.sources.files import exists, is_finished, report_counts
+from emptychair.sources.tables import read_csv, read_table, replacing, spread, store_csv, table_path, write_csv
 from emptychair.workspace import output_folder, run_together
 
 BOOKINGS_TABLE = "pediatric_bookings"
 
 
+def has_extracts(spark: SparkSession, data_dir: str, site: Site) -> bool:
+    """Whether ``data_dir`` holds the site's raw extracts, rather than the output of an earlier job."""
+    return exists(spark, table_path(data_dir, site.extracts_table))
+
+
 def read_extracts(spark: SparkSession, data_dir: str, site: Site) -> DataFrame:
     """A site's raw extract rows."""
     return read_table(spark, data_dir, site.extracts_table)
 
 
-def read_appointments(spark: SparkSession, data_dir: str, site: Site) -> DataFrame:
-    """A site's complete appointments, straight from its extracts."""
-    return consolidate(read_extracts(spark, data_dir, site), site)
+def appointments_path(folder: str, site: Site) -> str:
+    """Where a job that writes to ``folder`` publishes the site's consolidated CSV table."""
+    return f"{folder}/appointments/{site.name}"
+
+
+def read_appointments(spark: SparkSession, data_dir: str, site: Site, on_all_cores: bool = False) -> DataFrame:
+    """A site's complete appointments: from its extracts or, without those, as a consolidation job published them.
+
+    ``on_all_cores`` first spreads input of few splits, which pays if much work per row follows.
+    """
+    published = appointments_path(data_dir, site)
+    is_raw = has_extracts(spark, data_dir, site) or not is_finished(spark, published)
+    rows = read_extracts(spark, data_dir, site) if is_raw else read_csv(spark, published, site.schema)
+    rows = spread(rows, "row_id") if on_all_cores else rows
+    return consolidate(rows, site) if is_raw else rows
 
 
 def read_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +60,7 @@ def read_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_booked_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The children's hospital's appointments, once for each booking that matches them."""
-    appointments = read_appointments(spark, data_dir, PEDIATRIC)
+    appointments = read_appointments(spark, data_dir, PEDIATRIC, on_all_cores=True)
     return bookings.match_bookings(appointments, read_bookings(spark, data_dir))
 
 
@@ -63,8 +80,8 @@ def consolidate_site(
     extracts = read_extracts(spark, data_dir, site)
     stored, _ = run_together(
         spark,
-        lambda: store_csv(consolidate(spread(extracts, "row_id"), site), f"{folder}/appointments"),
-        lambda: write_csv(cleaning_counts(extracts, site), f"{folder}/row_counts"),
+        lambda: store_csv(consolidate(spread(extracts, "row_id"), site), appointments_path(folder, site)),
+        lambda: write_csv(cleaning_counts(extracts, site), f"{folder}/cleaning_counts/{site.name}"),
     )
     return stored
 
@@ -101,7 +118,7 @@ def consolidate_pediatric_with_bookings(
     matched = bookings.match_bookings(appointments, bookings.usable_bookings(export), keys)
     stored, export_counts, complete = run_together(
         spark,
-        lambda: store_csv(matched, f"{folder}/appointments"),
+        lambda: store_csv(matched, f"{folder}/booked_appointments"),
         bookings.booking_counts(export).first,
         appointments.count,
     )
@@ -117,7 +134,7 @@ def appointments_all_sites(
 
     Running it for some ``sites`` replaces only their folders.
     """
-    path = f"{output_folder(spark, 'appointments_all_sites', output_dir)}/appointments"
+    path = f"{output_folder(spark, 'appointments_all_sites', output_dir)}/all_sites"
     types = {"site": "string", "row_id": "bigint", **APPOINTMENT_TYPES, "no_show": "int"}
     del types["confirmed_at"]
     appointments = read_labelled(spark, data_dir, sites)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emptychair.functions.vectors import VECTOR
 from emptychair.operators import features
 from emptychair.operators.consolidation import labelled
 from emptychair.operators.encoding import Levels
 from emptychair.operators.history import attendance_history
-from emptychair.plans.consolidation import read_appointments, read_booked_appointments
+from emptychair.plans.consolidation import has_extracts, read_appointments, read_booked_appointments
 from emptychair.sites import PEDIATRIC, REFERRAL, REGIONAL, Site
-from emptychair.sources.tables import spread, store_parquet, write_csv
+from emptychair.sources.files import is_finished
+from emptychair.sources.tables import store_parquet, write_csv
 from emptychair.workspace import materialise, output_folder, run_together
 
 
@@ -21,28 +23,39 @@ def fit_levels(cases: DataFrame, site: Site) -> Levels:
     return Levels.fit(cases, features.categories(cases, site), site.declared_levels)
 
 
-def read_cases(spark: SparkSession, data_dir: str, site: Site = REGIONAL) -> DataFrame:
-    """A site's leak-free cases, straight from its extracts."""
-    return features.leak_free_cases(spread(read_appointments(spark, data_dir, site), "row_id"), site)
-
-
 def read_cohort(spark: SparkSession, data_dir: str, site: Site = REGIONAL) -> DataFrame:
     """A site's cases without their history rates, which are the costly part."""
     return features.cohort(read_appointments(spark, data_dir, site), site)
 
 
+def read_matrix(spark: SparkSession, data_dir: str, site: Site = REGIONAL) -> tuple[DataFrame, Levels]:
+    """A site's encoded leak-free cases, cheap to read often, and their levels.
+
+    Where ``data_dir`` is the output of :func:`feature_matrix` they are read from there instead of being built.
+    """
+    if not has_extracts(spark, data_dir, site) and is_finished(spark, f"{data_dir}/matrix"):
+        return spark.read.parquet(f"{data_dir}/matrix").drop("width"), Levels.load(spark, f"{data_dir}/levels")
+    screened = features.screen(read_appointments(spark, data_dir, site, on_all_cores=True), site)
+    cases, levels = run_together(
+        spark,
+        partial(features.leak_free_cases, screened, site),
+        partial(fit_levels, screened.where("in_cohort"), site),
+    )
+    return materialise(levels.encode(cases)), levels
+
+
 def publish_features(appointments: DataFrame, site: Site, folder: str) -> DataFrame:
     """Store any site's appointments and history, and from them its one-hot feature table as CSV.
 
     The CSV holds the label, the inclusive rates and the indicators, and nothing that names a patient or a
     day. Returns the cases before encoding; the rows left after each filter go to ``row_counts``.
     """
-    stored = store_parquet(appointments, f"{folder}/appointments")
+    stored = store_parquet(appointments, f"{folder}/consolidated/{site.name}")
     history = store_parquet(attendance_history(labelled(stored, site)), f"{folder}/history")
     ids = [name for name in ("row_id", "booking_id") if name in stored.columns]
 
     def write_table() -> DataFrame:
-        cases = materialise(features.inclusive_cases(stored, history, site, ids).hint("rebalance"))
+        cases = materialise(features.inclusive_cases(stored, history, site, ids))
         levels = fit_levels(cases, site)
         write_csv(levels.widen(levels.encode(cases), ["no_show"]), f"{folder}/features")
         return cases
@@ -58,13 +71,13 @@ def publish_features(appointments: DataFrame, site: Site, folder: str) -> DataFr
 def features_regional(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the regional hospital's feature table for all ages, with booking lead time."""
     folder = output_folder(spark, "features_regional", output_dir)
-    return publish_features(read_appointments(spark, data_dir, REGIONAL), REGIONAL, folder)
+    return publish_features(read_appointments(spark, data_dir, REGIONAL, on_all_cores=True), REGIONAL, folder)
 
 
 def features_referral(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the referral centre's feature table for all ages, which has no lead time."""
     folder = output_folder(spark, "features_referral", output_dir)
-    return publish_features(read_appointments(spark, data_dir, REFERRAL), REFERRAL, folder)
+    return publish_features(read_appointments(spark, data_dir, REFERRAL, on_all_cores=True), REFERRAL, folder)
 
 
 def features_pediatric(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,7 +91,7 @@ def features_pediatric_no_lead(
 ) -> DataFrame:
     """Build the children's hospital's feature table without the booking export, and so without lead time."""
     folder = output_folder(spark, "features_pediatric_no_lead", output_dir)
-    return publish_features(read_appointments(spark, data_dir, PEDIATRIC), PEDIATRIC, folder)
+    return publish_features(read_appointments(spark, data_dir, PEDIATRIC, on_all_cores=True), PEDIATRIC, folder)
 
 
 def service_and_staff_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,26 +100,38 @@ def service_and_staff_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select("row_id", "service_code", "service_class", "professional_type", "staff_class")
 
 
-def features_leak_free(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the regional cases that models train on, whose rates use only days before the appointment."""
+def features_leak_free(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, site: Site = REGIONAL
+) -> DataFrame:
+    """Store the cases that models train on, whose rates use only days before the appointment."""
     folder = output_folder(spark, "features_leak_free", output_dir)
-    return store_parquet(read_cases(spark, data_dir), f"{folder}/cases")
+    screened = features.screen(read_appointments(spark, data_dir, site, on_all_cores=True), site)
+    return store_parquet(features.leak_free_cases(screened, site), f"{folder}/cases")
 
 
-def feature_levels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_levels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, site: Site = REGIONAL
+) -> DataFrame:
     """Learn and save which slot of a vector stands for which level of which category."""
-    levels = fit_levels(read_cohort(spark, data_dir), REGIONAL)
+    levels = fit_levels(read_cohort(spark, data_dir, site), site)
     levels.save(f"{output_folder(spark, 'feature_levels', output_dir)}/levels")
     return levels.table
 
 
-def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Encode every regional case with the saved levels, and store each vector in one row with its label."""
+def feature_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, site: Site = REGIONAL
+) -> DataFrame:
+    """Encode every case with the saved levels, and store its features in one row with its label.
+
+    Training jobs accept the output folder as their ``data_dir``, which is how they are run for another ``site``.
+    """
     folder = output_folder(spark, "feature_matrix", output_dir)
-    _, cases = run_together(
-        spark, lambda: feature_levels(spark, data_dir, folder), lambda: read_cases(spark, data_dir)
-    )
-    levels = Levels.load(spark, f"{folder}/levels")
-    width = F.lit(levels.width).alias("width")
-    matrix = levels.encode(cases).select("row_id", "no_show", *features.RATES, width, "ones", *VECTOR)
-    return store_parquet(matrix, f"{folder}/matrix").drop(*VECTOR)
+    screened = features.screen(read_appointments(spark, data_dir, site, on_all_cores=True), site)
+
+    def saved_levels() -> Levels:
+        fit_levels(screened.where("in_cohort"), site).save(f"{folder}/levels")
+        return Levels.load(spark, f"{folder}/levels")
+
+    cases, levels = run_together(spark, partial(features.leak_free_cases, screened, site), saved_levels)
+    matrix = levels.encode(cases.withColumn("width", F.lit(levels.width)))
+    return store_parquet(matrix, f"{folder}/matrix").drop("appt_date")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from emptychair.sites import PEDIATRIC, REFERRAL, REGIONAL, Site
 from emptychair.sources.batches import BatchTable
 from emptychair.sources.tables import store_parquet
 from emptychair.vocabulary import OPEN
-from emptychair.workspace import materialise, output_folder, run_together
+from emptychair.workspace import map_together, materialise, output_folder, run_together
 
 STATUS_SITES = (REFERRAL, PEDIATRIC)
 
@@ -29,7 +31,7 @@ RATE_CHANGES_SCHEMA = (
 
 
 def _history_of_stored(spark: SparkSession, data_dir: str, site: Site, folder: str) -> DataFrame:
-    appointments = store_parquet(read_appointments(spark, data_dir, site), f"{folder}/appointments/{site.name}")
+    appointments = store_parquet(read_appointments(spark, data_dir, site), f"{folder}/consolidated/{site.name}")
     return history.attendance_history(labelled(appointments, site))
 
 
@@ -40,8 +42,7 @@ def history_from_status(spark: SparkSession, data_dir: str, output_dir: str | No
     def site_history(site: Site) -> DataFrame:
         return _history_of_stored(spark, data_dir, site, folder).select(F.lit(site.name).alias("site"), "*")
 
-    histories = run_together(spark, *[lambda site=site: site_history(site) for site in STATUS_SITES])
-    return store_parquet(stack(histories), f"{folder}/history")
+    return store_parquet(stack(map_together(spark, site_history, STATUS_SITES)), f"{folder}/history")
 
 
 def history_from_confirmation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,7 +53,7 @@ def history_from_confirmation(spark: SparkSession, data_dir: str, output_dir: st
 
 def history_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every history row the running no-show rates that include its own outcome."""
-    return history.inclusive_rates(history.attendance_history(read_labelled(spark, data_dir)))
+    return history.inclusive_rates(materialise(history.attendance_history(read_labelled(spark, data_dir))))
 
 
 def history_rates_prior(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,16 +74,20 @@ def _arrival() -> Column:
     return (since_epoch.cast("decimal(24, 6)") * 1_000_000).cast("bigint")
 
 
-def merge_delivery(table: BatchTable, batch_id: int, extracts: DataFrame, site: Site) -> None:
-    """Insert a delivery's new history rows into ``table``, and update the tallies of known ones."""
+def _traced_history(extracts: DataFrame, site: Site) -> DataFrame:
+    """A delivery's history rows, stored, with the number and arrival times of the extract rows behind each."""
     rows = labelled(consolidate(extracts, site, keep=["loaded_at"]), site).where(F.col("no_show").isNotNull())
-    delivered = materialise(
+    return materialise(
         rows.groupBy(*history.FACT).agg(
             F.count("*").alias("n_source_rows"),
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
     )
+
+
+def _merge(table: BatchTable, batch_id: int, delivered: DataFrame) -> None:
+    """Insert a delivery's new history rows into ``table``, and update the tallies of known ones."""
     known = table.read(before=batch_id, matching=delivered.select(*history.FACT))
     merged = delivered.unionByName(known).groupBy(*history.FACT).agg(
         F.sum("n_source_rows").alias("n_source_rows"),
@@ -98,14 +103,15 @@ def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     Only rows that arrived after the last finished batch are read, so the job can be stopped, rerun or run
     again after new deliveries without counting anything twice.
     """
-    path = f"{output_folder(spark, 'history_upsert', output_dir)}/history"
+    path = f"{output_folder(spark, 'history_upsert', output_dir)}/traced_history"
     table = BatchTable(spark, path, TRACED_HISTORY_SCHEMA, history.FACT)
     extracts = read_extracts(spark, data_dir, REGIONAL)
     merged_until = table.last_batch()
     years = extracts.where(_arrived(after=merged_until)).groupBy(F.year("loaded_at"))
-    for batch_id in sorted(last for _, last in years.agg(F.max(_arrival())).collect()):
-        merge_delivery(table, batch_id, extracts.where(_arrived(merged_until, batch_id)), REGIONAL)
-        merged_until = batch_id
+    ends = sorted(last for _, last in years.agg(F.max(_arrival())).collect())
+    deliveries = [extracts.where(_arrived(*span)) for span in pairwise([merged_until, *ends])]
+    for batch_id, delivered in zip(ends, map_together(spark, partial(_traced_history, site=REGIONAL), deliveries)):
+        _merge(table, batch_id, delivered)
     return table.read()
 
 
@@ -121,13 +127,22 @@ def _arrived(after: int | None, until: int | None = None) -> Column:
 
 
 def refresh_rates(spark: SparkSession, folder: str, batch_id: int, extracts: DataFrame, site: Site) -> DataFrame:
-    """Add one delivery to the history and the prior rates stored in ``folder``. Returns the changed rates."""
-    facts = BatchTable(spark, f"{folder}/history", history.HISTORY_SCHEMA)
+    """Add one delivery to the history and the prior rates stored in ``folder``, and return the changed rates.
+
+    Only the patients in the delivery are recomputed.
+    """
+    facts = BatchTable(spark, f"{folder}/facts", history.HISTORY_SCHEMA)
     rates = BatchTable(spark, f"{folder}/rates", RATE_CHANGES_SCHEMA, history.VISIT)
-    known = facts.read(before=batch_id)
-    delivered = history.attendance_history(labelled(consolidate(extracts, site), site))
-    new_facts = facts.commit(batch_id, delivered.join(known, list(history.FACT), "left_anti"))
-    return rates.commit(batch_id, history.changed_rates(known, rates.read(before=batch_id), new_facts))
+    delivered = materialise(history.attendance_history(labelled(consolidate(extracts, site), site)))
+    known, known_rates = map_together(
+        spark, lambda table: table.read(before=batch_id, matching=delivered.select("patient_id")), [facts, rates]
+    )
+    _, changes = run_together(
+        spark,
+        lambda: facts.commit(batch_id, delivered.join(known, list(history.FACT), "left_anti")),
+        lambda: history.changed_rates(known.unionByName(delivered), known_rates),
+    )
+    return rates.commit(batch_id, changes)
 
 
 def history_rates_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

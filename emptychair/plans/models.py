@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from emptychair.functions.draws import DEFAULT_SEED
 from emptychair.functions.metrics import metric
 from emptychair.functions.vectors import dot
-from emptychair.ml import families
-from emptychair.ml.boosting import Round
+from emptychair.ml import boosting, families
 from emptychair.ml.data import Fit, TrainingData
 from emptychair.ml.families import Family
 from emptychair.ml.models import load_model, save_model
@@ -23,12 +22,12 @@ from emptychair.ml.tuning import predict_all
 from emptychair.operators.encoding import Levels
 from emptychair.operators.evaluation import as_predictions, confusion_and_auc
 from emptychair.operators.frames import attach, local_table, stack
-from emptychair.operators.splitting import holdout_set, train_set
+from emptychair.operators.splitting import holdout_set, holdout_unnumbered, train_set
 from emptychair.plans.training_sets import (
     SPECIALTY,
     modelled_specialties,
+    read_labels,
     read_specialty_vectors,
-    read_split_labels,
     read_split_vectors,
 )
 from emptychair.sources.predictions import write_predictions
@@ -78,7 +77,7 @@ def train_and_score(
 
 def model_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the commoner class with the class shares as probabilities: the floor that every model must beat."""
-    cases = read_split_labels(spark, data_dir)
+    cases = holdout_unnumbered(read_labels(spark, data_dir))
     shares = train_set(cases).agg(F.avg(1 - F.col("no_show")).alias("p0"), F.avg("no_show").alias("p1"))
     scored = attach(holdout_set(cases), shares, []).where(F.col("p1").isNotNull())
     return scored.select("row_id", "no_show", F.expr("int(p1 > p0)").alias("prediction"), "p0", "p1")
@@ -165,12 +164,10 @@ def adaboost_rounds(spark: SparkSession, data_dir: str, **settings: Any) -> Data
     """List the rule, error and vote weight of each boosted tree, which shows what the model has learned."""
     cases, levels = read_split_vectors(spark, data_dir)
     with TrainingData(train_set(cases), levels.width) as data:
-        model = families.ADABOOST.fit(data, **settings)
-    trees = map(Round._make, [] if model is None else model["rounds"])
-    rows = [
-        (number, int(tree.slot), tree.cut, int(tree.low_vote), int(tree.high_vote), tree.error, tree.alpha)
-        for number, tree in enumerate(trees, 1)
-    ]
+        fit, rounds = Fit({**families.ADABOOST.defaults, **settings}), []
+        if data.class_sizes().all():
+            [[rounds]] = boosting.grow_members(boosting.NEVER, data, [fit], DEFAULT_SEED)
+    rows = [(number, *tree) for number, tree in enumerate(rounds, 1)]
     schema = "round_no int, slot int, cut double, low_vote int, high_vote int, error double, alpha double"
     return local_table(spark, rows, schema)
 
@@ -183,7 +180,7 @@ def logistic_penalty_path(spark: SparkSession, data_dir: str, exponents: Sequenc
     with TrainingData(holdout_set(cases), levels.width) as test:
         totals = materialise(confusion_and_auc(predict_all(test, models), ["model_no"]))
     rows = [
-        (number, exponent, model["objective"], float(np.linalg.norm(model["coefficients"])))
+        (number, exponent, model.scorer.objective, np.linalg.norm(model.scorer.coefficients))
         for number, (exponent, model) in enumerate(zip(exponents, models))
         if model is not None
     ]
@@ -230,7 +227,7 @@ def models_by_specialty(
     with TrainingData(attach(train_set(cases), parts, SPECIALTY), levels.width, part=F.col("part")) as data:
         models = families.LOGISTIC.fit_all(data, [Fit({"c": c}, frozenset({part})) for part in range(len(keys))])
 
-    rows = [(key, model["intercept"], model["coefficients"]) for key, model in zip(keys, models)]
+    rows = [(key, model.scorer.intercept, model.scorer.coefficients) for key, model in zip(keys, models)]
     table = local_table(spark, rows, "specialty_key string, intercept double, coefficients array<double>")
     saved, _ = run_together(
         spark, partial(store_parquet, table, f"{folder}/models"), partial(levels.save, f"{folder}/levels")

@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 
 from emptychair.functions.draws import DEFAULT_SEED
 from emptychair.functions.text import folder_name, name_key
-from emptychair.functions.vectors import VECTOR
 from emptychair.operators import resampling, splitting
-from emptychair.operators.encoding import Levels
-from emptychair.operators.frames import attach, lookup, stack
+from emptychair.operators.encoding import Levels, with_vector
+from emptychair.operators.frames import attach, stack
 from emptychair.operators.neighbours import nearest_neighbours
 from emptychair.operators.splitting import train_set
 from emptychair.plans.consolidation import read_labelled
-from emptychair.plans.features import fit_levels, read_cases, read_cohort
-from emptychair.sites import REGIONAL, Site
+from emptychair.plans.features import read_cohort, read_matrix
 from emptychair.sources.files import report_counts
 from emptychair.sources.tables import replacing, write_csv
 from emptychair.workspace import materialise, output_folder, run_together
@@ -32,32 +30,22 @@ SMALLEST_CLASS = resampling.SMOTE_NEIGHBOURS + 1
 _CASE = ("row_id", "appt_date", "no_show")
 
 
-def read_split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regional cases' labels and split. Neither needs the history, so none is computed."""
-    return splitting.holdout(read_cohort(spark, data_dir, REGIONAL).select(*_CASE))
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regional cases' ids, days and labels. None of them needs the history, so none is computed."""
+    return materialise(read_cohort(spark, data_dir).select(*_CASE))
 
 
-def read_split_vectors(spark: SparkSession, data_dir: str, site: Site = REGIONAL) -> tuple[DataFrame, Levels]:
-    """A site's leak-free cases as labelled vectors with their split, and the levels that encode them."""
-    cases = materialise(read_cases(spark, data_dir, site))
-    split, levels = run_together(spark, partial(splitting.holdout_unnumbered, cases), partial(fit_levels, cases, site))
-    return levels.encode(split).select(*_CASE, "split", *VECTOR), levels
+def read_split_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Levels]:
+    """The leak-free cases as labelled vectors with their split, and the levels that encode them."""
+    matrix, levels = read_matrix(spark, data_dir)
+    return with_vector(splitting.holdout_unnumbered(matrix)), levels
 
 
-def read_numbered_vectors(spark: SparkSession, data_dir: str, site: Site = REGIONAL) -> tuple[DataFrame, Levels]:
-    """Like :func:`read_split_vectors`, with each case's ``seq``, rates and ``ones`` as well."""
-    cases = splitting.holdout(read_cases(spark, data_dir, site))
-    levels = fit_levels(cases, site)
-    return levels.encode(cases), levels
-
-
-def read_specialty_vectors(spark: SparkSession, data_dir: str, site: Site = REGIONAL) -> tuple[DataFrame, Levels]:
+def read_specialty_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Levels]:
     """Like :func:`read_split_vectors`, but split within each ``specialty_key`` and without specialty indicators."""
-    cases = materialise(read_cases(spark, data_dir, site))
-    levels = fit_levels(cases, site)
-    decoded = levels.take_out(levels.encode(cases).select(*_CASE, *VECTOR), "specialty")
-    keyed = decoded.select(*_CASE, name_key(F.col("specialty")).alias("specialty_key"), *VECTOR)
-    return splitting.holdout(keyed, by=SPECIALTY), levels
+    matrix, levels = read_matrix(spark, data_dir)
+    keyed = levels.take_out(matrix, "specialty").withColumn("specialty_key", name_key(F.col("specialty")))
+    return with_vector(splitting.holdout(keyed.drop("specialty"), by=SPECIALTY)), levels
 
 
 def modelled_specialties(cases: DataFrame, folder: str) -> DataFrame:
@@ -101,7 +89,8 @@ def publish_rebalanced(
 
 def training_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the cases by time, the latest 33% being the test set, and write both sets as one-hot CSV."""
-    cases, levels = read_numbered_vectors(spark, data_dir)
+    matrix, levels = read_matrix(spark, data_dir)
+    cases = splitting.holdout(matrix)
     path = f"{output_folder(spark, 'training_sets', output_dir)}/sets"
     write_csv(levels.widen(cases, ["split", "row_id", "no_show"]), path, folders=["split"])
     return cases.select(*_CASE, "seq", "split")
@@ -120,9 +109,8 @@ def training_sets_undersampled(
 ) -> DataFrame:
     """Split the cases and balance the training set by dropping random cases of the commoner class."""
     folder = output_folder(spark, "training_sets_undersampled", output_dir)
-    cases, levels = read_numbered_vectors(spark, data_dir)
-    numbered = cases.select(*_CASE, "seq", "split", *VECTOR)
-    kept = publish_rebalanced(numbered, levels, resampling.undersample, folder, seed)
+    matrix, levels = read_matrix(spark, data_dir)
+    kept = publish_rebalanced(with_vector(splitting.holdout(matrix)), levels, resampling.undersample, folder, seed)
     return kept.select("row_id", "seq", "no_show")
 
 
@@ -191,41 +179,35 @@ def bootstrap_sample(
     spark: SparkSession, data_dir: str, draws: int = splitting.TUNING_SAMPLE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Draw the sample on which models are tuned from the training set, with replacement."""
-    sample = splitting.bootstrap(train_set(read_split_labels(spark, data_dir)), draws, seed)
+    sample = splitting.bootstrap(train_set(splitting.holdout(read_labels(spark, data_dir))), draws, seed)
     return sample.select("draw_no", "row_id", "seq", "no_show")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each training case to consecutive folds with the same class mix: three to search, ten to validate."""
     folds = {"fold_3": 3, "fold_10": 10}
-    train = train_set(read_split_labels(spark, data_dir)).select(*_CASE)
+    train = train_set(splitting.holdout_unnumbered(read_labels(spark, data_dir))).select(*_CASE)
     return splitting.stratified_folds(train, folds).drop("appt_date")
 
 
 def no_show_neighbours(spark: SparkSession, data_dir: str, k: int = resampling.SMOTE_NEIGHBOURS) -> DataFrame:
     """Find exactly the most similar training no-shows of each no-show within its specialty."""
     cases, levels = read_specialty_vectors(spark, data_dir)
-    no_shows = train_set(cases).where("no_show = 1")
-    nearest = no_shows.join(nearest_neighbours(no_shows, k, levels.spans.values(), SPECIALTY), "row_id")
-    return nearest.select("row_id", *SPECIALTY, F.posexplode("neighbours").alias("place", "entry")).selectExpr(
-        "row_id",
-        "place + 1 AS neighbour_no",
-        *SPECIALTY,
-        "entry.neighbour_id",
-        "round(round(entry.squared_distance, 13), 9) AS squared_distance",
+    nearest = nearest_neighbours(train_set(cases).where("no_show = 1"), k, levels.spans.values(), SPECIALTY)
+    return nearest.selectExpr("row_id", *SPECIALTY, "posexplode(neighbours) AS (place, entry)").selectExpr(
+        "row_id", "place + 1 AS neighbour_no", *SPECIALTY, "entry.neighbour_id", "entry.rounded AS squared_distance"
     )
 
 
 def neighbours_approx(spark: SparkSession, data_dir: str, k: int = resampling.SMOTE_NEIGHBOURS) -> DataFrame:
     """Find the nearest training cases of every training case without comparing all pairs, and compare their classes."""
     cases, levels = read_split_vectors(spark, data_dir)
-    train = train_set(cases)
-    by_distance = "array_sort(transform(neighbours, n -> struct(sqrt(n.squared_distance) AS distance, n.neighbour_id)))"
-    pairs = (
-        train.join(nearest_neighbours(train, k, levels.spans.values()), "row_id")
-        .selectExpr("row_id", "no_show", f"posexplode({by_distance}) AS (place, entry)")
-        .selectExpr("row_id", "place + 1 AS neighbour_no", "entry.neighbour_id", "entry.distance", "no_show")
+    nearest = nearest_neighbours(train_set(cases), k, levels.spans.values())
+    unrounded = "sort_array(arrays_zip(neighbours.squared_distance, neighbours.neighbour_id, neighbours.no_show))"
+    return nearest.selectExpr("row_id", "no_show", f"posexplode({unrounded}) AS (place, entry)").selectExpr(
+        "row_id",
+        "place + 1 AS neighbour_no",
+        "entry.neighbour_id",
+        "sqrt(entry.squared_distance) AS distance",
+        "entry.no_show = no_show AS same_class",
     )
-    classes = train.selectExpr("row_id AS neighbour_id", "no_show AS their_class")
-    compared = lookup(pairs, classes, ["neighbour_id"]).withColumn("same_class", F.expr("no_show = their_class"))
-    return compared.drop("no_show", "their_class")

@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emptychair.operators import intake
+from emptychair.operators.ordering import number_rows
+from emptychair.plans.consolidation import appointments_path
 from emptychair.sites import SITES, Site
 from emptychair.sources import workbooks
 from emptychair.sources.files import exists
 from emptychair.sources.tables import read_table, spread, write_csv
-from emptychair.workspace import materialise, output_folder, run_together
+from emptychair.workspace import map_together, materialise, output_folder, run_together
 
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dropped-off files: from the site folders in ``inbox`` if there is one, else from ``inbox_files``."""
-    folder = f"{data_dir}/inbox"
+    folder = f"{data_dir}/{workbooks.INBOX}"
     if exists(spark, folder):
         return workbooks.read_inbox(spark, folder)
     return spread(read_table(spark, data_dir, "inbox_files"), "file_id")
@@ -28,30 +30,39 @@ def publish_workbooks(files: DataFrame, folder: str, sites: Sequence[Site] = SIT
     """Turn any table of workbook ``files`` into one CSV table per site, opening each file once.
 
     Rejected files are listed with their reason in ``quarantine``, and the rows read and kept per accepted
-    file in ``row_counts``. Returns all sites' appointments.
+    file in ``file_counts``. Returns all sites' appointments.
     """
+    spark = files.sparkSession
     rows = materialise(intake.rows_to_read(files, sites))
     judged = materialise(intake.verdicts(files, rows, sites))
     appointments = materialise(intake.accepted_appointments(rows, judged, sites))
 
-    def write_site(site: Site) -> None:
-        own = appointments.where(F.col("site") == site.name).select(*intake.SHEET_ROW, *site.columns)
-        write_csv(own, f"{folder}/appointments/{site.name}")
+    def write_tables() -> None:
+        numbered = number_rows(appointments, ["site", "file_name", *intake.SHEET_ROW], number="row_id")
+
+        def write_site(site: Site) -> None:
+            own = numbered.where(F.col("site") == site.name).select("row_id", *site.columns)
+            write_csv(own, appointments_path(folder, site))
+
+        map_together(spark, write_site, sites)
 
     kept = appointments.groupBy("file_id").agg(F.count("*").alias("rows_kept"))
     accepted = judged.where(F.col("verdict") == intake.ACCEPTED)
     counts = accepted.selectExpr(*workbooks.FILE, "n_rows AS rows_read").join(kept, "file_id", "left").fillna(0)
     run_together(
-        files.sparkSession,
-        partial(write_csv, counts, f"{folder}/row_counts"),
+        spark,
+        write_tables,
+        partial(write_csv, counts, f"{folder}/file_counts"),
         partial(write_csv, intake.rejected(judged), f"{folder}/quarantine"),
-        *[partial(write_site, site) for site in sites],
     )
-    return appointments
+    return appointments.drop("file_name")
 
 
 def consolidate_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the sites' raw spreadsheet files into clean appointment tables, quarantining bad files."""
+    """Turn the sites' raw spreadsheet files into clean appointment tables, quarantining bad files.
+
+    The history and feature jobs accept the output folder as their ``data_dir``.
+    """
     folder = output_folder(spark, "consolidate_workbooks", output_dir)
     return publish_workbooks(read_files(spark, data_dir), folder)
 

@@ -77,6 +77,11 @@ class Site:
     def columns(self) -> list[str]:
         return [column for column in APPOINTMENT_TYPES if column in self.layouts[0].headers]
 
+    @property
+    def schema(self) -> str:
+        """The schema of the site's consolidated table."""
+        return ", ".join(["row_id bigint", *[f"{column} {APPOINTMENT_TYPES[column]}" for column in self.columns]])
+
     @property
     def extracts_table(self) -> str:
         return f"{self.name}_extracts"

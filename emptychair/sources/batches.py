@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emptychair.operators.frames import broadcast_if_small, local_table, lookup
+from emptychair.operators.frames import having_keys, local_table
 from emptychair.sources.files import is_finished, list_names
 from emptychair.sources.tables import replacing
 
@@ -62,14 +62,14 @@ class BatchTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or as it stood ``before`` a batch.
 
-        ``matching`` holds values of some columns, and leaves only the rows that have one of them.
+        ``matching`` is a stored table of some of the columns, and leaves only the rows that occur in it.
         """
         folders = [folder for _, folder in self._folders(before)]
         if not folders:
             return local_table(self.spark, [], self.schema)
         rows = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*folders)
         if matching is not None:
-            rows = lookup(rows, broadcast_if_small(matching.distinct()), matching.columns, "left_semi")
+            rows = having_keys(rows, matching)
         if self.keys and len(folders) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
             rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")

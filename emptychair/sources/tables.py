@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan's rows over all cores if it has too few splits to keep them busy. For rows that are costly to read."""
+    """Deal a scan's rows over all cores if it has too few splits to keep them busy."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 

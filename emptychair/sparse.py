@@ -10,44 +10,42 @@ import pyarrow.compute as pc
 
 
 class SparseRows(NamedTuple):
-    """Vectors laid end to end: row ``i`` has the entries from ``offsets[i]`` to ``offsets[i + 1]``."""
+    """Vectors as two matrices with a row each. Shorter vectors are padded in front with amounts of 0 in slot 0."""
 
-    offsets: np.ndarray
     slots: np.ndarray
     amounts: np.ndarray
 
     @classmethod
     def of(cls, slots: pa.Array | pa.ChunkedArray, amounts: pa.Array | pa.ChunkedArray) -> SparseRows:
         """From the Arrow form of the ``slots`` and ``amounts`` columns."""
-        offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(slots).to_numpy())])
-        return cls(offsets, pc.list_flatten(slots).to_numpy(), pc.list_flatten(amounts).to_numpy())
+        lengths = pc.list_value_length(slots).to_numpy()
+        longest = lengths.max(initial=1)
+        filled = np.arange(longest) >= longest - lengths[:, None]
+        rows = cls(np.zeros(filled.shape, np.int32, order="F"), np.zeros(filled.shape, order="F"))
+        rows.slots[filled] = pc.list_flatten(slots).to_numpy()
+        rows.amounts[filled] = pc.list_flatten(amounts).to_numpy()
+        return rows
 
     @property
     def size(self) -> int:
-        return len(self.offsets) - 1
+        """The number of vectors."""
+        return len(self.slots)
 
-    def entry_rows(self) -> np.ndarray:
-        """The row that each entry belongs to."""
-        return np.repeat(np.arange(self.size), np.diff(self.offsets))
-
-    def between(self, start: int, stop: int) -> SparseRows:
-        """The rows from ``start`` up to ``stop``."""
-        entries = slice(self.offsets[start], self.offsets[stop])
-        return self._make((self.offsets[start : stop + 1] - entries.start, self.slots[entries], self.amounts[entries]))
+    def take(self, rows: np.ndarray | slice) -> SparseRows:
+        """Only the given ``rows``."""
+        return self._make((self.slots[rows], self.amounts[rows]))
 
     def dense(self, width: int) -> np.ndarray:
         """The rows as a matrix of ``width`` columns."""
-        matrix = np.zeros((self.size, width))
-        matrix[self.entry_rows(), self.slots] = self.amounts
-        return matrix
+        cells = np.arange(self.size)[:, None] * width + self.slots
+        return np.bincount(cells.ravel(), self.amounts.ravel(), self.size * width).reshape(self.size, width)
 
     def columns(self, slots: np.ndarray) -> np.ndarray:
-        """The rows as a matrix of only these ``slots``, which must be ascending."""
-        matrix = np.zeros((self.size, len(slots)))
-        wanted = np.isin(self.slots, slots)
-        matrix[self.entry_rows()[wanted], np.searchsorted(slots, self.slots[wanted])] = self.amounts[wanted]
-        return matrix
+        """The rows as a matrix of only these distinct ``slots``."""
+        places = np.full(max(self.slots.max(initial=0), slots.max(initial=0)) + 1, len(slots))
+        places[slots] = np.arange(len(slots))
+        return self._replace(slots=places[self.slots]).dense(len(slots) + 1)[:, :-1]
 
     def dot(self, coefficients: np.ndarray) -> np.ndarray:
-        """Each row's product with a dense vector. Equal rows give equal results to the last bit."""
-        return np.bincount(self.entry_rows(), coefficients[self.slots] * self.amounts, self.size)
+        """Each row's product with one dense vector, or with each of several. Equal rows agree to the last bit."""
+        return sum(coefficients.take(slots, axis=-1) * amounts for slots, amounts in zip(self.slots.T, self.amounts.T))

@@ -33,6 +33,8 @@ def _bookings(rows: DataFrame) -> DataFrame:
 class BookingMatchStream(StreamJob):
     """Appends each pair of a children's appointment and a booking as soon as the later of the two has arrived."""
 
+    inputs = ("pediatric_extracts", "pediatric_bookings")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.seen = BatchTable(spark, f"{self.folder}/seen", _SEEN_SCHEMA)
@@ -48,8 +50,7 @@ class BookingMatchStream(StreamJob):
         for_new_bookings = match_bookings(_appointments(earlier), _bookings(new))
         lead = lead_weeks(F.col("booked_at"), F.col("appt_date"))
         self.pairs.commit(batch_id, for_new_appointments.unionByName(for_new_bookings).withColumn("lead_weeks", lead))
-        for table in (self.seen, self.pairs):
-            table.compact(BATCHES_PER_SNAPSHOT)
+        self.seen.compact(BATCHES_PER_SNAPSHOT)
 
     def result(self) -> DataFrame:
         return self.pairs.read()

@@ -56,8 +56,12 @@ class StreamJob(ABC):
     Deliveries arrive months late and must still count, so no watermark could ever expire state. What a job has
     to remember therefore lies in its Parquet tables rather than in the executors' state stores. Each micro-batch
     is computed from the tables as they stood before it and committed under its number, so it counts exactly once.
+
+    Attributes:
+        inputs: The kinds of delivery that :meth:`start` expects a stream of, in order.
     """
 
+    inputs: tuple[str, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emptychair.operators import history
 from emptychair.operators.consolidation import consolidate, labelled
-from emptychair.sites import Site
+from emptychair.sites import REGIONAL, Site
 from emptychair.sources.batches import BatchTable
 from emptychair.streaming.deliveries import BATCHES_PER_SNAPSHOT, StreamJob
 from emptychair.workspace import materialise
@@ -17,9 +17,10 @@ _RATES_SCHEMA = "patient_id string, visits bigint, misses bigint, nsp_p_g double
 class HistoryStream(StreamJob):
     """Appends each attendance fact in a site's extracts to its history once, however late or often it comes."""
 
-    def __init__(self, spark: SparkSession, folder: str, site: Site):
+    def __init__(self, spark: SparkSession, folder: str, site: Site = REGIONAL):
         super().__init__(spark, folder)
-        self.site, self.facts = site, BatchTable(spark, f"{self.folder}/history", history.HISTORY_SCHEMA)
+        self.site, self.inputs = site, (site.extracts_table,)
+        self.facts = BatchTable(spark, f"{self.folder}/history", history.HISTORY_SCHEMA)
 
     def prepare(self, extracts: DataFrame) -> DataFrame:
         return labelled(consolidate(extracts, self.site), self.site).select(*history.FACT)
@@ -41,7 +42,7 @@ class HistoryStream(StreamJob):
 class PatientRatesStream(HistoryStream):
     """Also upserts the totals and the current no-show rate of each patient who has new facts."""
 
-    def __init__(self, spark: SparkSession, folder: str, site: Site):
+    def __init__(self, spark: SparkSession, folder: str, site: Site = REGIONAL):
         super().__init__(spark, folder, site)
         self.rates = BatchTable(spark, f"{self.folder}/rates", _RATES_SCHEMA, keys=["patient_id"])
 

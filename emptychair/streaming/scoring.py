@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emptychair.functions.metrics import metrics
 from emptychair.ml.models import load_model
 from emptychair.operators.consolidation import consolidate
-from emptychair.operators.encoding import Levels
+from emptychair.operators.encoding import Levels, with_vector
 from emptychair.operators.evaluation import confusion, usable
 from emptychair.operators.features import cohort_rules, describe
 from emptychair.operators.frames import all_of
@@ -45,6 +45,7 @@ class ScoringStream(StreamJob):
     ):
         super().__init__(spark, folder)
         self.history_dir, self.site, self.threshold = history_dir, site, threshold
+        self.inputs = (site.extracts_table,)
         self.model, self.levels = load_model(spark, f"{model_dir}/model"), Levels.load(spark, f"{model_dir}/levels")
         self.scores = BatchTable(spark, f"{self.folder}/scores", SCORES_SCHEMA)
 
@@ -56,7 +57,7 @@ class ScoringStream(StreamJob):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         history = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_dir)
-        scored = self.model.transform(self.levels.encode(with_prior_rates(batch, history)))
+        scored = self.model.transform(with_vector(self.levels.encode(with_prior_rates(materialise(batch), history))))
         self.scores.commit(batch_id, scored.withColumn("remind", F.col("p1") >= self.threshold))
 
     def result(self) -> DataFrame:
@@ -69,6 +70,7 @@ class PerformanceStream(StreamJob):
     Four counts per site, model and month are small enough for Spark's own streaming aggregation to keep.
     """
 
+    inputs = ("archived_scores",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -11,8 +11,9 @@ from emptychair.operators import intake
 from emptychair.sites import APPOINTMENT_TYPES, SITES, Site
 from emptychair.sources.batches import BatchTable
 from emptychair.sources.tables import spread
+from emptychair.sources.workbooks import INBOX
 from emptychair.streaming.deliveries import StreamJob
-from emptychair.workspace import materialise
+from emptychair.workspace import materialise, run_together
 
 _FILE = "file_id bigint, site string, file_name string, verdict string"
 _APPOINTMENTS_SCHEMA = ", ".join(
@@ -23,6 +24,8 @@ _APPOINTMENTS_SCHEMA = ", ".join(
 class WorkbookStream(StreamJob):
     """Judges each arriving file, appends its clean appointments and quarantines it if it is rejected."""
 
+    inputs = (INBOX,)
+
     def __init__(self, spark: SparkSession, folder: str, sites: Sequence[Site] = SITES):
         super().__init__(spark, folder)
         self.sites = sites
@@ -36,8 +39,11 @@ class WorkbookStream(StreamJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         rows = materialise(intake.rows_to_read(spread(batch, "file_id"), self.sites))
         judged = self.verdicts.commit(batch_id, intake.verdicts(batch, rows, self.sites))
-        self.quarantine.commit(batch_id, intake.rejected(judged))
-        self.appointments.commit(batch_id, intake.accepted_appointments(rows, judged, self.sites))
+        run_together(
+            self.spark,
+            lambda: self.quarantine.commit(batch_id, intake.rejected(judged)),
+            lambda: self.appointments.commit(batch_id, intake.accepted_appointments(rows, judged, self.sites)),
+        )
 
     def result(self) -> DataFrame:
         """One row per file so far, with its verdict and the number and dates of its stored appointments."""
