@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -47,7 +49,7 @@ def _close(left: object, right: object) -> bool:
 
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if value is not None and not isinstance(value, float | list)]
+        exact = [repr(value) for value in row if not isinstance(value, float | list)]
         return exact, [value for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows), key=key)
@@ -82,6 +84,28 @@ def write_table(folder: Path, name: str, rows: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: Mapping[str, bytes | str]) -> str:
+    """Write each of ``files`` under its relative path. Returns the folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def csv_records(folder: Path) -> list[dict[str, str]]:
+    """The records of all CSV files below ``folder``, as a reader other than Spark sees them."""
+    records = []
+    for path in sorted(folder.rglob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
+def json_records(folder: Path) -> list[dict]:
+    """The records of all JSON Lines files below ``folder``."""
+    return [json.loads(line) for path in sorted(folder.rglob("*.json")) for line in path.read_bytes().splitlines()]
+
+
 def dense(rows: Sequence, width: int) -> np.ndarray:
     """Collected rows with ``slots`` and ``amounts`` as a matrix."""
     matrix = np.zeros((len(rows), width))
@@ -90,6 +114,13 @@ def dense(rows: Sequence, width: int) -> np.ndarray:
     return matrix
 
 
+def squared_distances(vectors: np.ndarray) -> np.ndarray:
+    """The squared distance of each two vectors, and infinity from a vector to itself."""
+    squared = np.array([np.square(vectors - vector).sum(axis=1) for vector in vectors])
+    np.fill_diagonal(squared, np.inf)
+    return squared
+
+
 def pair_auc(truth: Sequence[int], scores: Sequence[float]) -> float:
     """The area under the ROC curve by looking at every pair of a positive and a negative case."""
     truth, scores = np.asarray(truth), np.asarray(scores)
