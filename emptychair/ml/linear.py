@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 from pyspark.ml.classification import LinearSVC, LogisticRegression
@@ -29,8 +29,11 @@ MOST_FIRST_ORDER_PASSES = 1_000
 LANDMARKS = 256
 _MARGIN_BINS = 1_024
 
-# The hinge's corner is rounded off over these widths, one per pass, ending close to the true hinge.
-HINGE_ROUNDINGS = tuple(max(0.6**step, 0.003) for step in range(16))
+# The hinge's corner is rounded off over a width that halves from stage to stage, ending at a thousandth.
+_HINGE_STAGES = 10
+
+# The number of earlier points from which a pass estimates the hinge's dual variables.
+_HINGE_MEMORY = 4
 
 
 def _log_loss(margins: np.ndarray, labels: np.ndarray) -> Derivatives:
@@ -38,13 +41,25 @@ def _log_loss(margins: np.ndarray, labels: np.ndarray) -> Derivatives:
     return np.log1p(np.exp(-np.abs(margins))) + np.maximum(margins, 0) - labels * margins, p1 - labels, p1 * (1 - p1)
 
 
-def _rounded_hinge(rounding: float, margins: np.ndarray, labels: np.ndarray) -> Derivatives:
-    """The curvature is halfway to that of the parabola which lies above the loss, so a full step never overshoots."""
+def _logistic_loss(margins: np.ndarray, labels: np.ndarray, stages: np.ndarray) -> Derivatives:
+    return _log_loss(margins[-1], labels)
+
+
+def _rounded_hinge(margins: np.ndarray, labels: np.ndarray, stages: np.ndarray) -> Derivatives:
+    """The hinge loss with the curvature of the primal-dual Newton method (Chan, Golub and Mulet 1999).
+
+    Plain Newton steps overshoot near a sharp corner. A dual variable per case tames them, and it need not be stored
+    because it follows from the case's margins at the last few points.
+    """
     signs = 2 * labels - 1
-    shortfall = 1 - signs * margins
-    radius = np.sqrt(shortfall * shortfall + rounding * rounding)
-    bend = (1 + (rounding / radius) ** 2) / (4 * radius)
-    return (shortfall + radius) / 2, -signs * (1 + shortfall / radius) / 2, bend
+    shortfalls = 1 - signs * margins
+    radii = np.sqrt(shortfalls**2 + 0.25 ** np.minimum(stages, _HINGE_STAGES))
+    dual = 0.0
+    for (before, after), radius in zip(pairwise(shortfalls), radii):
+        dual = np.clip((before + (1 - dual * before / radius) * (after - before)) / radius, -1, 1)
+    shortfall, radius = shortfalls[-1], radii[-1]
+    tilt = shortfall / radius
+    return (shortfall + radius) / 2, -signs * (1 + tilt) / 2, (1 - dual * tilt) / (2 * radius)
 
 
 def _total_weight(data: TrainingData, fit: Fit) -> float:
@@ -76,7 +91,7 @@ def train_logistic(data: TrainingData, fits: Sequence[Fit], seed: int) -> list[A
 
     def train(batch: Sequence[Fit]) -> list[ArrayModel]:
         objectives = newton.Objectives(data, batch, partial(newton.SparseInputs, width=data.width), np.eye(data.width))
-        points, values = newton.minimise(partial(objectives.derivatives, _log_loss), objectives.origin())
+        points, values = newton.minimise(partial(objectives.derivatives, _logistic_loss), objectives.origin())
         return [
             ArrayModel(Logistic(point[:-1], point[-1], value / _total_weight(data, fit)))
             for fit, point, value in zip(batch, points, values)
@@ -90,10 +105,8 @@ def _minimise_hinge(data: TrainingData, fits: Sequence[Fit], inputs: Callable, p
 
     def train(batch: Sequence[Fit]) -> list[dict]:
         objectives = newton.Objectives(data, batch, inputs, penalty)
-        points = objectives.origin()
-        for rounding in HINGE_ROUNDINGS:
-            _, *slopes = objectives.derivatives(partial(_rounded_hinge, rounding), np.arange(len(points)), points)
-            points = points + newton.newton_steps(*slopes)
+        derivatives = partial(objectives.derivatives, _rounded_hinge)
+        points, _ = newton.minimise(derivatives, objectives.origin(), 1e-6, _HINGE_STAGES, _HINGE_MEMORY)
         return [{"coefficients": point[:-1], "intercept": point[-1]} for point in points]
 
     return in_batches(fits, newton.sums_per_fit(len(penalty)), train)
@@ -140,9 +153,9 @@ def _calibrate(data: TrainingData, trained: Sequence[tuple[Fit, LinearMachine]])
     attended, missed = cases.reshape(-1, 2, _MARGIN_BINS).sum(axis=2).T
     softened = np.repeat(np.column_stack([1 / (attended + 2), 1 - 1 / (missed + 2)]), _MARGIN_BINS, axis=1)
 
-    def derivatives(chosen: np.ndarray, points: np.ndarray) -> Derivatives:
-        x = inputs[chosen]
-        value, slope, bend = cases[chosen] * np.array(_log_loss(np.einsum("fbi,fi->fb", x, points), softened[chosen]))
+    def derivatives(trial: newton.Trial) -> Derivatives:
+        x, weights, targets = (own[trial.chosen] for own in (inputs, cases, softened))
+        value, slope, bend = weights * np.array(_log_loss(np.einsum("fbi,fi->fb", x, trial.points[-1]), targets))
         return value.sum(axis=1), np.einsum("fb,fbi->fi", slope, x), np.einsum("fb,fbi,fbj->fij", bend, x, x)
 
     curves, _ = newton.minimise(derivatives, np.zeros((len(fits), 2)))

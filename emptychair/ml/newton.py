@@ -8,19 +8,33 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from emptychair.ml.data import Block, Fit, TrainingData, fits_by_part
 from emptychair.sparse import SparseRows
 
-MOST_PASSES = 100
+MOST_PASSES = 200
 
 # A value with its first and second derivative.
 Derivatives = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-# From margins and labels to each case's loss, derived by the margin.
-Loss = Callable[[np.ndarray, np.ndarray], Derivatives]
+# From margins, labels and stages, laid out like a Trial, to each case's loss at the last margin and its derivatives.
+Loss = Callable[[np.ndarray, np.ndarray, np.ndarray], Derivatives]
+
+
+class Trial(NamedTuple):
+    """What one pass evaluates for the ``chosen`` fits.
+
+    Attributes:
+        points: Indexed by age and fit: some earlier points, oldest first, and then the point to try.
+        stages: For each of the points, how many full steps came before it. A loss may sharpen from stage to stage.
+    """
+
+    chosen: np.ndarray
+    points: np.ndarray
+    stages: np.ndarray
 
 
 class SparseInputs:
@@ -95,16 +109,18 @@ class Objectives:
         """A point of zeros for each fit."""
         return np.zeros((len(self.fits), len(self.penalty) + 1))
 
-    def derivatives(self, loss: Loss, chosen: np.ndarray, points: np.ndarray) -> Derivatives:
-        """The value, gradient and curvature of the ``chosen`` objectives at their ``points``, from one pass."""
-        fits, inputs_of, size = [self.fits[place] for place in chosen], self.inputs, points.shape[1]
+    def derivatives(self, loss: Loss, trial: Trial) -> Derivatives:
+        """The value, gradient and curvature of each objective in the ``trial``, from one pass."""
+        fits, points = [self.fits[place] for place in trial.chosen], trial.points[-1]
+        inputs_of, size = self.inputs, points.shape[1]
         weight_by_class = np.array([class_weights(self.data, fit) for fit in fits])
         learners = fits_by_part([fit.parts for fit in fits])
 
         def add(sums: np.ndarray, block: Block) -> None:
             if active := learners.get(block.part):
                 inputs, weights = inputs_of(block.rows), weight_by_class[active].take(block.labels, axis=1)
-                value, slope, bend = loss(inputs.margins(points[active]), block.labels)
+                margins = inputs.margins(trial.points[:, active])
+                value, slope, bend = loss(margins, block.labels, trial.stages[:, active, None])
                 sums[active, 0] += (weights * value).sum(axis=1)
                 sums[active, 1 : size + 1] += inputs.sums(weights * slope)
                 sums[active, size + 1 :] += inputs.products(weights * bend)
@@ -118,27 +134,45 @@ class Objectives:
         return sums[:, 0] + (pulls * points).sum(axis=1) / 2, sums[:, 1 : size + 1] + pulls, curvatures + penalties
 
 
-def newton_steps(gradients: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
-    """Each fit's step. A category's indicators add up to the intercept; a trace on the diagonal keeps it solvable."""
+def _newton_steps(gradients: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+    """A category's indicators add up to the intercept; a trace on the diagonal keeps the system solvable."""
     identity = np.eye(gradients.shape[1])
     return -np.linalg.solve(curvatures * (1 + 1e-11 * identity) + 1e-12 * identity, gradients[..., None])[..., 0]
 
 
 def minimise(
-    derivatives: Callable[[np.ndarray, np.ndarray], Derivatives], points: np.ndarray
+    derivatives: Callable[[Trial], Derivatives],
+    origin: np.ndarray,
+    tolerance: float = 1e-12,
+    last_stage: int = 0,
+    memory: int = 0,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The minima of smooth convex objectives and their values. A step that does not descend is tried shorter."""
-    values, steps = np.full(len(points), np.inf), np.zeros_like(points)
-    unfinished = np.arange(len(points))
+    """The minima of smooth convex objectives and their values. A step that does not descend is tried shorter.
+
+    A fit is finished when, from ``last_stage`` on, a step promises to gain less than ``tolerance`` of its value.
+    Each trial shows ``memory`` earlier points.
+    """
+    points, stages = np.array([origin] * (memory + 1)), np.zeros((memory + 1, len(origin)), int)
+    values, steps, shortened = np.full(len(origin), np.inf), np.zeros_like(origin), np.zeros(len(origin), bool)
+    unfinished = np.arange(len(origin))
     for _ in range(MOST_PASSES):
-        tried, gradients, curvatures = derivatives(unfinished, points[unfinished] + steps[unfinished])
-        noise = 1e-7 + 1e-12 * np.abs(tried)
+        trial = Trial(unfinished, points[:, unfinished], stages[:, unfinished])
+        tried, gradients, curvatures = derivatives(trial)
+        newton, noise = _newton_steps(gradients, curvatures), 1e-7 + tolerance * np.abs(tried)
         descends = tried <= values[unfinished] + noise
-        moved, newton = unfinished[descends], newton_steps(gradients, curvatures)
-        points[moved] += steps[moved]
+        moved, overshot = unfinished[descends], unfinished[~descends]
+
         values[moved], steps[moved] = tried[descends], newton[descends]
-        steps[unfinished[~descends]] /= 4
-        unfinished = unfinished[~descends | (-(gradients * newton).sum(axis=1) > noise)]
+        points[:-1, moved], stages[:-1, moved] = points[1:, moved], stages[1:, moved]
+        points[-1, moved] += steps[moved]
+        stages[-1, moved] += ~shortened[moved]
+
+        points[-1, overshot] -= 0.75 * steps[overshot]
+        steps[overshot] *= 0.25
+        shortened[unfinished] = ~descends
+
+        settled = descends & (trial.stages[-1] >= last_stage) & (-(gradients * newton).sum(axis=1) <= noise)
+        unfinished = unfinished[~settled]
         if not len(unfinished):
-            return points + steps, values
+            return points[-1], values
     raise RuntimeError(f"A fit did not converge in {MOST_PASSES} passes")
