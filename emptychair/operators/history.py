@@ -87,7 +87,7 @@ def inclusive_rates(history: DataFrame) -> DataFrame:
     """Per row of a stored history, the misses up to and including it over the visits before it.
 
     The row's own outcome is in the numerator, so these rates can exceed 1 and they leak the label. They
-    reproduce published feature tables; train new models on :func:`prior_rates`.
+    keep results comparable with earlier feature tables; train new models on :func:`prior_rates`.
     """
     outcome = F.col("no_show")
     counted = _count_earlier(history, ["appt_date", "specialty", "no_show"], F.lit(1), outcome, ties=False)

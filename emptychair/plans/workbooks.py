@@ -35,7 +35,7 @@ def publish_workbooks(files: DataFrame, folder: str, sites: Sequence[Site] = SIT
     spark = files.sparkSession
     rows = materialise(intake.rows_to_read(files, sites))
     judged = materialise(intake.verdicts(files, rows, sites))
-    appointments = materialise(intake.accepted_appointments(rows, judged, sites))
+    appointments = intake.accepted_appointments(rows, judged, sites)
 
     def write_tables() -> None:
         numbered = number_rows(appointments, ["site", "file_name", *intake.SHEET_ROW], number="row_id")
