@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from emptychair.functions.vectors import constant_array
+from emptychair.functions.literals import constant_array
 
 DAYS_PER_YEAR = 365.25
 SECONDS_PER_DAY = 86_400

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from emptychair.functions.literals import constant_map
 from emptychair.vocabulary import MISSING_TEXTS
 
 _LONGEST_FOLDER_NAME = 60
@@ -72,7 +73,8 @@ def folder_name(key: Column) -> Column:
     return F.when(key == "", "-").when(F.length(key) > _LONGEST_FOLDER_NAME, shortened).otherwise(key)
 
 
-def recode(text: Column, spellings: Mapping[Any, Sequence[str]], otherwise: Any = None) -> Column:
-    """The key of ``spellings`` that lists exactly this text, else ``otherwise``."""
-    matches = [F.when(text.isin(*texts), F.lit(value)) for value, texts in spellings.items()]
-    return F.coalesce(*matches, F.lit(otherwise))
+def recode(text: Column, spellings: Mapping[Any, Sequence[str]], otherwise: str | None = None) -> Column:
+    """The key of ``spellings`` that lists exactly this text, else ``otherwise``. Keys are all text or all boolean."""
+    meanings = {spelling: value for value, known in spellings.items() for spelling in known}
+    found = constant_map(meanings, "boolean" if isinstance(next(iter(spellings)), bool) else "string")[text]
+    return found if otherwise is None else F.coalesce(found, F.lit(otherwise))

@@ -5,10 +5,6 @@ Plain arrays can be filtered, joined and stored with built-in expressions and cr
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping
-from typing import Any
-
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
@@ -18,16 +14,6 @@ from pyspark.sql import functions as F
 VECTOR = ("slots", "amounts")
 
 
-def constant_array(values: Iterable, element_type: str) -> Column:
-    """A literal array that costs one expression however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
-def constant_map(values: Mapping[str, Any], value_type: str) -> Column:
-    """A literal map from text, likewise in one expression."""
-    return F.from_json(F.lit(json.dumps(values)), f"map<string, {value_type}>")
-
-
 def as_map(slots: Column | str = "slots", amounts: Column | str = "amounts") -> Column:
     """A vector as a map from slot to amount."""
     return F.map_from_arrays(slots, amounts)

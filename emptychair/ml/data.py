@@ -68,10 +68,8 @@ def _pack_cases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _pack(Block(int(part), cases["key"].to_numpy(), cases["no_show"].to_numpy(), rows))
 
 
-def _merge_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    merged = sum(np.frombuffer(sums.as_buffer()) for batch in batches for sums in batch["sums"])
-    if isinstance(merged, np.ndarray):
-        yield pa.record_batch([[merged.tobytes()]], _SUMS)
+def _added_up(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
+    return sum((np.frombuffer(sums.as_buffer()) for batch in batches for sums in batch["sums"]), np.zeros(size))
 
 
 class Blocks:
@@ -102,13 +100,16 @@ class Blocks:
                 add(sums, block)
             yield pa.record_batch([[sums.tobytes()]], _SUMS)
 
-        schema = from_arrow_schema(_SUMS)
+        def merged_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch([[_added_up(batches, size).tobytes()]], _SUMS)
+
+        schema, size = from_arrow_schema(_SUMS), math.prod(shape)
         partials, count = self.packed.mapInArrow(task_sums, schema), self.tasks
-        while count > 1 and count * math.prod(shape) * 8 > COLLECTED_BYTES:
+        while count > 1 and count * size * 8 > COLLECTED_BYTES:
             count = math.ceil(count / MERGE_FAN_IN)
             grouped = partials.withColumn("task", F.spark_partition_id()).repartition(count, "task")
-            partials = grouped.sortWithinPartitions("task").mapInArrow(_merge_sums, schema)
-        return sum((np.frombuffer(row.sums).reshape(shape) for row in partials.collect()), np.zeros(shape))
+            partials = grouped.sortWithinPartitions("task").mapInArrow(merged_sums, schema)
+        return _added_up(partials.toArrow().to_batches(), size).reshape(shape)
 
     def release(self) -> None:
         """Free the cache."""

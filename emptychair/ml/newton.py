@@ -58,9 +58,11 @@ class SparseInputs:
         slots, amounts = self.rows.slots.T, self.rows.amounts.T
         triangles = np.zeros((len(weights), self.size * (self.size + 1) // 2))
         for entry in range(len(slots)):
-            cells = (slots[entry] * (slots[entry] + 1) // 2 + slots[: entry + 1]).ravel()
-            products = amounts[entry] * amounts[: entry + 1]
-            for triangle, own in zip(triangles, weights):
+            rows = np.flatnonzero(amounts[entry])
+            later_slots, later_amounts = slots[entry:].take(rows, axis=1), amounts[entry:].take(rows, axis=1)
+            cells = (later_slots * (later_slots + 1) // 2 + later_slots[0]).ravel()
+            products = later_amounts * later_amounts[0]
+            for triangle, own in zip(triangles, weights.take(rows, axis=1)):
                 np.add.at(triangle, cells, (products * own).ravel())
         return triangles
 

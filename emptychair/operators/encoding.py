@@ -14,8 +14,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emptychair.functions.literals import constant_array, constant_map
 from emptychair.functions.text import quoted
-from emptychair.functions.vectors import constant_array, constant_map
 from emptychair.operators.features import RATES
 from emptychair.operators.frames import attach, local_table
 from emptychair.operators.ordering import number_rows

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emptychair.functions import temporal
+from emptychair.functions.literals import constant_array
 from emptychair.functions.text import recode
 from emptychair.operators.consolidation import no_show_label
 from emptychair.operators.frames import all_of, lookup
@@ -78,12 +81,11 @@ def funnel_counts(frame: DataFrame, steps: Mapping[str, Column], rows: Column |
     ``rows`` says how many rows an input row stands for, if not one.
     """
     rows = F.lit(1) if rows is None else rows
-    passing, counted = F.lit(True), []
-    for number, (name, rule) in enumerate(steps.items(), 1):
-        passing = passing & rule
-        left = F.coalesce(F.sum(F.when(passing, rows)), F.lit(0)).alias("n_rows")
-        counted.append(F.struct(F.lit(number).alias("step_no"), F.lit(name).alias("step_name"), left))
-    return frame.agg(F.array(*counted).alias("steps")).select(F.inline("steps"))
+    left = [F.sum(F.when(passing, rows)) for passing in accumulate(steps.values(), operator.and_)]
+    counted = frame.agg(F.map_from_arrays(constant_array(steps, "string"), F.array(*left)).alias("steps"))
+    return counted.select(F.posexplode("steps")).selectExpr(
+        "pos + 1 AS step_no", "key AS step_name", "coalesce(value, 0) AS n_rows"
+    )
 
 
 def categories(cases: DataFrame, site: Site) -> list[str]:

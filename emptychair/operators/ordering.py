@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from emptychair.functions.vectors import constant_array
+from emptychair.functions.literals import constant_array
 from emptychair.operators.frames import attach
 from emptychair.workspace import materialise
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emptychair.functions.vectors import constant_array
+from emptychair.functions.literals import constant_array
 from emptychair.operators.evaluation import CLASSES, down_piece, ranked_scores
 from emptychair.operators.frames import attach
 from emptychair.operators.ordering import PIECE, sum_before

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emptychair.functions.temporal import hour_of_day, seconds_of_day
+from emptychair.functions.literals import constant_map
+from emptychair.functions.temporal import hour_of_day, is_time_of_day, seconds_of_day
 from emptychair.functions.text import present, quoted, recode
 from emptychair.operators.consolidation import status_label
 from emptychair.operators.frames import blank_missing_text, harmonise_headers, lookup, stack
@@ -98,22 +99,20 @@ def _keyed_side(sheets: DataFrame, sites: Sequence[TrialSite]) -> DataFrame:
     return _with_key(blank_missing_text(sheets), by_number, F.col("appt_no"), natural)
 
 
-def _first_in(sheets: Sequence[str], value: Column | str, sheet: str = "sheet") -> Column:
-    """Aggregate: ``value`` in the first row of the first of ``sheets`` that has a row."""
-    trust = F.array_position(F.lit(list(sheets)), F.col(sheet))
-    return F.min_by(value, F.when(trust > 0, F.struct(trust, "row_id")))
+def _first_in(sheets: Sequence[str], value: str, sheet: str = "sheet") -> Column:
+    """Aggregate: the expression ``value`` in the first row of the first of ``sheets`` that has a row."""
+    ranks = " ".join(f"WHEN '{name}' THEN struct({trust}, row_id)" for trust, name in enumerate(sheets))
+    return F.expr(f"min_by({value}, CASE {sheet} {ranks} END)")
 
 
 def _facts_per_key(sheets: TrialSheets, site: TrialSite) -> DataFrame:
     """All that a site's side sheets say about each key, gathered in one aggregation and so one row per key."""
     interviews = sheets.interviews.withColumnRenamed("sheet", "interview_sheet")
     rows = _keyed_side(stack([sheets.lists, interviews]).where(F.col("site") == site.name), [site])
-    arm = recode(F.col("sheet"), {arm: [roster] for roster, arm in TRIAL_ARMS.items()})
-    answered = (F.col("answered") > 0) & ~F.isnan("answered")
-    interview = F.struct(*INTERVIEW, answered.alias("interview_answered"))
+    interview = f"struct({', '.join(INTERVIEW)}, answered > 0 AND NOT isnan(answered) AS interview_answered)"
     facts = {
-        "predicted_as_nsp": F.bool_or(F.col("sheet") == "predicted"),
-        "arm": _first_in(list(reversed(TRIAL_ARMS)), arm),
+        "predicted_as_nsp": F.expr("bool_or(sheet = 'predicted')"),
+        "arm": constant_map(TRIAL_ARMS, "string")[_first_in(list(reversed(TRIAL_ARMS)), "sheet")],
         "attempts": _first_in(["ge1"], "attempts"),
         "comentario": _first_in(["ge1"], "comentario"),
         "message_sent": F.coalesce(_first_in(["ge2"], "sent"), _first_in(["ge3"], "sent")),
@@ -162,7 +161,8 @@ def combine(sheets: TrialSheets, long_uid: bool = False) -> DataFrame:
     """The trial table: the first assembled row for each ``uid``, recoded, with all base sheet columns."""
     rows = _identified({site: assemble(sheets, site) for site in sheets.bases}, long_uid)
     place = F.row_number().over(Window.partitionBy("uid").orderBy("_table_no", "row_id"))
-    first = rows.where(F.col("uid").isNotNull()).withColumn("_place", place).where("_place = 1")
+    identifiable = rows.dropna(subset=["site", "rut_paciente", "fecha_cita"]).where(is_time_of_day(F.col("hora_cita")))
+    first = identifiable.withColumn("_place", place).where("_place = 1")
     recoded = {"sexo": recode(F.col("sexo"), SEXES), **{c: recode(F.col(c), YES_NO) for c in YES_NO_COLUMNS}}
     table = first.withColumns(recoded).drop("_place", "_table_no", "source_table", "row_id")
     return table.select("uid", "site", *map(quoted, table.drop("uid", "site").columns))

@@ -21,7 +21,7 @@ from emptychair.operators.frames import lookup, stack
 from emptychair.sites import APPOINTMENT_TYPES, PEDIATRIC, REFERRAL, REGIONAL, SITES, Site
 from emptychair.sources.files import exists, is_finished, report_counts
 from emptychair.sources.tables import read_csv, read_table, replacing, spread, store_csv, table_path, write_csv
-from emptychair.workspace import output_folder, run_together
+from emptychair.workspace import map_together, output_folder, run_together
 
 BOOKINGS_TABLE = "pediatric_bookings"
 
@@ -66,10 +66,11 @@ def read_booked_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_labelled(spark: SparkSession, data_dir: str, sites: Sequence[Site] = SITES) -> DataFrame:
     """The appointments of ``sites`` in one table, with ``site`` and a three-valued ``no_show``."""
-    return stack(
-        labelled(read_appointments(spark, data_dir, site), site).withColumn("site", F.lit(site.name))
-        for site in sites
-    )
+
+    def of_site(site: Site) -> DataFrame:
+        return labelled(read_appointments(spark, data_dir, site), site).withColumn("site", F.lit(site.name))
+
+    return stack(map_together(spark, of_site, sites))
 
 
 def consolidate_site(
@@ -168,12 +169,12 @@ def _site_funnel(extracts: DataFrame, site: Site, booked: DataFrame | None) -> D
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each site's rows after every cleaning and cohort step on the way to its feature table."""
-    exports = {PEDIATRIC.name: read_bookings(spark, data_dir)}
-    steps = stack(
-        _site_funnel(read_extracts(spark, data_dir, site), site, exports.get(site.name)).select(
-            F.lit(site.name).alias("site"), "*"
-        )
-        for site in SITES
-    )
+
+    def of_site(site: Site) -> DataFrame:
+        booked = read_bookings(spark, data_dir) if site is PEDIATRIC else None
+        funnel = _site_funnel(read_extracts(spark, data_dir, site), site, booked)
+        return funnel.select(F.lit(site.name).alias("site"), "*")
+
+    steps = stack(map_together(spark, of_site, SITES))
     before = F.lag("n_rows").over(Window.partitionBy("site").orderBy("step_no"))
     return steps.withColumn("n_change", F.col("n_rows") - before)
