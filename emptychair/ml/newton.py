@@ -16,6 +16,7 @@ from emptychair.ml.data import Block, Fit, TrainingData, fits_by_part
 from emptychair.sparse import SparseRows
 
 MOST_PASSES = 200
+_ROUNDING_NOISE = 1e-11
 
 # A value with its first and second derivative.
 Derivatives = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -145,7 +146,7 @@ def _newton_steps(gradients: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
 def minimise(
     derivatives: Callable[[Trial], Derivatives],
     origin: np.ndarray,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-15,
     last_stage: int = 0,
     memory: int = 0,
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -160,8 +161,8 @@ def minimise(
     for _ in range(MOST_PASSES):
         trial = Trial(unfinished, points[:, unfinished], stages[:, unfinished])
         tried, gradients, curvatures = derivatives(trial)
-        newton, noise = _newton_steps(gradients, curvatures), 1e-7 + tolerance * np.abs(tried)
-        descends = tried <= values[unfinished] + noise
+        newton, negligible = _newton_steps(gradients, curvatures), 1e-10 + tolerance * (1 + tried)
+        descends = tried <= values[unfinished] * (1 + _ROUNDING_NOISE) + negligible
         moved, overshot = unfinished[descends], unfinished[~descends]
 
         values[moved], steps[moved] = tried[descends], newton[descends]
@@ -173,7 +174,7 @@ def minimise(
         steps[overshot] *= 0.25
         shortened[unfinished] = ~descends
 
-        settled = descends & (trial.stages[-1] >= last_stage) & (-(gradients * newton).sum(axis=1) <= noise)
+        settled = descends & (trial.stages[-1] >= last_stage) & (-(gradients * newton).sum(axis=1) <= negligible)
         unfinished = unfinished[~settled]
         if not len(unfinished):
             return points[-1], values

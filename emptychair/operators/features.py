@@ -75,6 +75,14 @@ def cohort(appointments: DataFrame, site: Site) -> DataFrame:
     return described.where(all_of(cohort_rules(described, site).values()))
 
 
+def upcoming(appointments: DataFrame, site: Site) -> DataFrame:
+    """The described appointments that a model can score: the cohort, whether or not the outcome is known."""
+    described = describe(appointments, site)
+    rules = cohort_rules(described, site)
+    del rules["resolved"]
+    return described.where(all_of(rules.values())).drop("no_show")
+
+
 def funnel_counts(frame: DataFrame, steps: Mapping[str, Column], rows: Column | None = None) -> DataFrame:
     """The rows left after each of the conditions ``steps`` in turn, from a single scan.
 

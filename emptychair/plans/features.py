@@ -17,6 +17,8 @@ from emptychair.sources.files import is_finished
 from emptychair.sources.tables import store_parquet, write_csv
 from emptychair.workspace import materialise, output_folder, run_together
 
+_CASE = ("row_id", "appt_date", "no_show", *features.RATES)
+
 
 def fit_levels(cases: DataFrame, site: Site) -> Levels:
     """The levels of the site's categories in ``cases``, with one for every age band."""
@@ -41,7 +43,7 @@ def read_matrix(spark: SparkSession, data_dir: str, site: Site = REGIONAL) -> tu
         partial(features.leak_free_cases, screened, site),
         partial(fit_levels, screened.where("in_cohort"), site),
     )
-    return materialise(levels.encode(cases)), levels
+    return materialise(levels.encode(cases).select(*_CASE, "ones")), levels
 
 
 def publish_features(appointments: DataFrame, site: Site, folder: str) -> DataFrame:
@@ -133,5 +135,5 @@ def feature_matrix(
         return Levels.load(spark, f"{folder}/levels")
 
     cases, levels = run_together(spark, partial(features.leak_free_cases, screened, site), saved_levels)
-    matrix = levels.encode(cases.withColumn("width", F.lit(levels.width)))
+    matrix = levels.encode(cases).select(*_CASE, F.lit(levels.width).alias("width"), "ones")
     return store_parquet(matrix, f"{folder}/matrix").drop("appt_date")

@@ -2,20 +2,37 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emptychair.functions.metrics import metric, metrics
 from emptychair.functions.temporal import hour_of_day
+from emptychair.ml.data import TrainingData
+from emptychair.ml.families import Family, resolve
 from emptychair.operators import evaluation, thresholds
-from emptychair.operators.frames import broadcast_if_small
-from emptychair.operators.history import prior_rates
+from emptychair.operators.consolidation import labelled
+from emptychair.operators.encoding import Levels, with_vector
+from emptychair.operators.features import upcoming
+from emptychair.operators.frames import broadcast_if_small, local_table
+from emptychair.operators.history import prior_rates, with_prior_rates
 from emptychair.operators.ordering import number_rows
-from emptychair.plans.consolidation import read_labelled
+from emptychair.plans.consolidation import read_appointments, read_labelled
 from emptychair.plans.evaluation import MODEL, read_scores
-from emptychair.sites import OPENING_HOURS
+from emptychair.plans.features import read_matrix
+from emptychair.plans.models import store_model
+from emptychair.sites import OPENING_HOURS, REFERRAL, Site
 from emptychair.sources.tables import write_csv
-from emptychair.workspace import output_folder
+from emptychair.vocabulary import OPEN
+from emptychair.workspace import materialise, output_folder, run_together
+
+SCORES_SCHEMA = "row_id bigint, patient_id string, appt_date date, p1 double, remind boolean"
+
+
+def flag_reminders(appointments: DataFrame, model: Model, levels: Levels, threshold: float) -> DataFrame:
+    """Score described appointments that have their rates, and ``remind`` those whose ``p1`` reaches ``threshold``."""
+    scored = model.transform(with_vector(levels.encode(appointments)))
+    return scored.select("row_id", "patient_id", "appt_date", "p1", (F.col("p1") >= threshold).alias("remind"))
 
 
 def reminder_rule_by_specialty(spark: SparkSession, data_dir: str, min_rate: float = 0.51) -> DataFrame:
@@ -39,6 +56,35 @@ def reminder_rule_by_specialty(spark: SparkSession, data_dir: str, min_rate: flo
     return counts.select("site", "specialty", size, "tp", "fp", "fn", *metrics("cost_effectiveness"))
 
 
+def open_appointment_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    site: Site = REFERRAL,
+    family: Family | str = "logistic",
+    threshold: float = 0.5,
+) -> DataFrame:
+    """Learn from all of a site's known outcomes, save the model, and flag which open appointments need a reminder.
+
+    The site must record a status. There are no rows if its known outcomes lack a class.
+    """
+    if "status" not in site.columns:
+        raise ValueError(f"The {site.name} site records no status, so none of its appointments is known to be open")
+    appointments = labelled(read_appointments(spark, data_dir, site), site)
+    still_open = upcoming(appointments.where(F.col("status") == OPEN), site)
+    (matrix, levels), waiting = run_together(
+        spark,
+        lambda: read_matrix(spark, data_dir, site),
+        lambda: with_prior_rates(materialise(still_open), appointments.where(F.col("no_show").isNotNull())),
+    )
+    with TrainingData(with_vector(matrix), levels.width) as data:
+        model = resolve([family])[0].fit(data)
+    if model is None:
+        return local_table(spark, [], SCORES_SCHEMA)
+    saved = store_model(model, levels, output_folder(spark, "open_appointment_scores", output_dir))
+    return flag_reminders(waiting, saved, levels, threshold)
+
+
 def reminder_call_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each site's daily call list, riskiest first, from its most cost-effective model once tuned."""
     scores = read_scores(spark, data_dir)

@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from emptychair.functions.metrics import metrics
 from emptychair.ml.models import load_model
 from emptychair.operators.consolidation import consolidate
-from emptychair.operators.encoding import Levels, with_vector
+from emptychair.operators.encoding import Levels
 from emptychair.operators.evaluation import confusion, usable
-from emptychair.operators.features import cohort_rules, describe
-from emptychair.operators.frames import all_of
+from emptychair.operators.features import upcoming
 from emptychair.operators.history import HISTORY_SCHEMA, with_prior_rates
+from emptychair.plans.reminders import SCORES_SCHEMA, flag_reminders
 from emptychair.sites import REGIONAL, Site
 from emptychair.sources.batches import BatchTable
 from emptychair.streaming.deliveries import BATCHES_PER_SNAPSHOT, StreamJob
 from emptychair.workspace import materialise
 
-SCORES_SCHEMA = "row_id bigint, patient_id string, appt_date date, p1 double, remind boolean"
 _MONTHS_SCHEMA = (
     "site string, model_name string, month_start date, tp bigint, fp bigint, fn bigint, tn bigint, "
     "calls_p double, f2 double, cost_effectiveness double"
@@ -50,15 +49,12 @@ class ScoringStream(StreamJob):
         self.scores = BatchTable(spark, f"{self.folder}/scores", SCORES_SCHEMA)
 
     def prepare(self, extracts: DataFrame) -> DataFrame:
-        described = describe(consolidate(extracts, self.site), self.site)
-        rules = cohort_rules(described, self.site)
-        del rules["resolved"]
-        return described.where(all_of(rules.values())).drop("no_show")
+        return upcoming(consolidate(extracts, self.site), self.site)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         history = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_dir)
-        scored = self.model.transform(with_vector(self.levels.encode(with_prior_rates(materialise(batch), history))))
-        self.scores.commit(batch_id, scored.withColumn("remind", F.col("p1") >= self.threshold))
+        appointments = with_prior_rates(materialise(batch), history)
+        self.scores.commit(batch_id, flag_reminders(appointments, self.model, self.levels, self.threshold))
 
     def result(self) -> DataFrame:
         return self.scores.read()

@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC
 from pyspark.sql import functions as F
 
-from emptychair.ml import boosting, families, linear
+from emptychair.ml import boosting, cuts, families, linear
 from emptychair.ml import data as training_data
 from emptychair.ml.data import Fit, TrainingData
 from emptychair.ml.models import load_model, save_model
@@ -122,6 +122,18 @@ def test_boosting_rounds_match_trying_every_split(data, arrays):
     assert np.allclose(rounds, boost_stumps(*arrays, rounds=20, rate=0.2), rtol=1e-9)
 
 
+def test_boosting_stays_exact_when_values_are_too_many_for_a_bin_each(train, monkeypatch):
+    monkeypatch.setattr(cuts, "MOST_SINGLE_VALUES", 10)
+    crowded = "zip_with(slots, amounts, (s, a) -> IF(s < 2, (1 - 2 * s) * (0.7 + a / 1e3 + row_id / 1e12), a))"
+    cases = train.withColumn("amounts", F.expr(crowded))
+    with TrainingData(cases, WIDTH) as data:
+        [[rounds]] = boosting.grow_members(boosting.NEVER, data, [Fit({"rounds": 10, "rate": 1.0})], seed=0)
+    rows = cases.collect()
+    exact = boost_stumps(dense(rows, WIDTH), np.array([row.no_show for row in rows]), rounds=10, rate=1.0)
+    assert [tree[:4] for tree in rounds] == [tree[:4] for tree in exact]
+    assert any(tree.slot < 2 and tree.cut for tree in rounds)
+
+
 def test_boosting_stops_when_one_split_is_perfect(train):
     with TrainingData(train.withColumn("no_show", F.expr("int(array_contains(slots, 2))")), WIDTH) as separable:
         assert set(column(families.ADABOOST.fit(separable), train, "vote_share")) == {0.5}

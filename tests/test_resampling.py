@@ -39,6 +39,13 @@ def test_smote_interpolates_between_neighbours_whatever_the_row_order(train):
     assert_rows(resampling.smote(train.orderBy("slots").repartition(5), CATEGORIES), balanced)
 
 
+def test_smote_keeps_groups_apart_that_share_their_cases(train):
+    twice = train.selectExpr("*", "explode(array(0, 1)) AS fold")
+    balanced = resampling.smote(twice, CATEGORIES, by=["fold"]).collect()
+    for fold in (0, 1):
+        assert_oversampled([row for row in balanced if row.fold == fold], WIDTH)
+
+
 def test_smote_needs_six_rarer_cases(train):
     few = train.where("no_show = 0").union(train.where("no_show = 1").orderBy("row_id").limit(5))
     assert_rows(resampling.smote(few, CATEGORIES).select("row_id", "copy_no"), few.selectExpr("row_id", "0").collect())
