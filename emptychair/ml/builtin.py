@@ -19,7 +19,9 @@ from emptychair.workspace import CONCURRENT_ACTIONS, map_together
 
 # Spark grows no deeper trees; greater or unlimited depths mean this one.
 DEEPEST_TREE = 30
-MOST_TREES_PER_GROVE = 100
+
+# A forest is grown as several smaller ones, its groves. One of only a few trees is grown tree by tree.
+MOST_TREES_PER_GROVE, FEW_TREES = 100, 12
 
 # The share of features that a bootstrap sample of them holds.
 _BOOTSTRAPPED_FEATURES = "0.632"
@@ -39,21 +41,22 @@ def _groves(settings: Mapping[str, Any]) -> list[Mapping[str, Any]]:
     if "trees" not in settings:
         return [settings]
     trees = settings["trees"]
-    count = max(min(trees, CONCURRENT_ACTIONS), math.ceil(trees / MOST_TREES_PER_GROVE))
+    count = trees if trees <= FEW_TREES else max(CONCURRENT_ACTIONS, math.ceil(trees / MOST_TREES_PER_GROVE))
     return [{**settings, "trees": (trees + grove) // count} for grove in range(count)]
 
 
 def train_each(setup: Setup, data: TrainingData, fits: Sequence[Fit], seed: int) -> list[ClassifierModel]:
     """Train a few fits side by side, each as a distributed job on the same cached rows."""
+    groves = [[Fit(settings, fit.parts) for settings in _groves(fit.settings)] for fit in fits]
+    members = [(grove, number) for own in groves for number, grove in enumerate(own)]
 
     def train(member: tuple[Fit, int]) -> Any:
         fit, number = member
-        rows = data.ml_rows.where(F.col("part").isin(*fit.parts))
+        tasks = data.tasks_each(side_by_side=min(len(members), CONCURRENT_ACTIONS))
+        rows = data.ml_rows.where(F.col("part").isin(*fit.parts)).coalesce(tasks)
         estimator, prepared = setup(rows, data.class_sizes(fit.parts).tolist(), fit.settings, seed + (number << 20))
         return estimator.fit(prepared)
 
-    groves = [[Fit(settings, fit.parts) for settings in _groves(fit.settings)] for fit in fits]
-    members = [(grove, number) for own in groves for number, grove in enumerate(own)]
     trained = iter(map_together(data.spark, train, members))
     return [
         ClassifierModel([next(trained) for _ in own], [grove.settings.get("trees", 1) for grove in own], data.width)
@@ -97,12 +100,15 @@ def balanced_forest(
     """A forest whose every tree draws, on average, the rarer class's size from each class (Chen et al. 2004).
 
     Spark samples all rows of a tree at one rate. Repeating the rarer cases until the classes are level and sampling
-    at rarer over commoner gives just that draw, so all trees still grow together in one job.
+    at rarer over commoner gives just that draw, so many trees still grow together in one job. A single tree is given
+    its sample instead, which spares it the rows that it did not draw.
     """
     rate, rare_class = min(sizes) / max(sizes), int(sizes[1] <= sizes[0])
     repeats = F.floor(uniform(seed, "repeats", "key") + 1 / rate).cast("int")
     copies = F.when(F.col("label") == rare_class, repeats).otherwise(1)
     levelled = rows.select("features", F.explode(F.array_repeat("label", copies)).alias("label"))
+    if settings["trees"] == 1:
+        return _forest({**settings, "bootstrap": False}, seed), levelled.sample(settings["bootstrap"], rate, seed)
     return _forest(settings, seed, subsamplingRate=rate), levelled
 
 

@@ -138,8 +138,7 @@ class TrainingData:
         self.cases = cases.select(F.xxhash64(*identity).alias("key"), part, F.col("no_show").cast("int"), *VECTOR)
         self._sizes = {part: sizes for part, *sizes in self.cases.groupBy("part").agg(*class_counts()).collect()}
 
-        size = sum(map(sum, self._sizes.values()))
-        tasks = max(min(size // FEWEST_CASES_PER_TASK, FEW_TASKS), size // MOST_CASES_PER_TASK + 1)
+        tasks = self.tasks_each(side_by_side=1)
         laid_out = self.cases.repartition(tasks, "key").sortWithinPartitions("part", "key")
 
         # Either cache is filled only when a learner first reads it.
@@ -154,6 +153,11 @@ class TrainingData:
         self.blocks.release()
         self.ml_rows.unpersist()
 
+    def tasks_each(self, side_by_side: int) -> int:
+        """Over how many tasks a job should spread the cases, if so many jobs run at once."""
+        size = sum(map(sum, self._sizes.values()))
+        return max(min(size // FEWEST_CASES_PER_TASK, FEW_TASKS // side_by_side), size // MOST_CASES_PER_TASK + 1)
+
     def class_sizes(self, parts: frozenset[int] = frozenset({0})) -> np.ndarray:
         """The numbers of attended and missed cases in ``parts``."""
         return np.sum([(0, 0), *[self._sizes.get(part, (0, 0)) for part in parts]], axis=0)

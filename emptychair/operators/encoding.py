@@ -7,11 +7,11 @@ the narrowest form to store and shuffle; :func:`with_vector` turns it into a gen
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emptychair.functions.literals import constant_array, constant_map
@@ -120,16 +120,21 @@ class Levels:
             slots.append(F.coalesce(slot, F.lit(-1)))
         return cases.withColumn("ones", F.array_remove(F.array(*slots, F.lit(-1)), -1)).drop(*spent)
 
-    def take_out(self, encoded: DataFrame, feature: str) -> DataFrame:
-        """Recover ``feature`` as a column from its indicators, and clear them. With none set it is the first level."""
+    def take_out(self, encoded: DataFrame, feature: str, reading: Callable[[Column], Column]) -> DataFrame:
+        """Recover ``feature`` as a column from its indicators, and clear them. With none set it is the first level.
+
+        The column holds the ``reading`` of the level's name, which is worked out once per level, not per case.
+        """
         span = self.spans.get(feature, range(0))
-        own = f"get(filter(ones, slot -> slot >= {span.start} AND slot < {span.stop}), 0)"
-        found = encoded.withColumn("_slot", F.expr(f"coalesce({own}, {span.start})"))
+        places = range(sum(other.start < span.start for other in self.spans.values()) + 1)
+        own = [f"IF(get(ones, {n}) BETWEEN {span.start} AND {span.stop - 1}, get(ones, {n}), NULL)" for n in places]
+        found = encoded.withColumn("_slot", F.expr(f"coalesce({', '.join(own)}, {span.start})"))
         cleared = found.withColumn("ones", F.expr("array_remove(ones, _slot)"))
+        readings = self._table_of(feature, "name", "_slot").select("_slot", reading(F.col("name")).alias(feature))
         if self.names is None:
-            return attach(cleared, self._table_of(feature, feature, "_slot"), ["_slot"]).drop("_slot")
-        name = F.get(constant_array(self._names_of(feature), "string"), F.col("_slot") - span.start)
-        return cleared.withColumn(feature, name).drop("_slot")
+            return attach(cleared, readings, ["_slot"]).drop("_slot")
+        in_order = constant_array([text for _, text in sorted(readings.collect())], "string")
+        return cleared.withColumn(feature, F.get(in_order, F.col("_slot") - span.start)).drop("_slot")
 
     def column_names(self) -> list[str]:
         """A header per slot: the rates, then ``<category>_<level>``.

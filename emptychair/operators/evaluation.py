@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emptychair.functions.metrics import COUNTS, class_entries, metrics
-from emptychair.operators.ordering import PIECE, cut_into_pieces, run_number, sum_before, sums_before
+from emptychair.operators.ordering import PIECE, cut_into_pieces, deal_pieces, run_number, sum_before, sums_before
 from emptychair.workspace import materialise
 
 CLASSES = ("positives", "negatives")
@@ -62,7 +62,7 @@ def ranked_scores(predictions: DataFrame, by: Sequence[str], rows: str = "1") ->
     per_score = confusion(predictions, [*by, "p1"], rows)
     per_score = per_score.selectExpr("*", "tp + fn AS positives", "fp + tn AS negatives")
     above = {f"{name}_above": sum_before(name, down_piece(by)) for name in CLASSES}
-    return cut_into_pieces(per_score, by, [F.desc("p1")]).withColumns(above)
+    return deal_pieces(cut_into_pieces(per_score, by, [F.desc("p1")])).withColumns(above)
 
 
 def area_of(ranked: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from emptychair.operators.frames import attach
 from emptychair.workspace import materialise
 
 PIECE = "_piece"
+_PIECES_PER_TASK = 8
 
 Order = Sequence[Column | str]
 
@@ -29,6 +30,13 @@ def cut_into_pieces(frame: DataFrame, by: Sequence[str], order: Order) -> DataFr
     return frame.repartitionByRange(*by, *order).withColumn(PIECE, F.spark_partition_id())
 
 
+def deal_pieces(pieces: DataFrame) -> DataFrame:
+    """Deal the pieces to tasks in turn, ahead of a window over each. By hash, several large ones could share a task."""
+    spark = pieces.sparkSession
+    most_pieces = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return pieces.repartitionById(max(spark.sparkContext.defaultParallelism, most_pieces // _PIECES_PER_TASK), PIECE)
+
+
 def sum_before(amount: Column | str, window: WindowSpec, ties: bool = False) -> Column:
     """The sum of ``amount`` over the strictly earlier rows of a window. With ``ties`` its order must be one integer."""
     between = window.rangeBetween if ties else window.rowsBetween
@@ -91,4 +99,4 @@ def sums_before(
     )
     piece = Window.partitionBy(*by, PIECE).orderBy(*order)
     sums = {name: F.col(name) + sum_before(amount, piece, ties) for name, amount in amounts.items()}
-    return attach(pieces, carries, [*by, PIECE]).withColumns(sums)
+    return deal_pieces(attach(pieces, carries, [*by, PIECE])).withColumns(sums)

@@ -73,9 +73,7 @@ def read_labelled(spark: SparkSession, data_dir: str, sites: Sequence[Site] = SI
     return stack(map_together(spark, of_site, sites))
 
 
-def consolidate_site(
-    spark: SparkSession, data_dir: str, site: Site, output_dir: str | None = None
-) -> DataFrame:
+def consolidate_site(spark: SparkSession, data_dir: str, site: Site, output_dir: str | None = None) -> DataFrame:
     """Publish any site's clean appointments as CSV, with the rows read and kept per source file."""
     folder = output_folder(spark, f"consolidate_{site.name}", output_dir)
     extracts = read_extracts(spark, data_dir, site)

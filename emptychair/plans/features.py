@@ -88,9 +88,7 @@ def features_pediatric(spark: SparkSession, data_dir: str, output_dir: str | Non
     return publish_features(read_booked_appointments(spark, data_dir), PEDIATRIC, folder)
 
 
-def features_pediatric_no_lead(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def features_pediatric_no_lead(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the children's hospital's feature table without the booking export, and so without lead time."""
     folder = output_folder(spark, "features_pediatric_no_lead", output_dir)
     return publish_features(read_appointments(spark, data_dir, PEDIATRIC, on_all_cores=True), PEDIATRIC, folder)

@@ -68,12 +68,23 @@ def open_appointment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.with_prior_rates(materialise(still_open), appointments.where(F.col("no_show").isNotNull()))
 
 
-def _arrival() -> Column:
-    """``loaded_at`` in microseconds. The last arrival in a batch serves as the batch's number."""
-    since_epoch = F.col("loaded_at") - F.expr("timestamp_ntz'1970-01-01'")
+def _last_arrival() -> Column:
+    """Aggregate: the latest ``loaded_at`` in microseconds, which serves as the number of a batch."""
+    since_epoch = F.max("loaded_at") - F.expr("timestamp_ntz'1970-01-01'")
     return (since_epoch.cast("decimal(24, 6)") * 1_000_000).cast("bigint")
 
 
+def _arrived(after: int | None, until: int | None = None) -> Column:
+    """Whether a row arrived in the given span, as plain comparisons that reach the Parquet scan."""
+
+    def moment(microseconds: int) -> str:
+        return f"timestamp_ntz'{datetime(1970, 1, 1) + timedelta(microseconds=microseconds)}'"
+
+    limits = {">": after, "<=": until}
+    conditions = [f"loaded_at {sign} {moment(limit)}" for sign, limit in limits.items() if limit is not None]
+    return F.expr(" AND ".join(conditions) or "true")
+
+
 def _traced_history(extracts: DataFrame, site: Site) -> DataFrame:
     """A delivery's history rows, stored, with the number and arrival times of the extract rows behind each."""
     rows = labelled(consolidate(extracts, site, keep=["loaded_at"]), site).where(F.col("no_show").isNotNull())
@@ -108,24 +119,13 @@ def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     extracts = read_extracts(spark, data_dir, REGIONAL)
     merged_until = table.last_batch()
     years = extracts.where(_arrived(after=merged_until)).groupBy(F.year("loaded_at"))
-    ends = sorted(last for _, last in years.agg(F.max(_arrival())).collect())
+    ends = sorted(last for _, last in years.agg(_last_arrival()).collect())
     deliveries = [extracts.where(_arrived(*span)) for span in pairwise([merged_until, *ends])]
     for batch_id, delivered in zip(ends, map_together(spark, partial(_traced_history, site=REGIONAL), deliveries)):
         _merge(table, batch_id, delivered)
     return table.read()
 
 
-def _arrived(after: int | None, until: int | None = None) -> Column:
-    """Whether a row arrived in the given span, as plain comparisons that reach the Parquet scan."""
-
-    def moment(microseconds: int) -> str:
-        return f"timestamp_ntz'{datetime(1970, 1, 1) + timedelta(microseconds=microseconds)}'"
-
-    limits = {">": after, "<=": until}
-    conditions = [f"loaded_at {sign} {moment(limit)}" for sign, limit in limits.items() if limit is not None]
-    return F.expr(" AND ".join(conditions) or "true")
-
-
 def refresh_rates(spark: SparkSession, folder: str, batch_id: int, extracts: DataFrame, site: Site) -> DataFrame:
     """Add one delivery to the history and the prior rates stored in ``folder``, and return the changed rates.
 
@@ -152,7 +152,7 @@ def history_rates_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = output_folder(spark, "history_rates_refresh", output_dir)
     extracts = read_extracts(spark, data_dir, REGIONAL)
-    latest = extracts.agg(F.max(_arrival())).first()[0] or 0
+    latest = extracts.agg(_last_arrival()).first()[0] or 0
     stored_until = BatchTable(spark, f"{folder}/rates", RATE_CHANGES_SCHEMA).last_batch()
     if stored_until is None or stored_until < latest - 1:
         refresh_rates(spark, folder, latest - 1, extracts.where(_arrived(stored_until, latest - 1)), REGIONAL)

@@ -83,30 +83,22 @@ def model_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", "no_show", F.expr("int(p1 > p0)").alias("prediction"), "p0", "p1")
 
 
-def model_logistic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings: Any
-) -> DataFrame:
+def model_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings: Any) -> DataFrame:
     """Predict no-shows with a class-balanced logistic regression, penalised by ``1 / c``."""
     return train_and_score(spark, data_dir, families.LOGISTIC, output_dir, **settings)
 
 
-def model_svm_linear(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings: Any
-) -> DataFrame:
+def model_svm_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings: Any) -> DataFrame:
     """Predict no-shows with a class-balanced linear support vector machine that also gives probabilities."""
     return train_and_score(spark, data_dir, families.SVM_LINEAR, output_dir, details=["margin"], **settings)
 
 
-def model_svm_rbf(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings: Any
-) -> DataFrame:
+def model_svm_rbf(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings: Any) -> DataFrame:
     """Predict no-shows with a class-balanced support vector machine on an approximated Gaussian kernel."""
     return train_and_score(spark, data_dir, families.SVM_RBF, output_dir, details=["margin"], **settings)
 
 
-def model_mlp(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings: Any
-) -> DataFrame:
+def model_mlp(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings: Any) -> DataFrame:
     """Predict no-shows with a small neural network whose ``hidden`` layer sizes can be set."""
     return train_and_score(spark, data_dir, families.MLP, output_dir, **settings)
 
@@ -132,16 +124,12 @@ def model_balanced_bagging(
     return train_and_score(spark, data_dir, families.BALANCED_BAGGING, output_dir, **settings)
 
 
-def model_adaboost(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings: Any
-) -> DataFrame:
+def model_adaboost(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings: Any) -> DataFrame:
     """Predict no-shows by the weighted vote of boosted one-split trees."""
     return train_and_score(spark, data_dir, families.ADABOOST, output_dir, details=["vote_share"], **settings)
 
 
-def model_rusboost(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings: Any
-) -> DataFrame:
+def model_rusboost(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings: Any) -> DataFrame:
     """Predict no-shows by boosting, with a fresh undersample of the commoner class for every tree."""
     return train_and_score(spark, data_dir, families.RUSBOOST, output_dir, **settings)
 
@@ -212,9 +200,7 @@ def batch_predict(
     return predictions
 
 
-def models_by_specialty(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, c: float = 1.0
-) -> DataFrame:
+def models_by_specialty(spark: SparkSession, data_dir: str, output_dir: str | None = None, c: float = 1.0) -> DataFrame:
     """Train a logistic model per specialty, all in the same passes, and score each test case with its own.
 
     The models are saved as one Parquet row per specialty. Specialties that are too small are reported and skipped.

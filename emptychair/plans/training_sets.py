@@ -44,8 +44,8 @@ def read_split_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, L
 def read_specialty_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Levels]:
     """Like :func:`read_split_vectors`, but split within each ``specialty_key`` and without specialty indicators."""
     matrix, levels = read_matrix(spark, data_dir)
-    keyed = levels.take_out(matrix, "specialty").withColumn("specialty_key", name_key(F.col("specialty")))
-    return with_vector(splitting.holdout(keyed.drop("specialty"), by=SPECIALTY)), levels
+    keyed = levels.take_out(matrix, "specialty", name_key).withColumnRenamed("specialty", "specialty_key")
+    return with_vector(splitting.holdout(keyed, by=SPECIALTY)), levels
 
 
 def modelled_specialties(cases: DataFrame, folder: str) -> DataFrame:

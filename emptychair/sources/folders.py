@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emptychair.operators.frames import local_table
-from emptychair.workspace import materialise
+from emptychair.workspace import materialise, run_together
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SMALL_FILE_BYTES, _BYTES_PER_TASK = 256 * 1024, 32 * 1024 * 1024
 
 
 def _named(files: DataFrame) -> DataFrame:
@@ -26,13 +27,21 @@ def _named(files: DataFrame) -> DataFrame:
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file below ``root``: its ``folder``, ``file_name``, ``modified_ms`` and ``content``.
 
-    Spark's scan passes over files of no bytes. They are added from its listing, so that they get reported as bad.
+    Spark's scan gives a task only a few files however small they are, so small files are dealt out anew by their
+    total size. It also passes over files of no bytes. They are added from its listing, to be reported as bad.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    names = [unquote(path).split("/")[-2:] for path in scan.inputFiles()]
-    listed = local_table(spark, names, "folder string, file_name string")
-    empty = listed.join(_named(scan), listed.columns, "left_anti").selectExpr("*", "0L", "X''")
-    return _named(scan).union(materialise(empty))
+    cores = spark.sparkContext.defaultParallelism
+    totals = scan.coalesce(cores).selectExpr("count(*)", "coalesce(sum(length), 0)")
+    listed, (seen, size) = run_together(spark, scan.inputFiles, totals.first)
+    files, tasks = _named(scan), max(cores, size // _BYTES_PER_TASK)
+    if size < seen * _SMALL_FILE_BYTES:
+        files = files.coalesce(tasks).repartition(tasks, "folder", "file_name")
+    if seen == len(listed):
+        return files
+    names = local_table(spark, [unquote(uri).split("/")[-2:] for uri in listed], "folder string, file_name string")
+    empty = names.join(files, names.columns, "left_anti").selectExpr("*", "0L AS modified_ms", "binary('') AS content")
+    return files.unionByName(materialise(empty))
 
 
 def stream_whole_files(spark: SparkSession, root: str) -> DataFrame:

@@ -40,8 +40,9 @@ def read_report_folders(spark: SparkSession, root: str) -> DataFrame:
 
 def write_reports(reports: DataFrame, path: str, by: Sequence[str], spread: Sequence[str] = ()) -> None:
     """Write nested records as JSON, in one folder per group. ``spread`` divides a group among tasks."""
-    tasks = reports.sparkSession.sparkContext.defaultParallelism
-    replacing(reports.repartition(tasks, *by, *spread), by).option("ignoreNullFields", "false").json(path)
+    # Partitioning by a hash keeps Spark from reusing, and then merging, an earlier shuffle on the same columns.
+    dealt = reports.repartition(reports.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*by, *spread))
+    replacing(dealt, by).option("ignoreNullFields", "false").json(path)
 
 
 def _parse(files: DataFrame, prefix: str) -> DataFrame:

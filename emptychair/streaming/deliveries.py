@@ -53,8 +53,8 @@ def read_deliveries(spark: SparkSession, folder: str, table: str, files_per_batc
 class StreamJob(ABC):
     """A job that keeps tables in ``folder`` current. Started again on that folder, it goes on where it stopped.
 
-    Deliveries arrive months late and must still count, so no watermark could ever expire state. What a job has
-    to remember therefore lies in its Parquet tables rather than in the executors' state stores. Each micro-batch
+    Deliveries arrive months late and must still count, so no watermark could ever expire state. State that grows
+    with the data therefore lies in the job's Parquet tables rather than in state stores. Each micro-batch
     is computed from the tables as they stood before it and committed under its number, so it counts exactly once.
 
     Attributes:

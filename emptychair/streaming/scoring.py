@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from emptychair.functions.metrics import metrics
 from emptychair.ml.models import load_model
@@ -18,6 +21,7 @@ from emptychair.sources.batches import BatchTable
 from emptychair.streaming.deliveries import BATCHES_PER_SNAPSHOT, StreamJob
 from emptychair.workspace import materialise
 
+_SHUFFLE_PARTITIONS, _MOST_STATE_STORES = "spark.sql.shuffle.partitions", 4
 _MONTHS_SCHEMA = (
     "site string, model_name string, month_start date, tp bigint, fp bigint, fn bigint, tn bigint, "
     "calls_p double, f2 double, cost_effectiveness double"
@@ -78,6 +82,15 @@ class PerformanceStream(StreamJob):
         counts = confusion(usable(predictions), ["site", "model_name", month])
         return counts.select("*", *metrics("calls_p", "f2", "cost_effectiveness"))
 
+    def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
+        # A query keeps one state store per shuffle partition at its first start, which would be far too many.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), _MOST_STATE_STORES))
+        try:
+            return super().start(*streams, **trigger)
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         # Spark advances its aggregation state only when the batch is computed, also in a replay that writes nothing.
         self.months.commit(batch_id, materialise(batch))

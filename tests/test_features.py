@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from emptychair.operators.encoding import Levels, with_vector
 from emptychair.operators.frames import local_table
@@ -62,6 +63,6 @@ def test_saved_levels_encode_and_decode_alike(spark, tmp_path, inline_levels):
     encoded = levels.encode(cases.union(local_table(spark, [(4, 0.5, 0.0, "unseen", 9)], CASES_SCHEMA)))
     vectors = [(1, [1, 3, 6], [0.5, 1, 1]), (2, [0, 1, 2, 5], [1] * 4), (3, [6], [1]), (4, [0], [0.5])]
     assert_rows(with_vector(encoded), vectors)
-    decoded = levels.take_out(encoded, "sex").select("row_id", "sex", "ones")
-    assert_rows(decoded, [(1, "M", [6]), (2, "F", [5]), (3, "F", [6]), (4, "F", [])])
+    decoded = levels.take_out(encoded, "sex", F.lower).select("row_id", "sex", "ones")
+    assert_rows(decoded, [(1, "m", [6]), (2, "f", [5]), (3, "f", [6]), (4, "f", [])])
     assert len(levels.widen(encoded, ["row_id"]).columns) == (8 if levels.names else 4)

@@ -15,14 +15,15 @@ from tests.samples import WIDTH, one_hot_cases
 from tests.solvers import balanced, boost_stumps, fit_logistic, fit_svm
 from tests.support import assert_rows, dense, pair_auc
 
-# Small ensembles of each family, which suffice for the simple rule behind the sample cases.
+# Small ensembles of each family, which suffice for the simple rule behind the sample cases. The two forests are
+# large enough to grow in groves of several trees, while bagging grows tree by tree.
 SMALL = {
     "logistic": {},
     "svm_linear": {},
     "svm_rbf": {},
     "mlp": {"hidden": [8], "passes": 15},
-    "random_forest": {"trees": 10, "depth": 4},
-    "balanced_forest": {"trees": 10, "depth": 4},
+    "random_forest": {"trees": 18, "depth": 4},
+    "balanced_forest": {"trees": 18, "depth": 4},
     "balanced_bagging": {"trees": 6},
     "adaboost": {"rounds": 12, "rate": 1.0},
     "rusboost": {"rounds": 12, "replacement": True},
@@ -89,6 +90,19 @@ def test_logistic_fits_reach_the_optimum_in_shared_passes(train, data, arrays):
         assert column(model, train, "p1") == pytest.approx(fit_logistic(*arrays, c)(arrays[0]), abs=1e-7)
 
 
+def test_a_fit_survives_losing_its_cached_cases(train, monkeypatch):
+    total = training_data.Blocks.total
+
+    def after_loss(blocks, shape, add):
+        blocks.release()
+        return total(blocks, shape, add)
+
+    with TrainingData(train.where("ward = 'a'"), WIDTH) as data:
+        undisturbed = families.LOGISTIC.fit(data).scorer
+        monkeypatch.setattr(training_data.Blocks, "total", after_loss)
+        assert np.array_equal(families.LOGISTIC.fit(data).scorer.coefficients, undisturbed.coefficients)
+
+
 def test_sums_that_are_too_large_to_collect_are_merged_on_the_executors(data, monkeypatch):
     fits = [Fit({"c": 0.1}), Fit({"c": 1.0})]
     direct = families.LOGISTIC.fit_all(data, fits)
@@ -150,8 +164,8 @@ def test_class_weights_give_each_class_half(data, arrays):
 
 
 def test_unknown_families_and_settings_are_rejected(data):
-    with pytest.raises(ValueError, match="Unknown model family oracle"):
-        families.resolve(["oracle"])
+    with pytest.raises(ValueError, match="Unknown model family magic"):
+        families.resolve(["magic"])
     with pytest.raises(ValueError, match="logistic has no setting trees"):
         families.LOGISTIC.fit(data, trees=3)
 

@@ -34,6 +34,11 @@ def test_writing_a_model_again_leaves_the_others_alone(spark, tmp_path):
     assert "".join(path.read_text() for path in tmp_path.glob("model_name=007/*.txt")) == "1 1 nan 1.0\n" * 2
 
 
+def test_predictions_from_other_tools_may_have_classes_in_scientific_notation(spark, tmp_path):
+    folder = write_files(tmp_path, {"model_name=m/lines.txt": "1.000e+00 0.000e+00 7.500e-01 2.500e-01\n"})
+    assert_rows(read_predictions(spark, folder), [("m", 1, 0, 0.75, 0.25)])
+
+
 def test_the_prediction_store_returns_every_usable_row(spark, data_dir):
     stored = evaluation.prediction_store(spark, data_dir).drop("p0")
     usable = expected(data_dir, "usable_scores").select(stored.columns).to_pylist()
