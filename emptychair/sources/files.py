@@ -23,6 +23,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI, with the scheme and authority under which Spark would read it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run made, with all that it holds."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` holds the marker that Spark leaves after a complete write."""
     return exists(spark, f"{folder}/_SUCCESS")

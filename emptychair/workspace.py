@@ -5,19 +5,26 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial, wraps
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from emptychair.sources.files import remove_folder
+
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 4
 
+_DROP_SHUFFLE_FILES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -40,16 +47,84 @@ def output_folder(spark: SparkSession, job: str, output_dir: str | None = None)
     return folder.rstrip("/")
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the intermediate tables and checkpoints that this module made inside the block."""
+    made: list[str] = []
+    token = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for folder in made:
+            remove_folder(spark, folder)
+
+
+def _note_as_scratch(folder: str) -> str:
+    if (made := _scratch_folders.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """The name of a new folder inside the shared folder. It goes with the enclosing :func:`scratch_space`."""
+    return _note_as_scratch(f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
+
+
 def materialise(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
+    """Checkpoint ``frame`` in the shared folder, where it outlives any executor and keeps its partitions and order.
+
+    A checkpoint is always read whole, so large tables whose layout does not matter belong in :func:`store`.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    saved = frame.checkpoint()
+    if _scratch_folders.get() is not None:
+        _note_as_scratch(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return saved
+
+
+def _write_and_reread(frame: DataFrame, folder: str) -> DataFrame:
+    spark = frame.sparkSession
+    frame.write.parquet(folder, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def store(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into compressed Parquet in the shared folder. Readers prune columns and push filters."""
+    return _write_and_reread(frame, scratch_folder(frame.sparkSession))
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_DROP_SHUFFLE_FILES_SETTING)
+    spark.conf.set(_DROP_SHUFFLE_FILES_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_DROP_SHUFFLE_FILES_SETTING, before)
+
+
+def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a step of several passes whose first argument has a ``sparkSession``.
+
+    Its result is stored. Each pass drops its shuffle files as it ends, and all other scratch space goes at the end.
+    """
+
+    @wraps(step)
+    def run(source: Any, *args: Any, **kwargs: Any) -> DataFrame:
+        spark = source.sparkSession
+        folder = scratch_folder(spark)
+        with scratch_space(spark), _dropping_shuffle_files(spark):
+            return _write_and_reread(step(source, *args, **kwargs), folder)
+
+    return run
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 
