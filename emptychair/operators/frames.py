@@ -92,10 +92,14 @@ def hint_by_size(frame: DataFrame, measured_bytes: int) -> DataFrame:
     return frame.hint("broadcast" if measured_bytes <= BROADCAST_BYTES else "shuffle_merge")
 
 
+def hint_stored(stored: DataFrame) -> DataFrame:
+    """Measure a table that is cheap to read again, and mark it for broadcast only if it is small."""
+    return hint_by_size(stored, stored.select(table_bytes(stored)).first()[0])
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Store ``frame``, measure it and mark it for broadcast only if it is small."""
-    stored = materialise(frame)
-    return hint_by_size(stored, stored.select(table_bytes(stored)).first()[0])
+    return hint_stored(materialise(frame))
 
 
 def busy_tasks(stored: DataFrame) -> int:
