@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from emptychair.functions.literals import constant_array, constant_map
 from emptychair.functions.text import quoted
 from emptychair.operators.features import RATES
-from emptychair.operators.frames import attach, local_table
+from emptychair.operators.frames import attach, distinct_headers, local_table
 from emptychair.operators.ordering import number_rows
 from emptychair.workspace import materialise
 
@@ -106,6 +106,12 @@ class Levels:
     def _table_of(self, feature: str, name: str, slot: str) -> DataFrame:
         return self.table.where(F.col("feature") == feature).select("level_name", "slot").toDF(name, slot)
 
+    def _slot_in(self, span: range, otherwise: int) -> Column:
+        """The one slot of a category that an encoded case has set."""
+        places = range(sum(other.start < span.start for other in self.spans.values()), -1, -1)
+        own = [f"IF(get(ones, {n}) BETWEEN {span.start} AND {span.stop - 1}, get(ones, {n}), NULL)" for n in places]
+        return F.expr(f"coalesce({', '.join(own)}, {otherwise})")
+
     def encode(self, cases: DataFrame) -> DataFrame:
         """Replace the categories by ``ones``. A null or unknown value sets no indicator."""
         slots, spent = [], list(self.spans)
@@ -126,9 +132,7 @@ class Levels:
         The column holds the ``reading`` of the level's name, which is worked out once per level, not per case.
         """
         span = self.spans.get(feature, range(0))
-        places = range(sum(other.start < span.start for other in self.spans.values()) + 1)
-        own = [f"IF(get(ones, {n}) BETWEEN {span.start} AND {span.stop - 1}, get(ones, {n}), NULL)" for n in places]
-        found = encoded.withColumn("_slot", F.expr(f"coalesce({', '.join(own)}, {span.start})"))
+        found = encoded.withColumn("_slot", self._slot_in(span, span.start))
         cleared = found.withColumn("ones", F.expr("array_remove(ones, _slot)"))
         readings = self._table_of(feature, "name", "_slot").select("_slot", reading(F.col("name")).alias(feature))
         if self.names is None:
@@ -137,26 +141,16 @@ class Levels:
         return cleared.withColumn(feature, F.get(in_order, F.col("_slot") - span.start)).drop("_slot")
 
     def column_names(self) -> list[str]:
-        """A header per slot: the rates, then ``<category>_<level>``.
-
-        Spark ignores case in column names, so headers that differ in nothing else end in their slot.
-        """
-        if self.names is None:
-            raise ValueError(f"{self.width} slots are too many for a column each; keep the sparse vectors")
-        names = [*RATES, *[f"{feature}_{name}" for feature in self.spans for name in self._names_of(feature)]]
-        uses = Counter(name.casefold() for name in names)
-        return [name if uses[name.casefold()] == 1 else f"{name}#{slot}" for slot, name in enumerate(names)]
+        """A distinct header per slot: the rates, then ``<category>_<level>``."""
+        levels = sorted(self.table.select("slot", "feature", "level_name").collect())
+        return distinct_headers([*RATES, *[f"{feature}_{name}" for _, feature, name in levels]])
 
     def widen(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, both rates and one 0/1 column per level, for tools that want a flat table.
-
-        With too many levels for a column each, the indicators stay one column that lists the set slots.
-        """
-        if self.names is None:
-            return encoded.select(*keep, *RATES, F.array_join("ones", " ").alias("ones"))
-        levels = list(enumerate(self.column_names()))[FIRST_LEVEL_SLOT:]
-        indicators = [f"int(array_contains(ones, {slot})) AS {quoted(name)}" for slot, name in levels]
-        return encoded.selectExpr(*keep, *RATES, *indicators)
+        """The ``keep`` columns, both rates and one 0/1 column per level however many, for tools that want a flat table."""
+        names, spans = self.column_names(), self.spans.values()
+        per_category = encoded.withColumns({f"_slot_{span.start}": self._slot_in(span, -1) for span in spans})
+        indicators = [f"int(_slot_{span.start} = {slot}) AS {quoted(names[slot])}" for span in spans for slot in span]
+        return per_category.selectExpr(*keep, *RATES, *indicators)
 
 
 def with_vector(encoded: DataFrame) -> DataFrame:
@@ -168,3 +162,16 @@ def with_vector(encoded: DataFrame) -> DataFrame:
         "amounts": F.expr(f"array_remove(array({rate_amounts}), 0D) || array_repeat(1D, size(ones))"),
     }
     return encoded.withColumns(vector).drop(*RATES, "ones")
+
+
+def exclusive_runs(vectors: DataFrame) -> list[range]:
+    """The one-hot categories of vectors of unknown layout: runs of 0/1 slots of which no vector sets more than one."""
+    entries = vectors.selectExpr("inline(arrays_zip(slots, amounts, array_prepend(slots, -1))) AS (slot, amount, before)")
+    per_slot = entries.dropna().groupBy("slot").agg(F.every(F.col("amount") == 1), F.max("before"))
+    runs, extensible = [], False
+    for slot, is_indicator, last_together in sorted(per_slot.collect()):
+        if is_indicator:
+            start = runs.pop().start if extensible and last_together < runs[-1].start else slot
+            runs.append(range(start, slot + 1))
+        extensible = is_indicator
+    return runs

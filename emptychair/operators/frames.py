@@ -19,7 +19,7 @@ from emptychair.vocabulary import MISSING_TEXTS
 from emptychair.workspace import materialise
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-COPIES_PER_CHUNK = 10_000
+COPIES_PER_CHUNK, COPIES_PER_TASK = 10_000, 500_000
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str], table: str) -> None:
@@ -55,9 +55,15 @@ def blank_missing_text(frame: DataFrame) -> DataFrame:
     )
 
 
-def columns_matching(frame: DataFrame, pattern: str) -> list[str]:
-    """The names of the columns in which the regular expression ``pattern`` is found."""
-    return [name for name in frame.columns if re.search(pattern, name)]
+def columns_matching(names: Iterable[str], pattern: str) -> list[str]:
+    """Those of the column ``names`` in which the regular expression ``pattern`` is found."""
+    return [name for name in names if re.search(pattern, name)]
+
+
+def distinct_headers(names: Sequence[str]) -> list[str]:
+    """Spark ignores case in column names, so those that differ in nothing else end in ``#`` and their place."""
+    uses = Counter(name.casefold() for name in names)
+    return [name if uses[name.casefold()] == 1 else f"{name}#{place}" for place, name in enumerate(names)]
 
 
 def harmonise_headers(frame: DataFrame, spellings: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -138,10 +144,14 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.withColumns({f.name: F.lit(v).cast(f.dataType) for f, v in zip(summary.schema, values)})
 
 
-def multiply(frame: DataFrame, copies: str, number: str) -> DataFrame:
-    """Repeat each row ``copies`` times, numbered from 1. The copies of one row may span many tasks."""
+def multiply(frame: DataFrame, copies: str, number: str, total: int | None = None) -> DataFrame:
+    """Repeat each row ``copies`` times, numbered from 1. The copies of one row may span many tasks.
+
+    Tasks are sized from the ``total`` of all copies, which is counted unless the caller knows it.
+    """
+    total = (frame.select(F.sum(copies)).first()[0] or 0) if total is None else total
     chunks = F.expr(f"sequence(1L, {copies}, {COPIES_PER_CHUNK}L)")
     numbers = F.expr(f"sequence(_chunk, least(_chunk + {COPIES_PER_CHUNK - 1}, {copies}))")
     spread = frame.where(F.col(copies) > 0).withColumn("_chunk", F.explode(chunks))
-    tasks = frame.sparkSession.sparkContext.defaultParallelism
+    tasks = max(frame.sparkSession.sparkContext.defaultParallelism, total // COPIES_PER_TASK)
     return spread.repartition(tasks).withColumn(number, F.explode(numbers)).drop("_chunk")

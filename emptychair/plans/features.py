@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,20 +47,23 @@ def read_matrix(spark: SparkSession, data_dir: str, site: Site = REGIONAL) -> tu
     return materialise(levels.encode(cases).select(*_CASE, "ones")), levels
 
 
-def publish_features(appointments: DataFrame, site: Site, folder: str) -> DataFrame:
+def publish_features(appointments: DataFrame, site: Site, folder: str, keep: Sequence[str] = ()) -> DataFrame:
     """Store any site's appointments and history, and from them its one-hot feature table as CSV.
 
-    The CSV holds the label, the inclusive rates and the indicators, and nothing that names a patient or a
-    day. Returns the cases before encoding; the rows left after each filter go to ``row_counts``.
+    The CSV holds the label, the inclusive rates and a column for each of the saved ``levels``. Nothing in it names a
+    patient or a day, unless ``keep`` asks for it. Returns the cases before encoding, with their ``appt_date``; the rows
+    left after each filter go to ``row_counts``.
     """
     stored = store_parquet(appointments, f"{folder}/consolidated/{site.name}")
     history = store_parquet(attendance_history(labelled(stored, site)), f"{folder}/history")
-    ids = [name for name in ("row_id", "booking_id") if name in stored.columns]
+    ids = [name for name in ("row_id", "booking_id", "appt_date") if name in stored.columns]
 
     def write_table() -> DataFrame:
         cases = materialise(features.inclusive_cases(stored, history, site, ids))
         levels = fit_levels(cases, site)
-        write_csv(levels.widen(levels.encode(cases), ["no_show"]), f"{folder}/features")
+        table = levels.widen(levels.encode(cases), [*keep, "no_show"])
+        writes = partial(write_csv, table, f"{folder}/features"), partial(levels.save, f"{folder}/levels")
+        run_together(cases.sparkSession, *writes)
         return cases
 
     def write_counts() -> None:
@@ -70,28 +74,38 @@ def publish_features(appointments: DataFrame, site: Site, folder: str) -> DataFr
     return run_together(appointments.sparkSession, write_table, write_counts)[0]
 
 
+def publish_site_features(
+    spark: SparkSession, data_dir: str, site: Site, folder: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`publish_features` from a site's raw tables. The children's hospital gets its lead times from bookings."""
+    if site.name == PEDIATRIC.name:
+        return publish_features(read_booked_appointments(spark, data_dir), site, folder, keep)
+    return publish_features(read_appointments(spark, data_dir, site, on_all_cores=True), site, folder, keep)
+
+
 def features_regional(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the regional hospital's feature table for all ages, with booking lead time."""
     folder = output_folder(spark, "features_regional", output_dir)
-    return publish_features(read_appointments(spark, data_dir, REGIONAL, on_all_cores=True), REGIONAL, folder)
+    return publish_site_features(spark, data_dir, REGIONAL, folder).drop("appt_date")
 
 
 def features_referral(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the referral centre's feature table for all ages, which has no lead time."""
     folder = output_folder(spark, "features_referral", output_dir)
-    return publish_features(read_appointments(spark, data_dir, REFERRAL, on_all_cores=True), REFERRAL, folder)
+    return publish_site_features(spark, data_dir, REFERRAL, folder).drop("appt_date")
 
 
 def features_pediatric(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the children's hospital's feature table from the appointments that have a booking."""
     folder = output_folder(spark, "features_pediatric", output_dir)
-    return publish_features(read_booked_appointments(spark, data_dir), PEDIATRIC, folder)
+    return publish_site_features(spark, data_dir, PEDIATRIC, folder).drop("appt_date")
 
 
 def features_pediatric_no_lead(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the children's hospital's feature table without the booking export, and so without lead time."""
     folder = output_folder(spark, "features_pediatric_no_lead", output_dir)
-    return publish_features(read_appointments(spark, data_dir, PEDIATRIC, on_all_cores=True), PEDIATRIC, folder)
+    appointments = read_appointments(spark, data_dir, PEDIATRIC, on_all_cores=True)
+    return publish_features(appointments, PEDIATRIC, folder).drop("appt_date")
 
 
 def service_and_staff_classes(spark: SparkSession, data_dir: str) -> DataFrame:

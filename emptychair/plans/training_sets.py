@@ -88,11 +88,12 @@ def publish_rebalanced(
 
 
 def training_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the cases by time, the latest 33% being the test set, and write both sets as one-hot CSV."""
+    """Split the cases by time, the latest 33% being the test set, and write both as one-hot CSV with the levels."""
     matrix, levels = read_matrix(spark, data_dir)
     cases = splitting.holdout(matrix)
-    path = f"{output_folder(spark, 'training_sets', output_dir)}/sets"
-    write_csv(levels.widen(cases, ["split", "row_id", "no_show"]), path, folders=["split"])
+    folder = output_folder(spark, "training_sets", output_dir)
+    write_csv(levels.widen(cases, ["split", "row_id", "no_show"]), f"{folder}/sets", folders=["split"])
+    levels.save(f"{folder}/levels")
     return cases.select(*_CASE, "seq", "split")
 
 

@@ -2,12 +2,14 @@
 
 from datetime import date, datetime, timedelta
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from emptychair.operators.encoding import Levels, with_vector
 from emptychair.operators.frames import local_table
 from emptychair.plans import features
+from emptychair.plans.training_sets import training_sets
 from tests.samples import regional_row
 from tests.support import assert_rows, csv_records, write_table
 
@@ -65,4 +67,17 @@ def test_saved_levels_encode_and_decode_alike(spark, tmp_path, inline_levels):
     assert_rows(with_vector(encoded), vectors)
     decoded = levels.take_out(encoded, "sex", F.lower).select("row_id", "sex", "ones")
     assert_rows(decoded, [(1, "m", [6]), (2, "f", [5]), (3, "f", [6]), (4, "f", [])])
-    assert len(levels.widen(encoded, ["row_id"]).columns) == (8 if levels.names else 4)
+    wide = levels.widen(encoded, ["row_id"]).drop("nsp_p", "nsp_p_g")
+    assert wide.columns == ["row_id", "sex_F", "sex_M", "sex_X", "appt_hour_10", "appt_hour_8"]
+    assert_rows(wide, [(1, 0, 1, 0, 0, 1), (2, 1, 0, 0, 1, 0), (3, 0, 0, 0, 0, 1), (4, 0, 0, 0, 0, 0)])
+
+
+@pytest.mark.parametrize(("job", "table"), [(features.features_regional, "features"), (training_sets, "sets")])
+def test_three_thousand_districts_get_a_column_each_and_their_levels_are_saved(spark, tmp_path, job, table):
+    districts = [f"Calle {number:04}" for number in range(3_000)]
+    rows = [regional_row(number, rut=str(number), comuna=district) for number, district in enumerate(districts)]
+    job(spark, write_table(tmp_path / "in", "regional_extracts", rows), str(tmp_path))
+    written = pd.concat(map(pd.read_csv, (tmp_path / table).rglob("*.csv"))).filter(like="district_")
+    assert list(written) == [f"district_{district}" for district in districts]
+    assert set(written.sum(axis=0)) == set(written.sum(axis=1)) == {1}
+    assert set(written) < set(Levels.load(spark, str(tmp_path / "levels")).column_names())

@@ -31,7 +31,7 @@ def test_stacking_fills_absent_columns_and_empty_ones_can_be_dropped(spark):
     stacked = frames.blank_missing_text(frames.stack([top, bottom]))
     assert_rows(stacked, [(1, None, None), (1, None, None), (2, None, 3)])
     assert frames.drop_empty_columns(stacked).columns == ["a", "c"]
-    assert frames.columns_matching(stacked, "[bc]") == ["b", "c"]
+    assert frames.columns_matching(stacked.columns, "[bc]") == ["b", "c"]
 
 
 def test_clashing_headers_are_an_error(spark):
