@@ -17,11 +17,11 @@ from emptychair.ml.linear import train_logistic
 from emptychair.ml.models import ClassifierModel, NoShowModel
 from emptychair.workspace import CONCURRENT_ACTIONS, map_together
 
-# Spark grows no deeper trees; greater or unlimited depths mean this one.
+# Spark grows no deeper trees.
 DEEPEST_TREE = 30
 
-# A forest is grown as several smaller ones, its groves. One of only a few trees is grown tree by tree.
-MOST_TREES_PER_GROVE, FEW_TREES = 100, 12
+# A forest is grown as several smaller ones, its groves.
+MOST_TREES_PER_GROVE = 50
 
 # The share of features that a bootstrap sample of them holds.
 _BOOTSTRAPPED_FEATURES = "0.632"
@@ -41,7 +41,7 @@ def _groves(settings: Mapping[str, Any]) -> list[Mapping[str, Any]]:
     if "trees" not in settings:
         return [settings]
     trees = settings["trees"]
-    count = trees if trees <= FEW_TREES else max(CONCURRENT_ACTIONS, math.ceil(trees / MOST_TREES_PER_GROVE))
+    count = math.ceil(trees / MOST_TREES_PER_GROVE)
     return [{**settings, "trees": (trees + grove) // count} for grove in range(count)]
 
 
@@ -70,8 +70,14 @@ def _weighted(rows: DataFrame, attended: float, missed: float) -> DataFrame:
     return rows.withColumn("weight", F.when(F.col("label") == 1, missed).otherwise(attended))
 
 
+def _balanced(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    return _weighted(rows, *[sum(sizes) / (2 * size) for size in sizes])
+
+
 def _depth(settings: Mapping[str, Any]) -> int:
-    return min(settings["depth"] or DEEPEST_TREE, DEEPEST_TREE)
+    if settings["depth"] not in range(DEEPEST_TREE + 1):
+        raise ValueError(f"depth must be from 0 to {DEEPEST_TREE}, not {settings['depth']}")
+    return settings["depth"]
 
 
 def _forest(settings: Mapping[str, Any], seed: int, **more: Any) -> RandomForestClassifier:
@@ -91,7 +97,7 @@ def random_forest(
     rows: DataFrame, sizes: Sequence[int], settings: Mapping[str, Any], seed: int
 ) -> tuple[Estimator, DataFrame]:
     """A random forest in which both classes carry half the weight."""
-    return _forest(settings, seed, weightCol="weight"), _weighted(rows, *[sum(sizes) / (2 * size) for size in sizes])
+    return _forest(settings, seed, weightCol="weight"), _balanced(rows, sizes)
 
 
 def balanced_forest(
@@ -100,15 +106,15 @@ def balanced_forest(
     """A forest whose every tree draws, on average, the rarer class's size from each class (Chen et al. 2004).
 
     Spark samples all rows of a tree at one rate. Repeating the rarer cases until the classes are level and sampling
-    at rarer over commoner gives just that draw, so many trees still grow together in one job. A single tree is given
-    its sample instead, which spares it the rows that it did not draw.
+    at rarer over commoner gives just that draw, so many trees still grow together in one job. With ``class_weights`` the
+    drawn cases also carry the weights of :func:`random_forest`, which tilts the forest towards the rarer class.
     """
     rate, rare_class = min(sizes) / max(sizes), int(sizes[1] <= sizes[0])
     repeats = F.floor(uniform(seed, "repeats", "key") + 1 / rate).cast("int")
     copies = F.when(F.col("label") == rare_class, repeats).otherwise(1)
     levelled = rows.select("features", F.explode(F.array_repeat("label", copies)).alias("label"))
-    if settings["trees"] == 1:
-        return _forest({**settings, "bootstrap": False}, seed), levelled.sample(settings["bootstrap"], rate, seed)
+    if settings["class_weights"]:
+        return _forest(settings, seed, subsamplingRate=rate, weightCol="weight"), _balanced(levelled, sizes)
     return _forest(settings, seed, subsamplingRate=rate), levelled
 
 
@@ -118,10 +124,11 @@ def balanced_bagging(
     """Fully grown trees on balanced samples: a balanced forest whose splits may use every feature."""
     forest = {
         "trees": settings["trees"],
-        "depth": None,
+        "depth": DEEPEST_TREE,
         "leaf_size": 1,
         "features": _BOOTSTRAPPED_FEATURES if settings["bootstrap_features"] else "all",
-        "bootstrap": settings["bootstrap"] or settings["replacement"],
+        "bootstrap": settings["bootstrap"],
+        "class_weights": False,
     }
     return balanced_forest(rows, sizes, forest, seed)
 

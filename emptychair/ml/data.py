@@ -17,7 +17,7 @@ from emptychair.functions.vectors import VECTOR, ml_vector
 from emptychair.operators.splitting import class_counts
 from emptychair.sparse import SparseRows
 
-# Few cases are spread over up to FEW_TASKS tasks; many get as many tasks as they need.
+# Few cases are spread over up to FEW_TASKS tasks. Then tasks and their size grow alike, until the size is at its most.
 FEW_TASKS, FEWEST_CASES_PER_TASK, MOST_CASES_PER_TASK = 8, 2_000, 250_000
 
 # The most numbers that one task returns from a pass. Fits that need more are trained in several batches.
@@ -156,7 +156,9 @@ class TrainingData:
     def tasks_each(self, side_by_side: int) -> int:
         """Over how many tasks a job should spread the cases, if so many jobs run at once."""
         size = sum(map(sum, self._sizes.values()))
-        return max(min(size // FEWEST_CASES_PER_TASK, FEW_TASKS // side_by_side), size // MOST_CASES_PER_TASK + 1)
+        small_tasks = size // FEWEST_CASES_PER_TASK
+        shared = max(FEW_TASKS, math.isqrt(small_tasks)) // side_by_side
+        return max(min(small_tasks, shared), size // MOST_CASES_PER_TASK + 1)
 
     def class_sizes(self, parts: frozenset[int] = frozenset({0})) -> np.ndarray:
         """The numbers of attended and missed cases in ``parts``."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import product
 from typing import Any
@@ -20,13 +20,18 @@ from emptychair.ml.scorers import Prior
 
 @dataclass(frozen=True)
 class Family:
-    """A kind of model. ``dataclasses.replace`` gives a family with other defaults or another grid."""
+    """A kind of model. ``dataclasses.replace`` gives a family with other defaults or another grid.
+
+    Attributes:
+        ignores: For a setting and its value, the other settings that then have no effect.
+    """
 
     name: str
     train: Callable[[TrainingData, Sequence[Fit], int], Sequence[NoShowModel]]
     defaults: Mapping[str, Any]
     grid: Mapping[str, Sequence[Any]]
     classes_needed: int = 2
+    ignores: Mapping[tuple[str, Any], Sequence[str]] = field(default_factory=dict)
 
     @classmethod
     def of_estimator(cls, name: str, estimator: Estimator, grid: Mapping[str, Sequence[Any]]) -> Family:
@@ -48,8 +53,13 @@ class Family:
         return self.fit_all(data, [Fit(settings)], seed)[0]
 
     def candidates(self, count: int, seed: int = DEFAULT_SEED) -> list[dict[str, Any]]:
-        """``count`` different random points of the grid, or the whole grid if it has no more."""
-        points = [dict(zip(self.grid, values)) for values in product(*self.grid.values())]
+        """``count`` random points of the grid that are different models, or all if it has no more."""
+        points = []
+        for values in product(*self.grid.values()):
+            chosen = {**self.defaults, **dict(zip(self.grid, values))}
+            idle = {other for (name, value), own in self.ignores.items() if chosen[name] == value for other in own}
+            if (point := {name: chosen[name] for name in self.grid if name not in idle}) not in points:
+                points.append(point)
         return points if len(points) <= count else random.Random(seed).sample(points, count)
 
 
@@ -59,17 +69,23 @@ def _train_baseline(data: TrainingData, fits: Sequence[Fit], seed: int) -> list[
 
 BASELINE = Family("baseline", _train_baseline, {}, {}, classes_needed=1)
 
-# Usual settings and search grids. A depth of None is unlimited.
+# Usual settings and search grids.
 _EITHER = (True, False)
 _MEMBERS = (10, 50, 100, 200, 500, 1000, 1200, 1400, 1600, 1800)
 _ROUNDS = (50, 100, 200, 300, 500, 750, 1000)
 _RATES = (0.01, 0.05, 0.1, 0.2)
 _SVM_C, _SVM_GAMMA = (1.0, 10.0, 100.0, 1000.0), (1.0, 0.1, 0.001, 0.0001)
-_SVM = {"c": 1.0, "kernel": "linear", "gamma": 0.1}
+_SVM = {"c": 1.0, "kernel": "linear", "gamma": 0.1, "landmarks": 256}
 _FOREST = {"depth": 10, "features": "sqrt", "leaf_size": 1, "bootstrap": True}
 
 LOGISTIC = Family("logistic", linear.train_logistic, {"c": 1.0}, {"c": [float(f"1e{n}") for n in range(-5, 6)]})
-SVM = Family("svm", linear.train_svm, _SVM, {"c": _SVM_C, "gamma": _SVM_GAMMA, "kernel": ("linear", "rbf")})
+SVM = Family(
+    "svm",
+    linear.train_svm,
+    _SVM,
+    {"c": _SVM_C, "gamma": _SVM_GAMMA, "kernel": ("linear", "rbf")},
+    ignores={("kernel", "linear"): ("gamma",)},
+)
 SVM_LINEAR = Family("svm_linear", linear.train_svm, _SVM, {"c": _SVM_C})
 SVM_RBF = Family("svm_rbf", linear.train_svm, {**_SVM, "kernel": "rbf"}, {"c": _SVM_C, "gamma": _SVM_GAMMA})
 MLP = Family(
@@ -84,7 +100,7 @@ RANDOM_FOREST = Family(
     {**_FOREST, "trees": 200},
     {
         "trees": range(200, 2001, 200),
-        "depth": (*range(10, 101, 10), None),
+        "depth": (10, 20, 30),
         "features": ("log2", "sqrt"),
         "leaf_size": (1, 2, 4),
         "bootstrap": _EITHER,
@@ -93,20 +109,21 @@ RANDOM_FOREST = Family(
 BALANCED_FOREST = Family(
     "balanced_forest",
     partial(builtin.train_each, builtin.balanced_forest),
-    {**_FOREST, "trees": 100},
+    {**_FOREST, "trees": 100, "class_weights": False},
     {
         "trees": (100, 200, 500, 1000, 1200, 1400, 1600, 1800),
-        "depth": (10, 30, 50, 80, 100, None),
+        "depth": (10, 30),
         "features": ("sqrt", "log2", "all"),
         "leaf_size": (1, 2, 4),
+        "class_weights": _EITHER,
         "bootstrap": _EITHER,
     },
 )
 BALANCED_BAGGING = Family(
     "balanced_bagging",
     partial(builtin.train_each, builtin.balanced_bagging),
-    {"trees": 10, "bootstrap": True, "bootstrap_features": False, "replacement": False},
-    {"trees": _MEMBERS, "bootstrap": _EITHER, "bootstrap_features": _EITHER, "replacement": _EITHER},
+    {"trees": 10, "bootstrap": True, "bootstrap_features": False},
+    {"trees": _MEMBERS, "bootstrap": _EITHER, "bootstrap_features": _EITHER},
 )
 ADABOOST = Family("adaboost", boosting.train_adaboost, {"rounds": 50, "rate": 0.2}, {"rounds": _ROUNDS, "rate": _RATES})
 RUSBOOST = Family(
@@ -128,11 +145,12 @@ GRADIENT_BOOSTING = Family(
     {
         "booster": ("linear", "tree"),
         "rounds": _ROUNDS,
-        "depth": (2, 4, 6, 8, 10, 30, 50, 80),
+        "depth": (2, 4, 6, 8, 10, 30),
         "rate": (*_RATES, 0.3),
         "subsample": (0.3, 0.5, 0.75, 1.0),
         "positive_weight": (3, 4, 5),
     },
+    ignores={("booster", "linear"): ("rounds", "depth", "rate", "subsample")},
 )
 
 # The ten families of a full study.

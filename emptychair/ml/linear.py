@@ -1,7 +1,6 @@
 """Logistic regression and support vector machines, in which ``c`` weighs the loss against an L2 penalty.
 
-All folds and candidates are fitted together by ``newton``. Curvature takes the square of the width, so wider
-vectors go to the first-order learners of ``pyspark.ml`` instead, one fit at a time.
+All folds and candidates are fitted together by ``newton``, whatever the width of the vectors.
 """
 
 from __future__ import annotations
@@ -12,21 +11,17 @@ from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import functions as F
 
 from emptychair.functions.vectors import VECTOR
 from emptychair.ml import newton
+from emptychair.ml.curvature import Pattern
 from emptychair.ml.data import Block, Fit, TrainingData, fits_by_part, in_batches
 from emptychair.ml.models import ArrayModel
 from emptychair.ml.newton import Derivatives
 from emptychair.ml.scorers import KernelMachine, LinearMachine, Logistic, gaussian_kernel, sigmoid
 from emptychair.sparse import SparseRows
-from emptychair.workspace import map_together
 
-WIDEST_FOR_NEWTON = 1_500
-MOST_FIRST_ORDER_PASSES = 1_000
-LANDMARKS = 256
 _MARGIN_BINS = 1_024
 
 # The hinge's corner is rounded off over a width that halves from stage to stage, ending at a thousandth.
@@ -36,13 +31,14 @@ _HINGE_STAGES = 10
 _HINGE_MEMORY = 4
 
 
-def _log_loss(margins: np.ndarray, labels: np.ndarray) -> Derivatives:
+def log_loss(margins: np.ndarray, labels: np.ndarray) -> Derivatives:
+    """Each case's logistic loss, with its derivatives by the margin."""
     p1 = sigmoid(margins)
     return np.log1p(np.exp(-np.abs(margins))) + np.maximum(margins, 0) - labels * margins, p1 - labels, p1 * (1 - p1)
 
 
 def _logistic_loss(margins: np.ndarray, labels: np.ndarray, stages: np.ndarray) -> Derivatives:
-    return _log_loss(margins[-1], labels)
+    return log_loss(margins[-1], labels)
 
 
 def _rounded_hinge(margins: np.ndarray, labels: np.ndarray, stages: np.ndarray) -> Derivatives:
@@ -66,70 +62,58 @@ def _total_weight(data: TrainingData, fit: Fit) -> float:
     return float(newton.class_weights(data, fit) @ data.class_sizes(fit.parts))
 
 
-def _first_order(data: TrainingData, fits: Sequence[Fit], learner: type) -> list:
-    """The same objectives, minimised by a ``pyspark.ml`` learner whose cost is linear in the width."""
-
-    def train(fit: Fit) -> object:
-        attended, missed = newton.class_weights(data, fit).tolist()
-        weighted = data.ml_rows.withColumn("weight", F.when(F.col("label") == 1, missed).otherwise(attended))
-        strength = 1 / (fit.settings["c"] * _total_weight(data, fit))
-        estimator = learner(
-            regParam=strength, weightCol="weight", standardization=False, maxIter=MOST_FIRST_ORDER_PASSES, tol=1e-10
-        )
-        return estimator.fit(weighted.where(F.col("part").isin(*fit.parts)))
-
-    return map_together(data.spark, train, fits)
+def _plain_objectives(data: TrainingData) -> newton.Objectives:
+    """The objectives, still without fits, of models that are linear in the vectors themselves."""
+    pattern = newton.pattern_of(data)
+    inputs = partial(newton.SparseInputs, width=data.width, cells=pattern.cells)
+    return newton.Objectives(data, [], inputs, pattern, 1.0 * (pattern.on_diagonal & (pattern.rows < data.width)))
 
 
 def train_logistic(data: TrainingData, fits: Sequence[Fit], seed: int) -> list[ArrayModel]:
     """Logistic regressions with balanced classes, unless ``positive_weight`` is set."""
-    if data.width > WIDEST_FOR_NEWTON:
-        return [
-            ArrayModel(Logistic(model.coefficients.toArray(), model.intercept, model.summary.objectiveHistory[-1]))
-            for model in _first_order(data, fits, LogisticRegression)
-        ]
+    if not fits:
+        return []
+    shared = _plain_objectives(data)
 
     def train(batch: Sequence[Fit]) -> list[ArrayModel]:
-        objectives = newton.Objectives(data, batch, partial(newton.SparseInputs, width=data.width), np.eye(data.width))
-        points, values = newton.minimise(partial(objectives.derivatives, _logistic_loss), objectives.origin())
+        own = replace(shared, fits=batch)
+        points, values = newton.minimise(partial(own.derivatives, _logistic_loss), own.pattern, own.origin())
         return [
             ArrayModel(Logistic(point[:-1], point[-1], value / _total_weight(data, fit)))
             for fit, point, value in zip(batch, points, values)
         ]
 
-    return in_batches(fits, newton.sums_per_fit(data.width), train)
+    return in_batches(fits, newton.sums_per_fit(shared.pattern), train)
 
 
-def _minimise_hinge(data: TrainingData, fits: Sequence[Fit], inputs: Callable, penalty: np.ndarray) -> list[dict]:
+def _minimise_hinge(shared: newton.Objectives, fits: Sequence[Fit]) -> list[dict]:
     """Each fit's ``coefficients`` and ``intercept``."""
 
     def train(batch: Sequence[Fit]) -> list[dict]:
-        objectives = newton.Objectives(data, batch, inputs, penalty)
-        derivatives = partial(objectives.derivatives, _rounded_hinge)
-        points, _ = newton.minimise(derivatives, objectives.origin(), 1e-6, _HINGE_STAGES, _HINGE_MEMORY)
+        own = replace(shared, fits=batch)
+        derivatives = partial(own.derivatives, _rounded_hinge)
+        points, _ = newton.minimise(derivatives, own.pattern, own.origin(), 1e-6, _HINGE_STAGES, _HINGE_MEMORY)
         return [{"coefficients": point[:-1], "intercept": point[-1]} for point in points]
 
-    return in_batches(fits, newton.sums_per_fit(len(penalty)), train)
+    return in_batches(fits, newton.sums_per_fit(shared.pattern), train)
 
 
 def _linear_machines(data: TrainingData, fits: Sequence[Fit]) -> list[LinearMachine]:
-    if data.width > WIDEST_FOR_NEWTON:
-        models = _first_order(data, fits, LinearSVC)
-        return [LinearMachine(coefficients=model.coefficients.toArray(), intercept=model.intercept) for model in models]
-    planes = _minimise_hinge(data, fits, partial(newton.SparseInputs, width=data.width), np.eye(data.width))
-    return [LinearMachine(**plane) for plane in planes]
+    return [LinearMachine(**plane) for plane in _minimise_hinge(_plain_objectives(data), fits)]
 
 
-def _kernel_machines(data: TrainingData, fits: Sequence[Fit], gamma: float, seed: int) -> list[LinearMachine]:
-    """Machines whose decision is a sum of kernels around random landmarks (Nyström), fitted to every case."""
-    drawn = data.cases.orderBy(F.xxhash64(F.lit(seed), "key")).limit(LANDMARKS).select(*VECTOR).toArrow()
+def _kernel_machines(data: TrainingData, fits: Sequence[Fit], gamma: float, count: int, seed: int) -> list[LinearMachine]:
+    """Machines whose decision is a sum of kernels around ``count`` random landmarks (Nyström), fitted to every case."""
+    drawn = data.cases.orderBy(F.xxhash64(F.lit(seed), "key")).limit(count).select(*VECTOR).toArrow()
     landmarks = SparseRows.of(drawn["slots"], drawn["amounts"])
     landmarks = landmarks.take(np.unique(np.hstack(landmarks), axis=0, return_index=True)[1])
 
     def kernels(rows: SparseRows) -> newton.DenseInputs:
         return newton.DenseInputs(gaussian_kernel(rows, landmarks, gamma))
 
-    planes = _minimise_hinge(data, fits, kernels, gaussian_kernel(landmarks, landmarks, gamma))
+    pattern = Pattern.full(landmarks.size + 1)
+    penalty = np.pad(gaussian_kernel(landmarks, landmarks, gamma), (0, 1))[pattern.rows, pattern.columns]
+    planes = _minimise_hinge(newton.Objectives(data, [], kernels, pattern, penalty), fits)
     around = {"landmark_slots": landmarks.slots, "landmark_amounts": landmarks.amounts, "gamma": gamma}
     return [KernelMachine(**plane, **around) for plane in planes]
 
@@ -155,25 +139,31 @@ def _calibrate(data: TrainingData, trained: Sequence[tuple[Fit, LinearMachine]])
 
     def derivatives(trial: newton.Trial) -> Derivatives:
         x, weights, targets = (own[trial.chosen] for own in (inputs, cases, softened))
-        value, slope, bend = weights * np.array(_log_loss(np.einsum("fbi,fi->fb", x, trial.points[-1]), targets))
-        return value.sum(axis=1), np.einsum("fb,fbi->fi", slope, x), np.einsum("fb,fbi,fbj->fij", bend, x, x)
+        value, slope, bend = weights * np.array(log_loss(np.einsum("fbi,fi->fb", x, trial.points[-1]), targets))
+        curvatures = np.einsum("fb,fbc,fbc->fc", bend, x[..., pattern.rows], x[..., pattern.columns])
+        return value.sum(axis=1), np.einsum("fb,fbi->fi", slope, x), curvatures
 
-    curves, _ = newton.minimise(derivatives, np.zeros((len(fits), 2)))
+    pattern = Pattern.full(2)
+    curves, _ = newton.minimise(derivatives, pattern, np.zeros((len(fits), 2)))
     return [replace(own, curve_slope=slope, curve_offset=offset) for own, (slope, offset) in zip(machines, curves)]
 
 
 def train_svm(data: TrainingData, fits: Sequence[Fit], seed: int) -> list[ArrayModel]:
-    """Class-balanced support vector machines with probabilities. ``kernel`` is ``linear`` or ``rbf`` with ``gamma``."""
+    """Class-balanced support vector machines with probabilities.
+
+    ``kernel`` is ``linear``, or ``rbf`` with ``gamma``. The latter is approximated around ``landmarks`` random cases:
+    more of them come closer to the exact kernel, and a pass costs the square of their number.
+    """
 
-    def gamma_of(place: int) -> float:
+    def kernel_of(place: int) -> tuple:
         settings = fits[place].settings
-        return {"linear": 0.0, "rbf": settings["gamma"]}[settings["kernel"]]
+        return {"linear": (), "rbf": (settings["gamma"], settings["landmarks"])}[settings["kernel"]]
 
     machines = {}
-    for gamma, group in groupby(sorted(range(len(fits)), key=gamma_of), key=gamma_of):
+    for kernel, group in groupby(sorted(range(len(fits)), key=kernel_of), key=kernel_of):
         places = list(group)
         alike = [fits[place] for place in places]
-        found = _kernel_machines(data, alike, gamma, seed) if gamma else _linear_machines(data, alike)
+        found = _kernel_machines(data, alike, *kernel, seed) if kernel else _linear_machines(data, alike)
         machines.update(zip(places, found))
 
     trained = [(fit, machines[place]) for place, fit in enumerate(fits)]

@@ -6,17 +6,22 @@ for each. Here one pass sums the gradient and curvature of every fit, so all of
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
+from emptychair.ml import curvature
+from emptychair.ml.curvature import Pattern, cell_of
 from emptychair.ml.data import Block, Fit, TrainingData, fits_by_part
 from emptychair.sparse import SparseRows
 
 MOST_PASSES = 200
 _ROUNDING_NOISE = 1e-11
+_CELLS = pa.schema({"cell": pa.int64()})
 
 # A value with its first and second derivative.
 Derivatives = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -38,12 +43,39 @@ class Trial(NamedTuple):
     stages: np.ndarray
 
 
+def _with_intercept(rows: SparseRows, width: int) -> SparseRows:
+    slots = np.vstack([rows.slots.T, np.full(rows.size, width)])
+    return SparseRows(slots.T, np.vstack([rows.amounts.T, np.ones(rows.size)]).T)
+
+
+def _pairs(vectors: SparseRows) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Entry by entry: the vectors that have it, and the cell and product of it with itself and each later entry."""
+    slots, amounts = vectors.slots.T, vectors.amounts.T
+    for entry in range(len(slots)):
+        rows = np.flatnonzero(amounts[entry])
+        later_slots, later_amounts = slots[entry:].take(rows, axis=1), amounts[entry:].take(rows, axis=1)
+        yield rows, cell_of(later_slots, later_slots[0]).ravel(), later_amounts * later_amounts[0]
+
+
+def filled_cells(rows: SparseRows, width: int) -> np.ndarray:
+    """The ascending cells of the curvature to which these vectors and the intercept contribute."""
+    return np.unique(np.concatenate([pd.unique(cells) for _, cells, _ in _pairs(_with_intercept(rows, width))]))
+
+
+def pattern_of(data: TrainingData) -> Pattern:
+    """The cells of the curvature that need summing. Within the dense block it is not worth a pass to leave some out."""
+    width = data.width
+    if width < curvature.DENSE_SLOTS:
+        return Pattern.full(width + 1)
+    cells = data.blocks.emit(lambda block: [pa.record_batch([filled_cells(block.rows, width)], _CELLS)], _CELLS)
+    return Pattern(cells.distinct().toArrow()["cell"].to_numpy(), width + 1)
+
+
 class SparseInputs:
     """The vectors of a block, followed by a constant 1 for the intercept. ``weights`` have a row per fit."""
 
-    def __init__(self, rows: SparseRows, width: int):
-        slots = np.vstack([rows.slots.T, np.full(rows.size, width)])
-        self.rows, self.size = SparseRows(slots.T, np.vstack([rows.amounts.T, np.ones(rows.size)]).T), width + 1
+    def __init__(self, rows: SparseRows, width: int, cells: np.ndarray):
+        self.rows, self.size, self.cells = _with_intercept(rows, width), width + 1, cells
 
     def margins(self, points: np.ndarray) -> np.ndarray:
         """Each point's product with each input."""
@@ -55,17 +87,13 @@ class SparseInputs:
         return np.array([np.bincount(slots, (amounts * own).ravel(), self.size) for own in weights])
 
     def products(self, weights: np.ndarray) -> np.ndarray:
-        """The lower triangles, row by row, of the weighted sums of the inputs' outer products."""
-        slots, amounts = self.rows.slots.T, self.rows.amounts.T
-        triangles = np.zeros((len(weights), self.size * (self.size + 1) // 2))
-        for entry in range(len(slots)):
-            rows = np.flatnonzero(amounts[entry])
-            later_slots, later_amounts = slots[entry:].take(rows, axis=1), amounts[entry:].take(rows, axis=1)
-            cells = (later_slots * (later_slots + 1) // 2 + later_slots[0]).ravel()
-            products = later_amounts * later_amounts[0]
-            for triangle, own in zip(triangles, weights.take(rows, axis=1)):
-                np.add.at(triangle, cells, (products * own).ravel())
-        return triangles
+        """The weighted sums of the inputs' outer products, in the ``cells``."""
+        matrices, index = np.zeros((len(weights), len(self.cells))), pd.Index(self.cells)
+        for rows, cells, products in _pairs(self.rows):
+            places = index.get_indexer(cells)
+            for matrix, own in zip(matrices, weights.take(rows, axis=1)):
+                np.add.at(matrix, places, (products * own).ravel())
+        return matrices
 
 
 class DenseInputs:
@@ -91,26 +119,28 @@ def class_weights(data: TrainingData, fit: Fit) -> np.ndarray:
     return data.balanced_weights(fit.parts) if positive_weight is None else np.array([1.0, positive_weight])
 
 
-def sums_per_fit(coefficients: int) -> int:
-    """How many numbers a pass sums for one fit: its value, its gradient and half its curvature."""
-    return (coefficients + 2) * (coefficients + 3) // 2
+def sums_per_fit(pattern: Pattern) -> int:
+    """How many numbers a pass sums for one fit: its value, its gradient and its curvature."""
+    return 1 + pattern.size + len(pattern.cells)
 
 
 @dataclass(frozen=True)
 class Objectives:
     """For several fits, the weighted loss plus ``coefficients @ penalty @ coefficients / (2 * c)``.
 
-    A point is the coefficients of a case's ``inputs``, followed by the free intercept.
+    A point is the coefficients of a case's ``inputs``, followed by the free intercept. The ``penalty`` and all
+    curvatures are matrices in the ``pattern``.
     """
 
     data: TrainingData
     fits: Sequence[Fit]
     inputs: Callable[[SparseRows], SparseInputs | DenseInputs]
+    pattern: Pattern
     penalty: np.ndarray
 
     def origin(self) -> np.ndarray:
         """A point of zeros for each fit."""
-        return np.zeros((len(self.fits), len(self.penalty) + 1))
+        return np.zeros((len(self.fits), self.pattern.size))
 
     def derivatives(self, loss: Loss, trial: Trial) -> Derivatives:
         """The value, gradient and curvature of each objective in the ``trial``, from one pass."""
@@ -128,23 +158,26 @@ class Objectives:
                 sums[active, 1 : size + 1] += inputs.sums(weights * slope)
                 sums[active, size + 1 :] += inputs.products(weights * bend)
 
-        sums = self.data.blocks.total((len(fits), sums_per_fit(size - 1)), add)
-        rows, columns = np.tril_indices(size)
-        curvatures = np.zeros((len(fits), size, size))
-        curvatures[:, rows, columns] = curvatures[:, columns, rows] = sums[:, size + 1 :]
-        penalties = np.pad(self.penalty, (0, 1)) / np.array([fit.settings["c"] for fit in fits])[:, None, None]
-        pulls = np.einsum("fij,fj->fi", penalties, points)
-        return sums[:, 0] + (pulls * points).sum(axis=1) / 2, sums[:, 1 : size + 1] + pulls, curvatures + penalties
+        sums = self.data.blocks.total((len(fits), sums_per_fit(self.pattern)), add)
+        penalties = self.penalty / np.array([fit.settings["c"] for fit in fits])[:, None]
+        pulls = np.array(list(map(self.pattern.times, penalties, points)))
+        values = sums[:, 0] + (pulls * points).sum(axis=1) / 2
+        return values, sums[:, 1 : size + 1] + pulls, sums[:, size + 1 :] + penalties
+
+
+def negligible(values: np.ndarray, tolerance: float) -> np.ndarray:
+    """The change of an objective that counts as none."""
+    return 1e-10 + tolerance * (1 + values)
 
 
-def _newton_steps(gradients: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
-    """A category's indicators add up to the intercept; a trace on the diagonal keeps the system solvable."""
-    identity = np.eye(gradients.shape[1])
-    return -np.linalg.solve(curvatures * (1 + 1e-11 * identity) + 1e-12 * identity, gradients[..., None])[..., 0]
+def descends(tried: np.ndarray, before: np.ndarray, tolerance: float) -> np.ndarray:
+    """Whether an objective is, but for rounding, no worse than ``before``."""
+    return tried <= before * (1 + _ROUNDING_NOISE) + negligible(tried, tolerance)
 
 
 def minimise(
     derivatives: Callable[[Trial], Derivatives],
+    pattern: Pattern,
     origin: np.ndarray,
     tolerance: float = 1e-15,
     last_stage: int = 0,
@@ -153,7 +186,7 @@ def minimise(
     """The minima of smooth convex objectives and their values. A step that does not descend is tried shorter.
 
     A fit is finished when, from ``last_stage`` on, a step promises to gain less than ``tolerance`` of its value.
-    Each trial shows ``memory`` earlier points.
+    Each trial shows ``memory`` earlier points. A fit that does not finish raises an error.
     """
     points, stages = np.array([origin] * (memory + 1)), np.zeros((memory + 1, len(origin)), int)
     values, steps, shortened = np.full(len(origin), np.inf), np.zeros_like(origin), np.zeros(len(origin), bool)
@@ -161,20 +194,21 @@ def minimise(
     for _ in range(MOST_PASSES):
         trial = Trial(unfinished, points[:, unfinished], stages[:, unfinished])
         tried, gradients, curvatures = derivatives(trial)
-        newton, negligible = _newton_steps(gradients, curvatures), 1e-10 + tolerance * (1 + tried)
-        descends = tried <= values[unfinished] * (1 + _ROUNDING_NOISE) + negligible
-        moved, overshot = unfinished[descends], unfinished[~descends]
+        newton = -np.array(list(map(pattern.solve, curvatures, gradients)))
+        better = descends(tried, values[unfinished], tolerance)
+        moved, overshot = unfinished[better], unfinished[~better]
 
-        values[moved], steps[moved] = tried[descends], newton[descends]
+        values[moved], steps[moved] = tried[better], newton[better]
         points[:-1, moved], stages[:-1, moved] = points[1:, moved], stages[1:, moved]
         points[-1, moved] += steps[moved]
         stages[-1, moved] += ~shortened[moved]
 
         points[-1, overshot] -= 0.75 * steps[overshot]
         steps[overshot] *= 0.25
-        shortened[unfinished] = ~descends
+        shortened[unfinished] = ~better
 
-        settled = descends & (trial.stages[-1] >= last_stage) & (-(gradients * newton).sum(axis=1) <= negligible)
+        gains_nothing = -(gradients * newton).sum(axis=1) <= negligible(tried, tolerance)
+        settled = better & (trial.stages[-1] >= last_stage) & gains_nothing
         unfinished = unfinished[~settled]
         if not len(unfinished):
             return points[-1], values

@@ -17,6 +17,7 @@ from emptychair.functions.vectors import dot
 from emptychair.ml import boosting, families
 from emptychair.ml.data import Fit, TrainingData
 from emptychair.ml.families import Family
+from emptychair.ml.grouped import fit_logistic_per_group
 from emptychair.ml.models import load_model, save_model
 from emptychair.ml.tuning import predict_all
 from emptychair.operators.encoding import Levels
@@ -208,13 +209,7 @@ def models_by_specialty(spark: SparkSession, data_dir: str, output_dir: str | No
     folder = output_folder(spark, "models_by_specialty", output_dir)
     all_cases, levels = read_specialty_vectors(spark, data_dir)
     cases = modelled_specialties(all_cases, folder)
-    keys = sorted(key for (key,) in cases.select(*SPECIALTY).distinct().collect())
-    parts = local_table(spark, enumerate(keys), "part int, specialty_key string")
-    with TrainingData(attach(train_set(cases), parts, SPECIALTY), levels.width, part=F.col("part")) as data:
-        models = families.LOGISTIC.fit_all(data, [Fit({"c": c}, frozenset({part})) for part in range(len(keys))])
-
-    rows = [(key, model.scorer.intercept, model.scorer.coefficients) for key, model in zip(keys, models)]
-    table = local_table(spark, rows, "specialty_key string, intercept double, coefficients array<double>")
+    table = fit_logistic_per_group(train_set(cases), *SPECIALTY, levels.width, c)
     saved, _ = run_together(
         spark, partial(store_parquet, table, f"{folder}/models"), partial(levels.save, f"{folder}/levels")
     )

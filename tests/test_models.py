@@ -6,17 +6,19 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC
 from pyspark.sql import functions as F
 
-from emptychair.ml import boosting, cuts, families, linear
+from emptychair.ml import boosting, builtin, cuts, families, newton
 from emptychair.ml import data as training_data
+from emptychair.ml.curvature import Pattern, cell_of
 from emptychair.ml.data import Fit, TrainingData
+from emptychair.ml.grouped import fit_logistic_per_group
 from emptychair.ml.models import load_model, save_model
 from emptychair.ml.stages import NoShowClassifier, ReminderEvaluator
-from tests.samples import WIDTH, one_hot_cases
+from emptychair.operators.frames import local_table
+from tests.samples import CASES_SCHEMA, WIDTH, one_hot_cases
 from tests.solvers import balanced, boost_stumps, fit_logistic, fit_svm
 from tests.support import assert_rows, dense, pair_auc
 
-# Small ensembles of each family, which suffice for the simple rule behind the sample cases. The two forests are
-# large enough to grow in groves of several trees, while bagging grows tree by tree.
+# Small ensembles of each family, which suffice for the simple rule behind the sample cases.
 SMALL = {
     "logistic": {},
     "svm_linear": {},
@@ -32,6 +34,11 @@ SMALL = {
 }
 
 
+@pytest.fixture(autouse=True)
+def small_groves(monkeypatch):
+    monkeypatch.setattr(builtin, "MOST_TREES_PER_GROVE", 10)
+
+
 @pytest.fixture(scope="module")
 def train(spark):
     return one_hot_cases(spark, 600)
@@ -112,12 +119,92 @@ def test_sums_that_are_too_large_to_collect_are_merged_on_the_executors(data, mo
         assert merged.scorer.coefficients == pytest.approx(model.scorer.coefficients)
 
 
-def test_wide_vectors_get_the_same_logistic_model_from_spark_ml(data, monkeypatch):
-    narrow = families.LOGISTIC.fit(data).scorer
-    monkeypatch.setattr(linear, "WIDEST_FOR_NEWTON", 1)
-    wide = families.LOGISTIC.fit(data).scorer
-    assert wide.objective == pytest.approx(narrow.objective, abs=1e-7)
-    assert wide.coefficients == pytest.approx(narrow.coefficients, abs=1e-2)
+@pytest.mark.parametrize("dense_slots", [1, 7, 40])
+def test_a_newton_step_does_not_depend_on_the_size_of_the_dense_block(dense_slots):
+    random = np.random.default_rng(1)
+    factor = random.normal(size=(60, 40)) * (random.random((60, 40)) < 0.08)
+    matrix, target = factor.T @ factor + np.eye(40), random.normal(size=40)
+    pattern = Pattern(cell_of(*np.nonzero(np.tril(matrix))), 40, dense_slots)
+    assert pattern.solve(matrix[pattern.rows, pattern.columns], target) == pytest.approx(np.linalg.solve(matrix, target))
+
+
+def test_both_linear_models_match_dense_solvers_on_wide_vectors(spark, train):
+    width, random = WIDTH + 1_600, np.random.default_rng(2)
+    rows = [
+        (*row[:3], [*row.slots, *(WIDTH + random.integers([0, 1_000], [1_000, 1_600])).tolist()], [*row.amounts, 1.0, 1.0])
+        for row in train.orderBy("row_id").collect()
+    ]
+    cases = local_table(spark, rows, CASES_SCHEMA)
+    x, y = dense(cases.collect(), width), np.array([row[2] for row in rows])
+    with TrainingData(cases, width) as data:
+        logistic, machine = families.LOGISTIC.fit(data), families.SVM_LINEAR.fit(data)
+    used = x[:, x.any(axis=0)]
+    assert column(logistic, cases, "p1") == pytest.approx(fit_logistic(used, y)(used), abs=1e-7)
+    assert np.abs(column(machine, cases, "margin") - fit_svm(x @ x.T, y, 1.0)).mean() < 0.02
+
+
+def test_a_fit_that_does_not_converge_raises(train, data, monkeypatch):
+    monkeypatch.setattr(newton, "MOST_PASSES", 2)
+    for fit in (families.LOGISTIC.fit, families.SVM_LINEAR.fit, lambda _: fit_logistic_per_group(train, "ward", WIDTH)):
+        with pytest.raises(RuntimeError, match="did not converge"):
+            fit(data)
+
+
+def test_many_small_groups_and_a_dominant_one_get_their_exact_fits(train):
+    cases = train.withColumn("ward", F.expr("IF(row_id % 2 = 0, 'large', string(pmod(row_id, 61)))"))
+    fitted = {row.ward: row for row in fit_logistic_per_group(cases, "ward", WIDTH, block_cases=40).collect()}
+    groups = {}
+    for row in cases.collect():
+        groups.setdefault(row.ward, []).append(row)
+    assert fitted.keys() == {ward for ward, rows in groups.items() if len({row.no_show for row in rows}) == 2} != groups.keys()
+    for ward, model in fitted.items():
+        x, y = dense(groups[ward], WIDTH), np.array([row.no_show for row in groups[ward]])
+        assert 1 / (1 + np.exp(-x @ model.coefficients - model.intercept)) == pytest.approx(fit_logistic(x, y)(x), abs=1e-7)
+
+
+@pytest.fixture(scope="module")
+def uninformative(spark):
+    """Two kinds of case, of which exactly one in ten is missed."""
+    rows = [(number, "a", int(number % 20 < 2), [2 + number % 2], [1.0]) for number in range(2_000)]
+    with TrainingData(local_table(spark, rows, CASES_SCHEMA), WIDTH) as data:
+        yield data
+
+
+@pytest.mark.parametrize(
+    ("name", "settings", "p1"),
+    [
+        ("logistic", {}, 0.5),
+        ("random_forest", {"trees": 10}, 0.5),
+        ("balanced_forest", {"trees": 10}, 0.5),
+        ("balanced_forest", {"trees": 10, "class_weights": True}, 0.9),
+        ("balanced_bagging", {}, 0.5),
+        ("balanced_bagging", {"trees": 1, "bootstrap": False}, 0.5),
+        ("gradient_boosting", {"rounds": 8, "rate": 0.3, "subsample": 1.0}, 4 / 13),
+        ("gradient_boosting", {"booster": "linear"}, 4 / 13),
+        ("mlp", {"hidden": [2]}, 0.1),
+    ],
+)
+def test_without_a_signal_a_family_gives_its_weighted_share_of_no_shows(uninformative, name, settings, p1):
+    model = families.resolve([name])[0].fit(uninformative, **settings)
+    assert model.transform(uninformative.cases).agg(F.avg("p1")).first()[0] == pytest.approx(p1, abs=0.06)
+
+
+@pytest.mark.parametrize("replacement", [False, True])
+@pytest.mark.parametrize("sampling", [boosting.ONCE, boosting.EVERY_ROUND])
+def test_boosters_choose_their_trees_on_balanced_samples_of_their_own(data, sampling, replacement):
+    labels = (np.arange(20_000) % 10 == 0).astype(int)
+    block = training_data.Block(0, np.arange(len(labels), dtype=np.uint64), labels, None)
+    draws = boosting._sample_weights(block, np.array([1 / 9, 1]), 5, replacement) * np.where(labels, 1, 1 / 9)
+    assert np.bincount(labels, draws) == pytest.approx([2_000, 2_000], rel=0.1)
+
+    settings = {"rounds": 6, "rate": 1.0, "replacement": replacement}
+    few, more = boosting.grow_members(sampling, data, [Fit({**settings, "members": size}) for size in (2, 3)], seed=0)
+    assert few == more[:2] and len({tuple(tree[:2] for tree in member) for member in more}) > 1
+
+
+def test_an_easy_ensemble_depends_on_its_samples(train, data):
+    first, second = (families.EASY_ENSEMBLE.fit(data, seed, rounds=4, members=2) for seed in (1, 2))
+    assert not np.array_equal(column(first, train, "p1"), column(second, train, "p1"))
 
 
 @pytest.mark.parametrize(("kernel", "c"), [("linear", 1.0), ("linear", 10.0), ("rbf", 1.0)])
@@ -168,6 +255,8 @@ def test_unknown_families_and_settings_are_rejected(data):
         families.resolve(["magic"])
     with pytest.raises(ValueError, match="logistic has no setting trees"):
         families.LOGISTIC.fit(data, trees=3)
+    with pytest.raises(ValueError, match="depth must be"):
+        families.RANDOM_FOREST.fit(data, trees=1, depth=31)
 
 
 def test_any_spark_classifier_can_be_a_family(data, held_out):
