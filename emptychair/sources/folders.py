@@ -1,50 +1,75 @@
-"""Folders of whole files as tables."""
+"""Folders of whole files as tables, listed and read on the executors.
+
+Spark's own file scan lists on one machine, and passes over empty files and names that begin with ``_`` or a dot. A file
+that somebody dropped off must not vanish like that.
+"""
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from emptychair.operators.frames import local_table
-from emptychair.workspace import materialise, run_together
+from emptychair.sources.files import qualified
+from emptychair.workspace import materialise
+
+_BYTES_PER_TASK, _OPENING_COST_BYTES = 32 * 1024 * 1024, 16 * 1024
+_ENTRIES_PER_BATCH = 10_000
+_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified_ms": pa.int64()})
+
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_SMALL_FILE_BYTES, _BYTES_PER_TASK = 256 * 1024, 32 * 1024 * 1024
+def _open_folders(batches: Iterator[pa.RecordBatch], root_uri: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its entries. The folder without a path is the root."""
+    file_system, root = fs.FileSystem.from_uri(root_uri)
+    for batch in batches:
+        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
+        yield batch.filter(~is_folder)
+        for folder in batch["path"].filter(is_folder).to_pylist():
+            found = file_system.get_file_info(fs.FileSelector(folder or root, recursive=recursive))
+            entries = ((own.path, not own.is_file, own.size, (own.mtime_ns or 0) // 1_000_000) for own in found)
+            for chunk in batched(entries, _ENTRIES_PER_BATCH):
+                yield pa.record_batch(list(map(list, zip(*chunk))), _ENTRY)
 
 
-def _named(files: DataFrame) -> DataFrame:
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """One row per file below ``root``: its ``folder``, ``file_name``, ``modified_ms``, ``path`` and ``size``.
+
+    The subfolders of ``root`` are listed side by side. Only Hadoop's checksum files are left out.
+    """
+    opened, schema = partial(_open_folders, root_uri=qualified(spark, root)), from_arrow_schema(_ENTRY)
+    top = local_table(spark, [(None, True, None, None)], schema).mapInArrow(partial(opened, recursive=False), schema)
+    below = top.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(partial(opened, recursive=True), schema)
     steps = F.split("path", "/")
-    return files.select(
-        F.element_at(steps, -2).alias("folder"),
-        F.element_at(steps, -1).alias("file_name"),
-        F.unix_millis("modificationTime").alias("modified_ms"),
-        "content",
+    named = below.where("NOT is_folder").select(
+        F.element_at(steps, -2).alias("folder"), F.element_at(steps, -1).alias("file_name"), "modified_ms", "path", "size"
     )
+    return named.where(~F.col("file_name").rlike(r"^\..+\.crc\z"))
 
 
-def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file below ``root``: its ``folder``, ``file_name``, ``modified_ms`` and ``content``.
+def with_content(listed: DataFrame, root: str) -> DataFrame:
+    """Replace ``path`` and ``size`` in rows of :func:`list_files` by the ``content``, dealt to tasks by total size."""
+    spark, files = listed.sparkSession, materialise(listed)
+    root_uri = qualified(spark, root)
 
-    Spark's scan gives a task only a few files however small they are, so small files are dealt out anew by their
-    total size. It also passes over files of no bytes. They are added from its listing, to be reported as bad.
-    """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    cores = spark.sparkContext.defaultParallelism
-    totals = scan.coalesce(cores).selectExpr("count(*)", "coalesce(sum(length), 0)")
-    listed, (seen, size) = run_together(spark, scan.inputFiles, totals.first)
-    files, tasks = _named(scan), max(cores, size // _BYTES_PER_TASK)
-    if size < seen * _SMALL_FILE_BYTES:
-        files = files.coalesce(tasks).repartition(tasks, "folder", "file_name")
-    if seen == len(listed):
-        return files
-    names = local_table(spark, [unquote(uri).split("/")[-2:] for uri in listed], "folder string, file_name string")
-    empty = names.join(files, names.columns, "left_anti").selectExpr("*", "0L AS modified_ms", "binary('') AS content")
-    return files.unionByName(materialise(empty))
-
-
-def stream_whole_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files that land below ``root`` as a stream with the same columns. Files of no bytes are not seen."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _named(reader.option("recursiveFileLookup", "true").load(root))
+    def read(paths: pa.Array) -> pa.Array:
+        file_system, contents = fs.FileSystem.from_uri(root_uri)[0], []
+        for path in paths.to_pylist():
+            with file_system.open_input_stream(path, compression=None) as stream:
+                contents.append(stream.read())
+        return pa.array(contents, pa.binary())
+
+    cost = files.select(F.sum(F.col("size") + _OPENING_COST_BYTES)).first()[0] or 0
+    dealt = files.repartition(max(spark.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK), "path")
+    return dealt.withColumn("content", F.arrow_udf(read, "binary")("path")).drop("path", "size")
+
+
+def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
+    """One row per file below ``root``: its ``folder``, ``file_name``, ``modified_ms`` and ``content``."""
+    return with_content(list_files(spark, root), root)

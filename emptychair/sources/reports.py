@@ -1,8 +1,8 @@
 """The JSON reports of model studies.
 
 A study is a folder with ``cross_val_<model>.json`` and ``grid_search_<model>.json`` files, each an object of
-arrays. Readers take a table of ``study_id``, ``file_id``, ``file_name`` and ``file_text``, in which a higher
-``file_id`` is a later version.
+arrays. Readers take a table of ``study_id``, ``file_id``, ``file_name`` and ``file_text``. Of a model's readable files
+the one with the highest ``file_id`` counts; among equals the highest version, as in ``.v2.json``; and then the last name.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ _NON_FINITE = r'\G((?:[^"NI-]++|-(?!I)|"(?:[^"\\]++|\\.)*+")*+)(?:NaN|-?Infinity
 
 
 def read_report_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files below ``root``, of which the most recently changed is the latest version.
+    """The files below ``root``, with the time of their last change as ``file_id``.
 
     Each folder is a study. Its ``study_id`` is the folder's name if that is a number, and else a hash of the name.
     """
@@ -38,11 +38,13 @@ def read_report_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def write_reports(reports: DataFrame, path: str, by: Sequence[str], spread: Sequence[str] = ()) -> None:
-    """Write nested records as JSON, in one folder per group. ``spread`` divides a group among tasks."""
+def write_reports(
+    reports: DataFrame, path: str, by: Sequence[str], spread: Sequence[str] = (), order: Sequence[str] = ()
+) -> None:
+    """Write nested records as JSON, in ``order``, in one folder per group. ``spread`` divides a group among tasks."""
     # Partitioning by a hash keeps Spark from reusing, and then merging, an earlier shuffle on the same columns.
     dealt = reports.repartition(reports.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*by, *spread))
-    replacing(dealt, by).option("ignoreNullFields", "false").json(path)
+    replacing(dealt.sortWithinPartitions(*by, *order), by).option("ignoreNullFields", "false").json(path)
 
 
 def _parse(files: DataFrame, prefix: str) -> DataFrame:
@@ -59,14 +61,17 @@ def _parse(files: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def _latest(files: DataFrame, prefix: str, extract: Callable[[Column], Column]) -> DataFrame:
-    """Per study and model, the ``content`` that ``extract`` takes from its latest readable report."""
-    report = F.col("report")
-    versions = _parse(files, prefix).select(
-        "study_id", "model_name", "file_id", report.isNotNull().alias("readable"), extract(report).alias("content")
-    )
-    newest = Window.partitionBy("study_id", "model_name").orderBy(F.desc("readable"), F.desc("file_id"))
-    return versions.withColumn("age", F.row_number().over(newest)).where("age = 1 AND readable")
+def _contents(files: DataFrame, prefix: str, extract: Callable[[Column], Column]) -> DataFrame:
+    """Per file of one kind, whether it is ``readable``, and the ``content`` that ``extract`` takes from it."""
+    found = F.col("report").isNotNull().alias("readable"), extract(F.col("report")).alias("content")
+    return _parse(files, prefix).select("study_id", "model_name", "file_id", "file_name", *found)
+
+
+def _latest(reports: DataFrame) -> DataFrame:
+    version = F.regexp_extract("file_name", r"\.v(\d{1,18})\.json\z", 1).try_cast("bigint")
+    order = [F.desc("readable"), F.desc("file_id"), version.desc_nulls_last(), F.desc("file_name")]
+    age = F.row_number().over(Window.partitionBy("study_id", "model_name").orderBy(*order))
+    return reports.withColumn("age", age).where("age = 1 AND readable")
 
 
 def _numbers(values: Column) -> Column:
@@ -79,19 +84,24 @@ def _numbers(values: Column) -> Column:
     return F.transform(values, finite)
 
 
-def unreadable_reports(files: DataFrame, prefix: str) -> DataFrame:
-    """The report files of one kind that are skipped because they are not one complete JSON object."""
-    return _parse(files, prefix).where(F.col("report").isNull()).select("study_id", "file_id", "file_name")
+def unreadable(reports: DataFrame) -> DataFrame:
+    """The parsed ``reports`` that are skipped because they are not one complete JSON object."""
+    return reports.where("NOT readable").select("study_id", "file_id", "file_name")
 
 
-def fold_scores(files: DataFrame, keys: str = "^(test|train)_") -> DataFrame:
-    """One row per study, model, split, metric and fold, from the arrays whose key matches ``keys``."""
+def parse_fold_reports(files: DataFrame, keys: str = "^(test|train)_") -> DataFrame:
+    """One row per fold report, with the arrays whose key matches ``keys``."""
 
     def score_arrays(report: Column) -> Column:
         wanted = F.map_filter(report, lambda key, _: key.rlike(keys))
         return F.transform_values(wanted, lambda _, values: _numbers(values))
 
-    arrays = _latest(files, FOLD_REPORT, score_arrays).select("study_id", "model_name", F.explode("content"))
+    return _contents(files, FOLD_REPORT, score_arrays)
+
+
+def fold_scores(reports: DataFrame) -> DataFrame:
+    """One row per study, model, split, metric and fold of :func:`parse_fold_reports`."""
+    arrays = _latest(reports).select("study_id", "model_name", F.explode("content"))
     parts = F.split("key", "_", 2)
     return arrays.select(
         "study_id",
@@ -102,11 +112,8 @@ def fold_scores(files: DataFrame, keys: str = "^(test|train)_") -> DataFrame:
     )
 
 
-def search_candidates(files: DataFrame, folds: int = 3) -> DataFrame:
-    """One row per study, model and candidate, with its ``params`` as JSON and its mean scores.
-
-    A mean is null unless every fold has a finite score.
-    """
+def parse_search_reports(files: DataFrame, folds: int = 3) -> DataFrame:
+    """One row per search report, with its candidates and their scores on so many ``folds``."""
 
     def candidates(report: Column) -> Column:
         def scores(split: str) -> Column:
@@ -115,11 +122,20 @@ def search_candidates(files: DataFrame, folds: int = 3) -> DataFrame:
         params = F.transform(report["params"], lambda entry: F.to_json(entry))
         return F.struct(params.alias("params"), scores("test").alias("test"), scores("train").alias("train"))
 
-    listed = _latest(files, SEARCH_REPORT, candidates).select(
+    return _contents(files, SEARCH_REPORT, candidates)
+
+
+def search_candidates(reports: DataFrame) -> DataFrame:
+    """One row per study, model and candidate of :func:`parse_search_reports`, with ``params`` as JSON and mean scores.
+
+    A mean is null unless every fold has a finite score.
+    """
+    listed = _latest(reports).select(
         "study_id", "model_name", "content", F.posexplode("content.params").alias("candidate_no", "params")
     )
     means = [
-        f"aggregate(content.{split}, 0D, (total, fold) -> total + get(fold, candidate_no)) / {folds} AS mean_{split}"
+        f"aggregate(content.{split}, 0D, (total, fold) -> total + get(fold, candidate_no)) / size(content.{split}) "
+        f"AS mean_{split}"
         for split in ("test", "train")
     ]
     return listed.selectExpr("study_id", "model_name", "candidate_no", *means, "params")

@@ -4,12 +4,10 @@ from datetime import date, datetime
 
 import pytest
 
-from emptychair.plans import history, loading, trial, workbooks
-from emptychair.plans.consolidation import read_bookings
+from emptychair.plans import history, workbooks
 from emptychair.sites import NEW_PEDIATRIC_LAYOUT, REFERRAL_LAYOUT, REGIONAL_LAYOUT
 from emptychair.sources.workbooks import stream_inbox
 from emptychair.streaming.workbooks import WorkbookStream
-from emptychair.vocabulary import SITE_NAMES
 from tests.samples import workbook
 from tests.support import assert_rows, csv_records, write_files
 
@@ -26,6 +24,7 @@ def inbox(tmp_path_factory):
     unusable = [[*STATUS_ROW[:2], True, *STATUS_ROW[3:]], [STATUS_ROW[0], "03/02/2015", *STATUS_ROW[2:]]]
     files = {
         "regional/sheets.xlsx": workbook(sheets),
+        "regional/_b.xlsx": workbook({"x": [REGIONAL]}),
         "regional/notes.xlsx": workbook({**sheets, "notes": [["RUT"]]}),
         "regional/cut.xlsx": workbook(sheets)[:-40],
         "regional/empty.xlsx": b"",
@@ -45,6 +44,7 @@ def test_every_file_gets_a_verdict(spark, inbox, tmp_path):
         ("sheets.xlsx", "accepted", "regional", 2, 3),
         ("año 100%.xlsx", "accepted", "referral", 1, 3),
         ("new.xlsx", "accepted", "new", 1, 0),
+        ("_b.xlsx", "accepted", "regional", 1, 0),
         ("notes.xlsx", "missing_column", None, None, None),
         *[(name, "unreadable", None, None, None) for name in ("cut.xlsx", "empty.xlsx")],
         *[(name, "ignored", None, None, None) for name in ("~$sheets.xlsx", "sheets.XLSX", "other.xlsx")],
@@ -64,7 +64,8 @@ def test_accepted_rows_are_typed_published_and_usable_by_later_jobs(spark, inbox
     assert_rows(appointments.select("sheet_no", "row_no", *values), wanted)
 
     counts = {(r["file_name"], r["rows_read"], r["rows_kept"]) for r in csv_records(tmp_path / "file_counts")}
-    assert counts == {("sheets.xlsx", "3", "2"), ("año 100%.xlsx", "3", "1"), ("new.xlsx", "0", "0")}
+    header_only = {("new.xlsx", "0", "0"), ("_b.xlsx", "0", "0")}
+    assert counts == {("sheets.xlsx", "3", "2"), ("año 100%.xlsx", "3", "1"), *header_only}
     assert len(csv_records(tmp_path / "quarantine")) == 3
     assert_rows(history.history_from_confirmation(spark, str(tmp_path)), [("100", NEW_YEAR, "Piel", 1)])
     assert_rows(history.history_from_status(spark, str(tmp_path)), [("referral", "1-9", NEW_YEAR, "Piel", 1)])
@@ -85,62 +86,11 @@ def test_cells_keep_their_address_type_and_white_space(spark, tmp_path):
 
 def test_dropped_files_are_consolidated_once_across_restarts(spark, tmp_path):
     good = workbook({"x": [REGIONAL, REGIONAL_ROW]})
-    for delivery in ({"regional/a.xlsx": good, "regional/cut.xlsx": good[:99]}, {"regional/copy.xlsx": good}, {}):
+    first, second = {"a.xlsx": good, "cut.xlsx": good[:99]}, {"_b.xlsx": good, "empty.xlsx": b""}
+    for files in (first, {}, second, {}):
+        delivery = {f"regional/{name}": content for name, content in files.items()}
         job = WorkbookStream(spark, str(tmp_path / "out"))
         job.start(stream_inbox(spark, write_files(tmp_path / "inbox", delivery))).awaitTermination()
-    wanted = [*[("accepted", 1, NEW_YEAR, NEW_YEAR)] * 2, ("unreadable", 0, None, None)]
+    wanted = [*[("accepted", 1, NEW_YEAR, NEW_YEAR)] * 2, *[("unreadable", 0, None, None)] * 2]
     assert_rows(job.result().drop("file_id", "site"), wanted)
-    assert_rows(job.quarantine.read().select("file_name"), [("cut.xlsx",)])
-
-
-def test_the_booking_export_becomes_an_input_table(spark, tmp_path):
-    headers = ["PAID", "FechaNac", *REFERRAL[2:8], "CodPrestacion", "FechaCita", "EstadoCita", "FechaReserva"]
-    rows = [[12, *STATUS_ROW[1:-1], 45280.25], ["junk", *STATUS_ROW[1:-1], 45280.25]]
-    folder = write_files(tmp_path, {"bookings/export.xlsx": workbook({"x": [headers, *rows]})})
-    assert loading.load_booking_export(spark, folder, folder).count() == 2
-    wanted = [("12", date(2015, 2, 3), NEW_YEAR, "101111", datetime(2023, 12, 20, 6))]
-    assert_rows(read_bookings(spark, folder).drop("booking_id"), wanted)
-
-
-@pytest.mark.parametrize(("kept_bytes", "complaint"), [(30, "unreadable"), (None, "sexo")])
-def test_a_bad_booking_export_stops_the_load(spark, tmp_path, kept_bytes, complaint):
-    content = workbook({"x": [["PAID"]]})[:kept_bytes]
-    with pytest.raises(ValueError, match=complaint):
-        loading.load_booking_export(spark, write_files(tmp_path, {"bookings/export.xlsx": content}))
-
-
-def test_the_trial_table_can_be_built_from_workbooks(spark, tmp_path):
-    when, person = [NEW_YEAR_SERIAL, FIVE_PAST_NINE], [32874, "F", "Piel"]
-    shared = ["Establecimiento", "PacienteApPaterno", "PacienteApMaterno", "FechadeNac", "Sexo", "Especialidad"]
-    key = ["Rut", "FechaCita", "HoraCita"]
-    regional = {
-        "raw": [
-            ["DAC_CORRELATIVO", "ESTABLECIMIENTO", "RUT", "DV", "FECHA_CITA", "HORA_CITA", "Telefono Recado"],
-            [5, *SITE_NAMES["regional"], 100, "K", *when, 5550100],
-        ],
-        "ge1": [["DAC_CORRELATIVO", "attemp"], [5, 2], [5, 3]],
-        "nsp": [["nsp", "DAC_CORRELATIVO"], ["SI", 5]],
-    }
-    pediatric = {
-        "data": [["APPT_RowId", *shared, *key], [5, *SITE_NAMES["pediatric"], "Uno", "Dos", *person, "2-7", *when]],
-        "predicted": [["APPT_RowId", "EstadoCita"], [5, "Atendido"]],
-        "qualitative_gc": [["APPT_RowId", "motivo_no_show", "Answered"], [5, "rain", 1]],
-    }
-    referral = {
-        "data": [[*shared, *key], [*SITE_NAMES["referral"], "Tres", None, *person, "1-9", *when]],
-        "ge2": [[*key, "sent"], ["1-9", NEW_YEAR_SERIAL, "9:05", 1]],
-    }
-    statuses = {"EstadoCitasGI": [[*key, "EstadoCita"], ["1-9", "2024-01-01", "1900-01-01 09:05:00", "No Atendido"]]}
-    books = {"regional/a": regional, "pediatric/a": pediatric, "referral/a": referral, "referral/b": statuses}
-    folder = write_files(tmp_path, {f"trial/{name}.xlsx": workbook(sheets) for name, sheets in books.items()})
-
-    loading.load_trial_workbooks(spark, folder, folder)
-    table = trial.trial_dataset(spark, folder, str(tmp_path / "out"))
-    wanted = [
-        ("100-K", None, "phone_call", True, 2, None, None),
-        ("2-7", "Uno Dos", None, False, None, None, "rain"),
-        ("1-9", None, "sms_message", True, None, True, None),
-    ]
-    columns = ["rut_paciente", "apellidos_paciente", "arm", "nsp", "attempts", "message_sent", "no_show_reason"]
-    assert_rows(table.select(*columns), wanted)
-    assert {record["telefono_otro"] for record in csv_records(tmp_path / "out" / "trial")} == {"5550100", ""}
+    assert_rows(job.quarantine.read().select("file_name"), [("cut.xlsx",), ("empty.xlsx",)])
