@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-from functools import partial
-from itertools import pairwise
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emptychair.operators import history
@@ -14,19 +10,19 @@ from emptychair.operators.consolidation import consolidate, labelled
 from emptychair.operators.frames import stack
 from emptychair.plans.consolidation import read_appointments, read_extracts, read_labelled
 from emptychair.sites import PEDIATRIC, REFERRAL, REGIONAL, Site
-from emptychair.sources.batches import BatchTable
+from emptychair.sources.arrivals import ArrivalLog
+from emptychair.sources.batches import BY_PATIENT, BatchTable
 from emptychair.sources.tables import store_parquet
 from emptychair.vocabulary import OPEN
-from emptychair.workspace import map_together, materialise, output_folder, run_together
+from emptychair.workspace import map_together, materialise, output_folder, scratch_space
 
 STATUS_SITES = (REFERRAL, PEDIATRIC)
 
 TRACED_HISTORY_SCHEMA = (
     f"{history.HISTORY_SCHEMA}, n_source_rows bigint, first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz"
 )
-RATE_CHANGES_SCHEMA = (
-    "patient_id string, appt_date date, specialty string, change_kind string, "
-    "visits bigint, nsp_p double, visits_g bigint, nsp_p_g double"
+RATES_SCHEMA = (
+    "patient_id string, appt_date date, specialty string, visits bigint, nsp_p double, visits_g bigint, nsp_p_g double"
 )
 
 
@@ -68,92 +64,61 @@ def open_appointment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.with_prior_rates(materialise(still_open), appointments.where(F.col("no_show").isNotNull()))
 
 
-def _last_arrival() -> Column:
-    """Aggregate: the latest ``loaded_at`` in microseconds, which serves as the number of a batch."""
-    since_epoch = F.max("loaded_at") - F.expr("timestamp_ntz'1970-01-01'")
-    return (since_epoch.cast("decimal(24, 6)") * 1_000_000).cast("bigint")
-
-
-def _arrived(after: int | None, until: int | None = None) -> Column:
-    """Whether a row arrived in the given span, as plain comparisons that reach the Parquet scan."""
+def traced_history(spark: SparkSession, folder: str) -> BatchTable:
+    """The history that is kept current in ``folder``, with the number and arrival times of the rows behind each fact."""
+    return BatchTable(spark, f"{folder}/traced_history", TRACED_HISTORY_SCHEMA, history.FACT, BY_PATIENT)
 
-    def moment(microseconds: int) -> str:
-        return f"timestamp_ntz'{datetime(1970, 1, 1) + timedelta(microseconds=microseconds)}'"
 
-    limits = {">": after, "<=": until}
-    conditions = [f"loaded_at {sign} {moment(limit)}" for sign, limit in limits.items() if limit is not None]
-    return F.expr(" AND ".join(conditions) or "true")
+def stored_rates(spark: SparkSession, folder: str) -> BatchTable:
+    """The prior rates that are kept current in ``folder``."""
+    return BatchTable(spark, f"{folder}/rates", RATES_SCHEMA, history.VISIT, BY_PATIENT)
 
 
-def _traced_history(extracts: DataFrame, site: Site) -> DataFrame:
-    """A delivery's history rows, stored, with the number and arrival times of the extract rows behind each."""
-    rows = labelled(consolidate(extracts, site, keep=["loaded_at"]), site).where(F.col("no_show").isNotNull())
-    return materialise(
-        rows.groupBy(*history.FACT).agg(
-            F.count("*").alias("n_source_rows"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
+def _merge_arrivals(log: ArrivalLog, table: BatchTable) -> None:
+    """Batch by batch, insert the new history rows into ``table`` and update the tallies of known ones."""
+    for batch_id, arrived in log.lacking_in(table):
+        known = table.read(before=batch_id, matching=arrived.select(*history.FACT))
+        tallies = known.union(arrived.selectExpr(*history.FACT, "1L", "loaded_at", "loaded_at"))
+        merged = tallies.groupBy(*history.FACT).agg(
+            F.sum("n_source_rows").alias("n_source_rows"),
+            F.min("first_loaded_at").alias("first_loaded_at"),
+            F.max("last_loaded_at").alias("last_loaded_at"),
         )
-    )
-
-
-def _merge(table: BatchTable, batch_id: int, delivered: DataFrame) -> None:
-    """Insert a delivery's new history rows into ``table``, and update the tallies of known ones."""
-    known = table.read(before=batch_id, matching=delivered.select(*history.FACT))
-    merged = delivered.unionByName(known).groupBy(*history.FACT).agg(
-        F.sum("n_source_rows").alias("n_source_rows"),
-        F.min("first_loaded_at").alias("first_loaded_at"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-    )
-    table.commit(batch_id, merged)
+        table.commit(batch_id, merged)
+    table.compact()
 
 
 def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the regional extracts into the stored history, one calendar year of arrivals at a time.
 
-    Only rows that arrived after the last finished batch are read, so the job can be stopped, rerun or run
-    again after new deliveries without counting anything twice.
+    Each extract row counts once, whenever it turns up and whatever its time of loading. So the job can be stopped,
+    rerun or run again after new deliveries, and always ends with what a fresh run would store.
     """
-    path = f"{output_folder(spark, 'history_upsert', output_dir)}/traced_history"
-    table = BatchTable(spark, path, TRACED_HISTORY_SCHEMA, history.FACT)
-    extracts = read_extracts(spark, data_dir, REGIONAL)
-    merged_until = table.last_batch()
-    years = extracts.where(_arrived(after=merged_until)).groupBy(F.year("loaded_at"))
-    ends = sorted(last for _, last in years.agg(_last_arrival()).collect())
-    deliveries = [extracts.where(_arrived(*span)) for span in pairwise([merged_until, *ends])]
-    for batch_id, delivered in zip(ends, map_together(spark, partial(_traced_history, site=REGIONAL), deliveries)):
-        _merge(table, batch_id, delivered)
+    folder = output_folder(spark, "history_upsert", output_dir)
+    log, table = ArrivalLog(spark, folder), traced_history(spark, folder)
+    log.take_in(read_extracts(spark, data_dir, REGIONAL), REGIONAL, F.year("loaded_at"))
+    _merge_arrivals(log, table)
     return table.read()
 
 
-def refresh_rates(spark: SparkSession, folder: str, batch_id: int, extracts: DataFrame, site: Site) -> DataFrame:
-    """Add one delivery to the history and the prior rates stored in ``folder``, and return the changed rates.
-
-    Only the patients in the delivery are recomputed.
-    """
-    facts = BatchTable(spark, f"{folder}/facts", history.HISTORY_SCHEMA)
-    rates = BatchTable(spark, f"{folder}/rates", RATE_CHANGES_SCHEMA, history.VISIT)
-    delivered = materialise(history.attendance_history(labelled(consolidate(extracts, site), site)))
-    known, known_rates = map_together(
-        spark, lambda table: table.read(before=batch_id, matching=delivered.select("patient_id")), [facts, rates]
-    )
-    _, changes = run_together(
-        spark,
-        lambda: facts.commit(batch_id, delivered.join(known, list(history.FACT), "left_anti")),
-        lambda: history.changed_rates(known.unionByName(delivered), known_rates),
-    )
-    return rates.commit(batch_id, changes)
-
-
 def history_rates_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert only those stored prior rates that the latest regional delivery changes, and return them.
 
-    Earlier deliveries that the stored rates do not hold yet are merged in first.
+    Earlier rows that the stored rates do not hold yet are merged in first. Only the patients with new rows are
+    recomputed, and neither the stored rates nor the result depend on what earlier runs saw.
     """
     folder = output_folder(spark, "history_rates_refresh", output_dir)
+    log, facts, rates = ArrivalLog(spark, folder), traced_history(spark, folder), stored_rates(spark, folder)
     extracts = read_extracts(spark, data_dir, REGIONAL)
-    latest = extracts.agg(_last_arrival()).first()[0] or 0
-    stored_until = BatchTable(spark, f"{folder}/rates", RATE_CHANGES_SCHEMA).last_batch()
-    if stored_until is None or stored_until < latest - 1:
-        refresh_rates(spark, folder, latest - 1, extracts.where(_arrived(stored_until, latest - 1)), REGIONAL)
-    return refresh_rates(spark, folder, latest, extracts.where(_arrived(after=latest - 1)), REGIONAL)
+    latest = F.lit(extracts.select(F.max("loaded_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    log.take_in(extracts, REGIONAL, F.col("loaded_at") == latest)
+    _merge_arrivals(log, facts)
+    for batch_id, arrived in log.lacking_in(rates):
+        with scratch_space(spark):
+            patients = arrived.select("patient_id")
+            rates.commit(batch_id, history.changed_rates(facts.read(batch_id + 1, patients), rates.read(batch_id, patients)))
+    rates.compact()
+
+    newest = consolidate(extracts.where(F.col("loaded_at") == latest), REGIONAL)
+    affected = materialise(facts.read(matching=newest.select("patient_id")))
+    return history.changed_rates(affected, history.prior_rates(affected.where(F.col("first_loaded_at") < latest)))

@@ -11,75 +11,119 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emptychair.operators.frames import having_keys, local_table
-from emptychair.sources.files import is_finished, list_names
+from emptychair.sources.files import is_finished, list_names, read_json, write_json, write_text
 from emptychair.sources.tables import replacing
 
+# A table is compacted when it has gathered more batches than this.
+BATCHES_PER_SNAPSHOT = 16
+
+# Ways to partition a table, as SQL for a row's partition number.
+BY_PATIENT = "pmod(xxhash64(patient_id), 256)"
+BY_AGE = "batch_id div 256"
+
 _FOLDER = re.compile(r"(batch|snapshot)_(-?\d+)")
 
 
+def by_month(column: str) -> str:
+    """Partition by the calendar month of ``column``."""
+    return f"coalesce(100 * year({column}) + month({column}), 0)"
+
+
+def partitions_of(rows: DataFrame, partition: str) -> list[int]:
+    """The partitions that ``rows`` fall into."""
+    return rows.select(F.collect_set(F.expr(partition))).first()[0]
+
+
 @dataclass(frozen=True)
 class BatchTable:
-    """A folder with one subfolder of Parquet files per batch.
+    """A folder with one subfolder of Parquet files per batch, and snapshots that take the place of older batches.
 
     A batch counts once Spark has finished writing it, and is never written again after that: a stop leaves
     the table as it was and a replay changes nothing. Writing costs what the batch holds, not what the table
     holds. With ``keys`` a batch is an upsert, because readers take each key's row from its latest batch;
-    without keys it is an append.
+    without keys it is an append. Snapshots have a subfolder per ``partition``, which must follow from the keys.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str] = ()
+    partition: str = "0"
 
-    def _folders(self, before: int | None) -> list[tuple[int, str]]:
-        """The finished folders that make up the table, latest first, back to the latest snapshot."""
-        found = filter(None, map(_FOLDER.fullmatch, list_names(self.spark, self.path)))
-        folders = []
+    def _contents(self, before: int | None = None) -> tuple[list[int], int | None]:
+        """The finished batches that follow the latest finished snapshot, latest first, and that snapshot."""
+        found, batches = filter(None, map(_FOLDER.fullmatch, list_names(self.spark, self.path))), []
         for batch_id, kind in sorted(((int(match[2]), match[1]) for match in found), reverse=True):
-            folder = f"{self.path}/{kind}_{batch_id}"
-            if (before is None or batch_id < before) and is_finished(self.spark, folder):
-                folders.append((batch_id, folder))
+            if (before is None or batch_id < before) and is_finished(self.spark, f"{self.path}/{kind}_{batch_id}"):
                 if kind == "snapshot":
-                    break
-        return folders
-
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> DataFrame:
-        folder = f"{self.path}/{kind}_{batch_id}"
-        if not is_finished(self.spark, folder):
-            columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
-            replacing(rows.select(*columns, F.lit(batch_id).cast("bigint").alias("batch_id"))).parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
+                    return batches, batch_id
+                batches.append(batch_id)
+        return batches, None
+
+    def _holders(self, snapshot: int | None) -> dict[int, int]:
+        """As of a snapshot, which snapshot last wrote each partition."""
+        return {} if snapshot is None else dict(read_json(self.spark, f"{self.path}/snapshot_{snapshot}/holders.json"))
+
+    def _rows(self, batches: list[int], holders: dict[int, int], matching: DataFrame | None = None) -> DataFrame:
+        folders = [f"{self.path}/batch_{batch_id}" for batch_id in batches]
+        folders += [f"{self.path}/snapshot_{holder}/rows/part={part}" for part, holder in holders.items()]
+        schema = f"{self.schema}, batch_id bigint"
+        if not folders:
+            return local_table(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        if matching is not None:
+            rows = having_keys(rows, matching)
+        if self.keys and len(batches) + bool(holders) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
+            rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        return rows
 
     def last_batch(self) -> int | None:
         """The number of the latest finished batch; None while the table is empty."""
-        return max((batch_id for batch_id, _ in self._folders(None)), default=None)
+        batches, snapshot = self._contents()
+        return batches[0] if batches else snapshot
+
+    def next_batch(self) -> int:
+        """The number that follows the latest finished batch, from 0."""
+        last = self.last_batch()
+        return 0 if last is None else last + 1
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows that one finished batch brought."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch_{batch_id}")
 
     def commit(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as batch ``batch_id`` unless it is already finished. Returns the stored batch."""
-        return self._write(rows, "batch", batch_id)
+        folder = f"{self.path}/batch_{batch_id}"
+        if not is_finished(self.spark, folder):
+            columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
+            replacing(rows.select(*columns, F.lit(batch_id).cast("bigint").alias("batch_id"))).parquet(folder)
+        return self.batch(batch_id)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or as it stood ``before`` a batch.
 
-        ``matching`` is a stored table of some of the columns, and leaves only the rows that occur in it.
+        ``matching`` is a stored table of some of the columns, those of the ``partition`` among them. It leaves only the
+        rows that occur in it, and only their partitions are opened.
         """
-        folders = [folder for _, folder in self._folders(before)]
-        if not folders:
-            return local_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*folders)
-        if matching is not None:
-            rows = having_keys(rows, matching)
-        if self.keys and len(folders) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
-            rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
-        return rows.drop("batch_id")
+        batches, snapshot = self._contents(before)
+        holders = self._holders(snapshot)
+        if holders and matching is not None:
+            holders = {part: holders[part] for part in partitions_of(matching, self.partition) if part in holders}
+        return self._rows(batches, holders, matching).drop("batch_id")
 
-    def compact(self, after_batches: int = 1) -> None:
-        """Write the whole table as one snapshot if it has more than ``after_batches`` folders to read.
+    def compact(self, after_batches: int | None = None) -> None:
+        """If over ``after_batches`` have gathered, merge them into a snapshot of just the partitions that they touch.
 
-        Readers start from the latest snapshot, so a retention policy may expire the folders before it.
+        A retention policy may expire the batches before the last two snapshots, and partitions that neither points to.
         """
-        folders = self._folders(None)
-        if len(folders) > after_batches:
-            self._write(self.read(), "snapshot", folders[0][0])
+        batches, snapshot = self._contents()
+        if len(batches) <= (BATCHES_PER_SNAPSHOT if after_batches is None else after_batches):
+            return
+        holders, folder = self._holders(snapshot), f"{self.path}/snapshot_{batches[0]}"
+        touched = partitions_of(self._rows(batches, {}), self.partition)
+        merged = self._rows(batches, {part: holders[part] for part in touched if part in holders})
+        dealt = merged.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
+        replacing(dealt, ["part"]).parquet(f"{folder}/rows")
+        write_json(self.spark, f"{folder}/holders.json", list((holders | dict.fromkeys(touched, batches[0])).items()))
+        write_text(self.spark, f"{folder}/_SUCCESS", "")

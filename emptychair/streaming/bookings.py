@@ -10,8 +10,8 @@ from emptychair.operators.bookings import MATCH_KEYS, match_bookings, usable_boo
 from emptychair.operators.consolidation import consolidate
 from emptychair.operators.frames import stack
 from emptychair.sites import PEDIATRIC
-from emptychair.sources.batches import BatchTable
-from emptychair.streaming.deliveries import BATCHES_PER_SNAPSHOT, StreamJob
+from emptychair.sources.batches import BY_AGE, BatchTable, by_month
+from emptychair.streaming.deliveries import StreamJob
 
 _SEEN_SCHEMA = (
     "birth_date date, appt_date date, service_code string, row_id bigint, patient_id string, "
@@ -37,8 +37,8 @@ class BookingMatchStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = BatchTable(spark, f"{self.folder}/seen", _SEEN_SCHEMA)
-        self.pairs = BatchTable(spark, f"{self.folder}/pairs", _PAIRS_SCHEMA)
+        self.seen = BatchTable(spark, f"{self.folder}/seen", _SEEN_SCHEMA, partition=by_month("appt_date"))
+        self.pairs = BatchTable(spark, f"{self.folder}/pairs", _PAIRS_SCHEMA, partition=BY_AGE)
 
     def prepare(self, extracts: DataFrame, export: DataFrame) -> DataFrame:
         return stack([_appointments(consolidate(extracts, PEDIATRIC)), _bookings(usable_bookings(export))])
@@ -50,7 +50,6 @@ class BookingMatchStream(StreamJob):
         for_new_bookings = match_bookings(_appointments(earlier), _bookings(new))
         lead = lead_weeks(F.col("booked_at"), F.col("appt_date"))
         self.pairs.commit(batch_id, for_new_appointments.unionByName(for_new_bookings).withColumn("lead_weeks", lead))
-        self.seen.compact(BATCHES_PER_SNAPSHOT)
 
     def result(self) -> DataFrame:
         return self.pairs.read()

@@ -8,6 +8,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from emptychair.sources.batches import BatchTable
+from emptychair.workspace import scratch_space
+
 _LOADED = "row_id bigint, src_file string, loaded_at timestamp_ntz"
 
 # The columns that the streaming jobs read from each kind of delivery.
@@ -40,9 +43,6 @@ SCHEMAS = {
     ),
 }
 
-# A stored table is rewritten as one snapshot when it has gathered this many batches.
-BATCHES_PER_SNAPSHOT = 100
-
 
 def read_deliveries(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of kind ``table`` that land in ``folder``, as a stream under its declared schema."""
@@ -79,8 +79,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result so far."""
 
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        """Commit a batch in scratch space of its own, and compact every table that is due."""
+        with scratch_space(self.spark):
+            self.commit(batch, batch_id)
+        for table in vars(self).values():
+            if isinstance(table, BatchTable):
+                table.compact()
+
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start the job. Without a ``trigger`` such as ``processingTime``, it handles what has landed and stops."""
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.commit)
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._process)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from emptychair.operators import history
 from emptychair.operators.consolidation import consolidate, labelled
 from emptychair.sites import REGIONAL, Site
-from emptychair.sources.batches import BatchTable
-from emptychair.streaming.deliveries import BATCHES_PER_SNAPSHOT, StreamJob
+from emptychair.sources.batches import BY_PATIENT, BatchTable, by_month
+from emptychair.streaming.deliveries import StreamJob
 from emptychair.workspace import materialise
 
 _RATES_SCHEMA = "patient_id string, visits bigint, misses bigint, nsp_p_g double, last_date date"
@@ -20,7 +20,7 @@ class HistoryStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, site: Site = REGIONAL):
         super().__init__(spark, folder)
         self.site, self.inputs = site, (site.extracts_table,)
-        self.facts = BatchTable(spark, f"{self.folder}/history", history.HISTORY_SCHEMA)
+        self.facts = BatchTable(spark, f"{self.folder}/history", history.HISTORY_SCHEMA, (), by_month("appt_date"))
 
     def prepare(self, extracts: DataFrame) -> DataFrame:
         return labelled(consolidate(extracts, self.site), self.site).select(*history.FACT)
@@ -33,7 +33,6 @@ class HistoryStream(StreamJob):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         self.append_facts(batch, batch_id)
-        self.facts.compact(BATCHES_PER_SNAPSHOT)
 
     def result(self) -> DataFrame:
         return self.facts.read()
@@ -44,14 +43,12 @@ class PatientRatesStream(HistoryStream):
 
     def __init__(self, spark: SparkSession, folder: str, site: Site = REGIONAL):
         super().__init__(spark, folder, site)
-        self.rates = BatchTable(spark, f"{self.folder}/rates", _RATES_SCHEMA, keys=["patient_id"])
+        self.rates = BatchTable(spark, f"{self.folder}/rates", _RATES_SCHEMA, ["patient_id"], BY_PATIENT)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         new_facts = self.append_facts(batch, batch_id)
         so_far = self.rates.read(before=batch_id, matching=new_facts.select("patient_id"))
         self.rates.commit(batch_id, history.combine_current_rates(history.current_rates(new_facts).unionByName(so_far)))
-        for table in (self.facts, self.rates):
-            table.compact(BATCHES_PER_SNAPSHOT)
 
     def result(self) -> DataFrame:
         return self.rates.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,14 @@ from emptychair.operators.features import upcoming
 from emptychair.operators.history import HISTORY_SCHEMA, with_prior_rates
 from emptychair.plans.reminders import SCORES_SCHEMA, flag_reminders
 from emptychair.sites import REGIONAL, Site
-from emptychair.sources.batches import BatchTable
-from emptychair.streaming.deliveries import BATCHES_PER_SNAPSHOT, StreamJob
+from emptychair.sources.batches import BY_AGE, BY_PATIENT, BatchTable, partitions_of
+from emptychair.sources.files import is_finished
+from emptychair.sources.tables import replacing
+from emptychair.streaming.deliveries import StreamJob
 from emptychair.workspace import materialise
 
 _SHUFFLE_PARTITIONS, _MOST_STATE_STORES = "spark.sql.shuffle.partitions", 4
+_PARTITIONS_PER_FILE = 4
 _MONTHS_SCHEMA = (
     "site string, model_name string, month_start date, tp bigint, fp bigint, fn bigint, tn bigint, "
     "calls_p double, f2 double, cost_effectiveness double"
@@ -33,8 +37,8 @@ class ScoringStream(StreamJob):
 
     Args:
         model_dir: The folder in which a training job saved ``model`` and ``levels``. Nothing is refitted.
-        history_dir: The stored attendance history. It is read afresh for each batch, and only days before an
-            appointment count for it.
+        history_dir: The stored attendance history. Only days before an appointment count for it. Each version of the
+            history is partitioned by patient once, and a batch reads only its own patients' partitions.
     """
 
     def __init__(
@@ -50,14 +54,25 @@ class ScoringStream(StreamJob):
         self.history_dir, self.site, self.threshold = history_dir, site, threshold
         self.inputs = (site.extracts_table,)
         self.model, self.levels = load_model(spark, f"{model_dir}/model"), Levels.load(spark, f"{model_dir}/levels")
-        self.scores = BatchTable(spark, f"{self.folder}/scores", SCORES_SCHEMA)
+        self.scores = BatchTable(spark, f"{self.folder}/scores", SCORES_SCHEMA, partition=BY_AGE)
 
     def prepare(self, extracts: DataFrame) -> DataFrame:
         return upcoming(consolidate(extracts, self.site), self.site)
 
-    def commit(self, batch: DataFrame, batch_id: int) -> None:
+    def history_of(self, appointments: DataFrame) -> DataFrame:
+        """The partitions of the current history that hold the patients of stored ``appointments``."""
         history = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_dir)
-        appointments = with_prior_rates(materialise(batch), history)
+        files = sorted(history.inputFiles())
+        path = f"{self.folder}/history_by_patient/{hashlib.sha256(repr(files).encode()).hexdigest()[:16]}"
+        partition = f"{BY_PATIENT} % {_PARTITIONS_PER_FILE * max(len(files), 1)}"
+        if not is_finished(self.spark, path):
+            replacing(history.withColumn("part", F.expr(partition)).hint("rebalance", "part"), ["part"]).parquet(path)
+        partitioned = self.spark.read.schema(f"{HISTORY_SCHEMA}, part bigint").parquet(path)
+        return partitioned.where(F.col("part").isin(partitions_of(appointments, partition))).drop("part")
+
+    def commit(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = materialise(batch)
+        appointments = with_prior_rates(arrived, self.history_of(arrived))
         self.scores.commit(batch_id, flag_reminders(appointments, self.model, self.levels, self.threshold))
 
     def result(self) -> DataFrame:
@@ -94,7 +109,6 @@ class PerformanceStream(StreamJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         # Spark advances its aggregation state only when the batch is computed, also in a replay that writes nothing.
         self.months.commit(batch_id, materialise(batch))
-        self.months.compact(BATCHES_PER_SNAPSHOT)
 
     def result(self) -> DataFrame:
         return self.months.read()

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from emptychair.operators import intake
 from emptychair.sites import APPOINTMENT_TYPES, SITES, Site
-from emptychair.sources.batches import BatchTable
+from emptychair.sources.batches import BY_AGE, BatchTable
 from emptychair.sources.tables import spread
-from emptychair.sources.workbooks import INBOX
+from emptychair.sources.workbooks import INBOX, read_inbox
 from emptychair.streaming.deliveries import StreamJob
-from emptychair.workspace import materialise, run_together
+from emptychair.workspace import run_together, store
 
 _FILE = "file_id bigint, site string, file_name string, verdict string"
 _APPOINTMENTS_SCHEMA = ", ".join(
@@ -22,23 +22,37 @@ _APPOINTMENTS_SCHEMA = ", ".join(
 
 
 class WorkbookStream(StreamJob):
-    """Judges each arriving file, appends its clean appointments and quarantines it if it is rejected."""
+    """Judges each arriving file, appends its clean appointments and quarantines it if it is rejected.
+
+    It takes a stream of files, or of :func:`emptychair.sources.workbooks.stream_inbox`.
+    """
 
     inputs = (INBOX,)
 
     def __init__(self, spark: SparkSession, folder: str, sites: Sequence[Site] = SITES):
         super().__init__(spark, folder)
         self.sites = sites
-        self.verdicts = BatchTable(spark, f"{self.folder}/verdicts", f"{_FILE}, n_rows bigint, reason string")
-        self.quarantine = BatchTable(spark, f"{self.folder}/quarantine", f"{_FILE}, reason string")
-        self.appointments = BatchTable(spark, f"{self.folder}/appointments", _APPOINTMENTS_SCHEMA)
+        schemas = {
+            "verdicts": f"{_FILE}, n_rows bigint, reason string",
+            "quarantine": f"{_FILE}, reason string",
+            "appointments": _APPOINTMENTS_SCHEMA,
+        }
+        self.verdicts, self.quarantine, self.appointments = (
+            BatchTable(spark, f"{self.folder}/{name}", schema, partition=BY_AGE) for name, schema in schemas.items()
+        )
 
     def prepare(self, files: DataFrame) -> DataFrame:
         return files
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        rows = materialise(intake.rows_to_read(spread(batch, "file_id"), self.sites))
-        judged = self.verdicts.commit(batch_id, intake.verdicts(batch, rows, self.sites))
+        if batch.columns == [INBOX]:
+            files = read_inbox(self.spark, batch.first()[INBOX], self.verdicts.read(before=batch_id).select("file_id"))
+            if files.select("file_id").isEmpty():
+                return
+        else:
+            files = spread(batch, "file_id")
+        rows = store(intake.rows_to_read(files, self.sites))
+        judged = self.verdicts.commit(batch_id, intake.verdicts(files, rows, self.sites))
         run_together(
             self.spark,
             lambda: self.quarantine.commit(batch_id, intake.rejected(judged)),

@@ -7,6 +7,7 @@ import pytest
 from emptychair.operators import history
 from emptychair.operators.frames import local_table
 from emptychair.plans import history as jobs
+from emptychair.sources import batches
 from emptychair.sources.batches import BatchTable
 from tests.samples import regional_row
 from tests.support import assert_rows, assert_same_table, expected, write_table
@@ -85,5 +86,27 @@ def test_refreshed_rates_survive_a_stop_and_a_replay(spark, tmp_path, monkeypatc
     wanted = [("insert", 0, 0.5), ("update", 1, 1.0), ("update", 2, 0.5)]
     for _ in range(2):
         assert_rows(jobs.history_rates_refresh(spark, folder, output).select("change_kind", "visits", "nsp_p"), wanted)
-    stored = BatchTable(spark, f"{output}/rates", jobs.RATE_CHANGES_SCHEMA, history.VISIT).read()
-    assert_rows(stored.select("change_kind", "visits", "nsp_p"), wanted)
+    assert_rows(jobs.stored_rates(spark, output).read().select("visits", "nsp_p"), [row[1:] for row in wanted])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(jobs.history_upsert, jobs.traced_history), (jobs.history_rates_refresh, jobs.stored_rates)]
+)
+def test_an_older_file_and_more_rows_of_the_newest_count_after_a_finished_run(spark, tmp_path, monkeypatch, job, table):
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 1)
+    for other in ("referral_extracts", "pediatric_extracts"):
+        write_table(tmp_path / "in", other, [])
+    output, fresh = str(tmp_path / "out"), str(tmp_path / "fresh")
+    job(spark, write_table(tmp_path / "in", "regional_extracts", DELIVERIES), output)
+    late = [
+        regional_row(9, src_file="found later.xlsx", loaded_at=datetime(2022, 1, 1), fecha_cita=date(2021, 6, 7)),
+        regional_row(0, loaded_at=datetime(2023, 1, 1), rut="200"),
+    ]
+    folder = write_table(tmp_path / "in", "regional_extracts", DELIVERIES + late)
+    assert_same_table(job(spark, folder, output), expected(folder, job.__name__))
+    job(spark, folder, fresh)
+    assert_rows(table(spark, output).read(), table(spark, fresh).read().collect())
+
+    files = set((tmp_path / "out").rglob("*"))
+    assert_same_table(job(spark, folder, output), expected(folder, job.__name__))
+    assert set((tmp_path / "out").rglob("*")) == files

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from datetime import date, datetime
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from emptychair.operators.frames import local_table
 from emptychair.plans import comparison, evaluation
 from emptychair.sources import reports
-from emptychair.sources.batches import BatchTable
+from emptychair.sources.batches import BatchTable, by_month
 from emptychair.sources.predictions import read_predictions, write_predictions
 from emptychair.sources.tables import store_csv
 from tests.support import assert_rows, csv_records, expected, write_files, write_table
@@ -51,7 +52,7 @@ class TestBatchTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        table = BatchTable(spark, str(tmp_path), self.SCHEMA, keys=["day"])
+        table = BatchTable(spark, str(tmp_path), self.SCHEMA, keys=["day"], partition=by_month("day"))
         table.commit(2, local_table(spark, [(self.MONDAY, 1), (self.FRIDAY, 1)], self.SCHEMA))
         table.commit(10, local_table(spark, [(self.MONDAY, 2)], self.SCHEMA))
         return table
@@ -72,11 +73,28 @@ class TestBatchTable:
         assert_rows(table.read(), [(self.MONDAY, 2), (self.FRIDAY, 5)])
 
     def test_a_snapshot_stands_in_for_earlier_batches(self, table):
-        table.compact()
+        table.compact(1)
         assert all("snapshot_10" in path for path in table.read().inputFiles())
         assert_rows(table.read(), [(self.MONDAY, 2), (self.FRIDAY, 1)])
         assert_rows(table.read(before=10), [(self.MONDAY, 1), (self.FRIDAY, 1)])
 
+    def test_a_small_batch_reads_and_rewrites_only_the_partitions_that_it_touches(self, spark, table, tmp_path):
+        table.compact(0)
+        (opened,) = table.read(matching=local_table(spark, [(self.FRIDAY,)], "day date")).inputFiles()
+        assert "snapshot_10/rows/part=202204" in opened
+        table.commit(11, local_table(spark, [(self.FRIDAY, 7), (None, 3)], self.SCHEMA))
+        table.compact(0)
+        assert {path.name for path in tmp_path.glob("snapshot_11/rows/part=*")} == {"part=202204", "part=0"}
+        assert_rows(table.read(), [(self.MONDAY, 2), (self.FRIDAY, 7), (None, 3)])
+
+
+def test_of_reports_with_equal_times_the_highest_version_counts(spark, tmp_path):
+    names = ["m.json", "m.v2.json", "m.v10.json", "n.v2.json", "n.json"]
+    write_files(tmp_path, {f"reports/1/cross_val_{name}": f'{{"test_x": [{place}]}}' for place, name in enumerate(names)})
+    for name in names[:-1]:
+        os.utime(tmp_path / f"reports/1/cross_val_{name}", (1e9, 1e9))
+    assert_rows(comparison.fold_scores(spark, str(tmp_path)).select("model_name", "score"), [("m", 2.0), ("n", 4.0)])
+
 
 def test_fold_reports_are_read_from_folders_and_bad_ones_reported(spark, tmp_path):
     # The damaged reports are made up for the test.
@@ -103,6 +121,8 @@ def test_the_first_best_complete_candidate_of_the_latest_readable_report_wins(sp
     versions = ['{"params": []}', json.dumps(report), json.dumps(report)[:-9]]
     name = f"{reports.SEARCH_REPORT}MLP.json"
     files = [dict(file_id=n, study_id=1, file_name=name, file_text=text) for n, text in enumerate(versions)]
-    (best,) = comparison.best_candidates(spark, write_table(tmp_path, "archived_reports", files)).collect()
+    folder = write_table(tmp_path, "archived_reports", files)
+    (best,) = comparison.best_candidates(spark, folder, folder).collect()
+    assert [record["file_id"] for record in csv_records(tmp_path / "unreadable_reports")] == ["2"]
     assert best[:-1] == (1, "MLP", 3, 1, pytest.approx(0.4), None)
     assert json.loads(best.params) == params[1]

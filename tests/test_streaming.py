@@ -1,5 +1,7 @@
 """Streaming jobs end where their batch forms do, although each is stopped in the middle of a batch."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -7,17 +9,23 @@ from pyspark.errors import StreamingQueryException
 from emptychair.operators.history import current_rates
 from emptychair.plans import history, models
 from emptychair.sites import REFERRAL
+from emptychair.sources import batches
 from emptychair.sources.batches import BatchTable
 from emptychair.streaming.bookings import BookingMatchStream
 from emptychair.streaming.deliveries import read_deliveries
 from emptychair.streaming.history import HistoryStream, PatientRatesStream
 from emptychair.streaming.scoring import PerformanceStream, ScoringStream
+from emptychair.workspace import shared_folder
 from tests.support import assert_rows, assert_same_table, expected
 
 
 @pytest.fixture
 def replay(spark, data_dir, tmp_path, monkeypatch):
-    """Feeds a job its tables in two deliveries. It fails just after its first write for the second, and restarts."""
+    """Feeds a job its tables in two deliveries. It fails just after its first write for the second, and restarts.
+
+    The job must compact all its tables after each batch, and leave nothing in the scratch space.
+    """
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 0)
     commit = BatchTable.commit
 
     def commit_and_fail(table, batch_id, rows):
@@ -31,7 +39,11 @@ def replay(spark, data_dir, tmp_path, monkeypatch):
                 table = pq.read_table(f"{data_dir}/{name}.parquet")
                 (tmp_path / name).mkdir(exist_ok=True)
                 pq.write_table(table[half::2], tmp_path / name / f"{half}.parquet")
+            scratch = set(Path(shared_folder(spark)).rglob("part-*"))
             job.start(*[read_deliveries(spark, str(tmp_path / name), name) for name in job.inputs]).awaitTermination()
+            assert set(Path(shared_folder(spark)).rglob("part-*")) <= scratch
+            tables = [table for table in vars(job).values() if isinstance(table, BatchTable)]
+            assert all("/snapshot_" in path for table in tables for path in table.read().inputFiles())
             return job.result()
 
         catch_up(half=0)
