@@ -5,8 +5,9 @@ Each category in which two cases differ adds 2 to their squared distance. So two
 into a common bucket. A case that finds enough neighbours within that distance is settled, exactly. The others
 try again with a larger ``m``, until nothing is left to miss: no case and no candidate is ever capped.
 
-More data makes neighbours closer, so more cases settle early in small buckets. Equal vectors are searched
-once, and a large bucket is cut into tiles of bounded size that go to different tasks.
+No search begins with all pairs; only the few cases that are left at the end may be held against their whole group. More
+data makes neighbours closer, so more cases settle early in small buckets. Equal vectors are searched once, crowds that
+differ only in their rates are searched outward in grids, and a large bucket is cut into tiles for different tasks.
 """
 
 from emptychair.operators.neighbours.search import Effort, nearest_neighbours

@@ -1,24 +1,26 @@
 """The neighbour search against comparing all pairs."""
 
+import logging
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from emptychair.operators.frames import local_table
 from emptychair.operators.neighbours import Effort, nearest_neighbours
 from emptychair.operators.neighbours.blocking import blockings
 from emptychair.operators.splitting import train_set
 from emptychair.plans import training_sets
-from tests.samples import CATEGORIES, WIDTH, one_hot_cases
+from tests.samples import CASES_SCHEMA, CATEGORIES, WIDTH, one_hot_cases
 from tests.support import dense, squared_distances
 
 
 class StepByStep(Effort):
     """Takes every step, each with as many keys as there are, which only very large tables would."""
 
-    def choose(self, options, points, asking, offering):
-        return min(options, key=lambda option: (option.misses, -len(option.keys)))
+    def choose(self, options, points, pairs, begun_with):
+        return min(options, key=lambda option: (option.reach, -len(option.keys)))
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +39,7 @@ def assert_nearest(found, rows, k, asks, is_candidate):
     assert got == {row_id: [n for n in ranked[:k] if np.isfinite(n[0])] for row_id, ranked in wanted.items()}
 
 
-@pytest.mark.parametrize("effort", [Effort(), StepByStep(tile_rows=16)], ids=["at once", "step by step"])
+@pytest.mark.parametrize("effort", [Effort(), StepByStep(tile_rows=16)], ids=["few steps", "step by step"])
 def test_neighbours_within_groups_are_exact(cases, effort):
     found = nearest_neighbours(cases, 5, CATEGORIES, by=["ward"], effort=effort)
     assert_nearest(found, cases.collect(), 5, lambda row: True, lambda row, other: row.ward == other.ward)
@@ -62,7 +64,33 @@ def test_every_blocking_covers_its_misses_and_large_tables_get_selective_ones(ca
     for option in options[:-1]:
         for differing in combinations(range(4), option.misses):
             assert any(set(key).isdisjoint(differing) for key in option.keys)
-    assert Effort().choose(options, 10**9, 10**9, 10**9).misses == 0
+    assert Effort().choose(options, 10**9, 10**18, 10**9).misses == 0
+
+
+def crowd(spark, size):
+    """Cases that agree in every category. Half of them have equal rates, and so lie on one line."""
+    rates = np.random.default_rng(4).random((size, 2))
+    rates[::2, 1] = rates[::2, 0]
+    levels = [category.start for category in CATEGORIES]
+    rows = [(number, "a", number % 2, [0, 1, *levels], [*own, *[1.0] * 5]) for number, own in enumerate(rates.tolist())]
+    return local_table(spark, rows, CASES_SCHEMA).checkpoint()
+
+
+def test_the_search_outward_in_grids_is_exact(spark, monkeypatch):
+    monkeypatch.setattr("emptychair.operators.neighbours.blocking._SHUFFLE_COST", 1)
+    cases = crowd(spark, 500)
+    found = nearest_neighbours(cases, 3, CATEGORIES, effort=Effort(per_point=60))
+    assert_nearest(found, cases.collect(), 3, lambda row: True, lambda row, other: True)
+
+
+def test_a_tenfold_crowd_costs_at_most_about_ten_times_the_comparisons(spark, caplog):
+    def comparisons(size):
+        caplog.clear()
+        assert nearest_neighbours(crowd(spark, size), 5, CATEGORIES).where("size(neighbours) = 5").count() == size
+        return sum(record.args[0] for record in caplog.records if record.name.endswith("tiles"))
+
+    with caplog.at_level(logging.INFO, "emptychair.operators.neighbours"):
+        assert comparisons(60_000) < 15 * comparisons(6_000)
 
 
 def test_training_neighbours_have_the_true_distances(spark, matrix_dir):

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from emptychair.operators import resampling
+from emptychair.operators.neighbours import Effort
 from emptychair.plans import training_sets
 from tests.samples import CATEGORIES, WIDTH, one_hot_cases
 from tests.support import assert_rows, csv_records, dense, squared_distances
@@ -83,6 +84,16 @@ def test_editing_agrees_with_brute_force_and_stores_the_kept_rows(spark, matrix_
     assert (tmp_path / "class_sizes.json").exists()
 
 
+def test_editing_agrees_with_brute_force_in_the_small_buckets_of_a_large_table(train, monkeypatch):
+    oversampled = resampling.smote(train, CATEGORIES)
+    monkeypatch.setattr(Effort, "choose", lambda _, options, *sizes: min(options, key=lambda o: (o.reach, -len(o.keys))))
+    marked = resampling.mark_agreeing(oversampled, CATEGORIES).collect()
+    labels, kept = np.array([(row.no_show, row.kept) for row in marked]).T
+    squared, alike = squared_distances(dense(marked, WIDTH)).round(9), labels[:, None] == labels
+    friend, foe = np.sort(np.where(alike, squared, np.inf))[:, 2], np.where(alike, np.inf, squared).min(axis=1)
+    assert np.mean(((friend < foe) == kept) | (friend == foe)) > 0.97
+
+
 @pytest.mark.parametrize("method", ["smote", "undersampled", "near_miss"])
 def test_rebalancing_jobs_store_three_sets_and_leave_the_test_set_alone(spark, matrix_dir, tmp_path, method):
     job = getattr(training_sets, f"training_sets_{method}")
