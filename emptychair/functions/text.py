@@ -12,6 +12,7 @@ from emptychair.functions.literals import constant_map
 from emptychair.vocabulary import MISSING_TEXTS
 
 _LONGEST_FOLDER_NAME = 60
+_MOST_DECIMALS = 340
 
 
 def quoted(name: str) -> str:
@@ -52,7 +53,7 @@ def whole_number(text: Column) -> Column:
 
 def number_text(number: Column) -> Column:
     """A number in plain digits, without an exponent and without ``.0`` after a whole number."""
-    return F.call_function("format_number", number + 0.0, F.lit("0." + "#" * 20))
+    return F.call_function("format_number", number + 0.0, F.lit("0." + "#" * _MOST_DECIMALS))
 
 
 def name_key(name: Column, fold_accents: bool = True) -> Column:

@@ -70,19 +70,6 @@ SITE_NAMES = {
 # Roster sheets of the reminder trial and their arms. A later sheet overrules an earlier one.
 TRIAL_ARMS = {"ge1": "phone_call", "ge2": "sms_message", "ge3": "whatsapp_message", "gc": "control"}
 
-# The names of the sheet that lists a site's trial appointments.
-TRIAL_BASE_SHEETS = ("raw", "data")
-
-# Shared names of the trial's side sheet columns, each with the other lower-cased headers that the sites use for it.
-TRIAL_SIDE_HEADERS = {
-    "appt_no": ("dac_correlativo", "appt_rowid"),
-    "attempts": ("attemp", "intentos", "attempt"),
-    "recorded": ("record",),
-    "timing": ("time",),
-    "no_show_reason": ("motivo_no_show",),
-    "answered": ("atendida",),
-}
-
 # Shared names of the trial's base sheet columns, each with the lower-cased headers that the sites use for it.
 TRIAL_HEADERS = {
     "agendado_por": ("age_por", "agendadopor"),

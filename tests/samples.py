@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
+from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
 import numpy as np
@@ -116,7 +117,8 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], shared_text: bool = False
         return f'<c r="{address}" t="s"><v>{len(texts) - 1}</v></c>'
 
     def row(row_no: int, values: Sequence) -> str:
-        cells = "".join(cell(f"{chr(ord('A') + place)}{row_no}", value) for place, value in enumerate(values))
+        columns = (first + last for first in ("", "A") for last in ascii_uppercase)
+        cells = "".join(cell(f"{column}{row_no}", value) for column, value in zip(columns, values))
         return f'<row r="{row_no}">{cells}</row>'
 
     content, tabs, targets = io.BytesIO(), "", ""
