@@ -6,9 +6,9 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from emptychair.ml.families import ALL_FAMILIES
+from emptychair.ml.families import ALL_FAMILIES, GRADIENT_BOOSTING, LOGISTIC, SVM
 from emptychair.plans import study
-from tests.support import expected, json_records, pair_auc
+from tests.support import data_folder, expected, json_records, pair_auc
 
 
 def test_a_stopped_study_goes_on_and_agrees_with_its_files(spark, data_dir, tmp_path, monkeypatch):
@@ -36,6 +36,30 @@ def test_a_stopped_study_goes_on_and_agrees_with_its_files(spark, data_dir, tmp_
 
     with pytest.raises(ValueError, match="another design"):
         study.model_selection_run(spark, data_dir, str(tmp_path), sample=3_000)
+    with pytest.raises(ValueError, match="another grid of logistic"):
+        study.model_selection_run(spark, data_dir, str(tmp_path), [replace(LOGISTIC, grid={"c": [2.0]})], sample=2_000)
+    with pytest.raises(ValueError, match="another input"):
+        study.model_selection_run(spark, data_folder("sf0.001"), str(tmp_path), sample=2_000)
+
+
+def test_each_sites_threshold_is_the_best_on_its_own_test_predictions(spark, data_dir, tmp_path):
+    design = {"sample": 1_000, "candidates": 2, "validation_folds": 3}
+    rows = study.site_reminder_studies(spark, data_dir, str(tmp_path), families=["logistic"], **design).collect()
+    assert sorted(row.site for row in rows) == ["referral", "regional"]
+    for row in rows:
+        cases = expected(data_dir, f"features_{row.site}").num_rows
+        assert (row.n_train + row.n_test, row.n_test) == (cases, -(-33 * cases // 100))
+        files = tmp_path.glob(f"{row.site}/predictions/model_name=logistic/*.txt")
+        truth, _, _, p1 = np.loadtxt("".join(path.read_text() for path in files).splitlines()).T
+        in_order = spark.read.parquet(f"{tmp_path}/{row.site}/cases").orderBy("appt_date", "row_id", "history_no_show")
+        assert truth.sum() == sum(case.no_show for case in in_order.tail(row.n_test))
+
+        allowed = [step * 0.01 for step in range(51, 100) if np.mean(p1 >= step * 0.01) > 0.1]
+        errors = [round(np.mean(p1[truth == 0] >= limit) + np.mean(p1[truth == 1] < limit), 12) for limit in allowed]
+        threshold = min(zip(errors, allowed), default=(None, 0.5))[1]
+        calls, found = np.mean(p1 >= threshold), np.mean(p1[truth == 1] >= threshold)
+        assert row[-4:] == pytest.approx((threshold, calls, found, found * (1 - calls)))
+        assert len(json_records(tmp_path / row.site / "performance")) == 2
 
 
 def test_all_ten_families_can_be_compared(spark, data_dir, tmp_path):
@@ -56,3 +80,9 @@ def test_grids_give_different_repeatable_candidates():
         candidates = family.candidates(10)
         assert len({json.dumps(candidate) for candidate in candidates}) == 10
         assert candidates == family.candidates(10) != family.candidates(10, seed=12)
+
+
+def test_grid_points_that_are_the_same_model_are_drawn_once():
+    assert sum(point["kernel"] == "linear" for point in SVM.candidates(100)) == 4
+    linear = [point for point in GRADIENT_BOOSTING.candidates(10**6) if point["booster"] == "linear"]
+    assert linear == [{"booster": "linear", "positive_weight": weight} for weight in (3, 4, 5)]
