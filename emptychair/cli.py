@@ -15,6 +15,7 @@ from emptychair.plans import (
     comparison,
     consolidation,
     evaluation,
+    feature_tables,
     features,
     history,
     loading,
@@ -35,10 +36,11 @@ from emptychair.streaming.deliveries import read_deliveries
 from emptychair.streaming.history import HistoryStream, PatientRatesStream
 from emptychair.streaming.scoring import PerformanceStream, ScoringStream
 from emptychair.streaming.workbooks import WorkbookStream
+from emptychair.workspace import scratch_space
 
 _JOB_MODULES = (
-    workbooks, loading, consolidation, history, features, training_sets, models, tuning, study, evaluation,
-    comparison, reminders, trial,
+    workbooks, loading, consolidation, history, features, training_sets, feature_tables, models, tuning, study,
+    evaluation, comparison, reminders, trial,
 )
 STREAMS = {
     "workbooks": WorkbookStream,
@@ -112,11 +114,12 @@ def _describe() -> None:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     output = {"output_dir": arguments.output} if arguments.output else {}
-    result = batch_jobs()[arguments.job](spark, arguments.data_dir, **output, **dict(arguments.options))
-    if arguments.result:
-        replacing(result).parquet(arguments.result)
-    else:
-        result.show(truncate=40)
+    with scratch_space(spark):
+        result = batch_jobs()[arguments.job](spark, arguments.data_dir, **output, **dict(arguments.options))
+        if arguments.result:
+            replacing(result).parquet(arguments.result)
+        else:
+            result.show(truncate=40)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
