@@ -1,7 +1,8 @@
 """Bringing together all occurrences of each hashed key in a corpus, when there are about as many keys as words.
 
 A *posting* is one occurrence: a key, a document and any details. Postings are shuffled as packed arrays, one row per
-chunk of input and bucket of keys, at a fraction of the cost of a row each.
+chunk of input and bucket of keys, at a fraction of the cost of a row each. With very many buckets such rows would be
+nearly empty, so postings then travel in hops, first to a range of buckets and from there onward.
 
 A key with at least ``crowd`` postings is *crowded*. Its postings learn only that, and need not meet. Where a chunk
 alone shows the key to be crowded, one posting takes the news to the key's bucket and the rest are dealt by document.
@@ -11,11 +12,13 @@ A bucket that fills up lets go of its crowded postings early. So no key makes a
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from functools import partial
+from itertools import count, takewhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emptychair.llm.arrays import bucket_of, mix, packed, run_bounds, unpacked
 from emptychair.llm.corpus import Corpus
@@ -23,6 +26,10 @@ from emptychair.llm.texts import chunks
 
 CHUNK_BYTES = 6 << 20
 HELD_POSTINGS = 1 << 21
+FAN_OUT = 1 << 12
+
+# What a posting's ``crowded`` says.
+_NOT_KNOWN, _TELLS_BUCKET, _DEALT = range(3)
 
 Postings = dict[str, np.ndarray]
 
@@ -42,7 +49,7 @@ class KeyGroups:
         self.postings = _taken(postings, np.argsort(postings["key"]))
         bounds = run_bounds(self.postings["key"])
         self.firsts, self.sizes = bounds[:-1], np.diff(bounds)
-        self.crowded = (self.sizes >= crowd) | self.reduce(np.logical_or, self.postings["crowded"])
+        self.crowded = (self.sizes >= crowd) | self.reduce(np.logical_or, self.postings["crowded"] != _NOT_KNOWN)
 
     @property
     def keys(self) -> np.ndarray:
@@ -58,23 +65,31 @@ class KeyGroups:
         return np.repeat(values, self.sizes)
 
 
-def _parcels(postings: Postings, buckets: int, crowd: int) -> pa.RecordBatch:
-    keys = postings["key"]
-    bucket, crowded = bucket_of(keys, buckets), np.zeros(len(keys), bool)
+def _marked(postings: Postings, crowd: int) -> Postings:
+    """Add ``crowded``, as far as one chunk can tell."""
+    keys, crowded = postings["key"], np.full(len(postings["key"]), _NOT_KNOWN, np.uint8)
     in_order = np.sort(keys)
     ahead = in_order[crowd - 1 :]
-    crowded_keys = np.unique(ahead[ahead == in_order[: len(ahead)]])
-    if len(crowded_keys):
-        crowded = crowded_keys.take(np.searchsorted(crowded_keys, keys), mode="clip") == keys
-        dealt = np.delete(np.flatnonzero(crowded), np.unique(keys[crowded], return_index=True)[1])
-        bucket[dealt] = bucket_of(mix(postings["doc_id"][dealt]), buckets)
+    if len(crowded_keys := np.unique(ahead[ahead == in_order[: len(ahead)]])):
+        found = np.flatnonzero(crowded_keys.take(np.searchsorted(crowded_keys, keys), mode="clip") == keys)
+        crowded[found] = _DEALT
+        crowded[found[np.unique(keys[found], return_index=True)[1]]] = _TELLS_BUCKET
+    return {**postings, "crowded": crowded}
+
+
+def _parcels(postings: Postings, buckets: int, stride: int) -> pa.RecordBatch:
+    """One row for each range of ``stride`` buckets."""
+    bucket, dealt = bucket_of(postings["key"], buckets), postings["crowded"] == _DEALT
+    bucket[dealt] = bucket_of(mix(postings["doc_id"][dealt]), buckets)
+    bucket //= stride
     order = np.argsort(bucket, kind="stable")
     bounds = run_bounds(bucket[order])
-    columns = {name: packed(values[order], bounds) for name, values in {**postings, "crowded": crowded}.items()}
+    columns = {name: packed(postings[name][order], bounds) for name in sorted(postings)}
     return pa.record_batch({"bucket": bucket[order[bounds[:-1]]].astype(np.int64), **columns})
 
 
-def _groups(parcels: Iterator[pa.RecordBatch], types: Mapping[str, type], crowd: int, room: int) -> Iterator[KeyGroups]:
+def _settled(parcels: Iterator[pa.RecordBatch], types: Mapping[str, type], crowd: int, room: int) -> Iterator[Postings]:
+    """A bucket's postings: crowded ones whenever ``room`` more have come in, and all others at the end."""
     held, unsorted = [], 0
     for batch in parcels:
         held.append({name: unpacked(batch[name], kind)[0] for name, kind in types.items()})
@@ -82,11 +97,11 @@ def _groups(parcels: Iterator[pa.RecordBatch], types: Mapping[str, type], crowd:
         if unsorted > room:
             groups = KeyGroups(_joined(held), crowd)
             leaving = groups.repeat(groups.crowded)
-            groups.postings["crowded"] = leaving.copy()
+            groups.postings["crowded"][leaving] = _TELLS_BUCKET
             leaving[groups.firsts] = False
-            yield KeyGroups(_taken(groups.postings, leaving), crowd)
+            yield _taken(groups.postings, leaving)
             held, unsorted = [_taken(groups.postings, ~leaving)], 0
-    yield KeyGroups(_joined(held), crowd)
+    yield _joined(held)
 
 
 def meet_by_key(
@@ -102,18 +117,27 @@ def meet_by_key(
     ``post`` turns a slice of documents, in ascending order of id, into arrays named ``key``, ``doc_id`` and like the
     ``details``. Each posting reaches ``resolve`` exactly once.
     """
-    types = {"key": np.uint64, "doc_id": np.int64, **(details or {}), "crowded": np.bool_}
+    types = {"key": np.uint64, "doc_id": np.int64, **(details or {}), "crowded": np.uint8}
     buckets, room = corpus.buckets(CHUNK_BYTES), HELD_POSTINGS
+    *later_strides, first_stride = takewhile(lambda stride: stride < max(buckets, 2), (FAN_OUT**hop for hop in count()))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, CHUNK_BYTES):
-            yield _parcels(_joined([post(rows) for rows in chunk]), buckets, crowd).select(["bucket", *types])
+            yield _parcels(_marked(_joined([post(rows) for rows in chunk]), crowd), buckets, first_stride)
+
+    def forward(parcels: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
+        for batch in parcels:
+            yield _parcels({name: unpacked(batch[name], kind)[0] for name, kind in types.items()}, buckets, stride)
 
     def receive(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups in _groups(parcels, types, crowd, room):
-            yield pa.record_batch(dict(resolve(groups)))
+        for postings in _settled(parcels, types, crowd, room):
+            yield pa.record_batch(dict(resolve(KeyGroups(postings, crowd))))
 
     # The sort makes a repeated task cut the same chunks, and so send each posting where its first attempt did.
-    in_order = corpus.rows.select("doc_id", "text").sortWithinPartitions("doc_id")
-    sent = in_order.mapInArrow(send, ", ".join(["bucket long", *[f"{name} binary" for name in types]]))
+    parcel = ", ".join(["bucket long", *[f"{name} binary" for name in sorted(types)]])
+    sent = corpus.rows.select("doc_id", "text").sortWithinPartitions("doc_id").mapInArrow(send, parcel)
+    for stride in reversed(later_strides):
+        # Each range is shared among about as many tasks as it has buckets, by the task that sent the parcel.
+        relayed = sent.withColumn("lane", F.spark_partition_id() % (stride * FAN_OUT)).repartition("bucket", "lane")
+        sent = relayed.sortWithinPartitions("bucket").mapInArrow(partial(forward, stride=stride), parcel)
     return sent.groupBy("bucket").applyInArrow(receive, schema)

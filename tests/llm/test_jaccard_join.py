@@ -107,7 +107,7 @@ def test_components_of_a_long_path_a_hub_and_a_ring(spark):
     assert_rows(found, [(node, root) for node, root in roots.items() if root < node])
 
 
-def test_a_full_bucket_lets_go_of_crowded_postings_and_loses_none(spark, tangled, monkeypatch):
+def test_full_buckets_and_several_hops_lose_no_posting(spark, tangled, monkeypatch):
     monkeypatch.setattr(shingles, "COMMON_DOCUMENTS", 20)
     distinct = {doc_id: f"{text} {doc_id}" for doc_id, text in tangled.items()}
     corpus = Corpus.of(documents(spark, distinct, 12))
@@ -118,9 +118,13 @@ def test_a_full_bucket_lets_go_of_crowded_postings_and_loses_none(spark, tangled
     roomy = tokens()
     monkeypatch.setattr(postings, "HELD_POSTINGS", 10)
     assert_rows(tokens(), roomy)
+    monkeypatch.setattr(postings, "CHUNK_BYTES", 10_000)
+    monkeypatch.setattr(postings, "FAN_OUT", 4)
+    assert_rows(tokens(), roomy)
 
 
 def test_a_key_in_every_document_is_dealt_over_all_buckets():
     ids = np.arange(8000)
-    parcels = postings._parcels({"key": np.full(len(ids), 7, np.uint64), "doc_id": ids}, buckets=8, crowd=100)
+    marked = postings._marked({"key": np.full(len(ids), 7, np.uint64), "doc_id": ids}, crowd=100)
+    parcels = postings._parcels(marked, buckets=8, stride=1)
     assert max(len(row) for row in parcels["doc_id"].to_pylist()) / 8 < 1200
