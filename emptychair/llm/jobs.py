@@ -55,10 +55,10 @@ def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(parts: str) -> Column:
         return F.expr(f"array_join(transform({parts}, part -> concat_ws(':', part.kind, part.start, part.end)), ',')")
 
-    counts = [f"bigint(size(filter(parts, part -> part.kind = '{kind.name}'))) AS n_{kind.name}" for kind in STRONG_KINDS]
+    count = "bigint(size(filter(parts, part -> part.kind = '{0.name}'))) AS n_{0.name}"
     return find_credentials(read_documents(spark, data_dir)).select(
         "doc_id",
-        *map(F.expr, counts),
+        *[F.expr(count.format(kind)) for kind in STRONG_KINDS],
         F.sha2(listed("filter(parts, part -> NOT part.weak)"), 256).alias("base_sha256"),
         listed("parts").alias("spans"),
         F.expr("bigint(size(filter(parts, part -> size(part.linked_to) > 0))) AS n_linked"),

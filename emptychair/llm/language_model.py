@@ -32,7 +32,9 @@ _BLOCK = (
     "block long, doc_ids array<long>, held_out array<boolean>, n_tokens array<long>, train_tokens long, "
     "words binary, planes array<binary>"
 )
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 def _pack(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:

@@ -101,8 +101,8 @@ def temperature_mix(
     """One row for each time that a document is drawn into the mixture of the ``source`` column.
 
     A document's tokens are its words and one end mark, and ``budget`` is by default the tokens of the corpus. The
-    weights aim at ``entropy_bits``, or else at the share ``evenness`` of the way from the natural entropy to the uniform
-    one, but no source is read more than ``max_epochs`` times. A null source is a source like any other.
+    weights aim at ``entropy_bits``, or else at the share ``evenness`` of the way from the natural entropy to the
+    uniform one, but no source is read more than ``max_epochs`` times. A null source is a source like any other.
 
     A source meets its quota to within half a document, and no document is drawn again before all others of its source.
     Columns: ``doc_id``, ``source``, ``n_tokens``, ``epoch``, ``block``, the source's ``weight``, the ``exponent``, and

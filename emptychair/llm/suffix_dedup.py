@@ -114,8 +114,8 @@ def _pieces(corpus: Corpus, min_bytes: int) -> DataFrame:
     per_document = runs.repartition("doc_id").groupBy("doc_id")
     wanted = per_document.agg(F.collect_list(F.struct("start", "windows", "home")).alias("runs"))
     marked = corpus.rows.join(wanted.hint("shuffle_merge"), "doc_id")
-    cut = marked.mapInArrow(partial(_cut_pieces, min_bytes=min_bytes), "doc_id long, start long, home long, bytes binary")
-    return cut.withColumn("piece", F.xxhash64("bytes"))
+    piece = "doc_id long, start long, home long, bytes binary"
+    return marked.mapInArrow(partial(_cut_pieces, min_bytes=min_bytes), piece).withColumn("piece", F.xxhash64("bytes"))
 
 
 def _collections(pieces: DataFrame, min_bytes: int, crowded_pieces: int) -> DataFrame:
@@ -163,7 +163,8 @@ def _repeats(corpus: Corpus, min_bytes: int, crowded_pieces: int) -> DataFrame:
     folder_uri = qualified(spark, scratch_folder(spark))
     dealt = store(_collections(pieces, min_bytes, crowded_pieces).withColumn("string", F.xxhash64("bytes")))
     # The same window can come out of any number of pieces, and is sorted once.
-    windows = dealt.where("crowded").groupBy("collection", "home", "string", "bytes").agg(F.min("doc_id").alias("doc_id"))
+    by_window = dealt.where("crowded").groupBy("collection", "home", "string", "bytes")
+    windows = by_window.agg(F.min("doc_id").alias("doc_id"))
     strings = dealt.where("crowded IS NULL").select(*windows.columns).union(windows)
     held = strings.groupBy("collection").applyInArrow(
         lambda collection: _earliest_holders(collection, min_bytes, folder_uri),

@@ -169,9 +169,9 @@ def write_tokens(
 ) -> TokenStore:
     """Encode every row of ``docs`` into a new store at ``path``. An existing store is never replaced.
 
-    ``tokenizer_file`` is read where the job is submitted, by default from the folder in ``TOKENIZER_DIR``. An empty text
-    gives the end id alone. A repeated row is written each time; rows without an id come first, and rows that share one
-    are ordered by a hash of their text. Bytes that are not UTF-8 are encoded as the replacement character.
+    ``tokenizer_file`` is read where the job is submitted, by default from the folder in ``TOKENIZER_DIR``. An empty
+    text gives the end id alone. A repeated row is written each time; rows without an id come first, and rows that share
+    one are ordered by a hash of their text. Bytes that are not UTF-8 are encoded as the replacement character.
     """
     require_columns(docs, ["doc_id", "text"], "documents")
     spark, layout = docs.sparkSession, layout or TokenFormat()

@@ -21,7 +21,8 @@ EVIDENT = {
 @pytest.fixture(scope="module")
 def jumbled():
     parts = [
-        *(ACCESS, ACCESS[:15], BARE_KEY, HEX, HEX[1:], f"Token = '{HEX}'", "token=token: abcdefghij", "API_KEY:1234567"),
+        *(ACCESS, ACCESS[:15], BARE_KEY, HEX, HEX[1:], f"Token = '{HEX}'"),
+        *("token=token: abcdefghij", "API_KEY:1234567"),
         *("user=nobody", "pwd: hunt3r", "pass=longenough", "db://example.invalid/x", "host: db.example.invalid:1"),
         *("\n\n", "\n", " ", " ", " ", "🙂é", "." * 45, ", " * 70),
     ]

@@ -25,7 +25,8 @@ def plain_counts(text):
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     times = Counter(windows)
     repeated = {at + shift for at, window in enumerate(windows) if times[window] > 1 for shift in range(8)}
-    return len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def is_held_out(doc_id):
@@ -80,8 +81,10 @@ def test_constraints_hold_where_the_labels_break_them(wavy):
 
 def test_the_classifier_is_accurate_on_held_out_documents(spark):
     scores = by_id(jobs.quality_scores(spark, data_folder("sf0.01")))
-    assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.3) for row in scores.values())
-    truth = {key: value for key, value in sample_table("labels", "doc_id", "quality", "sf0.01").items() if is_held_out(key)}
+    assert all(row.held_out == is_held_out(row.doc_id) for row in scores.values())
+    assert all(row.predicted == (row.score >= 0.3) for row in scores.values())
+    labels = sample_table("labels", "doc_id", "quality", "sf0.01")
+    truth = {doc_id: label for doc_id, label in labels.items() if is_held_out(doc_id)}
     assert np.mean([scores[doc_id].predicted == label for doc_id, label in truth.items()]) > 0.95
     assert pair_auc(list(truth.values()), [scores[doc_id].score for doc_id in truth]) > 0.97
 
@@ -89,7 +92,8 @@ def test_the_classifier_is_accurate_on_held_out_documents(spark):
 def test_held_out_labels_and_other_columns_change_no_score(spark, tmp_path):
     texts, labels = sample_table("documents", "doc_id", "text"), sample_table("labels", "doc_id", "quality")
     write_table(tmp_path, "documents", [{"doc_id": doc_id, "text": text} for doc_id, text in texts.items()])
-    write_table(tmp_path, "labels", [{"doc_id": key, "quality": value ^ is_held_out(key)} for key, value in labels.items()])
+    flipped = [{"doc_id": doc_id, "quality": label ^ is_held_out(doc_id)} for doc_id, label in labels.items()]
+    write_table(tmp_path, "labels", flipped)
     assert_rows(jobs.quality_scores(spark, str(tmp_path)), jobs.quality_scores(spark, data_folder("sf0.001")).collect())
 
 

@@ -1,7 +1,7 @@
 """Column-wise suffix sorting against plain sorting, and span removal against a table of all windows."""
 
 import hashlib
-from itertools import groupby
+from itertools import groupby, pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -18,17 +18,19 @@ from tests.support import assert_rows, data_folder
 
 
 def test_the_construction_equals_sorting_all_suffixes(tmp_path):
+    short_strings = st.lists(st.sampled_from([0, 1, 255]), max_size=9).map(bytes)
+
     @settings(deadline=None, max_examples=120)
-    @given(st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=9).map(bytes), min_size=1, max_size=7), st.integers(1, 30))
+    @given(st.lists(short_strings, min_size=1, max_size=7), st.integers(1, 30))
     def check(strings, step):
         data, bounds = np.frombuffer(b"".join(strings), np.uint8), bounds_of(np.array(list(map(len, strings))))
         found = sort_suffixes(data, bounds, tmp_path.as_uri(), step)
-        suffixes = sorted(
-            (string[at:], -len(string), number, at) for number, string in enumerate(strings) for at in range(len(string) + 1)
-        )
-        assert found.transform.tolist() == [strings[number][at - 1] if at else -1 for *_, number, at in suffixes]
-        assert found.prefixes.tolist() == [0, *(len(commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:]))]
-        assert [suffixes[row][2:] for row in found.rows] == [(n, at) for n, s in enumerate(strings) for at in range(len(s))]
+        places = [(number, at) for number, string in enumerate(strings) for at in range(len(string) + 1)]
+        in_order = sorted(places, key=lambda place: (strings[place[0]][place[1] :], -len(strings[place[0]])))
+        suffixes = [strings[number][at:] for number, at in in_order]
+        assert found.transform.tolist() == [strings[number][at - 1] if at else -1 for number, at in in_order]
+        assert found.prefixes.tolist() == [0, *(len(commonprefix(pair)) for pair in pairwise(suffixes))]
+        assert [in_order[row] for row in found.rows] == [(number, at) for number, at in places if strings[number][at:]]
 
     check()
     assert not list(tmp_path.iterdir())

@@ -22,7 +22,7 @@ from emptychair.operators.frames import local_table
 from tests.llm.samples import ODD_TEXTS, Author, documents, sample_table
 from tests.support import assert_rows, data_folder
 
-_AWKWARD = [*" \n\t\r.,'s1aZé🙂\x85\xa0\x1c 　᠎﻿", "  ", "'ll", "the", "<|endoftext|>"]
+_AWKWARD = [*" \n\t\r.,'s1aZé🙂\x85\xa0\x1c \u3000\u180e\ufeff", "  ", "'ll", "the", "<|endoftext|>"]
 
 
 def definition(name="byte_bpe_50k.json"):
