@@ -106,8 +106,8 @@ def balanced_forest(
     """A forest whose every tree draws, on average, the rarer class's size from each class (Chen et al. 2004).
 
     Spark samples all rows of a tree at one rate. Repeating the rarer cases until the classes are level and sampling
-    at rarer over commoner gives just that draw, so many trees still grow together in one job. With ``class_weights`` the
-    drawn cases also carry the weights of :func:`random_forest`, which tilts the forest towards the rarer class.
+    at rarer over commoner gives just that draw, so many trees still grow together in one job. With ``class_weights``
+    the drawn cases also carry the weights of :func:`random_forest`, which tilts the forest towards the rarer class.
     """
     rate, rare_class = min(sizes) / max(sizes), int(sizes[1] <= sizes[0])
     repeats = F.floor(uniform(seed, "repeats", "key") + 1 / rate).cast("int")

@@ -5,7 +5,7 @@ All folds and candidates are fitted together by ``newton``, whatever the width o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import groupby, pairwise
@@ -102,7 +102,9 @@ def _linear_machines(data: TrainingData, fits: Sequence[Fit]) -> list[LinearMach
     return [LinearMachine(**plane) for plane in _minimise_hinge(_plain_objectives(data), fits)]
 
 
-def _kernel_machines(data: TrainingData, fits: Sequence[Fit], gamma: float, count: int, seed: int) -> list[LinearMachine]:
+def _kernel_machines(
+    data: TrainingData, fits: Sequence[Fit], gamma: float, count: int, seed: int
+) -> list[LinearMachine]:
     """Machines whose decision is a sum of kernels around ``count`` random landmarks (Nyström), fitted to every case."""
     drawn = data.cases.orderBy(F.xxhash64(F.lit(seed), "key")).limit(count).select(*VECTOR).toArrow()
     landmarks = SparseRows.of(drawn["slots"], drawn["amounts"])

@@ -146,7 +146,7 @@ class Levels:
         return distinct_headers([*RATES, *[f"{feature}_{name}" for _, feature, name in levels]])
 
     def widen(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, both rates and one 0/1 column per level however many, for tools that want a flat table."""
+        """The ``keep`` columns, both rates and one 0/1 column per level, for tools that want a flat table."""
         names, spans = self.column_names(), self.spans.values()
         per_category = encoded.withColumns({f"_slot_{span.start}": self._slot_in(span, -1) for span in spans})
         indicators = [f"int(_slot_{span.start} = {slot}) AS {quoted(names[slot])}" for span in spans for slot in span]
@@ -166,7 +166,8 @@ def with_vector(encoded: DataFrame) -> DataFrame:
 
 def exclusive_runs(vectors: DataFrame) -> list[range]:
     """The one-hot categories of vectors of unknown layout: runs of 0/1 slots of which no vector sets more than one."""
-    entries = vectors.selectExpr("inline(arrays_zip(slots, amounts, array_prepend(slots, -1))) AS (slot, amount, before)")
+    in_turn = F.inline(F.arrays_zip("slots", "amounts", F.array_prepend("slots", -1)))
+    entries = vectors.select(in_turn.alias("slot", "amount", "before"))
     per_slot = entries.dropna().groupBy("slot").agg(F.every(F.col("amount") == 1), F.max("before"))
     runs, extensible = [], False
     for slot, is_indicator, last_together in sorted(per_slot.collect()):

@@ -35,8 +35,9 @@ CHRONOLOGICAL_KEYS = {"appt_date": "date", "row_id": "bigint", "history_no_show"
 
 def _specialty_levels(table: FeatureTable, pattern: str) -> dict[int, str]:
     """The slots whose header has the ``pattern``, each with the rest of its header."""
-    matching = set(columns_matching(table.plain_features, pattern))
-    return {slot: re.sub(pattern, "", name, count=1) for slot, name in enumerate(table.plain_features) if name in matching}
+    names = table.plain_features
+    matching = set(columns_matching(names, pattern))
+    return {slot: re.sub(pattern, "", name, count=1) for slot, name in enumerate(names) if name in matching}
 
 
 def _first_largest(levels: Mapping[int, str]) -> Column:
@@ -94,8 +95,8 @@ def split_and_train(
 ) -> DataFrame:
     """Cut the CSV at ``path`` into ``train``, ``test``, ``rebalanced`` and ``specialties``, then train and predict.
 
-    ``keys`` gives the name and type of the columns that together identify the rows and sort them; none may be empty. The
-    indicators of the specialty are the columns with ``specialty_pattern``. Every set is a CSV whose rows hold the keys,
+    ``keys`` gives the name and type of the columns that together identify the rows and sort them; none may be empty.
+    The specialty's indicators are the columns with ``specialty_pattern``. Every set is a CSV whose rows hold the keys,
     the ``label`` and the named features. The model learns from the train set as it is, and is not fitted to one class.
 
     Returns per row its keys, ``no_show``, both splits with the ``specialty_key``, and in the test set its scores.
@@ -114,7 +115,8 @@ def split_and_train(
     )
     return by_specialty.join(scored, table.key_columns, "left").select(
         *[F.col(column).alias(name) for column, name in zip(table.key_columns, keys)],
-        *map(F.expr, ["no_show", "whole_split AS split", "specialty_key", "split AS specialty_split", "prediction", "p1"]),
+        *map(F.expr, ["no_show", "whole_split AS split", "specialty_key", "split AS specialty_split"]),
+        *scored.drop(*table.key_columns).columns,
     )
 
 
@@ -130,8 +132,8 @@ def train_from_feature_table(
 ) -> DataFrame:
     """Split a wide feature CSV into train, test, rebalanced and per-specialty files, then train and predict from them.
 
-    ``table`` names the CSV inside ``data_dir``; without one, the ``site``'s feature table is built first. ``options`` are
-    those of :func:`split_and_train`.
+    ``table`` names the CSV inside ``data_dir``; without one, the ``site``'s feature table is built first. ``options``
+    are those of :func:`split_and_train`.
     """
     folder = output_folder(spark, "train_from_feature_table", output_dir)
     if table is not None:

@@ -65,7 +65,7 @@ def open_appointment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traced_history(spark: SparkSession, folder: str) -> BatchTable:
-    """The history that is kept current in ``folder``, with the number and arrival times of the rows behind each fact."""
+    """The history kept current in ``folder``, with the number and arrival times of the rows behind each fact."""
     return BatchTable(spark, f"{folder}/traced_history", TRACED_HISTORY_SCHEMA, history.FACT, BY_PATIENT)
 
 
@@ -116,7 +116,8 @@ def history_rates_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     for batch_id, arrived in log.lacking_in(rates):
         with scratch_space(spark):
             patients = arrived.select("patient_id")
-            rates.commit(batch_id, history.changed_rates(facts.read(batch_id + 1, patients), rates.read(batch_id, patients)))
+            known = facts.read(before=batch_id + 1, matching=patients)
+            rates.commit(batch_id, history.changed_rates(known, rates.read(before=batch_id, matching=patients)))
     rates.compact()
 
     newest = consolidate(extracts.where(F.col("loaded_at") == latest), REGIONAL)

@@ -22,7 +22,7 @@ class FeatureTable:
     """The layout of a CSV table in which every column but the ``label`` and the ``keys`` is a feature.
 
     Columns are told apart by place, so headers that differ only in case, white space or Unicode form stay distinct. In
-    a DataFrame the keys are :attr:`key_columns`, the label is ``no_show``, and feature ``i`` is slot ``i`` of the vector.
+    a DataFrame the keys are :attr:`key_columns`, the label is ``no_show``, and feature ``i`` is slot ``i``.
 
     Attributes:
         keys: The name and type of each column that identifies a row, in the order that sorts the rows.
@@ -57,7 +57,8 @@ class FeatureTable:
         """The same, without the endings that :func:`distinct_headers` gave to some of them."""
         features = self.features
         plain = [_PLACE_SUFFIX.sub("", name) for name in features]
-        return [short if redone == name else name for name, short, redone in zip(features, plain, distinct_headers(plain))]
+        redone = distinct_headers(plain)
+        return [plain[slot] if redone[slot] == name else name for slot, name in enumerate(features)]
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The rows at ``path``. An empty feature is 0; other text, and a label other than 0 or 1, are errors."""
@@ -70,7 +71,9 @@ class FeatureTable:
         sparse = dense.withColumn("slots", F.expr("filter(sequence(0, size(dense) - 1), slot -> dense[slot] != 0)"))
         return sparse.withColumn("amounts", F.expr("transform(slots, slot -> dense[slot])")).drop("dense")
 
-    def write(self, cases: DataFrame, path: str, without: Sequence[int] = (), folders: Sequence[str] = ()) -> FeatureTable:
+    def write(
+        self, cases: DataFrame, path: str, without: Sequence[int] = (), folders: Sequence[str] = ()
+    ) -> FeatureTable:
         """Write the keys, the label and the features but for the slots in ``without``. Returns the layout written."""
         left_out, width = set(without), len(self.features)
         kept = {slot: name for slot, name in enumerate(self.features) if slot not in left_out}

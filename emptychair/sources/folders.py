@@ -45,11 +45,10 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """
     opened, schema = partial(_open_folders, root_uri=qualified(spark, root)), from_arrow_schema(_ENTRY)
     top = local_table(spark, [(None, True, None, None)], schema).mapInArrow(partial(opened, recursive=False), schema)
-    below = top.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(partial(opened, recursive=True), schema)
+    dealt = top.repartition(spark.sparkContext.defaultParallelism, "path")
+    files = dealt.mapInArrow(partial(opened, recursive=True), schema).where("NOT is_folder").drop("is_folder")
     steps = F.split("path", "/")
-    named = below.where("NOT is_folder").select(
-        F.element_at(steps, -2).alias("folder"), F.element_at(steps, -1).alias("file_name"), "modified_ms", "path", "size"
-    )
+    named = files.withColumns({"folder": F.element_at(steps, -2), "file_name": F.element_at(steps, -1)})
     return named.where(~F.col("file_name").rlike(r"^\..+\.crc\z"))
 
 

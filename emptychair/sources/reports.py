@@ -2,7 +2,7 @@
 
 A study is a folder with ``cross_val_<model>.json`` and ``grid_search_<model>.json`` files, each an object of
 arrays. Readers take a table of ``study_id``, ``file_id``, ``file_name`` and ``file_text``. Of a model's readable files
-the one with the highest ``file_id`` counts; among equals the highest version, as in ``.v2.json``; and then the last name.
+the one with the highest ``file_id`` counts; among equals the highest version, as in ``.v2.json``, then the last name.
 """
 
 from __future__ import annotations

@@ -51,7 +51,8 @@ def test_a_hand_worked_table(spark, tmp_path):
 
 
 def test_a_train_set_of_one_class_is_split_but_not_modelled(spark, tmp_path):
-    assert [(row.split, row.p1) for row in train(spark, tmp_path, ROWS[1:5])] == [("train", None)] * 2 + [("test", None)] * 2
+    result = train(spark, tmp_path, ROWS[1:5])
+    assert [(row.split, row.p1) for row in result] == [("train", None)] * 2 + [("test", None)] * 2
 
 
 def test_the_referral_centres_own_table_is_read_back_whole(spark, data_dir):

@@ -125,15 +125,14 @@ def test_a_newton_step_does_not_depend_on_the_size_of_the_dense_block(dense_slot
     factor = random.normal(size=(60, 40)) * (random.random((60, 40)) < 0.08)
     matrix, target = factor.T @ factor + np.eye(40), random.normal(size=40)
     pattern = Pattern(cell_of(*np.nonzero(np.tril(matrix))), 40, dense_slots)
-    assert pattern.solve(matrix[pattern.rows, pattern.columns], target) == pytest.approx(np.linalg.solve(matrix, target))
+    step = pattern.solve(matrix[pattern.rows, pattern.columns], target)
+    assert step == pytest.approx(np.linalg.solve(matrix, target))
 
 
 def test_both_linear_models_match_dense_solvers_on_wide_vectors(spark, train):
-    width, random = WIDTH + 1_600, np.random.default_rng(2)
-    rows = [
-        (*row[:3], [*row.slots, *(WIDTH + random.integers([0, 1_000], [1_000, 1_600])).tolist()], [*row.amounts, 1.0, 1.0])
-        for row in train.orderBy("row_id").collect()
-    ]
+    width, narrow = WIDTH + 1_600, train.orderBy("row_id").collect()
+    rare = WIDTH + np.random.default_rng(2).integers([0, 1_000], [1_000, 1_600], (len(narrow), 2))
+    rows = [(*row[:3], row.slots + more, [*row.amounts, 1.0, 1.0]) for row, more in zip(narrow, rare.tolist())]
     cases = local_table(spark, rows, CASES_SCHEMA)
     x, y = dense(cases.collect(), width), np.array([row[2] for row in rows])
     with TrainingData(cases, width) as data:
@@ -156,10 +155,12 @@ def test_many_small_groups_and_a_dominant_one_get_their_exact_fits(train):
     groups = {}
     for row in cases.collect():
         groups.setdefault(row.ward, []).append(row)
-    assert fitted.keys() == {ward for ward, rows in groups.items() if len({row.no_show for row in rows}) == 2} != groups.keys()
+    with_both_classes = {ward for ward, rows in groups.items() if len({row.no_show for row in rows}) == 2}
+    assert fitted.keys() == with_both_classes != groups.keys()
     for ward, model in fitted.items():
         x, y = dense(groups[ward], WIDTH), np.array([row.no_show for row in groups[ward]])
-        assert 1 / (1 + np.exp(-x @ model.coefficients - model.intercept)) == pytest.approx(fit_logistic(x, y)(x), abs=1e-7)
+        p1 = 1 / (1 + np.exp(-x @ model.coefficients - model.intercept))
+        assert p1 == pytest.approx(fit_logistic(x, y)(x), abs=1e-7)
 
 
 @pytest.fixture(scope="module")

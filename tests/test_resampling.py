@@ -10,6 +10,7 @@ from emptychair.operators.neighbours import Effort
 from emptychair.plans import training_sets
 from tests.samples import CATEGORIES, WIDTH, one_hot_cases
 from tests.support import assert_rows, csv_records, dense, squared_distances
+from tests.test_neighbours import StepByStep
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +87,7 @@ def test_editing_agrees_with_brute_force_and_stores_the_kept_rows(spark, matrix_
 
 def test_editing_agrees_with_brute_force_in_the_small_buckets_of_a_large_table(train, monkeypatch):
     oversampled = resampling.smote(train, CATEGORIES)
-    monkeypatch.setattr(Effort, "choose", lambda _, options, *sizes: min(options, key=lambda o: (o.reach, -len(o.keys))))
+    monkeypatch.setattr(Effort, "choose", StepByStep.choose)
     marked = resampling.mark_agreeing(oversampled, CATEGORIES).collect()
     labels, kept = np.array([(row.no_show, row.kept) for row in marked]).T
     squared, alike = squared_distances(dense(marked, WIDTH)).round(9), labels[:, None] == labels

@@ -90,7 +90,7 @@ class TestBatchTable:
 
 def test_of_reports_with_equal_times_the_highest_version_counts(spark, tmp_path):
     names = ["m.json", "m.v2.json", "m.v10.json", "n.v2.json", "n.json"]
-    write_files(tmp_path, {f"reports/1/cross_val_{name}": f'{{"test_x": [{place}]}}' for place, name in enumerate(names)})
+    write_files(tmp_path, {f"reports/1/cross_val_{name}": f'{{"test_x": [{n}]}}' for n, name in enumerate(names)})
     for name in names[:-1]:
         os.utime(tmp_path / f"reports/1/cross_val_{name}", (1e9, 1e9))
     assert_rows(comparison.fold_scores(spark, str(tmp_path)).select("model_name", "score"), [("m", 2.0), ("n", 4.0)])
