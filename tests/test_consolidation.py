@@ -83,7 +83,8 @@ def test_the_pairs_of_a_crowded_key_are_made_by_several_tasks(spark, setting, mo
     key = ["IF(id < 40, 0, id) AS birth_date", "1 AS appt_date", "'x' AS service_code"]
     appointments = spark.range(50).selectExpr("id AS row_id", *key)
     booked = spark.range(45).selectExpr("id AS booking_id", "0 AS booked_at", *key)
-    pairs = bookings.match_bookings(appointments, booked).select("row_id", "booking_id", F.spark_partition_id()).collect()
+    matched = bookings.match_bookings(appointments, booked)
+    pairs = matched.select("row_id", "booking_id", F.spark_partition_id()).collect()
     wanted = [(a, b) for a in range(45) for b in range(45) if a == b or max(a, b) < 40]
     assert_rows([pair[:2] for pair in pairs], wanted)
     assert len({task for row_id, _, task in pairs if row_id < 40}) == 3
