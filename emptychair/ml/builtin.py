@@ -46,22 +46,26 @@ def _groves(settings: Mapping[str, Any]) -> list[Mapping[str, Any]]:
 
 
 def train_each(setup: Setup, data: TrainingData, fits: Sequence[Fit], seed: int) -> list[ClassifierModel]:
-    """Train a few fits side by side, each as a distributed job on the same cached rows."""
+    """Train a few fits side by side, each as a distributed job on the same cached rows.
+
+    Forests that differ only in size share the groves that they have in common.
+    """
     groves = [[Fit(settings, fit.parts) for settings in _groves(fit.settings)] for fit in fits]
-    members = [(grove, number) for own in groves for number, grove in enumerate(own)]
+    members = {repr(member): member for own in groves for member in enumerate(own)}
 
-    def train(member: tuple[Fit, int]) -> Any:
-        fit, number = member
+    def train(member: tuple[int, Fit]) -> Any:
+        number, fit = member
         tasks = data.tasks_each(side_by_side=min(len(members), CONCURRENT_ACTIONS))
         rows = data.ml_rows.where(F.col("part").isin(*fit.parts)).coalesce(tasks)
         estimator, prepared = setup(rows, data.class_sizes(fit.parts).tolist(), fit.settings, seed + (number << 20))
         return estimator.fit(prepared)
 
-    trained = iter(map_together(data.spark, train, members))
-    return [
-        ClassifierModel([next(trained) for _ in own], [grove.settings.get("trees", 1) for grove in own], data.width)
-        for own in groves
-    ]
+    def assemble(own: Sequence[Fit]) -> ClassifierModel:
+        sizes = [grove.settings.get("trees", 1) for grove in own]
+        return ClassifierModel([trained[repr(member)] for member in enumerate(own)], sizes, data.width)
+
+    trained = dict(zip(members, map_together(data.spark, train, members.values())))
+    return list(map(assemble, groves))
 
 
 def _weighted(rows: DataFrame, attended: float, missed: float) -> DataFrame:

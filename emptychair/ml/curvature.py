@@ -42,17 +42,26 @@ class Pattern:
         self._order = np.argsort(-links, kind="stable")
         self._dense = min(dense_slots or DENSE_SLOTS, size)
         ranks = np.argsort(self._order)
-        self._early, self._late = np.sort([ranks[self.rows], ranks[self.columns]], axis=0)
+        self._ranks = early, late = np.sort([ranks[self.rows], ranks[self.columns]], axis=0)
+        self._inside = np.flatnonzero(late < self._dense)
+        self._across = np.flatnonzero((early < self._dense) & (late >= self._dense))
+        self._among_rest = np.flatnonzero((early >= self._dense) & ~self.on_diagonal)
+        self._in_block = np.full((self._dense, self._dense), len(self.cells))
+        self._in_block[tuple(self._ranks[:, self._inside])] = self._inside
+        self._in_block = np.minimum(self._in_block, self._in_block.T)
 
     @classmethod
     def full(cls, size: int) -> Pattern:
         """The pattern of a dense matrix."""
         return cls(np.arange(cell_of(size, 0)), size, size)
 
-    def times(self, matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
-        """The product of a matrix and a vector."""
-        lower = np.bincount(self.rows, matrix * vector[self.columns], self.size)
-        return lower + np.bincount(self.columns, matrix * ~self.on_diagonal * vector[self.rows], self.size)
+    def times(self, matrix: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """The product of a matrix with each row of ``vectors``."""
+        filled = np.flatnonzero(matrix)
+        rows, columns = self.rows[filled], self.columns[filled]
+        halves = np.tile(matrix[filled] / (1 + (rows == columns)), 2)
+        targets, sources = np.append(rows, columns), np.append(columns, rows)
+        return np.array([np.bincount(targets, halves * vector[sources], self.size) for vector in vectors])
 
     def solve(self, matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
         """The vector that a positive definite matrix turns into ``target``, by preconditioned conjugate gradients.
@@ -60,35 +69,32 @@ class Pattern:
         A category's indicators add up to the intercept, so a trace is added to the diagonal to keep this solvable.
         """
         matrix = matrix + self.on_diagonal * (1e-11 * matrix + 1e-12)
-        among_rest = ~self.on_diagonal & (self._early >= self._dense)
-        nearly_solve = self._eliminate(matrix, among_rest)
+        nearly_solve = self._eliminate(matrix)
         direction = nearly_solve(target)
-        if not among_rest.any():
+        if not len(self._among_rest):
             return direction
         solution, residual, lacking = np.zeros(self.size), target, target @ direction
         enough = _RESIDUAL * lacking
         for _ in range(10 * self.size):
             if lacking <= enough:
                 return solution
-            moved = self.times(matrix, direction)
+            (moved,) = self.times(matrix, direction[None])
             length = lacking / (direction @ moved)
             solution, residual = solution + length * direction, residual - length * moved
             correction = nearly_solve(residual)
             direction, lacking = correction + (residual @ correction) / lacking * direction, residual @ correction
         raise RuntimeError("A Newton step did not converge")
 
-    def _eliminate(self, matrix: np.ndarray, among_rest: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        """An exact solver for the matrix in which the cells ``among_rest`` have been moved onto the diagonal.
+    def _eliminate(self, matrix: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """An exact solver for the matrix in which the cells between slots outside the dense block join the diagonal.
 
-        The slots outside the dense block then depend on that block only, and are eliminated by a Schur complement.
+        These slots then depend on that block only, and are eliminated by a Schur complement.
         """
-        dense, early, late = self._dense, self._early, self._late
-        diagonal = np.bincount(early, matrix * self.on_diagonal + np.abs(matrix) * among_rest, self.size)
-        diagonal = (diagonal + np.bincount(late, np.abs(matrix) * among_rest, self.size))[dense:]
-        block, inside = np.zeros((dense, dense)), late < dense
-        block[early[inside], late[inside]] = block[late[inside], early[inside]] = matrix[inside]
-        across = (early < dense) & ~inside
-        core, rest, values = early[across], late[across] - dense, matrix[across]
+        dense, block = self._dense, np.append(matrix, 0)[self._in_block]
+        sizes = np.abs(matrix[self._among_rest])
+        moved = sum(np.bincount(ranks[self._among_rest], sizes, self.size) for ranks in self._ranks)
+        diagonal = (matrix[self.on_diagonal][self._order] + moved)[dense:]
+        (core, rest), values = self._ranks[:, self._across] - [[0], [dense]], matrix[self._across]
         for start in range(0, len(diagonal), _ROWS_PER_PRODUCT):
             scaled, now = np.zeros((_ROWS_PER_PRODUCT, dense)), (rest >= start) & (rest < start + _ROWS_PER_PRODUCT)
             scaled[rest[now] - start, core[now]] = values[now] / np.sqrt(diagonal[rest[now]])

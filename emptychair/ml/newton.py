@@ -159,8 +159,8 @@ class Objectives:
                 sums[active, size + 1 :] += inputs.products(weights * bend)
 
         sums = self.data.blocks.total((len(fits), sums_per_fit(self.pattern)), add)
-        penalties = self.penalty / np.array([fit.settings["c"] for fit in fits])[:, None]
-        pulls = np.array(list(map(self.pattern.times, penalties, points)))
+        strengths = 1 / np.array([[fit.settings["c"]] for fit in fits])
+        pulls, penalties = strengths * self.pattern.times(self.penalty, points), strengths * self.penalty
         values = sums[:, 0] + (pulls * points).sum(axis=1) / 2
         return values, sums[:, 1 : size + 1] + pulls, sums[:, size + 1 :] + penalties
 

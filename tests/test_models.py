@@ -203,6 +203,15 @@ def test_boosters_choose_their_trees_on_balanced_samples_of_their_own(data, samp
     assert few == more[:2] and len({tuple(tree[:2] for tree in member) for member in more}) > 1
 
 
+@pytest.mark.parametrize(
+    ("family", "size", "settings"),
+    [(families.RUSBOOST, "rounds", {}), (families.RANDOM_FOREST, "trees", {"depth": 2})],
+)
+def test_a_fit_that_shares_a_larger_one_is_the_same_as_alone(train, data, family, size, settings):
+    small, _ = family.fit_all(data, [Fit({size: count, **settings}) for count in (10, 20)])
+    assert np.array_equal(column(small, train, "p1"), column(family.fit(data, **{size: 10}, **settings), train, "p1"))
+
+
 def test_an_easy_ensemble_depends_on_its_samples(train, data):
     first, second = (families.EASY_ENSEMBLE.fit(data, seed, rounds=4, members=2) for seed in (1, 2))
     assert not np.array_equal(column(first, train, "p1"), column(second, train, "p1"))
