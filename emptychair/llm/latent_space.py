@@ -68,16 +68,30 @@ def inverse_frequencies(texts: DataFrame, n_documents: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Passages:
-    """Consecutive runs of terms as the rows of a sparse TF-IDF matrix, padded with weight 0 to one width."""
+    """Consecutive runs of terms as the rows of a sparse TF-IDF matrix, padded with weight 0 to one width.
+
+    A term has an entry for each time that it occurs. ``slots`` tells apart the terms that share column 0.
+    """
 
     text: np.ndarray
     first_term: np.ndarray
     columns: np.ndarray
+    slots: np.ndarray
     weights: np.ndarray
 
-    def squared_norms(self) -> np.ndarray:
-        """The squared length of each row, in which every occurrence of a term counts on its own."""
-        return np.einsum("ij,ij->i", self.weights, self.weights)
+    def squared_norms(self, with_next: np.ndarray | None = None) -> np.ndarray:
+        """The squared length of each row, or of its sum with the next row where ``with_next`` is true."""
+        entries = self.slots << 32 | self.weights.view(np.uint32)
+        if with_next is not None:
+            entries = np.hstack([entries, np.roll(entries, -1, axis=0) * with_next[:, None]])
+        entries.sort(axis=1)
+        squares = np.square(entries.astype(np.uint32).view(np.float32))
+        # The square of a term's count grows by 3, 5, 7 and so on with each repeat.
+        factor = np.ones(len(entries), np.float32)
+        for place, repeats in enumerate((entries[:, 1:] == entries[:, :-1]).T, 1):
+            factor = np.where(repeats, factor + 2, 1)
+            squares[:, place] *= factor
+        return squares.sum(axis=1)
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product with a dense matrix that has a row for each column."""
@@ -105,6 +119,10 @@ class Vocabulary:
         """The number of columns."""
         return len(self.hashes) + 1
 
+    def columns(self, hashes: np.ndarray) -> np.ndarray:
+        """The column of any terms."""
+        return self.hashes.get_indexer(hashes) + 1
+
     def weights(self, hashes: np.ndarray) -> np.ndarray:
         """The inverse document frequency of any terms."""
         return self.idf[_slots(hashes)]
@@ -115,9 +133,10 @@ class Vocabulary:
         text = owners(bounds_of(per_text))
         firsts = terms.bounds[text] + ranges(0, per_text) * terms.counts[text] // per_text[text]
         filled = np.arange(most_terms) < np.diff(firsts, append=len(terms.hashes))[:, None]
-        columns, weights = np.zeros(filled.shape, np.intp), np.zeros(filled.shape, np.float32)
-        columns[filled], weights[filled] = self.hashes.get_indexer(terms.hashes) + 1, self.weights(terms.hashes)
-        return Passages(text, firsts, columns, weights)
+        (columns, slots), weights = np.zeros((2, *filled.shape), np.int64), np.zeros(filled.shape, np.float32)
+        columns[filled], slots[filled] = self.columns(terms.hashes), _slots(terms.hashes)
+        weights[filled] = self.weights(terms.hashes)
+        return Passages(text, firsts, columns, slots, weights)
 
 
 def randomised_svd(texts: DataFrame, vocabulary: Vocabulary, rank: int, seed: int, oversampling: int = 8) -> np.ndarray:
