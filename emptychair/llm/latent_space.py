@@ -27,7 +27,7 @@ def terms_of(texts: pa.Array) -> Spans:
 
 
 def sum_over_texts(texts: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple) -> np.ndarray:
-    """The sum of an array of fixed ``shape`` over all slices of ``texts``. Executors add up the tasks' sums in parts."""
+    """The sum of an array of fixed ``shape`` over all slices of ``texts``, added up in parts on the executors."""
     cells = int(np.prod(shape))
     bounds = np.append(np.arange(0, cells, _CELLS_PER_PART), cells)
 
