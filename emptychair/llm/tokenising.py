@@ -18,6 +18,11 @@ _BYTES_PER_CALL = 1 << 14
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
+def _opens_word(byte: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Flags a space before a visible character. The byte-level pattern starts afresh there, whatever came before."""
+    return np.logical_and.reduce([byte == 0x20, following > 0x20, *[following != lead for lead in _WIDE_SPACE_LEADS]])
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
@@ -39,6 +44,7 @@ class Encoder:
     def _is_plain_byte_level(self, vocabulary: dict[str, int]) -> bool:
         """Whether words are split by the byte-level pattern alone, and the tokens spell out exactly their bytes."""
         splitter, model = self._tokenizer.pre_tokenizer, self._tokenizer.model
+        added = self._tokenizer.get_added_tokens_decoder().values()
         return (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and isinstance(model, models.BPE)
@@ -46,7 +52,7 @@ class Encoder:
             and self._tokenizer.normalizer is None
             and not (splitter.add_prefix_space or model.dropout)
             and not (model.continuing_subword_prefix or model.end_of_word_suffix)
-            and not any(token.lstrip or token.rstrip for token in self._tokenizer.get_added_tokens_decoder().values())
+            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
             and vocabulary.keys() >= set(splitter.alphabet())
         )
 
@@ -56,8 +62,7 @@ class Encoder:
         cuts = np.zeros(len(data) + 1, bool)
         if self._by_word and len(data) > 1:
             byte, following = data[:-1], data[1:]
-            visible = np.logical_and.reduce([following > 0x20, *[following != lead for lead in _WIDE_SPACE_LEADS]])
-            cuts[:-2] = (byte == 0x20) & visible
+            cuts[:-2] = _opens_word(byte, following)
             cuts[1:-1] |= (following == ord("\n")) & (byte > 0x20) & (byte < 0x7F)
             cuts[1:-1] |= ((following == ord(".")) | (following == ord(","))) & is_ascii_letter(byte)
             for token in self._added:
@@ -67,21 +72,24 @@ class Encoder:
         edges = np.flatnonzero(cuts)
         return packed(data, edges), np.searchsorted(edges, bounds)
 
-    def _encode_each(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the segments, and the bounds of each segment's ids."""
-        edges = bounds_of(pc.binary_length(segments).to_numpy())
-        ids, counts = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
+    def _encode_strings(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the strings that ``edges`` cuts ``data`` into, and the bounds of each string's ids."""
+        strings, ids, counts = packed(data, edges).cast(pa.string()), [np.empty(0, "<u4")], []
         for start, stop in pairwise(run_bounds(edges[:-1] // _BYTES_PER_CALL)):
-            strings = segments[start:stop].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            inputs = [strings] if self._by_word else strings
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(inputs, self._by_word, False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-            if self._by_word:
-                token_edges = edges[start] + bounds_of(self._token_bytes[ids[-1]])
-                counts.append(np.diff(np.searchsorted(token_edges, edges[start : stop + 1])))
-            else:
-                counts.append(np.array(list(map(len, encoded))))
-        return np.concatenate(ids), bounds_of(np.concatenate(counts))
+            encodings = self._tokenizer.encode_batch_fast(strings[start:stop].to_pylist(), add_special_tokens=False)
+            ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4"))
+            counts += map(len, encodings)
+        return np.concatenate(ids), bounds_of(np.array(counts, np.int64))
+
+    def _encode_each(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for segments. Those that open a word go in joined, and are told apart by the tokens' lengths."""
+        data, edges = unpacked(segments, np.uint8)
+        if not self._by_word:
+            return self._encode_strings(data, edges)
+        inner = edges[1:-1]
+        joins = _opens_word(data[inner], data[np.minimum(inner + 1, edges[2:] - 1)])
+        ids, _ = self._encode_strings(data, np.delete(edges, 1 + np.flatnonzero(joins)))
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), edges)
 
     def encode(self, columns: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each column of texts, all its ids and the number that each text has."""
