@@ -17,7 +17,7 @@ from emptychair.operators.frames import all_of, lookup
 from emptychair.operators.history import FACT, VISIT, inclusive_rates, prior_rates
 from emptychair.sites import Site
 from emptychair.vocabulary import OTHER_CLASS, SERVICE_CLASSES, STAFF_CLASSES
-from emptychair.workspace import materialise
+from emptychair.workspace import store
 
 RATES = ("nsp_p", "nsp_p_g")
 
@@ -121,7 +121,7 @@ def screen(appointments: DataFrame, site: Site) -> DataFrame:
     described = describe(appointments, site)
     in_cohort = all_of(cohort_rules(described, site).values())
     columns = dict.fromkeys(["row_id", *FACT, *categories(described, site)])
-    return materialise(described.select(*columns, in_cohort.alias("in_cohort")))
+    return store(described.select(*columns, in_cohort.alias("in_cohort")))
 
 
 def leak_free_cases(screened: DataFrame, site: Site) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emptychair.operators.frames import broadcast_if_small, busy_tasks, having_keys, lookup
 from emptychair.operators.ordering import cut_into_pieces, sum_before, sums_before
-from emptychair.workspace import materialise
+from emptychair.workspace import materialise, store
 
 VISIT = ("patient_id", "appt_date", "specialty")
 FACT = (*VISIT, "no_show")
@@ -110,7 +110,7 @@ def prior_rates(outcomes: DataFrame, **tallies: Column) -> DataFrame:
         F.coalesce(F.max("no_show"), F.lit(0)).alias("_missed"),
         *[tally.alias(name) for name, tally in tallies.items()],
     )
-    days = materialise(days).withColumn("_day", F.unix_date("appt_date"))
+    days = store(days).withColumn("_day", F.unix_date("appt_date"))
     counted = _count_earlier(days, ["_day"], F.col("_outcomes"), F.col("_missed"), ties=True)
     return _with_rates(counted).select(*visit, *PRIOR_RATES, *tallies)
 

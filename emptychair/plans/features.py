@@ -16,7 +16,7 @@ from emptychair.plans.consolidation import has_extracts, read_appointments, read
 from emptychair.sites import PEDIATRIC, REFERRAL, REGIONAL, Site
 from emptychair.sources.files import is_finished
 from emptychair.sources.tables import store_parquet, write_csv
-from emptychair.workspace import materialise, output_folder, run_together
+from emptychair.workspace import output_folder, run_together, store
 
 _CASE = ("row_id", "appt_date", "no_show", *features.RATES)
 
@@ -44,7 +44,7 @@ def read_matrix(spark: SparkSession, data_dir: str, site: Site = REGIONAL) -> tu
         partial(features.leak_free_cases, screened, site),
         partial(fit_levels, screened.where("in_cohort"), site),
     )
-    return materialise(levels.encode(cases).select(*_CASE, "ones")), levels
+    return store(levels.encode(cases).select(*_CASE, "ones")), levels
 
 
 def publish_features(appointments: DataFrame, site: Site, folder: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -59,7 +59,7 @@ def publish_features(appointments: DataFrame, site: Site, folder: str, keep: Seq
     ids = [name for name in ("row_id", "booking_id", "appt_date") if name in stored.columns]
 
     def write_table() -> DataFrame:
-        cases = materialise(features.inclusive_cases(stored, history, site, ids))
+        cases = store(features.inclusive_cases(stored, history, site, ids))
         levels = fit_levels(cases, site)
         table = levels.widen(levels.encode(cases), [*keep, "no_show"])
         writes = partial(write_csv, table, f"{folder}/features"), partial(levels.save, f"{folder}/levels")

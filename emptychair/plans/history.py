@@ -14,7 +14,7 @@ from emptychair.sources.arrivals import ArrivalLog
 from emptychair.sources.batches import BY_PATIENT, BatchTable
 from emptychair.sources.tables import store_parquet
 from emptychair.vocabulary import OPEN
-from emptychair.workspace import map_together, materialise, output_folder, scratch_space
+from emptychair.workspace import map_together, materialise, output_folder, scratch_space, store
 
 STATUS_SITES = (REFERRAL, PEDIATRIC)
 
@@ -49,7 +49,7 @@ def history_from_confirmation(spark: SparkSession, data_dir: str, output_dir: st
 
 def history_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every history row the running no-show rates that include its own outcome."""
-    return history.inclusive_rates(materialise(history.attendance_history(read_labelled(spark, data_dir))))
+    return history.inclusive_rates(store(history.attendance_history(read_labelled(spark, data_dir))))
 
 
 def history_rates_prior(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ from emptychair.plans.training_sets import (
 )
 from emptychair.sources.predictions import write_predictions
 from emptychair.sources.tables import store_parquet
-from emptychair.workspace import materialise, output_folder, run_together
+from emptychair.workspace import materialise, output_folder, run_together, store
 
 _SCORED = "row_id bigint, no_show int, prediction int, p1 double"
 _PREDICTED = "model_name string, row_id bigint, no_show int, prediction int, p0 double, p1 double"
@@ -196,7 +196,7 @@ def batch_predict(
         for name, model in fitted.items()
         if model is not None
     }
-    predictions = materialise(score_with_each(holdout_set(cases), saved))
+    predictions = store(score_with_each(holdout_set(cases), saved))
     write_predictions(as_predictions(predictions), f"{folder}/predictions")
     return predictions
 

@@ -19,7 +19,7 @@ from emptychair.plans.consolidation import read_labelled
 from emptychair.plans.features import read_cohort, read_matrix
 from emptychair.sources.files import report_counts
 from emptychair.sources.tables import replacing, write_csv
-from emptychair.workspace import materialise, output_folder, run_together
+from emptychair.workspace import materialise, output_folder, run_together, store
 
 SPECIALTY = ("specialty_key",)
 REBALANCED = "rebalanced"
@@ -32,7 +32,7 @@ _CASE = ("row_id", "appt_date", "no_show")
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional cases' ids, days and labels. None of them needs the history, so none is computed."""
-    return materialise(read_cohort(spark, data_dir).select(*_CASE))
+    return store(read_cohort(spark, data_dir).select(*_CASE))
 
 
 def read_split_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Levels]:
@@ -82,7 +82,7 @@ def publish_rebalanced(
     """Rebalance the training set of any split ``cases``, per specialty if they have one, and store all three sets."""
     by = [column for column in SPECIALTY if column in cases.columns]
     train = train_set(cases).drop("appt_date", "group_size", "split")
-    rebalanced = materialise(resampler(train, levels.spans.values(), by, seed))
+    rebalanced = store(resampler(train, levels.spans.values(), by, seed))
     write_sets(cases, rebalanced, levels, folder)
     return rebalanced
 
@@ -132,7 +132,7 @@ def training_sets_smote_enn(
     folder = output_folder(spark, "training_sets_smote_enn", output_dir)
     cases, levels = read_split_vectors(spark, data_dir)
     oversampled = resampling.smote(train_set(cases), levels.spans.values(), seed=seed)
-    marked = materialise(resampling.mark_agreeing(oversampled, levels.spans.values()))
+    marked = store(resampling.mark_agreeing(oversampled, levels.spans.values()))
     write_sets(cases, marked.where("kept").drop("kept"), levels, folder)
     sizes = marked.groupBy("no_show").agg(F.count("*"), F.count_if("kept")).orderBy("no_show").collect()
     counts = {f"class_{label}": {"oversampled": before, "kept": after} for label, before, after in sizes}

@@ -15,7 +15,7 @@ from emptychair.sites import SITES, Site
 from emptychair.sources import workbooks
 from emptychair.sources.files import exists
 from emptychair.sources.tables import read_table, spread, write_csv
-from emptychair.workspace import map_together, materialise, output_folder, run_together
+from emptychair.workspace import map_together, materialise, output_folder, run_together, store
 
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def publish_workbooks(files: DataFrame, folder: str, sites: Sequence[Site] = SIT
     file in ``file_counts``. Returns all sites' appointments.
     """
     spark = files.sparkSession
-    rows = materialise(intake.rows_to_read(files, sites))
+    rows = store(intake.rows_to_read(files, sites))
     judged = materialise(intake.verdicts(files, rows, sites))
     appointments = intake.accepted_appointments(rows, judged, sites)
 
