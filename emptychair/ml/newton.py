@@ -89,8 +89,9 @@ class SparseInputs:
     def products(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sums of the inputs' outer products, in the ``cells``."""
         matrices, index = np.zeros((len(weights), len(self.cells))), pd.Index(self.cells)
+        has_gaps = self.cells[-1] >= len(self.cells)
         for rows, cells, products in _pairs(self.rows):
-            places = index.get_indexer(cells)
+            places = index.get_indexer(cells) if has_gaps else cells
             for matrix, own in zip(matrices, weights.take(rows, axis=1)):
                 np.add.at(matrix, places, (products * own).ravel())
         return matrices
