@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emptychair.llm.memory import use_small_batches
 from emptychair.operators.frames import require_columns
 
 _FEW_BYTES_PER_CORE = 8 << 20
@@ -44,6 +45,7 @@ class Corpus:
         with the greatest text stands.
         """
         require_columns(docs, ["doc_id", "text", *others], "documents")
+        use_small_batches(docs.sparkSession)
         rows = docs.select(document_id(), whole_text(), *others).where("doc_id IS NOT NULL")
         per_id = rows.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.octet_length("text")).alias("bytes"))
         n_documents, most_rows, n_bytes = per_id.select(F.count("*"), F.max("rows"), F.sum("bytes")).fillna(0).first()

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from emptychair.llm.arrays import bucket_of, mix, packed, run_bounds, unpacked
 from emptychair.llm.corpus import Corpus
+from emptychair.llm.memory import returning_memory
 from emptychair.llm.texts import chunks
 
 CHUNK_BYTES = 6 << 20
@@ -121,6 +122,7 @@ def meet_by_key(
     buckets, room = corpus.buckets(CHUNK_BYTES), HELD_POSTINGS
     *later_strides, first_stride = takewhile(lambda stride: stride < max(buckets, 2), (FAN_OUT**hop for hop in count()))
 
+    @returning_memory
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, CHUNK_BYTES):
             yield _parcels(_marked(_joined([post(rows) for rows in chunk]), crowd), buckets, first_stride)
@@ -129,6 +131,7 @@ def meet_by_key(
         for batch in parcels:
             yield _parcels({name: unpacked(batch[name], kind)[0] for name, kind in types.items()}, buckets, stride)
 
+    @returning_memory
     def receive(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for postings in _settled(parcels, types, crowd, room):
             yield pa.record_batch(dict(resolve(KeyGroups(postings, crowd))))

@@ -15,6 +15,7 @@ from emptychair.llm.arrays import lists, numbers
 from emptychair.llm.boosted_trees import Boosting, Forest, fit_forest
 from emptychair.llm.corpus import document_id, whole_text
 from emptychair.llm.document_statistics import COUNTS, FEATURES, describe
+from emptychair.llm.memory import use_small_batches
 from emptychair.llm.texts import slices
 from emptychair.operators.frames import require_columns
 from emptychair.sources.files import read_json, write_json
@@ -80,6 +81,7 @@ def train_quality_model(
     """
     require_columns(docs, ["doc_id", "text"], "documents")
     require_columns(labels, ["doc_id", label], "labels")
+    use_small_batches(docs.sparkSession)
     monotone = monotone or {}
     if unknown := monotone.keys() - set(FEATURES):
         raise ValueError(f"No such features: {', '.join(sorted(unknown))}")

@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from emptychair.llm.arrays import bounds_of, packed
 from emptychair.llm.corpus import document_id, whole_text
+from emptychair.llm.memory import returning_memory, use_small_batches
 from emptychair.llm.planes import BIT_PLANES, BYTE_PLANES, compress_planes, expand_planes
 from emptychair.llm.texts import chunks
 from emptychair.llm.tokenising import Encoder
@@ -176,8 +177,10 @@ def write_tokens(
     require_columns(docs, ["doc_id", "text"], "documents")
     spark, layout = docs.sparkSession, layout or TokenFormat()
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
+    use_small_batches(spark)
     shipped = spark.sparkContext.broadcast(definition)
 
+    @returning_memory
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         yield from _cut_chunks(_documents(batches, Encoder(shipped.value), layout.end_id), layout)

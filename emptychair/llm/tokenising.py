@@ -91,12 +91,17 @@ class Encoder:
         ids, _ = self._encode_strings(data, np.delete(edges, 1 + np.flatnonzero(joins)))
         return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), edges)
 
+    def _numbered_segments(self, columns: Sequence[pa.Array]) -> tuple[pa.ChunkedArray, Sequence[np.ndarray]]:
+        segments, text_bounds = zip(*map(self._segments, columns))
+        return pa.chunked_array(segments).dictionary_encode(), text_bounds
+
     def encode(self, columns: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each column of texts, all its ids and the number that each text has."""
-        segments, text_bounds = zip(*map(self._segments, columns))
-        coded = pa.chunked_array(segments).dictionary_encode().combine_chunks()
-        ids, id_bounds = self._encode_each(coded.dictionary)
-        id_counts, codes = np.diff(id_bounds), coded.indices.to_numpy()
-        for bounds, own in zip(text_bounds, np.split(codes, np.cumsum([len(part) for part in segments]))):
+        coded, text_bounds = self._numbered_segments(columns)
+        ids, id_bounds = self._encode_each(coded.chunk(0).dictionary if len(coded) else pa.array([], pa.binary()))
+        id_counts, done = np.diff(id_bounds), 0
+        codes = pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32())
+        for bounds in text_bounds:
+            own, done = codes.slice(done, bounds[-1]).to_numpy(), done + bounds[-1]
             counts = id_counts[own]
             yield ids[ranges(id_bounds[own], counts)], run_sums(counts, bounds)
