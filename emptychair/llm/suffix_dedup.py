@@ -9,7 +9,7 @@ One suffix order of a whole corpus fits no machine, so the corpus is divided in
 3. Homes are dealt into collections of bounded size. In the suffix order of a collection, equal windows are the runs
    with long common prefixes, and each run knows its earliest document.
 
-Anchors only decide which strings meet. Whether bytes match is read from the common prefixes.
+Anchors only decide which strings meet. What different pieces have in common is read from the common prefixes.
 """
 
 from __future__ import annotations
@@ -138,21 +138,32 @@ def _collections(pieces: DataFrame, min_bytes: int, crowded_pieces: int) -> Data
     return strings.withColumn("collection", collection)
 
 
-def _earliest_holders(strings: pa.Table, min_bytes: int, folder_uri: str) -> pa.Table:
-    """For each string of one collection, its runs of windows that first occur in the same document."""
+def _earliest_by_window(strings: pa.Table, min_bytes: int, folder_uri: str) -> np.ndarray:
+    """For each window of each string, the earliest document in its run of long common prefixes."""
     data, bounds = unpacked(strings["bytes"], np.uint8)
-    suffixes, string = sort_suffixes(data, bounds, folder_uri), owners(bounds)
+    suffixes = sort_suffixes(data, bounds, folder_uri)
     holder = np.full(len(suffixes.prefixes), np.iinfo(np.int64).max)
-    holder[suffixes.rows] = numbers(strings, "doc_id")[string]
+    holder[suffixes.rows] = np.repeat(numbers(strings, "doc_id"), np.diff(bounds))
     differs = suffixes.prefixes < min_bytes
     earliest = np.minimum.reduceat(holder, np.flatnonzero(differs))[np.cumsum(differs) - 1]
+    return earliest[suffixes.rows[ranges(bounds[:-1], np.diff(bounds) - min_bytes + 1)]]
+
 
-    window = ranges(bounds[:-1], np.diff(bounds) - min_bytes + 1)
-    string, earliest = string[window], earliest[suffixes.rows[window]]
+def _earliest_holders(strings: pa.Table, min_bytes: int, folder_uri: str) -> pa.Table:
+    """For each string of one collection, its runs of windows that first occur in the same document.
+
+    A string that is alone in its home shares no window with another, and so need not be sorted in.
+    """
+    _, home, sizes = np.unique(numbers(strings, "home"), return_inverse=True, return_counts=True)
+    bounds = bounds_of(pc.binary_length(strings["bytes"]).to_numpy() - min_bytes + 1)
+    string, has_company = owners(bounds), sizes[home] > 1
+    earliest = numbers(strings, "doc_id")[string]
+    if has_company.any():
+        earliest[has_company[string]] = _earliest_by_window(strings.filter(has_company), min_bytes, folder_uri)
     runs = np.union1d(run_bounds(string), run_bounds(earliest))
     heads = runs[:-1]
     names = {name: numbers(strings, name)[string[heads]] for name in ("home", "string")}
-    where = {"first": window[heads] - bounds[string[heads]], "windows": np.diff(runs)}
+    where = {"first": heads - bounds[string[heads]], "windows": np.diff(runs)}
     return pa.table({**names, **where, "earliest": earliest[heads]})
 
 
