@@ -83,17 +83,21 @@ def upcoming(appointments: DataFrame, site: Site) -> DataFrame:
     return described.where(all_of(rules.values())).drop("no_show")
 
 
-def funnel_counts(frame: DataFrame, steps: Mapping[str, Column], rows: Column | None = None) -> DataFrame:
-    """The rows left after each of the conditions ``steps`` in turn, from a single scan.
+def rows_left(steps: Mapping[str, Column], rows: Column | None = None) -> list[Column]:
+    """Aggregates named like ``steps``: the rows left after each of these conditions in turn.
 
     ``rows`` says how many rows an input row stands for, if not one.
     """
     rows = F.lit(1) if rows is None else rows
-    left = [F.sum(F.when(passing, rows)) for passing in accumulate(steps.values(), operator.and_)]
-    counted = frame.agg(F.map_from_arrays(constant_array(steps, "string"), F.array(*left)).alias("steps"))
-    return counted.select(F.posexplode("steps")).selectExpr(
-        "pos + 1 AS step_no", "key AS step_name", "coalesce(value, 0) AS n_rows"
-    )
+    passing = zip(steps, accumulate(steps.values(), operator.and_))
+    return [F.coalesce(F.sum(F.when(passes, rows)), F.lit(0)).alias(name) for name, passes in passing]
+
+
+def funnel_counts(frame: DataFrame, steps: Mapping[str, Column], rows: Column | None = None) -> DataFrame:
+    """The :func:`rows_left` of ``frame`` as one row per step, from a single scan."""
+    left = F.array(*rows_left(steps, rows))
+    counted = frame.agg(F.map_from_arrays(constant_array(steps, "string"), left).alias("steps"))
+    return counted.select(F.posexplode("steps")).selectExpr("pos + 1 AS step_no", "key AS step_name", "value AS n_rows")
 
 
 def categories(cases: DataFrame, site: Site) -> list[str]:

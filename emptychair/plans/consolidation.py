@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emptychair.functions.temporal import lead_weeks
@@ -115,13 +115,15 @@ def consolidate_pediatric_with_bookings(
     export = read_table(spark, data_dir, BOOKINGS_TABLE)
     appointments = read_appointments(spark, data_dir, PEDIATRIC)
     matched = bookings.match_bookings(appointments, bookings.usable_bookings(export), keys)
+    # Only the writing stage is observed. One below the join runs again when an executor is lost, and would count twice.
+    written = Observation()
     stored, export_counts, complete = run_together(
         spark,
-        lambda: store_csv(matched, f"{folder}/booked_appointments"),
+        lambda: store_csv(matched.observe(written, F.count("*").alias("rows")), f"{folder}/booked_appointments"),
         bookings.booking_counts(export).first,
         appointments.count,
     )
-    counts = {**export_counts.asDict(), "before_matching": complete, "after_matching": stored.count()}
+    counts = {**export_counts.asDict(), "before_matching": complete, "after_matching": written.get["rows"]}
     report_counts(spark, f"{folder}/row_counts.json", counts)
     return stored
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emptychair.operators import features
 from emptychair.operators.consolidation import labelled
 from emptychair.operators.encoding import Levels
+from emptychair.operators.frames import local_table
 from emptychair.operators.history import attendance_history
 from emptychair.plans.consolidation import has_extracts, read_appointments, read_booked_appointments
 from emptychair.sites import PEDIATRIC, REFERRAL, REGIONAL, Site
@@ -47,6 +48,16 @@ def read_matrix(spark: SparkSession, data_dir: str, site: Site = REGIONAL) -> tu
     return store(levels.encode(cases).select(*_CASE, "ones")), levels
 
 
+def _store_and_count(appointments: DataFrame, site: Site, path: str) -> tuple[DataFrame, DataFrame]:
+    """The appointments as stored at ``path``, and the rows left after each cohort rule, counted while writing."""
+    described, counts = features.describe(appointments, site), Observation()
+    steps = {"consolidated": F.lit(True), **features.cohort_rules(described, site)}
+    stored = store_parquet(described.observe(counts, *features.rows_left(steps)).select(*appointments.columns), path)
+    left = counts.get
+    funnel = [(number, name, left[name]) for number, name in enumerate(steps, 1)]
+    return stored, local_table(stored.sparkSession, funnel, "step_no int, step_name string, n_rows bigint").coalesce(1)
+
+
 def publish_features(appointments: DataFrame, site: Site, folder: str, keep: Sequence[str] = ()) -> DataFrame:
     """Store any site's appointments and history, and from them its one-hot feature table as CSV.
 
@@ -54,7 +65,7 @@ def publish_features(appointments: DataFrame, site: Site, folder: str, keep: Seq
     patient or a day, unless ``keep`` asks for it. Returns the cases before encoding, with their ``appt_date``; the rows
     left after each filter go to ``row_counts``.
     """
-    stored = store_parquet(appointments, f"{folder}/consolidated/{site.name}")
+    stored, funnel = _store_and_count(appointments, site, f"{folder}/consolidated/{site.name}")
     history = store_parquet(attendance_history(labelled(stored, site)), f"{folder}/history")
     ids = [name for name in ("row_id", "booking_id", "appt_date") if name in stored.columns]
 
@@ -66,12 +77,7 @@ def publish_features(appointments: DataFrame, site: Site, folder: str, keep: Seq
         run_together(cases.sparkSession, *writes)
         return cases
 
-    def write_counts() -> None:
-        described = features.describe(stored, site)
-        steps = {"consolidated": F.lit(True), **features.cohort_rules(described, site)}
-        write_csv(features.funnel_counts(described, steps), f"{folder}/row_counts")
-
-    return run_together(appointments.sparkSession, write_table, write_counts)[0]
+    return run_together(appointments.sparkSession, write_table, partial(write_csv, funnel, f"{folder}/row_counts"))[0]
 
 
 def publish_site_features(

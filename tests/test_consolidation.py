@@ -1,5 +1,7 @@
 """Cleaning extracts and matching bookings."""
 
+import json
+import shutil
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -88,3 +90,13 @@ def test_the_pairs_of_a_crowded_key_are_made_by_several_tasks(spark, setting, mo
     wanted = [(a, b) for a in range(45) for b in range(45) if a == b or max(a, b) < 40]
     assert_rows([pair[:2] for pair in pairs], wanted)
     assert len({task for row_id, _, task in pairs if row_id < 40}) == 3
+
+
+@pytest.mark.parametrize("has_bookings", [True, False])
+def test_the_matched_rows_are_counted_as_they_are_written(spark, data_dir, tmp_path, has_bookings):
+    unbooked = write_table(tmp_path / "in", "pediatric_bookings", [])
+    shutil.copy(f"{data_dir}/pediatric_extracts.parquet", unbooked)
+    tables = data_dir if has_bookings else unbooked
+    stored = consolidation.consolidate_pediatric_with_bookings(spark, tables, str(tmp_path)).count()
+    assert json.loads((tmp_path / "row_counts.json").read_text())["after_matching"] == stored
+    assert (stored > 0) == has_bookings

@@ -53,6 +53,12 @@ def test_the_feature_csv_has_a_column_per_level_and_no_identifiers(spark, tmp_pa
     assert [record["n_rows"] for record in csv_records(tmp_path / "row_counts")] == ["4", "4", "4", "4", "3"]
 
 
+def test_a_site_without_appointments_counts_zero_rows(spark, tmp_path):
+    empty = write_table(tmp_path / "in", "regional_extracts", [])
+    assert features.features_regional(spark, empty, str(tmp_path)).isEmpty()
+    assert [record["n_rows"] for record in csv_records(tmp_path / "row_counts")] == ["0"] * 5
+
+
 @pytest.mark.parametrize("inline_levels", [100, 2], ids=["inlined", "joined"])
 def test_saved_levels_encode_and_decode_alike(spark, tmp_path, inline_levels):
     cases = local_table(spark, [(1, 0.0, 0.5, "M", 8), (2, 1.0, 1.0, "F", 10), (3, 0.0, 0.0, None, 8)], CASES_SCHEMA)
