@@ -3,8 +3,8 @@
 The model holds every n-gram of the training documents, so it is as large as the corpus and never in one place:
 
 1. Documents are packed into *blocks* of tokens.
-2. Each block sends its distinct n-grams with their counts to buckets, and gets the counts over all blocks back. A
-   frequent n-gram costs one entry per block. The keys go in several waves, to bound the shuffle files alive at once.
+2. Each block sends its distinct n-grams with their counts to a :mod:`~emptychair.llm.tally`, and gets the counts over
+   all blocks back. The keys go in several waves, to bound the shuffle files alive at once.
 3. Each block builds the part of the backoff automaton that it can reach, and walks it once.
 """
 
@@ -17,16 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emptychair.llm.arrays import bounds_of, bucket_of, numbers, packed, run_bounds, run_sums, unpacked
+from emptychair.llm.arrays import bucket_of, numbers, run_bounds, run_sums
 from emptychair.llm.backoff_automaton import END, FREE_BIT, WORD_BIT, BackoffAutomaton, Smoothing, ngrams
 from emptychair.llm.corpus import Corpus
 from emptychair.llm.planes import compress_planes, expand_planes
+from emptychair.llm.tally import REQUEST, Level, answer, totals_in
 from emptychair.llm.texts import Texts, chunks
 from emptychair.operators.frames import stack
 from emptychair.workspace import keeps_only_result, store
 
 BLOCK_BYTES = 2 << 20
-_LARGE = 255
+# The most buckets that a block sends to in one wave. Its rows then still hold some dozens of n-grams each.
+FAN_OUT = 1 << 13
 _END_HASH = np.uint64(0x2545F4914F6CDD1D)
 _BLOCK = (
     "block long, doc_ids array<long>, held_out array<boolean>, n_tokens array<long>, train_tokens long, "
@@ -67,51 +69,38 @@ class _Block:
         self.doc_ids, self.held_out, self.n_tokens = per_document
         self.tokens = expand_planes(row["planes"].as_py(), 1 + self.n_tokens.sum())
 
-    def requests(self, order: int, buckets: int, wave: range) -> pa.RecordBatch:
+    def requests(self, order: int, level: Level, wave: range) -> pa.RecordBatch:
         """The sorted distinct keys in the buckets of ``wave``, with their counts in this block's training texts."""
         trains = np.repeat(~self.held_out, self.n_tokens)
         flagged = []
         for ends, keys in ngrams(self.tokens, self.word_hashes, order):
-            bucket = bucket_of(keys, buckets)
+            bucket = bucket_of(keys, level.buckets)
             now = np.flatnonzero((bucket >= wave.start) & (bucket < wave.stop))
             flagged.append(keys[now] | trains[ends[now] - 1])
         flagged = np.sort(np.concatenate(flagged))
         runs = run_bounds(flagged >> 1)
-        keys, counts = flagged[runs[:-1]] & ~FREE_BIT, run_sums(flagged & FREE_BIT, runs).astype(np.uint32)
-        bounds = run_bounds(bucket := bucket_of(keys, buckets))
-        where = {"block": np.full(len(bounds) - 1, self.id), "bucket": bucket[bounds[:-1]].astype(np.int64)}
-        return pa.record_batch({**where, "keys": packed(keys, bounds), "counts": packed(counts, bounds)})
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    """The totals of one bucket's keys, in the order asked: a byte each, and apart from them those too large for one."""
-    keys, bounds = unpacked(requests["keys"], np.uint64)
-    distinct, which = np.unique(keys, return_inverse=True)
-    totals = np.bincount(which, unpacked(requests["counts"], np.uint32)[0]).astype(np.int64)
-    known_words = np.zeros(len(requests), np.int64)
-    known_words[0] = np.count_nonzero(totals[distinct & WORD_BIT > 0])
-    asked = totals[which]
-    large = asked >= _LARGE
-    answers = {
-        "small": packed(np.minimum(asked, _LARGE).astype(np.uint8), bounds),
-        "large": packed(asked[large], bounds_of(run_sums(large, bounds))),
-    }
-    return pa.table({"block": requests["block"], "bucket": requests["bucket"], **answers, "known_words": known_words})
+        keys, counts = flagged[runs[:-1]] & ~FREE_BIT, run_sums(flagged & FREE_BIT, runs)
+        return level.requests(self.id, level.lane_of(self.id), keys, counts)
 
 
-def _corpus_counts(blocks: DataFrame, order: int, buckets: int, wave: range) -> DataFrame:
+@keeps_only_result
+def _corpus_counts(blocks: DataFrame, order: int, level: Level, wave: range) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_struct_array():
-                yield _Block(row).requests(order, buckets, wave)
+                yield _Block(row).requests(order, level, wave)
 
-    requests = blocks.mapInArrow(ask, "block long, bucket long, keys binary, counts binary").groupBy("bucket")
-    return requests.applyInArrow(_answer, "block long, bucket long, small binary, large binary, known_words long")
+    answers = answer(blocks.mapInArrow(ask, REQUEST), level, WORD_BIT)
+    return answers.withColumnsRenamed({"asker": "block", "n_marked": "known_words"})
 
 
 @keeps_only_result
 def score_with_ngrams(
-    docs: DataFrame, held_out: Column | None = None, smoothing: Smoothing | None = None, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    held_out: Column | None = None,
+    smoothing: Smoothing | None = None,
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Learn from the documents for which ``held_out`` is not true, and score all of them.
 
@@ -119,23 +108,27 @@ def score_with_ngrams(
     that mark alone. Per document: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens`` (of the corpus), ``base_score`` (log10 probability under the add-one distribution of words),
     ``score`` (the same under the whole model) and ``perplexity``. Without training documents both scores are 0.
+
+    ``block_bytes`` and ``fan_out`` bound what a task holds. They do not affect the result.
     """
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
     smoothing = smoothing or Smoothing()
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     corpus = Corpus.of(docs.select("doc_id", "text", is_held_out.alias("held_out")), "held_out")
     blocks = store(corpus.rows.mapInArrow(lambda batches: map(_pack, chunks(batches, block_bytes)), _BLOCK))
 
-    per_wave = corpus.buckets(3 * block_bytes)
-    buckets = per_wave * smoothing.order
-    waves = [range(first, first + per_wave) for first in range(0, buckets, per_wave)]
-    answers = stack([store(_corpus_counts(blocks, smoothing.order, buckets, wave)) for wave in waves])
+    needed = corpus.buckets(3 * block_bytes)
+    lanes = -(-needed // fan_out)
+    per_wave = -(-needed // lanes)
+    level = Level(lanes, per_wave * smoothing.order, fan_out)
+    waves = [range(first, first + per_wave) for first in range(0, level.buckets, per_wave)]
+    answers = stack([_corpus_counts(blocks, smoothing.order, level, wave) for wave in waves])
     totals = stack([blocks.select("train_tokens"), answers.select("known_words")])
     train_tokens, known_words = totals.select(F.sum("train_tokens"), F.sum("known_words")).fillna(0).first()
 
     def score(packed_block: pa.Table, own_answers: pa.Table) -> pa.Table:
-        block, in_order = _Block(packed_block.to_struct_array()[0]), own_answers.sort_by("bucket")
-        counts = unpacked(in_order["small"], np.uint8)[0].astype(np.int64)
-        counts[counts == _LARGE] = unpacked(in_order["large"], np.int64)[0]
+        block, counts = _Block(packed_block.to_struct_array()[0]), totals_in(own_answers)
         model = BackoffAutomaton(block.tokens, block.word_hashes, counts, train_tokens + known_words + 1, smoothing)
         firsts, from_root = np.flatnonzero(block.tokens[:-1] == END), model.word_arcs[block.tokens[1:]]
         return pa.table({

@@ -55,6 +55,12 @@ def test_the_walk_equals_the_formula_across_many_blocks(spark, texts, order):
     assert_rows(scored, plain_scores(texts, lambda doc_id: doc_id % 4 == 0, smoothing))
 
 
+def test_counts_that_are_merged_from_several_lanes_give_the_same_scores(spark, texts):
+    smoothing = Smoothing(2, 2.0, 0.5)
+    scored = score_with_ngrams(documents(spark, texts), F.col("doc_id") % 4 == 0, smoothing, block_bytes=600, fan_out=3)
+    assert_rows(scored, plain_scores(texts, lambda doc_id: doc_id % 4 == 0, smoothing))
+
+
 def test_the_formula_is_a_distribution_in_every_context(texts):
     model = PlainModel(texts.values(), Smoothing())
     for context in [(None,), (None, "one"), ("la", "la"), ("never", "the"), ("never", "seen")]:
