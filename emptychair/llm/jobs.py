@@ -39,8 +39,11 @@ def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose five-word shingles overlap by three quarters or more, directly or through others."""
-    return jaccard_classes(read_documents(spark, data_dir))
+    """Group the documents whose five-word shingles overlap by three quarters or more, directly or through others.
+
+    ``n_links`` is the number of documents that each is linked to directly.
+    """
+    return jaccard_classes(read_documents(spark, data_dir), count_links=True)
 
 
 def boilerplate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,8 @@ def test_the_threshold_itself_links(spark):
 
 
 def test_the_job_on_the_sample_documents(spark):
-    wanted = [row[:3] for row in all_pairs(sample_table("documents", "doc_id", "text"))]
+    wanted = all_pairs(sample_table("documents", "doc_id", "text"))
+    assert any(n_links for *_, n_links in wanted)
     assert_rows(jobs.near_duplicate_classes(spark, data_folder("sf0.001")), wanted)
 
 
