@@ -29,6 +29,7 @@ from emptychair.llm.memory import returning_memory, use_small_batches
 from emptychair.llm.planes import BIT_PLANES, BYTE_PLANES, compress_planes, expand_planes
 from emptychair.llm.texts import chunks
 from emptychair.llm.tokenising import Encoder
+from emptychair.llm.turns import taking_turns
 from emptychair.operators.frames import hint_stored, local_table, require_columns
 from emptychair.sources.files import read_json, write_json
 
@@ -133,6 +134,7 @@ class TokenStore:
     def _fragments(self, stored: DataFrame) -> DataFrame:
         plane_bits = self.layout.plane_bits
 
+        @taking_turns
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_struct_array():
@@ -180,6 +182,7 @@ def write_tokens(
     use_small_batches(spark)
     shipped = spark.sparkContext.broadcast(definition)
 
+    @taking_turns
     @returning_memory
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
