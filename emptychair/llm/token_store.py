@@ -28,7 +28,7 @@ from emptychair.llm.corpus import document_id, whole_text
 from emptychair.llm.memory import returning_memory, use_small_batches
 from emptychair.llm.planes import BIT_PLANES, BYTE_PLANES, compress_planes, expand_planes
 from emptychair.llm.texts import chunks
-from emptychair.llm.tokenising import Encoder
+from emptychair.llm.tokenising import Encoder, shared_encoder
 from emptychair.llm.turns import taking_turns
 from emptychair.operators.frames import hint_stored, local_table, require_columns
 from emptychair.sources.files import read_json, write_json
@@ -186,7 +186,7 @@ def write_tokens(
     @returning_memory
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        yield from _cut_chunks(_documents(batches, Encoder(shipped.value), layout.end_id), layout)
+        yield from _cut_chunks(_documents(batches, shared_encoder(shipped.value), layout.end_id), layout)
 
     rows = docs.select(document_id(), whole_text())
     n_bytes = rows.select(F.sum(F.octet_length("text") + 1)).first()[0] or 0

@@ -1,8 +1,9 @@
-"""Encoding texts with a vocabulary of the ``tokenizers`` library, each distinct word of a chunk only once."""
+"""Encoding texts with a vocabulary of the ``tokenizers`` library, a word that comes again only once."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -10,9 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from emptychair.llm.arrays import bounds_of, packed, ranges, run_bounds, run_sums, unpacked
+from emptychair.llm.arrays import bounds_of, packed, ranges, run_bounds, unpacked
 from emptychair.llm.texts import is_ascii_letter
 
+# The segments that an encoder remembers from chunk to chunk take at most this, each its length and an overhead.
+REMEMBERED_BYTES, _BYTES_PER_SEGMENT = 32 << 20, 32
 _BYTES_PER_CALL = 1 << 14
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -27,7 +30,8 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
     A plain byte-level BPE merges only within words, so texts are cut where it is sure to cut too, and equal segments
-    are encoded once. Other tokenizers, and texts that spell out an added token, are encoded in one piece.
+    are encoded once. Other tokenizers, and texts that spell out an added token, are encoded in one piece. The most
+    frequent segments are remembered for later calls.
     """
 
     def __init__(self, definition: str) -> None:
@@ -40,6 +44,8 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._token_bytes[[vocabulary[token] for token in self._added]] = [len(token.encode()) for token in self._added]
+        self._known, self._uses = pa.array([], pa.binary()), np.zeros(0, np.int64)
+        self._known_ids, self._known_counts = np.zeros(0, "<u4"), np.zeros(0, np.int32)
 
     def _is_plain_byte_level(self, vocabulary: dict[str, int]) -> bool:
         """Whether words are split by the byte-level pattern alone, and the tokens spell out exactly their bytes."""
@@ -93,15 +99,34 @@ class Encoder:
 
     def _numbered_segments(self, columns: Sequence[pa.Array]) -> tuple[pa.ChunkedArray, Sequence[np.ndarray]]:
         segments, text_bounds = zip(*map(self._segments, columns))
-        return pa.chunked_array(segments).dictionary_encode(), text_bounds
+        return pa.chunked_array([self._known, *segments]).dictionary_encode(), text_bounds
+
+    def _remember(self, segments: pa.Array, ids: np.ndarray, counts: np.ndarray, codes: pa.ChunkedArray) -> None:
+        uses = np.pad(self._uses, (0, len(segments) - len(self._uses)))
+        for used in codes.chunks:
+            np.add.at(uses, used.to_numpy(), 1)
+        order = np.argsort(-uses)
+        kept = order[np.cumsum(pc.binary_length(segments).to_numpy()[order] + _BYTES_PER_SEGMENT) <= REMEMBERED_BYTES]
+        self._known, self._uses = segments.take(kept), uses[kept]
+        self._known_ids, self._known_counts = ids[ranges(bounds_of(counts)[kept], counts[kept])], counts[kept]
 
     def encode(self, columns: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each column of texts, all its ids and the number that each text has."""
-        coded, text_bounds = self._numbered_segments(columns)
-        ids, id_bounds = self._encode_each(coded.chunk(0).dictionary if len(coded) else pa.array([], pa.binary()))
-        id_counts, done = np.diff(id_bounds), 0
+        (coded, text_bounds), done = self._numbered_segments(columns), len(self._known)
+        segments = coded.chunk(0).dictionary if len(coded) else self._known
+        new_ids, new_bounds = self._encode_each(segments[done:])
+        ids = np.concatenate([self._known_ids, new_ids])
+        id_counts = np.concatenate([self._known_counts, np.diff(new_bounds)], dtype=np.int32)
         codes = pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32())
+        self._remember(segments, ids, id_counts, codes.slice(done))
+        encoded = packed(ids, bounds_of(id_counts))
         for bounds in text_bounds:
-            own, done = codes.slice(done, bounds[-1]).to_numpy(), done + bounds[-1]
-            counts = id_counts[own]
-            yield ids[ranges(id_bounds[own], counts)], run_sums(counts, bounds)
+            own_ids, id_bounds = unpacked(encoded.take(codes.slice(done, bounds[-1]).to_numpy()), "<u4")
+            done += bounds[-1]
+            yield own_ids, np.diff(id_bounds[bounds])
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> Encoder:
+    """The encoder of this process, so that a worker loads the vocabulary and encodes common words only once."""
+    return Encoder(definition)

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from emptychair.llm import jobs, token_store
+from emptychair.llm import jobs, token_store, tokenising
 from emptychair.llm.planes import compress_planes, expand_planes
 from emptychair.llm.token_store import TokenFormat, TokenStore, write_tokens
 from emptychair.llm.tokenising import Encoder
@@ -92,3 +92,17 @@ def test_the_job_on_the_sample_documents(spark, encode):
     ids = list(map(encode, texts.values()))
     wanted = zip(texts, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
     assert_rows(jobs.token_export(spark, data_folder("sf0.001")), wanted)
+
+
+@pytest.mark.parametrize("room", [200, 1 << 20])
+def test_words_of_earlier_shards_are_not_encoded_again(encode, monkeypatch, room):
+    monkeypatch.setattr(tokenising, "REMEMBERED_BYTES", room)
+    encoder, author, asked = Encoder(definition()), Author(5), []
+    encode_each = encoder._encode_each
+    monkeypatch.setattr(encoder, "_encode_each", lambda words: asked.append(words.to_pylist()) or encode_each(words))
+    for text in [author.prose(200) + " often" * 300 for _ in range(3)]:
+        ids, _ = next(encoder.encode([pa.array([text])]))
+        assert ids.tolist() == encode(text)[:-1].tolist()
+        assert encoder._known.nbytes <= room
+    assert [b" often" in words for words in asked] == [True, False, False]
+    assert tokenising.shared_encoder(definition()) is tokenising.shared_encoder(definition())
