@@ -24,6 +24,7 @@ from emptychair.llm.arrays import bucket_of, mix, packed, run_bounds, unpacked
 from emptychair.llm.corpus import Corpus
 from emptychair.llm.memory import returning_memory
 from emptychair.llm.texts import chunks
+from emptychair.llm.turns import map_groups, taking_turns
 
 CHUNK_BYTES = 6 << 20
 HELD_POSTINGS = 1 << 21
@@ -122,6 +123,7 @@ def meet_by_key(
     buckets, room = corpus.buckets(CHUNK_BYTES), HELD_POSTINGS
     *later_strides, first_stride = takewhile(lambda stride: stride < max(buckets, 2), (FAN_OUT**hop for hop in count()))
 
+    @taking_turns
     @returning_memory
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, CHUNK_BYTES):
@@ -142,5 +144,5 @@ def meet_by_key(
     for stride in reversed(later_strides):
         # Each range is shared among about as many tasks as it has buckets, by the task that sent the parcel.
         relayed = sent.withColumn("lane", F.spark_partition_id() % (stride * FAN_OUT)).repartition("bucket", "lane")
-        sent = relayed.sortWithinPartitions("bucket").mapInArrow(partial(forward, stride=stride), parcel)
-    return sent.groupBy("bucket").applyInArrow(receive, schema)
+        sent = relayed.sortWithinPartitions("bucket").mapInArrow(taking_turns(partial(forward, stride=stride)), parcel)
+    return map_groups(sent, "bucket", receive, schema)

@@ -9,7 +9,8 @@ One suffix order of a whole corpus fits no machine, so the corpus is divided in
 3. Homes are dealt into collections of bounded size. In the suffix order of a collection, equal windows are the runs
    with long common prefixes, and each run knows its earliest document.
 
-Anchors only decide which strings meet. What different pieces have in common is read from the common prefixes.
+Anchors only decide which strings meet, and hashes which ends of them are not worth sorting. What different pieces have
+in common is read from the common prefixes.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from emptychair.llm.collection_bwt import LONGEST_PREFIX, sort_suffixes
 from emptychair.llm.corpus import Corpus
 from emptychair.llm.postings import KeyGroups, Postings, meet_by_key
 from emptychair.llm.texts import Texts, slices
+from emptychair.llm.turns import map_groups, taking_turns
 from emptychair.operators.frames import hint_stored, lookup
 from emptychair.sources.files import qualified
 from emptychair.workspace import keeps_only_result, scratch_folder, store
@@ -115,7 +117,8 @@ def _pieces(corpus: Corpus, min_bytes: int) -> DataFrame:
     wanted = per_document.agg(F.collect_list(F.struct("start", "windows", "home")).alias("runs"))
     marked = corpus.rows.join(wanted.hint("shuffle_merge"), "doc_id")
     piece = "doc_id long, start long, home long, bytes binary"
-    return marked.mapInArrow(partial(_cut_pieces, min_bytes=min_bytes), piece).withColumn("piece", F.xxhash64("bytes"))
+    cut = taking_turns(partial(_cut_pieces, min_bytes=min_bytes))
+    return marked.mapInArrow(cut, piece).withColumn("piece", F.xxhash64("bytes"))
 
 
 def _collections(pieces: DataFrame, min_bytes: int, crowded_pieces: int) -> DataFrame:
@@ -138,28 +141,46 @@ def _collections(pieces: DataFrame, min_bytes: int, crowded_pieces: int) -> Data
     return strings.withColumn("collection", collection)
 
 
-def _earliest_by_window(strings: pa.Table, min_bytes: int, folder_uri: str) -> np.ndarray:
+def _earliest_by_window(
+    data: np.ndarray, bounds: np.ndarray, doc_ids: np.ndarray, min_bytes: int, folder_uri: str
+) -> np.ndarray:
     """For each window of each string, the earliest document in its run of long common prefixes."""
-    data, bounds = unpacked(strings["bytes"], np.uint8)
     suffixes = sort_suffixes(data, bounds, folder_uri)
     holder = np.full(len(suffixes.prefixes), np.iinfo(np.int64).max)
-    holder[suffixes.rows] = np.repeat(numbers(strings, "doc_id"), np.diff(bounds))
+    holder[suffixes.rows] = np.repeat(doc_ids, np.diff(bounds))
     differs = suffixes.prefixes < min_bytes
     earliest = np.minimum.reduceat(holder, np.flatnonzero(differs))[np.cumsum(differs) - 1]
     return earliest[suffixes.rows[ranges(bounds[:-1], np.diff(bounds) - min_bytes + 1)]]
 
 
+def _may_repeat(data: np.ndarray, starts: np.ndarray, min_bytes: int) -> np.ndarray:
+    """Flags the windows at ``starts`` whose hash another has too. Every window that repeats is among them."""
+    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    mixed, hashes = mix(eight_bytes_at), np.zeros(len(data) - min_bytes + 1, np.uint64)
+    for shift in (*range(0, min_bytes - 8, 8), min_bytes - 8):
+        hashes *= GOLDEN
+        hashes += mixed[shift : shift + len(hashes)]
+    _, group, sizes = np.unique(hashes[starts], return_inverse=True, return_counts=True)
+    return sizes[group] > 1
+
+
 def _earliest_holders(strings: pa.Table, min_bytes: int, folder_uri: str) -> pa.Table:
     """For each string of one collection, its runs of windows that first occur in the same document.
 
-    A string that is alone in its home shares no window with another, and so need not be sorted in.
+    The larger a corpus, the more strings share an anchor by chance and nothing longer. So of each string only the
+    stretch from the first to the last window that may repeat is sorted in.
     """
-    _, home, sizes = np.unique(numbers(strings, "home"), return_inverse=True, return_counts=True)
-    bounds = bounds_of(pc.binary_length(strings["bytes"]).to_numpy() - min_bytes + 1)
-    string, has_company = owners(bounds), sizes[home] > 1
-    earliest = numbers(strings, "doc_id")[string]
-    if has_company.any():
-        earliest[has_company[string]] = _earliest_by_window(strings.filter(has_company), min_bytes, folder_uri)
+    (data, edges), doc_ids = unpacked(strings["bytes"], np.uint8), numbers(strings, "doc_id")
+    bounds = bounds_of(np.diff(edges) - min_bytes + 1)
+    string, starts = owners(bounds), ranges(edges[:-1], np.diff(bounds))
+    earliest = doc_ids[string]
+    if len(doubtful := np.flatnonzero(_may_repeat(data, starts, min_bytes))):
+        stretches = run_bounds(string[doubtful])
+        firsts = doubtful[stretches[:-1]]
+        windows = doubtful[stretches[1:] - 1] + 1 - firsts
+        lengths = windows + min_bytes - 1
+        kept = data[ranges(starts[firsts], lengths)], bounds_of(lengths), doc_ids[string[firsts]]
+        earliest[ranges(firsts, windows)] = _earliest_by_window(*kept, min_bytes, folder_uri)
     runs = np.union1d(run_bounds(string), run_bounds(earliest))
     heads = runs[:-1]
     names = {name: numbers(strings, name)[string[heads]] for name in ("home", "string")}
@@ -177,8 +198,10 @@ def _repeats(corpus: Corpus, min_bytes: int, crowded_pieces: int) -> DataFrame:
     by_window = dealt.where("crowded").groupBy("collection", "home", "string", "bytes")
     windows = by_window.agg(F.min("doc_id").alias("doc_id"))
     strings = dealt.where("crowded IS NULL").select(*windows.columns).union(windows)
-    held = strings.groupBy("collection").applyInArrow(
-        lambda collection: _earliest_holders(collection, min_bytes, folder_uri),
+    held = map_groups(
+        strings,
+        "collection",
+        lambda collection: _earliest_holders(pa.Table.from_batches(collection), min_bytes, folder_uri).to_batches(),
         "home long, string long, first long, windows long, earliest long",
     )
     in_pieces = lookup(dealt.select("home", "string", "piece", "offset"), store(held), ["home", "string"], "inner")
@@ -222,4 +245,4 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50, crowded_pieces:
     per_document = _repeats(corpus, min_bytes, crowded_pieces).repartition("doc_id").groupBy("doc_id")
     repeats = per_document.agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
     schema = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
-    return corpus.rows.join(repeats.hint("shuffle_merge"), "doc_id", "left").mapInArrow(_cut_out, schema)
+    return corpus.rows.join(repeats.hint("shuffle_merge"), "doc_id", "left").mapInArrow(taking_turns(_cut_out), schema)

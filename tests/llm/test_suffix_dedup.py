@@ -5,11 +5,12 @@ from itertools import groupby, pairwise
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from emptychair.llm import jobs
+from emptychair.llm import jobs, suffix_dedup
 from emptychair.llm.arrays import bounds_of
 from emptychair.llm.collection_bwt import sort_suffixes
 from emptychair.llm.suffix_dedup import remove_repeated_spans
@@ -67,3 +68,23 @@ def test_the_job_on_the_sample_documents(spark):
     removed = plain_removal(sample_table("documents", "doc_id", "text"), 50)
     wanted = [(*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in removed]
     assert_rows(jobs.repeated_span_report(spark, data_folder("sf0.001")), wanted)
+
+
+def test_strings_that_share_only_an_anchor_are_not_sorted(tmp_path, monkeypatch):
+    random, anchor, passage, sorted_bytes = np.random.default_rng(3), bytes(range(32)), bytes(range(60)), []
+    pieces = [random.bytes(20) + anchor + random.bytes(20) for _ in range(50)] + [b"<" + passage, passage + b">"]
+    ids = np.arange(len(pieces))
+    strings = pa.table({"home": 0 * ids, "string": ids, "doc_id": ids, "bytes": pieces})
+
+    def watched(data, *others):
+        sorted_bytes.append(len(data))
+        return sort_suffixes(data, *others)
+
+    monkeypatch.setattr(suffix_dedup, "sort_suffixes", watched)
+    held = suffix_dedup._earliest_holders(strings, 50, tmp_path.as_uri())
+    repeats = [row for row in held.to_pylist() if row["earliest"] != row["string"]]
+    assert repeats == [{"home": 0, "string": 51, "first": 0, "windows": 11, "earliest": 50}]
+    assert sorted_bytes == [2 * len(passage)]
+
+    monkeypatch.setattr(suffix_dedup, "mix", np.zeros_like)
+    assert suffix_dedup._earliest_holders(strings, 50, tmp_path.as_uri()) == held
