@@ -1,7 +1,9 @@
 """The neighbour search against comparing all pairs."""
 
 import logging
+from contextlib import suppress
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -104,3 +106,24 @@ def test_training_neighbours_have_the_true_distances(spark, matrix_dir):
         own, other = places[row.row_id], places[row.neighbour_id]
         assert row.distance == pytest.approx(distances[own, other])
         assert row.same_class == (train[own].no_show == train[other].no_show)
+
+
+def test_the_search_is_exact_when_buckets_are_too_many_to_broadcast(cases, monkeypatch):
+    monkeypatch.setattr("emptychair.operators.neighbours.tiles.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("emptychair.operators.neighbours.search._FEW_BUCKETS", 0)
+    found = nearest_neighbours(cases, 3, CATEGORIES, offers=F.col("no_show") == 1, effort=StepByStep(tile_rows=40))
+    assert_nearest(found, cases.collect(), 3, lambda row: not row.no_show, lambda row, other: other.no_show)
+
+
+def test_the_steps_of_a_search_leave_no_points_in_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    many, before = one_hot_cases(spark, 5_000), shuffle_files()
+    found, left = nearest_neighbours(many, 5, CATEGORIES), 0
+    for path in shuffle_files() - before:
+        with suppress(FileNotFoundError):
+            left += path.stat().st_size
+    assert left < 10 * found.count()
