@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emptychair.functions.draws import DEFAULT_SEED, uniform
@@ -30,6 +30,7 @@ from emptychair.workspace import keeps_only_result, store
 
 TILE_TOKENS = 1 << 17
 TILE_SETS = 256
+_TEAM_SETS = 64
 
 
 @keeps_only_result
@@ -158,15 +159,30 @@ def _minorities_to_all(prefixes: DataFrame) -> DataFrame:
     classes = prefixes.groupBy("prefix", "leader").count()
     largest = classes.groupBy("prefix").agg(F.max(F.struct("count", "leader"))["leader"].alias("largest"))
     minorities = lookup(prefixes, largest, ["prefix"], "inner").where("leader != largest")
-    return _requests(minorities, prefixes, "tile != own AND (first != leader OR last != leader)")
+    met = _meetings(minorities, prefixes, "tile != own AND (first != leader OR last != leader)")
+    return met.select("doc_id", "tile").distinct()
 
 
 def _to_later_tiles(prefixes: DataFrame) -> DataFrame:
-    """Every set probes the later tiles with one of its tokens, so that each link between tiles is found once."""
-    return store(_requests(prefixes, prefixes, "tile > own"))
+    """Every set probes the later tiles with one of its tokens, so that each link between tiles is found once.
+
+    The sets of a tile ask in *teams*, as the bits of one integer. So a token that a crowd shares makes a row per team
+    and tile, and a set is named only once per tile that it probes.
+    """
+    seat = F.row_number().over(Window.partitionBy("tile").orderBy("size", "doc_id")) - 1
+    sets = prefixes.select("doc_id", "size", "tile").distinct().withColumn("seat", seat)
+    seated = [f"seat div {_TEAM_SETS} AS team", f"shiftleft(1L, seat % {_TEAM_SETS}) AS bit"]
+    seats = store(sets.selectExpr("doc_id", "tile", *seated))
+    teams = prefixes.join(seats, ["doc_id", "tile"]).groupBy("prefix", "tile", "team").agg(
+        F.bit_or("bit").alias("asking"), F.min("size").alias("size"), F.max("affords").alias("affords")
+    )
+    met = _meetings(teams, prefixes, "tile > own")
+    asked = met.groupBy("own", "team", "tile").agg(F.bit_or("asking").alias("asking"))
+    members = lookup(asked, seats.withColumnRenamed("tile", "own"), ["own", "team"], "inner")
+    return store(members.where("(asking & bit) != 0").select("doc_id", "tile"))
 
 
-def _requests(probing: DataFrame, prefixes: DataFrame, wanted: str) -> DataFrame:
+def _meetings(probing: DataFrame, prefixes: DataFrame, wanted: str) -> DataFrame:
     offers = prefixes.groupBy("prefix", "tile").agg(
         F.min("leader").alias("first"),
         F.max("leader").alias("last"),
@@ -174,8 +190,7 @@ def _requests(probing: DataFrame, prefixes: DataFrame, wanted: str) -> DataFrame
         F.max("affords").alias("most_afforded"),
     )
     met = lookup(probing.withColumnRenamed("tile", "own"), offers, ["prefix"], "inner")
-    fitting = met.where(wanted).where("affords >= least_size AND most_afforded >= size")
-    return fitting.select("doc_id", "tile").distinct()
+    return met.where(wanted).where("affords >= least_size AND most_afforded >= size")
 
 
 def _probe(tiled: DataFrame, requests: DataFrame, percent: int) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from emptychair.llm import jobs, postings, shingles
+from emptychair.llm import jaccard_join, jobs, postings, shingles
 from emptychair.llm.components import smallest_reachable
 from emptychair.llm.corpus import Corpus
 from emptychair.llm.jaccard_join import jaccard_classes
@@ -129,3 +129,14 @@ def test_a_key_in_every_document_is_dealt_over_all_buckets():
     marked = postings._marked({"key": np.full(len(ids), 7, np.uint64), "doc_id": ids}, crowd=100)
     parcels = postings._parcels(marked, buckets=8, stride=1)
     assert max(len(row) for row in parcels["doc_id"].to_pylist()) / 8 < 1200
+
+
+def test_a_crowd_asks_for_later_tiles_in_teams(spark, monkeypatch):
+    crowd = spark.range(600).selectExpr(
+        "id AS doc_id", "50L AS size", "id div 100 AS tile", "0L AS leader", "60L AS affords"
+    )
+    prefixes, meetings, met = crowd.selectExpr("*", "explode(sequence(1L, 20L)) AS prefix"), jaccard_join._meetings, []
+    monkeypatch.setattr(jaccard_join, "_meetings", lambda *sides: met.append(meetings(*sides)) or met[-1])
+    wanted = [(doc_id, tile) for doc_id in range(600) for tile in range(doc_id // 100 + 1, 6)]
+    assert_rows(jaccard_join._to_later_tiles(prefixes), wanted)
+    assert met[0].count() < len(wanted)
