@@ -3,6 +3,7 @@
 import numpy as np
 
 from emptychair.ml import data as training_data
+from emptychair.ml.cuts import BinnedCases
 from emptychair.ml.data import TrainingData
 from tests.samples import WIDTH, one_hot_cases
 
@@ -21,3 +22,9 @@ def test_the_driver_gets_large_sums_once_and_to_the_last_bit(spark, monkeypatch)
         assert data.blocks.tasks == 8 and collected[-1].nbytes < 1.01 * merged.nbytes
         monkeypatch.setattr(training_data, "COLLECTED_BYTES", 1 << 40)
         assert np.array_equal(data.blocks.total((10, 4_001), add), merged)
+
+
+def test_a_learner_keeps_its_cache_when_another_with_the_same_bins_is_done(spark):
+    with TrainingData(one_hot_cases(spark, 100), WIDTH) as data, BinnedCases(data) as slower:
+        data.blocks.rewritten(slower.cuts.binned).release()
+        assert slower.blocks.packed.storageLevel.useMemory
