@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emptychair.operators.frames import local_table
-from emptychair.operators.neighbours import Effort, nearest_neighbours
+from emptychair.operators.neighbours import Effort, nearest_neighbours, tiles
 from emptychair.operators.neighbours.blocking import blockings
 from emptychair.operators.splitting import train_set
 from emptychair.plans import training_sets
@@ -127,3 +127,18 @@ def test_the_steps_of_a_search_leave_no_points_in_shuffle_files(spark):
         with suppress(FileNotFoundError):
             left += path.stat().st_size
     assert left < 10 * found.count()
+
+
+def test_a_pair_that_meets_under_several_keys_is_shuffled_once(cases, monkeypatch):
+    merge = tiles._merge_matches
+
+    def merge_distinct(batches, count):
+        matches = tiles.opened(batches := list(batches))
+        pairs = list(zip(matches.get("point_no", ()), matches.get("neighbour_id", ())))
+        if len(pairs) > len(set(pairs)):
+            raise ValueError("A pair came twice")
+        return merge(batches, count)
+
+    monkeypatch.setattr(tiles, "_merge_matches", merge_distinct)
+    found = nearest_neighbours(cases, 5, CATEGORIES)
+    assert_nearest(found, cases.collect(), 5, lambda row: True, lambda row, other: True)
