@@ -1,11 +1,16 @@
 """Forests against trying every split, and the same wherever their branches are grown."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from emptychair.ml import families, forests
-from emptychair.ml.data import Fit, TrainingData
+from emptychair.ml.cuts import Cuts
+from emptychair.ml.data import Block, Fit, TrainingData
+from emptychair.ml.trees import Growth, Rule
+from emptychair.sparse import SparseRows
 from tests.samples import WIDTH, one_hot_cases
 from tests.support import dense
 
@@ -55,3 +60,35 @@ def test_deep_trees_stay_off_the_driver_and_equal_those_grown_in_passes(cases, m
     for in_tasks, in_passes in zip(branched, whole):
         assert len(in_tasks.crown.shares) < len(in_passes.scorer.shares) / 3
         assert scores(in_tasks, cases) == pytest.approx(scores(in_passes, cases), abs=1e-9)
+
+
+class CountedBlocks:
+    """Blocks in this process, and how many entries of cases their passes added to histograms."""
+
+    def __init__(self, block, monkeypatch):
+        self.block, self.entries, add_at = block, 0, np.add.at
+
+        def counted(counts, cells, times):
+            self.entries += len(cells)
+            add_at(counts, cells, times)
+
+        monkeypatch.setattr(forests, "np", SimpleNamespace(**{**vars(np), "add": SimpleNamespace(at=counted)}))
+
+    def total(self, shape, add):
+        add(sums := np.zeros(shape), self.block)
+        return sums
+
+
+def test_passes_count_only_the_cases_that_a_split_moves_and_grow_the_same_trees(monkeypatch):
+    random, size = np.random.default_rng(3), 2_001
+    rows = SparseRows(random.integers(0, 20, (size, 3)) + [0, 20, 40], np.ones((size, 3)))
+    cuts, labels = Cuts.of(np.array([(slot, 1.0, 1.0) for slot in range(60)])), random.integers(0, 2, size)
+    blocks = CountedBlocks(cuts.binned(Block(0, random.integers(0, 2**64, size, np.uint64), labels, rows)), monkeypatch)
+    grove = forests.Grove(4, Rule(8, 7, 1, (1.0, 1.0)), frozenset({0}), (1.0, 1.0), False, (1, 0))
+    (crown,), _ = forests._grow_crowns(blocks, cuts, [grove])
+
+    direct = Growth(grove.rule, cuts, grove.salts(), np.tile(np.bincount(labels)[:, None], 4), 0)
+    direct.finish(np.repeat(np.arange(4), size), np.tile(cuts.bin_matrix(rows), 4), np.tile(labels, 4))
+    assert crown.depth == 8 and np.array_equal(crown.nodes, direct.nodes)
+    assert np.array_equal(crown.counts, direct.counts)
+    assert 0 < blocks.entries < 2 * grove.trees * rows.slots.size
