@@ -1,5 +1,6 @@
 """The restartable study."""
 
+import gzip
 import json
 from dataclasses import replace
 
@@ -86,3 +87,11 @@ def test_grid_points_that_are_the_same_model_are_drawn_once():
     assert sum(point["kernel"] == "linear" for point in SVM.candidates(100)) == 4
     linear = [point for point in GRADIENT_BOOSTING.candidates(10**6) if point["booster"] == "linear"]
     assert linear == [{"booster": "linear", "positive_weight": weight} for weight in (3, 4, 5)]
+
+
+def test_a_study_stores_its_whole_feature_table_compressed(spark, data_dir, tmp_path):
+    study.Study(spark, data_dir, str(tmp_path), [], study.Design(), study.REFERRAL)._store_features()
+    parts = [path.read_bytes() for path in (tmp_path / "features").glob("part-*")]
+    texts = list(map(gzip.decompress, parts))
+    assert sum(len(text.splitlines()[1:]) for text in texts) == expected(data_dir, "features_referral").num_rows
+    assert sum(map(len, parts)) < sum(map(len, texts)) / 3
