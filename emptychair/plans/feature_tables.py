@@ -132,11 +132,11 @@ def train_from_feature_table(
 ) -> DataFrame:
     """Split a wide feature CSV into train, test, rebalanced and per-specialty files, then train and predict from them.
 
-    ``table`` names the CSV inside ``data_dir``; without one, the ``site``'s feature table is built first. ``options``
-    are those of :func:`split_and_train`.
+    ``table`` names the CSV inside ``data_dir``; without one, the ``site``'s feature table is built first, and it and
+    its sets are compressed with gzip. ``options`` are those of :func:`split_and_train`.
     """
     folder = output_folder(spark, "train_from_feature_table", output_dir)
     if table is not None:
         return split_and_train(spark, f"{data_dir}/{table}", folder, label, keys, **options)
-    publish_site_features(spark, data_dir, site, folder, keep=list(keys))
+    publish_site_features(spark, data_dir, site, folder, keep=list(keys), gzip=True)
     return split_and_train(spark, f"{folder}/features", folder, "no_show", keys, **options).drop("appt_date")

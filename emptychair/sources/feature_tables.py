@@ -26,11 +26,13 @@ class FeatureTable:
 
     Attributes:
         keys: The name and type of each column that identifies a row, in the order that sorts the rows.
+        gzip: Whether the files that it writes are compressed.
     """
 
     header: Sequence[str]
     label: str
     keys: Mapping[str, str]
+    gzip: bool = False
 
     def __post_init__(self) -> None:
         if missing := [name for name in (self.label, *self.keys) if self.header.count(name) != 1]:
@@ -38,9 +40,10 @@ class FeatureTable:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, label: str, keys: Mapping[str, str]) -> FeatureTable:
-        """The layout in the header of the files at ``path``."""
-        header = spark.read.options(**_READING | {"header": "false"}).csv(path).first() or ()
-        return cls([name or "" for name in header], label, keys)
+        """The layout in the header of the files at ``path``. Sets cut from gzip files are written with gzip too."""
+        lines = spark.read.options(**_READING | {"header": "false"}).csv(path)
+        gzip = any(name.endswith(".gz") for name in lines.inputFiles())
+        return cls([name or "" for name in lines.first() or ()], label, keys, gzip)
 
     @property
     def key_columns(self) -> list[str]:
@@ -75,12 +78,13 @@ class FeatureTable:
         self, cases: DataFrame, path: str, without: Sequence[int] = (), folders: Sequence[str] = ()
     ) -> FeatureTable:
         """Write the keys, the label and the features but for the slots in ``without``. Returns the layout written."""
-        left_out, width = set(without), len(self.features)
+        left_out = set(without)
         kept = {slot: name for slot, name in enumerate(self.features) if slot not in left_out}
         header = distinct_headers([*kept.values(), *self.keys, self.label])
         header = header[len(kept) :] + header[: len(kept)]
-        values = [*self.key_columns, "no_show", *[f"dense[{slot}]" for slot in kept]]
-        amount = "coalesce(get(amounts, int(array_position(slots, slot)) - 1), 0D)"
-        dense = cases.withColumn("dense", F.expr(f"transform(sequence(0, {width - 1}), slot -> {amount})"))
-        write_csv(dense.selectExpr(*folders, *map("{} AS {}".format, values, map(quoted, header))), path, folders)
-        return FeatureTable(header, header[len(self.keys)], dict(zip(header, self.keys.values())))
+        # Nearly all cells are indicators, which take half the space without a decimal point.
+        spelled = cases.withColumn("texts", F.expr("transform(amounts, amount -> IF(amount = 1, '1', string(amount)))"))
+        cells = [f"coalesce(get(texts, int(array_position(slots, {slot})) - 1), '0')" for slot in kept]
+        columns = map("{} AS {}".format, [*self.key_columns, "no_show", *cells], map(quoted, header))
+        write_csv(spelled.selectExpr(*folders, *columns), path, folders, self.gzip)
+        return FeatureTable(header, header[len(self.keys)], dict(zip(header, self.keys.values())), self.gzip)

@@ -1,12 +1,14 @@
 """Splitting and training from wide CSV tables."""
 
 import csv
+import gzip
 
 import numpy as np
 import pytest
 
 from emptychair.operators.encoding import exclusive_runs
 from emptychair.plans.feature_tables import train_from_feature_table
+from emptychair.sources.feature_tables import FeatureTable
 from tests.samples import CATEGORIES, one_hot_cases
 from tests.solvers import fit_logistic
 from tests.support import assert_rows, csv_records, expected
@@ -64,3 +66,15 @@ def test_the_referral_centres_own_table_is_read_back_whole(spark, data_dir):
 
 def test_one_hot_categories_are_recognised_in_bare_vectors(spark):
     assert exclusive_runs(one_hot_cases(spark, 300)) == list(CATEGORIES)
+
+
+@pytest.mark.parametrize(("ending", "opener"), [("csv", open), ("csv.gz", gzip.open)])
+def test_sets_have_short_indicators_and_are_compressed_like_their_table(spark, tmp_path, ending, opener):
+    text, path = "day,missed,rate,a,b\n1,0,0.25,1,0\n2,1,-1.0E-9,0,1\n", str(tmp_path / f"wide.{ending}")
+    with opener(path, "wt") as file:
+        file.write(text)
+    table = FeatureTable.at(spark, path, "missed", {"day": "int"})
+    table.write(table.read(spark, path), str(tmp_path / "set"))
+    (written,) = (tmp_path / "set").glob(f"part-*.{ending}")
+    with opener(written, "rt") as file:
+        assert file.read() == text
