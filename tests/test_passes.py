@@ -8,6 +8,19 @@ from emptychair.ml.data import TrainingData
 from tests.samples import WIDTH, one_hot_cases
 
 
+def test_empty_cells_cost_the_driver_next_to_nothing(spark, monkeypatch):
+    def add(sums, block):
+        sums[::1_000] += block.rows.size
+
+    frame, collected = type(spark.range(0)), []
+    to_arrow = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda own: collected.append(to_arrow(own)) or collected[-1])
+    with TrainingData(one_hot_cases(spark, 100), WIDTH) as data:
+        histogram = data.blocks.total((50_000,), add)
+    assert np.array_equal(histogram, 100 * (np.arange(50_000) % 1_000 == 0))
+    assert collected[-1].nbytes < histogram.nbytes / 50
+
+
 def test_the_driver_gets_large_sums_once_and_to_the_last_bit(spark, monkeypatch):
     def add(sums, block):
         sums += np.sqrt(np.arange(sums.size) + block.rows.amounts.sum()).reshape(sums.shape)
