@@ -130,10 +130,10 @@ def test_the_steps_of_a_search_leave_no_points_in_shuffle_files(spark):
 
 
 def test_a_pair_that_meets_under_several_keys_is_shuffled_once(cases, monkeypatch):
-    merge = tiles._merge_matches
+    merge, opened = tiles._merge_matches, tiles.opened
 
     def merge_distinct(batches, count):
-        matches = tiles.opened(batches := list(batches))
+        matches = opened(batches := list(batches))
         pairs = list(zip(matches.get("point_no", ()), matches.get("neighbour_id", ())))
         if len(pairs) > len(set(pairs)):
             raise ValueError("A pair came twice")
