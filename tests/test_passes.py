@@ -5,6 +5,7 @@ import numpy as np
 from emptychair.ml import data as training_data
 from emptychair.ml.cuts import BinnedCases
 from emptychair.ml.data import TrainingData
+from emptychair.sparse import SparseRows
 from tests.samples import WIDTH, one_hot_cases
 
 
@@ -41,3 +42,22 @@ def test_a_learner_keeps_its_cache_when_another_with_the_same_bins_is_done(spark
     with TrainingData(one_hot_cases(spark, 100), WIDTH) as data, BinnedCases(data) as slower:
         data.blocks.rewritten(slower.cuts.binned).release()
         assert slower.blocks.packed.storageLevel.useMemory
+
+
+def test_bins_are_found_in_the_cached_blocks_without_reading_the_cases_again(spark):
+    cases = one_hot_cases(spark, 100)
+    with TrainingData(cases, WIDTH) as data:
+        del data.cases
+        with BinnedCases(data) as binned:
+            found = {entry for entry in zip(binned.cuts.slots, binned.cuts.values) if entry[1]}
+    assert found == {entry for row in cases.collect() for entry in zip(row.slots, row.amounts)}
+
+
+def test_binned_cases_are_cached_in_narrow_types_and_come_back_unchanged():
+    random, size = np.random.default_rng(0), 1_000
+    keys, labels = random.integers(0, 2**64, size, np.uint64), random.integers(0, 2, size, np.int32)
+    bins = SparseRows(random.integers(0, 600, (size, 11), np.int32), np.zeros((size, 0)))
+    packed = training_data._pack(training_data.Block(3, keys, labels, bins))
+    (block,) = training_data._unpack([packed])
+    assert all(map(np.array_equal, (*block[:3], *block.rows), (3, keys, labels, *bins)))
+    assert packed.nbytes < 32 * size
