@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
+from emptychair.ml import boosting, families
 from emptychair.ml import data as training_data
-from emptychair.ml import families
 from emptychair.ml.data import Fit, TrainingData
 from emptychair.operators.frames import local_table
 from tests.samples import CASES_SCHEMA
@@ -63,3 +63,11 @@ def test_linear_fits_return_their_steps_and_not_their_curvatures(data, collected
     monkeypatch.setattr(training_data, "COLLECTED_BYTES", 1 << 40)
     for model, direct in zip(models, families.LOGISTIC.fit_all(data, fits), strict=True):
         assert model.scorer.coefficients == pytest.approx(direct.scorer.coefficients, abs=1e-9)
+
+
+def test_boosters_return_their_trees_and_not_their_histograms(data, collected, monkeypatch):
+    fits = [Fit({"rounds": 3, "rate": 1.0, "members": 2})]
+    members = boosting.grow_members(boosting.EVERY_ROUND, data, fits, seed=0)
+    assert max(collected) < 500
+    monkeypatch.setattr(training_data, "COLLECTED_BYTES", 1 << 40)
+    assert members == boosting.grow_members(boosting.EVERY_ROUND, data, fits, seed=0)
