@@ -1,12 +1,16 @@
 """Learners keep their large sums on the executors, and learn the same as from collected ones."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from emptychair.ml import boosting, families
 from emptychair.ml import data as training_data
 from emptychair.ml.data import Fit, TrainingData
+from emptychair.operators.encoding import LEVELS_SCHEMA
 from emptychair.operators.frames import local_table
+from emptychair.plans.models import batch_predict
 from tests.samples import CASES_SCHEMA
 
 SIZE, LEVELS = 4_000, 40
@@ -24,9 +28,20 @@ def data(spark):
         yield in_two_tasks
 
 
+@pytest.fixture(scope="module")
+def stored_matrix(spark, data, tmp_path_factory):
+    """The same cases as a folder from which training jobs can start."""
+    folder = str(tmp_path_factory.mktemp("stored"))
+    case = "key AS row_id", "DATE '2022-01-03' AS appt_date", "no_show", "amounts[0] AS nsp_p", "0D AS nsp_p_g"
+    data.cases.selectExpr(*case, "transform(slice(slots, 2, 3), s -> s + 1) AS ones").write.parquet(f"{folder}/matrix")
+    levels = [(f"category_{place // LEVELS}", str(place), 2 + place, 1) for place in range(3 * LEVELS)]
+    local_table(spark, levels, LEVELS_SCHEMA).write.parquet(f"{folder}/levels")
+    return folder
+
+
 @pytest.fixture
 def collected(spark, monkeypatch):
-    """The bytes that each pass brings to the driver, while all sums count as large."""
+    """The bytes that each pass brings to the driver, while cases span several tasks and all sums count as large."""
     frame, sizes = type(spark.range(0)), []
     to_arrow = frame.toArrow
 
@@ -38,6 +53,7 @@ def collected(spark, monkeypatch):
 
     monkeypatch.setattr(frame, "toArrow", watched)
     monkeypatch.setattr(training_data, "COLLECTED_BYTES", 1)
+    monkeypatch.setattr(training_data, "FEWEST_CASES_PER_TASK", 1_000)
     return sizes
 
 
@@ -71,3 +87,10 @@ def test_boosters_return_their_trees_and_not_their_histograms(data, collected, m
     assert max(collected) < 500
     monkeypatch.setattr(training_data, "COLLECTED_BYTES", 1 << 40)
     assert members == boosting.grow_members(boosting.EVERY_ROUND, data, fits, seed=0)
+
+
+def test_batch_prediction_collects_about_one_vector_per_pass(spark, stored_matrix, collected):
+    short = replace(families.ADABOOST, defaults={"rounds": 3, "rate": 0.2})
+    predictions = batch_predict(spark, stored_matrix, models=("logistic", short, "baseline"))
+    assert predictions.count() == 3 * SIZE * 33 // 100
+    assert max(collected) < WIDTH * 10
