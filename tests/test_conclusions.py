@@ -5,12 +5,12 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from emptychair.ml import boosting, families
+from emptychair.ml import boosting, cuts, families
 from emptychair.ml import data as training_data
 from emptychair.ml.data import Fit, TrainingData
 from emptychair.operators.encoding import LEVELS_SCHEMA
 from emptychair.operators.frames import local_table
-from emptychair.plans.models import batch_predict
+from emptychair.plans.models import adaboost_rounds, batch_predict
 from tests.samples import CASES_SCHEMA
 
 SIZE, LEVELS = 4_000, 40
@@ -94,3 +94,11 @@ def test_batch_prediction_collects_about_one_vector_per_pass(spark, stored_matri
     predictions = batch_predict(spark, stored_matrix, models=("logistic", short, "baseline"))
     assert predictions.count() == 3 * SIZE * 33 // 100
     assert max(collected) < WIDTH * 10
+
+
+def test_executors_name_the_bins_that_may_hide_the_best_cut(spark, stored_matrix, collected, monkeypatch):
+    with_a_bin_per_value = adaboost_rounds(spark, stored_matrix, rounds=3).collect()
+    monkeypatch.setattr(cuts, "MOST_SINGLE_VALUES", 10)
+    collected.clear()
+    assert np.allclose(adaboost_rounds(spark, stored_matrix, rounds=3).collect(), with_a_bin_per_value, 1e-12, 0)
+    assert len(collected) > 3 and max(collected) < 500
