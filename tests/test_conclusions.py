@@ -10,7 +10,7 @@ from emptychair.ml import data as training_data
 from emptychair.ml.data import Fit, TrainingData
 from emptychair.operators.encoding import LEVELS_SCHEMA
 from emptychair.operators.frames import local_table
-from emptychair.plans.models import adaboost_rounds, batch_predict
+from emptychair.plans.models import adaboost_rounds, batch_predict, model_adaboost
 from tests.samples import CASES_SCHEMA
 
 SIZE, LEVELS = 4_000, 40
@@ -102,3 +102,10 @@ def test_executors_name_the_bins_that_may_hide_the_best_cut(spark, stored_matrix
     collected.clear()
     assert np.allclose(adaboost_rounds(spark, stored_matrix, rounds=3).collect(), with_a_bin_per_value, 1e-12, 0)
     assert len(collected) > 3 and max(collected) < 500
+
+
+def test_a_boosted_model_scores_alike_wherever_its_trees_are_chosen(spark, stored_matrix, collected, monkeypatch):
+    scored = sorted(model_adaboost(spark, stored_matrix, rounds=3).collect())
+    assert len(collected) == 3 and max(collected) < 200
+    monkeypatch.setattr(training_data, "COLLECTED_BYTES", 1 << 40)
+    assert scored == sorted(model_adaboost(spark, stored_matrix, rounds=3).collect())
